@@ -16,6 +16,7 @@ _PACKAGES = (
     "plans.feed",
     "plans.funds",
     "plans.investors",
+    "plans.models",
     "streaming",
 )
 

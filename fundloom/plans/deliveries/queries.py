@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.plans.deliveries.cleaning import clean_deliveries
 from fundloom.plans.deliveries.files import column_types, inventory, role_bindings
+from fundloom.plans.deliveries.matching import match_delivered_names
 from fundloom.plans.deliveries.report import report_on_deliveries
 from fundloom.plans.inputs import FundData
 from fundloom.session import new_work_folder
@@ -46,6 +47,12 @@ def clean_delivered_performance(spark: SparkSession, data_dir: str, processed: s
     return _clean(spark, data_dir, processed, "performance")
 
 
+def match_scheme_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered master records without a usable code, matched to the fund master by name."""
+    data = FundData(spark, data_dir)
+    return match_delivered_names(data.deliveries(), data.master)
+
+
 def _clean(spark: SparkSession, data_dir: str, processed: str | None, kind: str) -> DataFrame:
     files = FundData(spark, data_dir).deliveries()
     return clean_deliveries(files, kind, processed or new_work_folder(spark, "processed"))

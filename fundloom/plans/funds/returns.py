@@ -17,6 +17,9 @@ from fundloom.plans.warehouse.schema import RETURN_HORIZONS
 
 DAYS_PER_YEAR = 365
 
+# The logarithm of a `move`, or null for a jump by half or more, which models treat as a slip of the pen.
+MARKET_MOVE = "if(abs(log1p(move)) < ln(1.5), log1p(move), NULL)"
+
 
 def monthly_returns(quotes: DataFrame) -> DataFrame:
     """Each fund's `monthly_return` from month end to month end, for consecutive `month` numbers.
@@ -24,15 +27,22 @@ def monthly_returns(quotes: DataFrame) -> DataFrame:
     Only a month's last quote matters, so all others are dropped before the first shuffle.
     """
     in_months = quotes.selectExpr("line_no", *FUND_DAY, "nav", f"{month_number('date')} AS month")
-    # A price holds at every month end up to the next price; the very last only if it is dated on one.
+    return (
+        at_month_ends(keep_last(in_months, ["amfi_code", "month"], ["date", "line_no"]))
+        .selectExpr("amfi_code", "month", "nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY month) - 1 AS monthly_return")
+        .where("monthly_return IS NOT NULL")
+    )
+
+
+def at_month_ends(closes: DataFrame) -> DataFrame:
+    """Repeat each `month`'s last observation for every month end at which it is in force; repeats are `filled`."""
+    # A fund's very last price is in force at a month end only if it is dated on one.
     month_ends = f"coalesce(lead(month) {by_date(FUND)} - month, int(date = last_day(date)))"
     return (
-        keep_last(in_months, ["amfi_code", "month"], ["date", "line_no"])
-        .selectExpr("amfi_code", "month", f"nav / lag(nav) {by_date(FUND)} - 1 AS move", f"{month_ends} AS month_ends")
+        closes.selectExpr("*", f"{month_ends} AS month_ends")
         .where("month_ends > 0")
         .selectExpr("*", "explode(sequence(0, month_ends - 1)) AS age")
-        .selectExpr("amfi_code", "month + age AS month", "if(age = 0, move, 0D) AS monthly_return")
-        .where("monthly_return IS NOT NULL")
+        .selectExpr("* EXCEPT (month, month_ends, age)", "month + age AS month", "age > 0 AS filled")
     )
 
 
