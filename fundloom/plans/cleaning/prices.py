@@ -6,9 +6,12 @@ for its fund and day. The *daily NAV* carries each observation forward to the da
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from fundloom.functions.sql import identifier
+from fundloom.functions.sql import identifier, literal
 from fundloom.functions.text import as_code, as_date, as_number, as_written
 from fundloom.operators.rows import computed_once, keep_last
 from fundloom.operators.series import fill_daily
@@ -55,6 +58,14 @@ def last_prices(quotes: DataFrame) -> DataFrame:
     return keep_last(quotes, FUND, ["date", "line_no"]).select("amfi_code", "date", "nav")
 
 
+def stacked_series(observations_by_origin: Mapping[str, DataFrame]) -> DataFrame:
+    """Separately landed observations below each other, with their `origin`. Nothing is merged or dropped."""
+    labelled = (
+        rows.selectExpr(f"{literal(origin)} AS origin", *FUND_DAY, "nav") for origin, rows in observations_by_origin.items()
+    )
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def daily_nav(observations: DataFrame) -> DataFrame:
     """One NAV per fund and calendar day of its history, with `observed_on`; other columns are null when filled."""
     extras = [identifier(name) for name in observations.columns if name not in (*FUND_DAY, "nav", "line_no")]

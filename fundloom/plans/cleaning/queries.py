@@ -1,11 +1,11 @@
-"""Entry points of the cleaning jobs. Without `processed`, each writes to a new work folder."""
+"""Entry points of the cleaning jobs. Without `processed`, those that write use a new work folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.plans.cleaning.outputs import write_cleaned
-from fundloom.plans.cleaning.prices import sorted_daily_nav
+from fundloom.plans.cleaning.prices import last_prices, sorted_daily_nav, stacked_series
 from fundloom.plans.cleaning.quarantine import write_quarantine
 from fundloom.plans.cleaning.transactions import sorted_transactions
 from fundloom.plans.inputs import FundData
@@ -42,3 +42,19 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, processed: str
         processed or new_work_folder(spark, "processed"),
     )
     return quarantine.drop("raw_values")
+
+
+def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed prices only: the last valid row of each fund and day, with its line number and no filling."""
+    return FundData(spark, data_dir).observations
+
+
+def latest_nav(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's newest price in the history, with its date."""
+    return last_prices(FundData(spark, data_dir).quotes)
+
+
+def union_nav_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed prices of history and feed in one long table, each labelled with its origin."""
+    data = FundData(spark, data_dir)
+    return stacked_series({"history": data.observations, "feed": data.feed_observations})

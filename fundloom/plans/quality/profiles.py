@@ -63,6 +63,16 @@ def first_rows(datasets: Mapping[str, DataFrame], limit: int = 5) -> DataFrame:
     return reduce(DataFrame.union, previews)
 
 
+def shapes(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """The `dataset_shape` of several datasets as one table."""
+    incomplete = "size(array_remove(has_missing, false)) AS n_incomplete_columns"
+    rows = (
+        dataset_shape(raw).selectExpr(f"{literal(dataset)} AS dataset", "* EXCEPT (has_missing)", incomplete)
+        for dataset, raw in datasets.items()
+    )
+    return reduce(DataFrame.union, rows)
+
+
 def dataset_shape(raw: DataFrame) -> DataFrame:
     """One row: `n_rows`, `n_columns`, `n_duplicates` beyond each first copy, and per column whether it `has_missing`."""
     values = [f"value_{place}" for place in range(len(data_columns(raw)))]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.sql import inline_table
 from fundloom.plans.inputs import FundData
-from fundloom.plans.quality import codes, prices, profiles, transactions
+from fundloom.plans.quality import codes, formats, prices, profiles, transactions
 from fundloom.plans.quality.summary import write_summary
 from fundloom.session import new_work_folder
 
@@ -17,6 +17,11 @@ def data_quality_summary(spark: SparkSession, data_dir: str, processed: str | No
     return inline_table(spark, list(enumerate(lines, start=1)), "report_line int, message string")
 
 
+def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw dataset's numbers of rows, columns, columns with missing values and duplicate rows."""
+    return profiles.shapes(FundData(spark, data_dir).datasets())
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each raw column are missing, numbers or dates."""
     return profiles.column_contents(FundData(spark, data_dir).datasets())
@@ -32,6 +37,31 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.first_rows(FundData(spark, data_dir).datasets())
 
 
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of dates in each raw dataset, and how many of each could be read."""
+    return formats.date_spellings(FundData(spark, data_dir).datasets())
+
+
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of each numeric raw column, and how many of its values are no numbers."""
+    return formats.number_ranges(FundData(spark, data_dir).datasets())
+
+
+def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded and blank fund codes in each raw dataset, and the codes that they become."""
+    return formats.altered_codes(FundData(spark, data_dir).datasets())
+
+
+def normalize_expense_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each raw expense ratio is read: kept, rescaled, out of band, unreadable or missing."""
+    return formats.expense_ratio_readings(FundData(spark, data_dir).dataset("scheme_performance"))
+
+
+def distinct_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fund houses, categories, subcategories and risk grades of the master, in order of first appearance."""
+    return codes.attribute_values(FundData(spark, data_dir).master)
+
+
 def profile_fund_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master's attribute values, the shape of its codes and their coverage by the price history."""
     data = FundData(spark, data_dir)

@@ -12,20 +12,27 @@ _MAX_KEY_BYTES = 230
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files named `nav_CODE.json` or `CODE.json` as landed payloads, fetched when they were last modified."""
-    code_in_name = literal(r"(?s)([^/]*)\.json\z")
-    return _whole_files(spark, folder, "*.json").selectExpr(
+    """JSON files as landed payloads, fetched when they were last modified.
+
+    The code is taken from a file name `nav_CODE.json` or `CODE.json`, or from a folder `scheme_code=CODE` as
+    in the feed's archive. Other files are ignored.
+    """
+    in_name, in_folder = literal(r"/(?:nav_)?([^/]+)\.json\z"), literal(r"/scheme_code=([^/]+)/[^/]+\z")
+    code = f"""coalesce({_unescaped(f"nullif(regexp_extract(path, {in_folder}, 1), '')")},
+                        nullif(regexp_extract(path, {in_name}, 1), ''))"""
+    payloads = _whole_files(spark, folder).selectExpr(
         "xxhash64(path, modificationTime) AS fetch_id",
-        f"regexp_replace(regexp_extract(path, {code_in_name}, 1), '^nav_', '') AS scheme_code",
+        f"{code} AS scheme_code",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
         "200 AS http_status",
         "content AS body",
     )
+    return payloads.where("scheme_code IS NOT NULL")
 
 
 def read_delivered_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below `folder` as a delivered file; files in the same subfolder form one delivery."""
-    return _whole_files(spark, folder, "*").selectExpr(
+    return _whole_files(spark, folder).selectExpr(
         "xxhash64(path) AS file_id",
         "xxhash64(regexp_replace(path, '/[^/]*$', '')) AS delivery_id",
         "substring_index(path, '/', -1) AS file_name",
@@ -33,19 +40,21 @@ def read_delivered_folders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`path`, `modificationTime` and text `content` of each file. Spark lists empty files but reads none of them."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = reader.load(escape_glob(str(folder)))
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`path`, `modificationTime` and text `content` of each file below `folder`."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(str(folder)))
+    # Spark lists empty files but reads no row from them, so they are added from its listing.
     listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    paths = listed.selectExpr("replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/') AS path")
-    return paths.join(files, "path", "left").selectExpr(
-        "path",
-        "coalesce(modificationTime, timestamp_seconds(0)) AS modificationTime",
-        "coalesce(make_valid_utf8(string(content)), '') AS content",
+    empty = listed.selectExpr(f"replace({_unescaped('uri')}, ':///', ':/') AS path").join(files, "path", "left_anti")
+    return files.selectExpr("path", "modificationTime", "make_valid_utf8(string(content)) AS content").union(
+        empty.selectExpr("path", "timestamp_seconds(0)", "''")
     )
 
 
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
 def write_text_by_key(lines: DataFrame, output: str, name: str) -> None:
     """Write the last column of `lines` as text, into one folder of `output/name` per value of the other columns.
 
