@@ -13,6 +13,11 @@ def exact_sum(value: str, over: str = "") -> str:
     return f"coalesce(round(sum({whole}) {over} + sum({billionths}) {over} / 1e9, 9), 0D)"
 
 
+def rounded(value: str, places: int) -> str:
+    """`value` to so many decimals, halves away from zero even where floating point fell a hair short of one."""
+    return f"round(round({value}, 9), {places})"
+
+
 def sum_where(condition: str, value: str = "amount") -> str:
     """The sum of `value` over the rows that meet `condition`, 0 for none."""
     return f"coalesce(sum(if({condition}, {value}, 0D)), 0D)"

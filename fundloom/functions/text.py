@@ -102,7 +102,7 @@ def is_integer(text: str) -> str:
 
 def as_date(text: str) -> str:
     """A real day written `31-01-2024`, `31/01/2024`, `2024-01-31` or `31-Jan-2024`; a time after it is ignored."""
-    usual = f"""octet_length({text}) = 10 AND {_byte_within(text, 2, '0', '9')}
+    usual = f"""octet_length({text}) = 10 AND {text} >= '0' AND {_byte_within(text, 2, '0', '9')}
                 AND {_bytes(text, 3)} = binary('-') AND {_bytes(text, 6)} = binary('-')"""
     reordered = f"string(concat({_bytes(text, 7, 4)}, {_bytes(text, 3, 4)}, {_bytes(text, 1, 2)}))"
     month_name = f"translate(regexp_extract({text}, {_NAMED_MONTH}, 2), '{ascii_uppercase}', '{ascii_lowercase}')"

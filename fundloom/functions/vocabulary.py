@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from fundloom.functions.sql import lookup
 from fundloom.functions.text import as_number, trimmed
 
@@ -28,13 +30,20 @@ def standard_transaction_type(text: str) -> str:
     """`SIP`, `LUMPSUM` or `REDEMPTION`, whatever the case and punctuation; otherwise `UNKNOWN`."""
     types = {spelling: name for name, spellings in TRANSACTION_TYPES.items() for spelling in spellings}
     words = f"trim(regexp_replace(lower({text}), '[^a-z0-9]+', ' '))"
-    return f"coalesce({lookup(types, f'lower({text})')}, {lookup(types, words)}, 'UNKNOWN')"
+    return _standardized(text, TRANSACTION_TYPES, lookup(types, words), "UNKNOWN")
 
 
 def standard_kyc_status(text: str) -> str:
     """One of `KYC_STATUSES`, whatever the case and padding; otherwise `Unknown`."""
     statuses = {status.lower(): status for status in KYC_STATUSES}
-    return f"coalesce({lookup(statuses, f'lower({trimmed(text)})')}, 'Unknown')"
+    return _standardized(text, KYC_STATUSES, lookup(statuses, f"lower({trimmed(text)})"), "Unknown")
+
+
+def _standardized(text: str, names: Iterable[str], general: str, unknown: str) -> str:
+    """Most rows spell a standard name as it is or with one capital. Only the others need the `general` rule."""
+    usual = {spelling: name for name in names for spelling in (name, name.capitalize())}
+    cases = " ".join(f"WHEN '{spelling}' THEN '{name}'" for spelling, name in usual.items())
+    return f"CASE {text} {cases} ELSE coalesce({general}, '{unknown}') END"
 
 
 def stated_expense_ratio(text: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
+from fundloom.operators.joins import join_skewed
 from fundloom.session import materialize
 
 
@@ -29,13 +30,13 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 def _skip_ahead(links: DataFrame) -> DataFrame:
     """Point every link past its root, at that root's own lowest neighbour."""
     onward = _lowest_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return join_skewed(links, onward, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _join_at_lowest(links: DataFrame) -> DataFrame:
     """Leave every node one link, to the lowest of its roots, and link its other roots there too."""
     return (
-        links.join(_lowest_roots(links), "node")
+        join_skewed(links, _lowest_roots(links), ["node"])
         .selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )

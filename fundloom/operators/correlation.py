@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.arrow import shipped
 from fundloom.functions.sql import exprs
+from fundloom.operators.joins import join_skewed
 
 # About how many series a tile holds. It affects plans, never results.
 TILE_SIZE = 1000
@@ -29,7 +30,7 @@ def correlated_pairs(series: DataFrame, min_correlation: float, min_periods: int
     """
     tile_counts = series.groupBy("group").agg(*exprs(f"int(ceil(count(*) / {tile_size})) AS n_tiles"))
     placed = (
-        series.join(tile_counts, "group")
+        join_skewed(series, tile_counts, ["group"])
         .selectExpr("*", "int(pmod(xxhash64(id), n_tiles)) AS tile", "explode(sequence(0, n_tiles - 1)) AS partner")
         .selectExpr(*series.columns, "tile", "least(tile, partner) AS tile_a", "greatest(tile, partner) AS tile_b")
     )

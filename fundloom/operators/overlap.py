@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.running import split_large_groups
 from fundloom.session import materialize
 
@@ -46,11 +47,9 @@ def top_overlaps(memberships: DataFrame, limit: int, max_basket: int = MAX_BASKE
         pairs = pairs.unionByName(candidates.selectExpr("*", "0L AS shared"))
     counted = pairs.where("item != other").groupBy("item", "other").agg(*exprs("sum(shared) AS shared"))
     sizes = links.groupBy("item").count()
-    return (
-        _best(_add_wide_members(counted, tiers), limit)
-        .join(sizes.toDF("item", "item_size"), "item")
-        .join(sizes.toDF("other", "other_size"), "other")
-        .selectExpr("item", "rank", "other", "shared", "shared / (item_size + other_size - shared) AS jaccard")
+    best = _best(_add_wide_members(counted, tiers), limit).join(sizes.toDF("item", "item_size"), "item")
+    return join_skewed(best, sizes.toDF("other", "other_size"), ["other"]).selectExpr(
+        "item", "rank", "other", "shared", "shared / (item_size + other_size - shared) AS jaccard"
     )
 
 
@@ -91,7 +90,7 @@ def _build_tier(links: DataFrame, level: int) -> _Tier:
         .agg(*exprs("bit_xor(xxhash64(1, member)) AS digest_1", "bit_xor(xxhash64(2, member)) AS digest_2"))
     )
     leaders = digests.groupBy("digest_1", "digest_2").agg(*exprs("min(item) AS leader"))
-    classes = materialize(digests.join(leaders, ["digest_1", "digest_2"]).select("item", "leader"))
+    classes = materialize(join_skewed(digests, leaders, ["digest_1", "digest_2"]).select("item", "leader"))
     held = links.where(f"level = {level}").join(classes.where("item = leader"), "item").select("member", "leader")
     overlaps = held.join(held.toDF("member", "other_leader"), "member").groupBy("leader", "other_leader").count()
     return _Tier(classes, materialize(overlaps))

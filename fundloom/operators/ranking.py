@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.running import MAX_GROUP_ROWS, Running, scan_in_slices, split_large_groups
 
 
@@ -37,8 +38,8 @@ def rank_in_groups(
     if large is None:
         return ranked
     values = _ranked_values(large, keys, value)
-    ranks = values.select(*keys, value, "rank").join(_summaries(values, keys, value), list(keys))
-    return ranked.unionByName(large.join(ranks, [*keys, value]))
+    ranks = join_skewed(values.select(*keys, value, "rank"), _summaries(values, keys, value), keys)
+    return ranked.unionByName(join_skewed(large, ranks, [*keys, value]))
 
 
 def _ranked_values(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -50,7 +51,7 @@ def _ranked_values(frame: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
 def _summaries(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     sizes = values.groupBy(*keys).agg(*exprs("sum(copies) AS group_size"))
-    middle = values.join(sizes, list(keys)).where(
+    middle = join_skewed(values, sizes, keys).where(
         "rank <= group_size DIV 2 + 1 AND rank + copies > (group_size + 1) DIV 2"
     )
     return middle.groupBy(*keys, "group_size").agg(*exprs(f"avg({value}) AS median"))

@@ -15,6 +15,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
+from fundloom.operators.joins import join_skewed
 from fundloom.session import materialize
 
 # The most rows of one group that a single task is asked to sort. It affects plans, never results.
@@ -67,7 +68,8 @@ def split_large_groups(
     large = materialize(frame.groupBy(*keys).count().where(f"count > {max_group_rows}").select(*keys))
     if large.isEmpty():
         return frame, None
-    return frame.join(large, list(keys), "left_anti"), frame.join(large, list(keys), "left_semi")
+    marked = join_skewed(frame, large.selectExpr("*", "true AS _large"), keys, "left")
+    return marked.where("_large IS NULL").select(*frame.columns), marked.where("_large").select(*frame.columns)
 
 
 def scan_whole(keys: Sequence[str], frame: DataFrame, order: Sequence[str], **aggregates: Running) -> DataFrame:

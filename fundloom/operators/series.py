@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import identifier
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.rows import keep_last
 
 
@@ -93,4 +94,4 @@ def join_as_of(events: DataFrame, series: DataFrame, keys: Sequence[str], on: st
     """
     days = events.selectExpr(*keys, f"{on} AS date").distinct()
     answers = look_up_as_of(days, series, keys, value).selectExpr(*keys, f"date AS {on}", value, "observed_on")
-    return events.join(answers, [*keys, on], "left")
+    return join_skewed(events, answers, [*keys, on], "left")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
+from fundloom.operators.joins import join_skewed
 from fundloom.plans.cleaning.prices import FUND_DAY, PRICE_FAULTS, parse_prices
 from fundloom.plans.cleaning.transactions import TRANSACTION_FAULTS, parse_transactions
 from fundloom.sources.storage import child
@@ -25,7 +26,7 @@ def rejected_prices(raw: DataFrame) -> DataFrame:
         .where("n_quotes > 1")
     )
     return (
-        rows.join(repeated_days, FUND_DAY, "left")
+        join_skewed(rows, repeated_days, FUND_DAY, "left")
         .where("fault IS NOT NULL OR line_no < last_line")
         .selectExpr("line_no", "coalesce(fault, 'superseded') AS reason", "raw_values")
     )

@@ -9,20 +9,20 @@ from fundloom.plans.cleaning.prices import last_prices, sorted_daily_nav, stacke
 from fundloom.plans.cleaning.quarantine import write_quarantine
 from fundloom.plans.cleaning.transactions import sorted_transactions
 from fundloom.plans.inputs import FundData
-from fundloom.session import new_work_folder
+from fundloom.session import materialize, new_work_folder
 
 
 def clean_nav_history(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
     """One valid NAV per fund and calendar day, gaps filled forward; written as CSV by code and date."""
-    data = FundData(spark, data_dir)
-    write_cleaned(sorted_daily_nav(data.observations), processed or new_work_folder(spark, "processed"), "nav_history")
-    return data.daily_nav.drop("observed_on")
+    cleaned = materialize(sorted_daily_nav(FundData(spark, data_dir).observations))
+    write_cleaned(cleaned, processed or new_work_folder(spark, "processed"), "nav_history")
+    return cleaned
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
     """The valid transactions with standard types and KYC statuses; written as CSV by code and date."""
-    cleaned = FundData(spark, data_dir).transactions
-    write_cleaned(sorted_transactions(cleaned), processed or new_work_folder(spark, "processed"), "investor_transactions")
+    cleaned = materialize(sorted_transactions(FundData(spark, data_dir).dataset("investor_transactions")))
+    write_cleaned(cleaned, processed or new_work_folder(spark, "processed"), "investor_transactions")
     return cleaned
 
 

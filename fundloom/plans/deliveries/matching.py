@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs, literal, literals, lookup
 from fundloom.functions.text import as_code, as_written
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.rows import computed_once
 from fundloom.plans.cleaning.master import CODE_ROLE
 from fundloom.plans.deliveries.files import csv_files, field, parse_files
@@ -37,9 +38,10 @@ _MIN_WORDS_LEFT = 3
 def match_delivered_names(files: DataFrame, master: DataFrame) -> DataFrame:
     """The named records of delivered masters that carry no listed code, each with its match as in `match_names`."""
     records = delivered_funds(files).where("delivered_name IS NOT NULL")
-    uncoded = materialize(records.join(master.selectExpr("amfi_code AS delivered_code"), "delivered_code", "left_anti"))
+    listed = master.selectExpr("amfi_code AS delivered_code").distinct()
+    uncoded = materialize(join_skewed(records, listed, ["delivered_code"], "left_anti"))
     matches = match_names(uncoded.select("delivered_name").distinct(), master)
-    return uncoded.join(matches, "delivered_name", "left").selectExpr(
+    return join_skewed(uncoded, matches, ["delivered_name"], "left").selectExpr(
         *records.columns,
         "amfi_code",
         "matched_name",

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs, lookup
 from fundloom.functions.text import as_code, as_written
+from fundloom.operators.joins import join_skewed
 from fundloom.plans.deliveries.files import IS_CSV, csv_files, field, parse_files
 from fundloom.plans.quality.messages import FILE_MESSAGES, FOLDER_MESSAGES
 from fundloom.session import materialize
 from fundloom.sources.landed_files import write_text_by_key
 from fundloom.sources.roles import ROLES, role_position
+from fundloom.sources.storage import child
 
 
 def report_on_deliveries(files: DataFrame, processed: str) -> DataFrame:
@@ -25,7 +27,8 @@ def report_on_deliveries(files: DataFrame, processed: str) -> DataFrame:
             folder_findings(files, profiles).selectExpr("*", "'' AS subject"), allowMissingColumns=True
         )
     )
-    write_text_by_key(_summary_lines(subjects), processed, "delivery_summaries")
+    summaries = child(processed, "delivery_summaries")
+    write_text_by_key(_summary_lines(subjects), summaries, ["delivery_id"], order=["is_note", "subject"])
     return subjects.selectExpr("delivery_id", "subject", "inline(findings)")
 
 
@@ -77,8 +80,7 @@ def folder_findings(files: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(*exprs("count(file_id) AS n_csv", *chosen))
     )
     code_counts = (
-        profiles.selectExpr("delivery_id", "file_id", "explode(codes) AS amfi_code")
-        .join(folders, "delivery_id")
+        join_skewed(profiles.selectExpr("delivery_id", "file_id", "explode(codes) AS amfi_code"), folders, ["delivery_id"])
         .groupBy("delivery_id", "amfi_code")
         .agg(*exprs("bool_or(file_id <=> master.file_id) AS listed", "bool_or(file_id <=> history.file_id) AS priced"))
         .groupBy("delivery_id")
@@ -116,9 +118,4 @@ def _summary_lines(subjects: DataFrame) -> DataFrame:
     line = r"""CASE WHEN subject = '' THEN array_join(texts, '\n')
                     WHEN fault IS NOT NULL THEN texts[0]
                     ELSE concat(dataset, ': ', array_join(texts, ', ')) END"""
-    return (
-        subjects.selectExpr("*", f"{texts} AS texts")
-        .selectExpr("delivery_id", "subject = '' AS is_note", "subject", f"{line} AS line")
-        .orderBy("delivery_id", "is_note", "subject")
-        .select("delivery_id", "line")
-    )
+    return subjects.selectExpr("*", f"{texts} AS texts").selectExpr("*", "subject = '' AS is_note", f"{line} AS text")

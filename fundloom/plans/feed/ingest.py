@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from fundloom.functions.arrow import arrow_function
 from fundloom.functions.csv_text import join_fields
 from fundloom.functions.text import as_date, as_number, as_slug
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.rows import computed_once, keep_last
 from fundloom.plans.feed.payloads import FETCH_ORDER, parse_payloads
 from fundloom.plans.feed.verbatim import verbatim_elements
 from fundloom.session import materialize, side_by_side
 from fundloom.sources.landed_files import write_text_by_key
+from fundloom.sources.storage import child
 
 
 def payload_fields(payloads: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def ingest_feed(schemes: DataFrame, payloads: DataFrame, output: str) -> DataFra
 
     `last_date` and `last_nav` are those of the list's last element, which need not be its newest.
     """
-    listed = payloads.join(schemes.select("scheme_code"), "scheme_code", "left_semi")
+    listed = join_skewed(payloads, schemes.select("scheme_code").distinct(), ["scheme_code"], "left_semi")
     latest = _with_fields(parse_payloads(keep_last(listed, ["scheme_code"], FETCH_ORDER)))
     records = f"transform(fields, element -> {join_fields('transform(header, key -> element[key])')})"
     fetches = materialize(
@@ -55,12 +57,13 @@ def ingest_feed(schemes: DataFrame, payloads: DataFrame, output: str) -> DataFra
         )
     )
     named = schemes.selectExpr("scheme_name", "scheme_code", f"{as_slug('scheme_name')} AS slug")
-    archive = fetches.where("json_text IS NOT NULL").select("scheme_code", "json_text")
-    export = named.join(fetches.where("status = 'ok'"), "scheme_code").select("scheme_code", "slug", "csv_text")
+    archive = fetches.where("json_text IS NOT NULL").selectExpr("scheme_code", "json_text AS text")
+    targets = named.select("scheme_code", "slug").distinct()
+    export = targets.join(fetches.where("status = 'ok'").selectExpr("scheme_code", "csv_text AS text"), "scheme_code")
     side_by_side(
         schemes.sparkSession,
-        partial(write_text_by_key, archive, output, "archive"),
-        partial(write_text_by_key, export, output, "export"),
+        partial(write_text_by_key, archive, child(output, "archive"), ["scheme_code"]),
+        partial(write_text_by_key, export, child(output, "export"), targets.columns),
     )
     return named.join(fetches, "scheme_code", "left").selectExpr(
         *named.columns, "fetch_id", "coalesce(status, 'missing') AS status", "n_rows", "csv_columns", "last_date", "last_nav"

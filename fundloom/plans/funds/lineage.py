@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from fundloom.functions.sql import exprs
 from fundloom.functions.text import trimmed
 from fundloom.operators.components import lowest_connected
+from fundloom.operators.joins import join_skewed
 
 
 def families(master: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def families(master: DataFrame) -> DataFrame:
     coded = master.where("amfi_code IS NOT NULL")
     names = coded.selectExpr("amfi_code", f"lower({trimmed('scheme_name')}) AS name").where("name != ''").distinct()
     # Linking every code to the lowest with the same name connects as much as linking all of them in pairs.
-    edges = names.join(names.groupBy("name").agg(*exprs("min(amfi_code) AS lowest")), "name").drop("name")
+    edges = join_skewed(names, names.groupBy("name").agg(*exprs("min(amfi_code) AS lowest")), ["name"]).drop("name")
     members = (
         coded.groupBy("amfi_code")
         .agg(*exprs("max(line_no) AS last_line"))
@@ -25,4 +26,4 @@ def families(master: DataFrame) -> DataFrame:
         .selectExpr("amfi_code", "last_line", "coalesce(root, amfi_code) AS family_code")
     )
     summaries = members.groupBy("family_code").agg(*exprs("count(*) AS family_size", "max_by(amfi_code, last_line) AS current_code"))
-    return members.join(summaries, "family_code").select("amfi_code", "family_code", "family_size", "current_code")
+    return join_skewed(members, summaries, ["family_code"]).select("amfi_code", "family_code", "family_size", "current_code")

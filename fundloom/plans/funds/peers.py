@@ -9,6 +9,7 @@ from fundloom.functions.arrow import arrow_function
 from fundloom.functions.solvers import closest_mixes
 from fundloom.functions.sql import exprs
 from fundloom.operators.correlation import correlated_pairs
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.ranking import group_medians, rank_in_groups
 from fundloom.operators.rows import keep_last
 from fundloom.plans.cleaning.performance import dated_figures
@@ -54,7 +55,7 @@ def alphas_and_betas(monthly_returns: DataFrame, funds: DataFrame, min_months: i
         "r_squared": f"if({both_vary}, try_divide({beta} * {covariance}, var_pop(monthly_return)), NULL)",
     }
     without_noise = (f"if(abs({figure}) <= 1e-12, 0D, {figure}) AS {name}" for name, figure in figures.items())
-    fits = returns.join(benchmarks, ["category", "month"]).groupBy("amfi_code", "category")
+    fits = join_skewed(returns, benchmarks, ["category", "month"]).groupBy("amfi_code", "category")
     return fits.agg(*exprs("count(*) AS n_months", *without_noise)).where(f"n_months >= {min_months}")
 
 
@@ -76,7 +77,7 @@ def style_mixes(monthly_returns: DataFrame, funds: DataFrame, min_months: int =
     differences = F.expr("transform(styles, style -> zip_with(style.values, values, (theirs, own) -> theirs - own))")
     fit = arrow_function(closest_mixes, "struct<weights: array<double>, error: double>")
     return (
-        series.join(candidates, ["start", "n_months"])
+        join_skewed(series, candidates, ["start", "n_months"])
         .select("amfi_code", "n_months", "styles.category", fit(differences).alias("fit"))
         .selectExpr("*", "posexplode(category) AS (place, style_category)")
         .selectExpr("amfi_code", "style_category", "n_months", "fit.weights[place] AS weight", "fit.error AS tracking_error")

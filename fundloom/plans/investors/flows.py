@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from fundloom.functions.sql import exprs, inline_table
 from fundloom.functions.sums import exact_sum, sum_where
 from fundloom.functions.vocabulary import IS_LUMPSUM, IS_PURCHASE, IS_REDEMPTION, IS_SIP
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.series import SO_FAR
 from fundloom.plans.cleaning.transactions import attributed
 
@@ -45,7 +46,7 @@ def flow_subtotals(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     measures = ("n_transactions", "purchase_amount", "redemption_amount")
     sums = exprs(*(f"sum({name}) AS {name}" for name in measures))
     finest = (
-        transactions.join(funds.select("amfi_code", "category"), "amfi_code", "left")
+        join_skewed(transactions, funds.select("amfi_code", "category"), ["amfi_code"], "left")
         .groupBy(*exprs("investor_id", "category", "state", "year(transaction_date) AS year"))
         .agg(*exprs("count(*)", sum_where(IS_PURCHASE), sum_where(IS_REDEMPTION)))
         .toDF("investor_id", *bits, *measures)

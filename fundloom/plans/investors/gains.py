@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
+from fundloom.functions.sums import rounded
 from fundloom.operators.running import MAX_GROUP_ROWS, Running, Scan, scan_groups
 from fundloom.plans.investors.holdings import HOLDING
 
@@ -50,7 +51,7 @@ def _match(trades: DataFrame, scan: Scan) -> DataFrame:
         "unmatched AS unmatched_units",
         "cost",
         "if(matched > 0, amount * (matched / (matched + unmatched)), 0D) AS proceeds",
-    ).selectExpr("*", "round(proceeds - cost, 4) AS gain")
+    ).selectExpr("*", f"{rounded('proceeds - cost', 4)} AS gain")
 
 
 def _on_unit_axis(trades: DataFrame, scan: Scan) -> DataFrame:

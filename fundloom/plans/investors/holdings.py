@@ -9,6 +9,7 @@ from fundloom.functions.arrow import arrow_function
 from fundloom.functions.solvers import internal_rates
 from fundloom.functions.sql import exprs
 from fundloom.functions.sums import exact_sum, sum_where
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.series import SO_FAR, WHOLE_SERIES, by_date, fill_daily, join_as_of
 from fundloom.plans.cleaning.prices import FUND, FUND_DAY
 
@@ -39,7 +40,7 @@ def valued_holdings(trades: DataFrame, last_prices: DataFrame) -> DataFrame:
             f"round({_NET_UNITS}, 4) AS units_held",
         )
     )
-    return holdings.join(last_prices, FUND, "left").selectExpr(*holdings.columns, "nav", "units_held * nav AS market_value")
+    return join_skewed(holdings, last_prices, FUND, "left").selectExpr(*holdings.columns, "nav", "units_held * nav AS market_value")
 
 
 def daily_books(trades: DataFrame, observations: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def money_weighted_returns(trades: DataFrame, last_prices: DataFrame) -> DataFra
             "collect_list(struct(unix_date(transaction_date) AS day, amount)) AS flows",
         )
     )
-    closed = holdings.join(last_prices, FUND).selectExpr(
+    closed = join_skewed(holdings, last_prices, FUND).selectExpr(
         *HOLDING, "n_trades", "greatest(last_trade, date) AS end_date", "greatest(units_held, 0) * nav AS end_value", "flows"
     )
     flows = F.expr("array_append(flows, struct(unix_date(end_date) AS day, end_value AS amount))")

@@ -18,5 +18,6 @@ WITH totals AS (
 )
 SELECT line_no, investor_id, amfi_code, transaction_date, (used - used_before)::DOUBLE AS matched_units,
     (size - used + used_before)::DOUBLE AS unmatched_units, coalesce(paid, 0) AS cost,
-    if(matched_units > 0, amount * matched_units / size::DOUBLE, 0) AS proceeds, round(proceeds - cost, 4) AS gain
+    if(matched_units > 0, amount * matched_units / size::DOUBLE, 0) AS proceeds,
+    round((proceeds - cost)::DECIMAL(38, 9), 4)::DOUBLE AS gain
 FROM sales LEFT JOIN costs USING (line_no)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.series import join_as_of
 from fundloom.plans.cleaning.prices import FUND
 
@@ -36,7 +37,7 @@ def anomaly_scores(transactions: DataFrame, observations: DataFrame) -> DataFram
         moments = deals.groupBy(key, "transaction_type").agg(
             *exprs(f"struct(count(*) AS n, avg(size) AS mean, var_pop(size) AS variance) AS {peers}")
         )
-        rows = rows.join(moments, [key, "transaction_type"], "left")
+        rows = join_skewed(rows, moments, [key, "transaction_type"], "left")
     signals = {
         "investor_amount": _against_the_others("investor"),
         "fund_amount": _against_the_others("fund"),

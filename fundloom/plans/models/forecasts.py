@@ -6,6 +6,7 @@ from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_number, month_start
 from fundloom.functions.sql import exprs
@@ -42,7 +43,8 @@ def sip_forecasts(transactions: DataFrame, cutoff: date, horizon: int = 3, histo
         .groupBy("ahead")
         .agg(*exprs("sum(totals[place + ahead]) / sum(amount) AS growth"))
     )
-    return steps.join(growth, "ahead", "left").selectExpr(
+    # There is one growth factor per month ahead.
+    return steps.join(F.broadcast(growth), "ahead", "left").selectExpr(
         "amfi_code",
         f"add_months(trunc(DATE'{cutoff}', 'month'), ahead) AS month_start",
         f"totals[{history - 1} + ahead] AS actual_amount",

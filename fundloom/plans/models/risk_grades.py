@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
+from fundloom.operators.joins import join_skewed
 from fundloom.plans.funds.returns import MARKET_MOVE, price_moves
 from fundloom.session import materialize
 
@@ -58,7 +59,7 @@ def predicted_grades(observations: DataFrame, funds: DataFrame, min_returns: int
         .groupBy(*profile)
         .agg(*exprs("max_by(grade, struct(nearby, overall, grade)) AS predicted_grade"))
     )
-    return subjects.join(predictions, profile).drop(*profile)
+    return join_skewed(subjects, predictions, profile, "left").drop(*profile)
 
 
 def _ballots(band: str) -> str:

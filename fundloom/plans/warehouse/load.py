@@ -91,7 +91,10 @@ def _sorted_funds(data: FundData) -> DataFrame:
 TABLE_LOADS = {
     "fact_nav": TableLoad("nav_history", lambda data: sorted_daily_nav(data.observations), star.fact_nav, True),
     "fact_transactions": TableLoad(
-        "investor_transactions", lambda data: sorted_transactions(data.transactions), star.fact_transactions, True
+        "investor_transactions",
+        lambda data: sorted_transactions(data.dataset("investor_transactions")),
+        star.fact_transactions,
+        True,
     ),
     "fact_performance": TableLoad(
         "scheme_performance", lambda data: data.performance.orderBy("line_no"), star.fact_performance, True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.running import MAX_GROUP_ROWS, Running, Scan, scan_groups
 from fundloom.operators.series import fill_daily, refill_daily
 from fundloom.plans.cleaning.master import FUND_ATTRIBUTES
@@ -60,7 +61,7 @@ class FundVersions:
         batch = master.where("amfi_code IS NOT NULL").selectExpr("amfi_code", "line_no", attributes)
         current = self.table.read().where("is_current").join(batch.select(*FUND).distinct(), FUND, "left_semi")
         fresh = (
-            batch.join(current.select("amfi_code", "from_line"), FUND, "left")
+            join_skewed(batch, current.select("amfi_code", "from_line"), FUND, "left")
             .where("from_line IS NULL OR line_no > from_line")
             .selectExpr(*batch.columns, "1 AS step")
         )

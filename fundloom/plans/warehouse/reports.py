@@ -43,7 +43,9 @@ def monthly_avg_nav(fact_nav: DataFrame, dim_fund: DataFrame) -> DataFrame:
 def monthly_nav_volatility(fact_nav: DataFrame, dim_fund: DataFrame, limit: int = 20) -> DataFrame:
     """The months of listed funds in which the NAV level had the greatest sample standard deviation."""
     months = _per_fund_month(fact_nav, dim_fund, "stddev_samp(nav) AS nav_volatility")
-    return months.orderBy(F.desc("nav_volatility"), "amfi_code", "year", "month").limit(limit)
+    # Deviations that agree to eleven digits are ties: they differ only by the order in which days were added.
+    size = F.expr("rint(log1p(nav_volatility) * 1e11)")
+    return months.orderBy(size.desc(), "amfi_code", "year", "month").limit(limit)
 
 
 def _per_fund_month(fact_nav: DataFrame, dim_fund: DataFrame, measure: str) -> DataFrame:

@@ -1,3 +1,3 @@
 -- The twenty most volatile fund-months.
 SELECT * EXCLUDE (avg_nav) FROM listed_fund_months
-ORDER BY nav_volatility DESC NULLS LAST, amfi_code, year, month LIMIT 20
+ORDER BY round(ln(1 + nav_volatility), 11) DESC NULLS LAST, amfi_code, year, month LIMIT 20

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -34,19 +36,21 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     With `multi_line`, quoted fields may hold line breaks, and each file is read by one task. Turn it off
     for very large files without such fields, so that Spark can split them.
     """
-    options = {"escape": '"', "multiLine": multi_line}
-    first = spark.read.options(**options).csv(escape_glob(path)).first()
+    options = {"escape": '"', "multiLine": multi_line, "columnNameOfCorruptRecord": _MALFORMED, "columnPruning": False}
+    # Read as one column, a header of several fields comes back whole, as a malformed record.
+    first = spark.read.schema(f"only string, {_MALFORMED} string").options(**options).csv(escape_glob(path)).first()
     if first is None:
         raise UnreadableDatasetError("no header record")
-    headers = [name or "" for name in first]
-    if headers[0].startswith("\ufeff"):
-        headers[0] = headers[0][1:].strip('"')
+    line = first[_MALFORMED] or first["only"] or ""
+    text = line.removeprefix("\N{BYTE ORDER MARK}").strip("\r\n")
+    headers = next(csv.reader([text])) if first[_MALFORMED] else [text]
     names = _unique_names(headers)
     fields = [StructField(name, StringType(), metadata={"header": header}) for name, header in zip(names, headers)]
+    # Spark can check each file's header against the column names only if these are exactly as written.
+    check_headers = names == headers and line.startswith(text)
     rows = (
         spark.read.schema(StructType([*fields, StructField(_MALFORMED, StringType())]))
-        .options(**options, header=True, columnNameOfCorruptRecord=_MALFORMED, columnPruning=False)
-        .option("enforceSchema", names != list(first))
+        .options(**options, header=True, enforceSchema=not check_headers)
         .csv(escape_glob(path))
     )
     rows = rows.withColumn(LINE_NO, F.col(LINE_NO).cast("long")) if LINE_NO in names else _with_line_no(rows)

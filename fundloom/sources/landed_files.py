@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.sql import literal
-from fundloom.sources.storage import child, escape_glob
+from fundloom.sources.storage import escape_glob
 
 # File systems take names of 255 bytes, and Spark may write three for each ASCII character of a key.
 _MAX_KEY_BYTES = 230
@@ -55,15 +57,19 @@ def _unescaped(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def write_text_by_key(lines: DataFrame, output: str, name: str) -> None:
-    """Write the last column of `lines` as text, into one folder of `output/name` per value of the other columns.
+def write_text_by_key(lines: DataFrame, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+    """Write the column `text` into one subfolder of `path` per value of `keys`, in the given `order`.
 
     Only folders that receive lines are replaced. A key too long for a folder name is cut and given its hash.
+    Creating files costs far more than filling them, so all cores take part however few bytes there are.
     """
-    *keys, text = lines.columns
-    folders = (f"{_folder_name(key)} AS {key}" if kind == "string" else key for key, kind in lines.dtypes[:-1])
-    writer = lines.selectExpr(*folders, text).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*keys).text(child(output, name))
+    types = dict(lines.dtypes)
+    folders = (f"{_folder_name(key)} AS {key}" if types[key] == "string" else key for key in keys)
+    named = lines.selectExpr(*folders, *order, "text")
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    spread = named.repartitionByRange(tasks, *keys, *order) if order else named.repartition(tasks, *keys)
+    writer = spread.sortWithinPartitions(*keys, *order).select(*keys, "text").write
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(path)
 
 
 def _folder_name(key: str) -> str:
