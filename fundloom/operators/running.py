@@ -61,6 +61,11 @@ def scan_groups(
     return result if large is None else result.unionByName(compute(large, partial(scan_in_slices, keys)))
 
 
+def number_in_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add a column `name` that counts each group's rows from 1."""
+    return scan_groups(frame, keys, lambda rows, scan: scan(rows, order, **{name: Running("sum", "1")}))
+
+
 def split_large_groups(
     frame: DataFrame, keys: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

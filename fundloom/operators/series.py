@@ -9,11 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundloom.functions.sql import identifier
 from fundloom.operators.joins import join_skewed
-from fundloom.operators.rows import keep_last
-
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -54,17 +53,26 @@ def refill_daily(
     what a changed row stored before; it is null for an added row. Only series with arrivals are refilled.
     """
     day = [*keys, "date"]
-    values = f"struct({', '.join(name for name in stored.columns if name not in day)})"
+    values = [name for name in stored.columns if name not in day]
+    row = f"struct({', '.join(values)})"
+    rank = f"struct({', '.join([*order, '_arrival'])})"
     touched = stored.join(arrivals.select(*keys).distinct(), list(keys), "left_semi")
-    candidates = (
-        touched.where("date = observed_on")
-        .selectExpr("* EXCEPT (observed_on)", "0 AS _arrival")
-        .unionByName(arrivals.selectExpr("*", "1 AS _arrival"))
+    days = (
+        touched.selectExpr("*", "false AS _arrival")
+        .unionByName(arrivals.selectExpr("*", "date AS observed_on", "true AS _arrival"))
         .repartition(*keys)
+        .groupBy(*day)
+        .agg(
+            F.expr(f"max_by({row}, if(date = observed_on, {rank}, NULL)) AS observation"),
+            F.expr(f"max(if(_arrival, NULL, {row})) AS previous"),
+        )
+        .selectExpr(*day, "previous", f"last(observation, true) {by_date(keys, SO_FAR)} AS in_force")
     )
-    refilled = fill_daily(keep_last(candidates, day, [*order, "_arrival"]).drop("_arrival"), keys, carry)
-    before = touched.selectExpr(*day, f"{values} AS previous")
-    return refilled.join(before, day, "left").where(f"NOT previous <=> {values}").select(*stored.columns, "previous")
+    carried = (*carry, "observed_on")
+    current = (f"if({name in carried} OR date = in_force.observed_on, in_force.{name}, NULL) AS {name}" for name in values)
+    # Only days outside the stored span remain to be generated.
+    refilled = fill_daily(days, keys, ["in_force"]).selectExpr(*day, *current, "previous")
+    return refilled.where(f"NOT previous <=> {row}")
 
 
 def look_up_as_of(requests: DataFrame, series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from fundloom.functions.csv_text import has_unclosed_quote, split_fields, split_
 from fundloom.functions.sql import exprs, literal, lookup
 from fundloom.functions.text import as_written, is_integer, is_number
 from fundloom.operators.rows import computed_once
-from fundloom.operators.running import Running, Scan, scan_groups
+from fundloom.operators.running import number_in_groups
 from fundloom.sources.roles import KIND_OF_STEM, ROLES, role_position
 
 IS_CSV = "endswith(file_name, '.csv')"
@@ -64,13 +64,9 @@ def inventory(files: DataFrame) -> DataFrame:
         "bigint(array_size(records)) AS n_rows",
         "array_size(header) AS n_columns",
     )
-
-    def numbered(names: DataFrame, scan: Scan) -> DataFrame:
-        places = scan(names, ["file_name", "file_id"], file_no=Running("sum", "1"))
-        return places.selectExpr("file_id", "delivery_id", "int(file_no) AS file_no")
-
     names = files.where(IS_CSV).select("file_id", "delivery_id", "file_name")
-    return scan_groups(names, ["delivery_id"], numbered).join(shapes, "file_id")
+    places = number_in_groups(names, ["delivery_id"], ["file_name", "file_id"], "place")
+    return places.selectExpr("file_id", "delivery_id", "int(place) AS file_no").join(shapes, "file_id")
 
 
 def role_bindings(files: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,8 @@ from fundloom.operators.joins import join_skewed
 from fundloom.operators.rows import computed_once, keep_last
 from fundloom.plans.feed.payloads import FETCH_ORDER, parse_payloads
 from fundloom.plans.feed.verbatim import verbatim_elements
-from fundloom.session import materialize, side_by_side
-from fundloom.sources.landed_files import write_text_by_key
-from fundloom.sources.storage import child
+from fundloom.session import materialize
+from fundloom.sources.named_files import name_part, write_named_files
 
 
 def payload_fields(payloads: DataFrame) -> DataFrame:
@@ -30,43 +27,49 @@ def payload_fields(payloads: DataFrame) -> DataFrame:
 def ingest_feed(schemes: DataFrame, payloads: DataFrame, output: str) -> DataFrame:
     """Validate each listed scheme's latest fetch, archive and export it, and report on every scheme.
 
-    Bodies that are well formed, with or without rows, go unchanged to `output/archive/scheme_code=CODE`. The rows
-    of usable ones go to `output/export/scheme_code=CODE/slug=SLUG` as CSV with a header of their own. Only these
-    folders are replaced, so a scheme that fails today keeps its files from the last good run.
+    A body that is well formed, with or without rows, goes unchanged to `output/nav_CODE.json`. The rows of a
+    usable one go to `output/nav_CODE_SLUG.csv`, under a header of their own. Only these files are replaced, so
+    a scheme that fails today keeps those of its last good run.
 
     `last_date` and `last_nav` are those of the list's last element, which need not be its newest.
     """
     listed = join_skewed(payloads, schemes.select("scheme_code").distinct(), ["scheme_code"], "left_semi")
-    latest = _with_fields(parse_payloads(keep_last(listed, ["scheme_code"], FETCH_ORDER)))
-    records = f"transform(fields, element -> {join_fields('transform(header, key -> element[key])')})"
-    fetches = materialize(
-        latest.selectExpr(
-            "*",
-            "array_sort(array_distinct(flatten(transform(fields, element -> map_keys(element))))) AS header",
-            "try_element_at(elements, -1) AS last_element",
-        ).selectExpr(
-            "scheme_code",
-            "fetch_id",
-            "status",
-            "bigint(array_size(elements)) AS n_rows",
-            "array_join(header, ',') AS csv_columns",
-            f"{as_date('last_element.date')} AS last_date",
-            f"{as_number('last_element.nav')} AS last_nav",
-            "if(status IN ('ok', 'no_rows'), body, NULL) AS json_text",
-            rf"array_join(array_prepend({records}, {join_fields('header')}), '\n') AS csv_text",
-        )
-    )
+    fetches = materialize(_prepared(keep_last(listed, ["scheme_code"], FETCH_ORDER)))
     named = schemes.selectExpr("scheme_name", "scheme_code", f"{as_slug('scheme_name')} AS slug")
-    archive = fetches.where("json_text IS NOT NULL").selectExpr("scheme_code", "json_text AS text")
-    targets = named.select("scheme_code", "slug").distinct()
-    export = targets.join(fetches.where("status = 'ok'").selectExpr("scheme_code", "csv_text AS text"), "scheme_code")
-    side_by_side(
-        schemes.sparkSession,
-        partial(write_text_by_key, archive, child(output, "archive"), ["scheme_code"]),
-        partial(write_text_by_key, export, child(output, "export"), targets.columns),
+
+    stem = f"'nav_' || {name_part('scheme_code')}"
+    archive = fetches.selectExpr(f"{stem} AS stem", "'json' AS extension", "json_text AS text")
+    export = (
+        named.select("scheme_code", "slug")
+        .distinct()
+        .join(fetches, "scheme_code")
+        .selectExpr(f"{stem} || '_' || slug AS stem", "'csv' AS extension", "csv_text AS text")
+    )
+    write_named_files(archive.union(export).where("text IS NOT NULL"), output)
+
+    figures = ("n_rows", "csv_columns", "last_date", "last_nav")
+    report = named.join(fetches, "scheme_code", "left")
+    return report.selectExpr(*named.columns, "fetch_id", "coalesce(status, 'missing') AS status", *figures)
+
+
+def _prepared(payloads: DataFrame) -> DataFrame:
+    """Each payload's figures for the report, and the texts of its two files; a text is null if none is due."""
+    records = f"transform(fields, element -> {join_fields('transform(header, key -> element[key])')})"
+    unpacked = _with_fields(parse_payloads(payloads)).selectExpr(
+        "*",
+        "array_sort(array_distinct(flatten(transform(fields, element -> map_keys(element))))) AS header",
+        "try_element_at(elements, -1) AS last_element",
     )
-    return named.join(fetches, "scheme_code", "left").selectExpr(
-        *named.columns, "fetch_id", "coalesce(status, 'missing') AS status", "n_rows", "csv_columns", "last_date", "last_nav"
+    return unpacked.selectExpr(
+        "scheme_code",
+        "fetch_id",
+        "status",
+        "bigint(array_size(elements)) AS n_rows",
+        "array_join(header, ',') AS csv_columns",
+        f"{as_date('last_element.date')} AS last_date",
+        f"{as_number('last_element.nav')} AS last_nav",
+        "if(status IN ('ok', 'no_rows'), body, NULL) AS json_text",
+        rf"array_join(array_prepend({records}, {join_fields('header')}), '\n') || '\n' AS csv_text",
     )
 
 

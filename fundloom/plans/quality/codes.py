@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs, literal
-from fundloom.operators.running import Running, Scan, scan_groups
+from fundloom.operators.running import number_in_groups
 from fundloom.plans.cleaning.master import coded_rows
 
 # How many fund houses and uncovered codes the master's profile lists by name.
@@ -60,11 +60,7 @@ def attribute_values(master: DataFrame) -> DataFrame:
     attributes = ["fund_house", "category", "subcategory", "risk_grade"]
     cells = master.unpivot("line_no", attributes, "metric", "item").where("item IS NOT NULL")
     values = cells.groupBy("metric", "item").agg(*exprs("min(line_no) AS first_line"))
-
-    def numbered(rows: DataFrame, scan: Scan) -> DataFrame:
-        return scan(rows, ["first_line"], n=Running("sum", "1")).select("metric", "item", "n")
-
-    return scan_groups(values, ["metric"], numbered)
+    return number_in_groups(values, ["metric"], ["first_line"], "n").drop("first_line")
 
 
 def code_shapes(master: DataFrame) -> DataFrame:

@@ -14,16 +14,20 @@ from fundloom.sources.tables import UpsertTable
 
 
 class DailyPrices:
-    """The stored daily NAV, loaded from the price history and corrected by the feed."""
+    """The stored daily NAV, loaded from the price history and corrected by the feed.
+
+    Each row records the table version that wrote it, and the `outcome` of that write for its price.
+    """
+
+    COLUMNS = "amfi_code string, date date, nav double, origin string, observed_on date, outcome string, version bigint"
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = "amfi_code string, date date, nav double, origin string, observed_on date"
-        self.table = UpsertTable(spark, path, columns, FUND_DAY)
+        self.table = UpsertTable(spark, path, self.COLUMNS, FUND_DAY)
 
     def load_history(self, observations: DataFrame) -> None:
         """Fill the table from the history, unless an earlier run has done so."""
-        if self.table.version() is None:
-            self.table.upsert(fill_daily(observations.selectExpr(*FUND_DAY, "nav", "'history' AS origin"), FUND, ["nav"]))
+        daily = fill_daily(observations.selectExpr(*FUND_DAY, "nav", "'history' AS origin"), FUND, ["nav"])
+        self.table.upsert(daily.selectExpr("*", "'inserted' AS outcome", "0 AS version"), version=0)
 
     def merge_feed(self, feed_observations: DataFrame) -> DataFrame:
         """Let feed prices replace or add observations, and refill the days after them.
@@ -31,15 +35,16 @@ class DailyPrices:
         Only rows that change are written. Returns the whole table with each row's `origin` (feed, history
         or filled) and the `outcome` of this merge for its price (inserted, updated or unchanged).
         """
+        version = self.table.next_version()
         arrivals = materialize(feed_observations.selectExpr(*FUND_DAY, "nav", "'feed' AS origin"))
-        changes = materialize(refill_daily(self.table.read(), arrivals, FUND, ["nav"]))
-        self.table.upsert(changes)
-        repriced = changes.where("NOT previous.nav <=> nav").selectExpr(
-            *FUND_DAY, "if(previous IS NULL, 'inserted', 'updated') AS outcome"
-        )
-        merged = self.table.read().join(repriced, FUND_DAY, "left")
-        return merged.selectExpr(
-            *FUND_DAY, "nav", "coalesce(origin, 'filled') AS origin", "coalesce(outcome, 'unchanged') AS outcome"
+        changes = refill_daily(self.table.read().drop("outcome", "version"), arrivals, FUND, ["nav"])
+        outcome = "CASE WHEN previous IS NULL THEN 'inserted' WHEN previous.nav != nav THEN 'updated' ELSE 'unchanged' END"
+        self.table.upsert(changes.selectExpr("*", f"{outcome} AS outcome", f"{version} AS version"), version)
+        return self.table.read().selectExpr(
+            *FUND_DAY,
+            "nav",
+            "coalesce(origin, 'filled') AS origin",
+            f"if(version = {version}, outcome, 'unchanged') AS outcome",
         )
 
 

@@ -1,40 +1,28 @@
-"""Small files that land or leave whole: feed payloads, delivered folders and per-key text outputs."""
+"""Small files that land whole, feed payloads and delivered folders, as tables with one row per file."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.sql import literal
 from fundloom.sources.storage import escape_glob
 
-# File systems take names of 255 bytes, and Spark may write three for each ASCII character of a key.
-_MAX_KEY_BYTES = 230
-
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON files as landed payloads, fetched when they were last modified.
-
-    The code is taken from a file name `nav_CODE.json` or `CODE.json`, or from a folder `scheme_code=CODE` as
-    in the feed's archive. Other files are ignored.
-    """
-    in_name, in_folder = literal(r"/(?:nav_)?([^/]+)\.json\z"), literal(r"/scheme_code=([^/]+)/[^/]+\z")
-    code = f"""coalesce({_unescaped(f"nullif(regexp_extract(path, {in_folder}, 1), '')")},
-                        nullif(regexp_extract(path, {in_name}, 1), ''))"""
-    payloads = _whole_files(spark, folder).selectExpr(
+    """Files named `nav_CODE.json` or `CODE.json` as landed payloads, fetched when they were last modified."""
+    code = f"""regexp_extract(path, {literal(r"/(?:nav_)?([^/]*)[.]json$")}, 1)"""
+    return _whole_files(spark, folder, "*.json").selectExpr(
         "xxhash64(path, modificationTime) AS fetch_id",
-        f"{code} AS scheme_code",
+        f"{_percent_decoded(code)} AS scheme_code",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
         "200 AS http_status",
         "content AS body",
     )
-    return payloads.where("scheme_code IS NOT NULL")
 
 
 def read_delivered_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below `folder` as a delivered file; files in the same subfolder form one delivery."""
-    return _whole_files(spark, folder).selectExpr(
+    return _whole_files(spark, folder, "*").selectExpr(
         "xxhash64(path) AS file_id",
         "xxhash64(regexp_replace(path, '/[^/]*$', '')) AS delivery_id",
         "substring_index(path, '/', -1) AS file_name",
@@ -42,37 +30,17 @@ def read_delivered_folders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """`path`, `modificationTime` and text `content` of each file below `folder`."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(str(folder)))
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = reader.load(escape_glob(str(folder)))
     # Spark lists empty files but reads no row from them, so they are added from its listing.
     listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    empty = listed.selectExpr(f"replace({_unescaped('uri')}, ':///', ':/') AS path").join(files, "path", "left_anti")
+    empty = listed.selectExpr(f"replace({_percent_decoded('uri')}, ':///', ':/') AS path").join(files, "path", "left_anti")
     return files.selectExpr("path", "modificationTime", "make_valid_utf8(string(content)) AS content").union(
         empty.selectExpr("path", "timestamp_seconds(0)", "''")
     )
 
 
-def _unescaped(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
-
-
-def write_text_by_key(lines: DataFrame, path: str, keys: Sequence[str], order: Sequence[str] = ()) -> None:
-    """Write the column `text` into one subfolder of `path` per value of `keys`, in the given `order`.
-
-    Only folders that receive lines are replaced. A key too long for a folder name is cut and given its hash.
-    Creating files costs far more than filling them, so all cores take part however few bytes there are.
-    """
-    types = dict(lines.dtypes)
-    folders = (f"{_folder_name(key)} AS {key}" if types[key] == "string" else key for key in keys)
-    named = lines.selectExpr(*folders, *order, "text")
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    spread = named.repartitionByRange(tasks, *keys, *order) if order else named.repartition(tasks, *keys)
-    writer = spread.sortWithinPartitions(*keys, *order).select(*keys, "text").write
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(path)
-
-
-def _folder_name(key: str) -> str:
-    escapable = literal(r"[\p{Punct}\p{Cntrl}&&[^_-]]")
-    too_long = f"octet_length(regexp_replace({key}, {escapable}, '___')) > {_MAX_KEY_BYTES}"
-    return f"if({too_long}, concat(left({key}, 40), '-', md5({key})), {key})"
+def _percent_decoded(text: str) -> str:
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"

@@ -42,6 +42,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or overwrite one small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -61,10 +61,10 @@ class UpsertTable:
         self.order = list(order)
         self.max_change_sets = max_change_sets
 
-    def version(self) -> int | None:
-        """The version of the last upsert, or None before the first."""
+    def next_version(self) -> int:
+        """One more than the version of the last upsert; 0 for a new table."""
         parts = self._live_parts()
-        return parts[-1].version if parts else None
+        return parts[-1].version + 1 if parts else 0
 
     def read(self) -> DataFrame:
         """The current rows."""

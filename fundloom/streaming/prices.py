@@ -30,7 +30,7 @@ class DailyNavStream(MergingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = observations(quotes(batch)).select(*FUND_DAY, "nav", "line_no")
-        if self.table.version() is None:
+        if self.table.next_version() == 0:
             changes = fill_daily(arrivals, FUND, ["nav"])
         else:
             changes = refill_daily(self.table.read(), materialize(arrivals), FUND, ["nav"], ["line_no"])

@@ -95,15 +95,10 @@ def _close(got, wanted, tolerance):
     )
 
 
-def text_of(folder: Path) -> str:
-    """The text that Spark wrote to a folder, in the order of its files."""
-    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
-
-
-def csv_rows(folder: Path) -> list[dict]:
-    """The records that Spark wrote to a CSV folder, in the order of its files."""
+def csv_rows(path: Path) -> list[dict]:
+    """The records of a CSV file, or of a folder that Spark wrote, in the order of its files."""
     records = []
-    for part in sorted(folder.glob("part-*")):
+    for part in sorted(path.glob("part-*")) if path.is_dir() else [path]:
         with part.open(newline="", encoding="utf-8") as handle:
             records += csv.DictReader(handle)
     return records

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from fundloom.plans.feed import queries
 from fundloom.sources.landed_files import read_payload_files
-from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of, text_of
+from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of
 
 NOON = datetime(2025, 1, 1, 12)
 GOOD = '{"meta": {}, "data": [{"date": "02-01-2024", "nav": "11"}, {"date": "01-01-2024", "nav": 10.50, "adj": "a,\\"b\\""}]}'
@@ -75,9 +75,9 @@ def test_ingest_from_json_files(spark, tmp_path):
 
     assert [report[name].status for name in (long_name, "Empty", "Broken", "Absent")] == ["ok", "no_rows", "bad_json", "missing"]
     assert report["A&B (G)"][5:] == (2, "adj,date,nav", date(2024, 1, 1), 10.5)
-    archived = dict(rows_of(read_payload_files(spark, out / "archive").select("scheme_code", "body")))
+    archived = dict(rows_of(read_payload_files(spark, out).select("scheme_code", "body")))
     assert {code: json.loads(body) for code, body in archived.items()} == {"1": json.loads(GOOD), "2": {"meta": 1, "data": []}}
-    assert csv_rows(out / "export" / "scheme_code=1" / "slug=A_B__G") == [
+    assert csv_rows(out / "nav_1_A_B__G.csv") == [
         {"adj": "", "date": "02-01-2024", "nav": "11"},
         {"adj": 'a,"b"', "date": "01-01-2024", "nav": "10.50"},
     ]
@@ -89,5 +89,6 @@ def test_a_rerun_replaces_a_scheme_and_keeps_one_that_now_fails(spark, tmp_path)
     later = [(3, "1", NOON, 200, '{"meta": 0, "data": [{"x": 1}]}'), (4, "2", NOON, 503, None)]
     for payloads in (first, first + later):
         queries.ingest_nav_feed(spark, raw_folder(tmp_path / "raw", feed_schemes=schemes, nav_payloads=payloads), str(out))
-    assert text_of(out / "export" / "scheme_code=1" / "slug=One") == "x\n1\n"
-    assert text_of(out / "archive" / "scheme_code=2") == GOOD + "\n"
+    assert (out / "nav_1_One.csv").read_text() == "x\n1\n"
+    assert (out / "nav_2.json").read_text() == GOOD
+    assert len(list(out.iterdir())) == 4

@@ -4,9 +4,10 @@ import pytest
 
 from fundloom.plans.deliveries import queries as deliveries
 from fundloom.plans.deliveries.matching import delivered_funds, match_names
+from fundloom.plans.deliveries.report import report_on_deliveries
 from fundloom.plans.inputs import FundData
 from fundloom.plans.quality.queries import data_quality_summary
-from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of, text_of
+from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of
 
 NO_MASTER = "fund_master dataset not found; expected file name like fund_master.csv."
 
@@ -65,7 +66,15 @@ def test_delivered_folders_get_the_same_summaries(spark, tmp_path):
     raw = raw_folder(tmp_path, delivery_files=[(-n, *file) for n, file in enumerate(files)])
     deliveries.delivery_quality_report(spark, raw, str(tmp_path / "out"))
     for delivery, (_, lines) in enumerate(FOLDERS):
-        assert text_of(tmp_path / "out" / "delivery_summaries" / f"delivery_id={delivery}").splitlines() == lines
+        assert (tmp_path / "out" / "delivery_summaries" / f"{delivery}.txt").read_text("utf-8").splitlines() == lines
+
+
+def test_a_long_summary_goes_on_in_further_pages(spark, tmp_path):
+    files, lines = FOLDERS[0]
+    raw = raw_folder(tmp_path, delivery_files=[(n, 7, *file) for n, file in enumerate(files.items())])
+    report_on_deliveries(FundData(spark, raw).deliveries(), str(tmp_path), page_lines=3)
+    pages = [(tmp_path / "delivery_summaries" / name).read_text("utf-8").splitlines() for name in ("7.txt", "7_2.txt")]
+    assert pages == [lines[:3], lines[3:]]
 
 
 def test_files_that_cannot_be_cleaned_are_reported_and_stop_no_other(spark, tmp_path):

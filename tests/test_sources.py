@@ -4,11 +4,12 @@ import pytest
 
 from fundloom.session import shared_folder
 from fundloom.sources.csv_files import MALFORMED_CSV, read_csv, write_csv
-from fundloom.sources.landed_files import read_delivered_folders, read_payload_files, write_text_by_key
+from fundloom.sources.landed_files import read_delivered_folders, read_payload_files
+from fundloom.sources.named_files import name_part, write_named_files
 from fundloom.sources.raw_folder import RawFolder
 from fundloom.sources.roles import ROLES, MissingColumnError, bind_roles
 from fundloom.sources.tables import UpsertTable
-from tests.helpers import assert_rows, rows_of, text_of
+from tests.helpers import assert_rows, rows_of
 
 
 def test_exact_headers_are_bound_before_keywords_inside_other_headers():
@@ -86,10 +87,13 @@ def test_each_delivered_folder_is_one_delivery(spark, tmp_path):
     assert delivery_of["1"] == delivery_of[""] != delivery_of["2"]
 
 
-def test_text_of_one_key_keeps_its_order_across_tasks(spark, tmp_path):
-    lines = spark.range(500).selectExpr("'k' AS key", "-id AS place", "string(id) AS text")
-    write_text_by_key(lines, str(tmp_path / "out"), ["key"], ["place"])
-    assert text_of(tmp_path / "out" / "key=k").split() == [str(n) for n in reversed(range(500))]
+def test_any_code_survives_as_a_file_name(spark, tmp_path):
+    codes = [("../up",), ("a_b c+%*",), ("é",)]
+    files = spark.createDataFrame(codes, "text string").selectExpr(
+        f"'nav_' || {name_part('text')} AS stem", "'json' AS extension", "text"
+    )
+    write_named_files(files, str(tmp_path / "ö ut"))
+    assert_rows(read_payload_files(spark, tmp_path / "ö ut").select("scheme_code", "body"), [code * 2 for code in codes])
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -127,5 +131,5 @@ class TestUpsertTable:
         upsert(table, [("a", 0, "replayed")], version=0)
         with pytest.raises(Exception, match="lost"):
             table.upsert(spark.range(9).selectExpr("'a' AS key", "0 AS stamp", "if(id < 8, '', raise_error('lost')) AS value"))
-        assert table.version() == 0
+        assert table.next_version() == 1
         assert rows_of(table.read()) == [("a", 0, "first")]
