@@ -33,11 +33,3 @@ def split_fields(record: str) -> str:
     return f"""if(contains({record}, '"'),
                   transform({fields}, f -> if(startswith(f, '"'), {unquoted}, f)),
                   split({record}, ','))"""
-
-
-def join_fields(fields: str) -> str:
-    """An array of values as one CSV record. Null is written as an empty field."""
-    special = literal('[",\r\n]')
-    quoted = f"""transform({fields}, v -> if(v RLIKE {special}, concat('"', replace(v, '"', '""'), '"'), v))"""
-    # A lone empty field is quoted, since readers skip an empty line.
-    return f"""coalesce(nullif(array_join({quoted}, ',', ''), ''), '""')"""

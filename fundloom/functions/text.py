@@ -24,8 +24,8 @@ WHITE_SPACE = (
 
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-# Years outside this range are typing errors. It also bounds every daily series to about 213,000 rows.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+# The years 1678 to 2261. Others are typing errors; this also bounds every daily series to some 213,000 rows.
+_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
 _PADDING = r"\p{IsWhite_Space}*+"
 _NUMBER = literal(rf"^{_PADDING}[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{_PADDING}\z")
@@ -36,9 +36,9 @@ def _date_pattern(day: str) -> str:
     return literal(rf"(?s)^{_PADDING}{day}(?:[ T].*+|{_PADDING})\z")
 
 
-_DAY_FIRST = _date_pattern(r"(\d\d?)([-/])(\d\d?)\2(\d{4})")
-_YEAR_FIRST = _date_pattern(r"(\d{4}-\d\d?-\d\d?)")
-_NAMED_MONTH = _date_pattern(r"(\d\d?)-([A-Za-z]{3})-(\d{4})")
+_DAY_FIRST = _date_pattern(rf"(\d\d?)([-/])(\d\d?)\2({_YEAR})")
+_YEAR_FIRST = _date_pattern(rf"({_YEAR}-\d\d?-\d\d?)")
+_NAMED_MONTH = _date_pattern(rf"(\d\d?)-([A-Za-z]+)-({_YEAR})")
 
 
 def is_missing(text: str) -> str:
@@ -103,7 +103,7 @@ def is_integer(text: str) -> str:
 def as_date(text: str) -> str:
     """A real day written `31-01-2024`, `31/01/2024`, `2024-01-31` or `31-Jan-2024`; a time after it is ignored."""
     usual = f"""octet_length({text}) = 10 AND {text} >= '0' AND {_byte_within(text, 2, '0', '9')}
-                AND {_bytes(text, 3)} = binary('-') AND {_bytes(text, 6)} = binary('-')"""
+                AND {_bytes(text, 3)} = binary('-') AND {_bytes(text, 6, 3)} = binary('-20')"""
     reordered = f"string(concat({_bytes(text, 7, 4)}, {_bytes(text, 3, 4)}, {_bytes(text, 1, 2)}))"
     month_name = f"translate(regexp_extract({text}, {_NAMED_MONTH}, 2), '{ascii_uppercase}', '{ascii_lowercase}')"
     month_no = f"string(find_in_set({month_name}, '{','.join(MONTH_ABBREVIATIONS)}'))"
@@ -113,12 +113,7 @@ def as_date(text: str) -> str:
                    WHEN {text} RLIKE {_DAY_FIRST} THEN regexp_replace({text}, {_DAY_FIRST}, '$4-$3-$1')
                    WHEN {text} RLIKE {_NAMED_MONTH}
                    THEN replace(regexp_replace({text}, {_NAMED_MONTH}, '$3-M-$1'), 'M', {month_no}) END"""
-    return _strictly_between(f"try_cast({iso} AS DATE)", f"DATE'{FIRST_YEAR - 1}-12-31'", f"DATE'{LAST_YEAR + 1}-01-01'")
-
-
-def _strictly_between(value: str, low: str, high: str) -> str:
-    """`value` if it lies between the bounds, else null. Unlike a CASE, this evaluates it only once."""
-    return f"nullif(least(nullif(greatest({value}, {low}), {low}), {high}), {high})"
+    return f"try_cast({iso} AS DATE)"
 
 
 def as_slug(text: str) -> str:

@@ -45,4 +45,5 @@ def _join_at_lowest(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a link to a root has no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (end, has_root)")
-    return ends.groupBy("end").agg(*exprs("bool_or(has_root) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("end").agg(*exprs("bool_or(has_root) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

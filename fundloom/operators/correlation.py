@@ -22,7 +22,9 @@ TILE_SIZE = 1000
 _CELLS_PER_CHECK = 2_000_000
 
 
-def correlated_pairs(series: DataFrame, min_correlation: float, min_periods: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def correlated_pairs(
+    series: DataFrame, min_correlation: float, min_periods: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """The pairs within a `group` whose Pearson correlation over their common periods reaches `min_correlation`.
 
     `series` has one row per `id`, with `values` for consecutive periods from the integer `start` on. The result

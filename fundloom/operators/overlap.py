@@ -102,7 +102,9 @@ def _add_wide_members(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
             pairs.join(tier.classes, "item", "left")
             .join(tier.classes.toDF("other", "other_leader"), "other", "left")
             # An item without a class stands for itself, so that such pairs do not pile up under a null key.
-            .selectExpr(*pairs.columns, "coalesce(leader, item) AS leader", "coalesce(other_leader, other) AS other_leader")
+            .selectExpr(
+                *pairs.columns, "coalesce(leader, item) AS leader", "coalesce(other_leader, other) AS other_leader"
+            )
             .join(tier.overlaps, ["leader", "other_leader"], "left")
             .selectExpr("item", "other", "shared + coalesce(count, 0) AS shared")
         )

@@ -37,7 +37,10 @@ def fill_daily(series: DataFrame, keys: Sequence[str], carry: Sequence[str]) ->
         .selectExpr(
             *keys,
             "date_add(date, _age) AS date",
-            *(name if name in carry else f"if(_age = 0, {identifier(name)}, NULL) AS {identifier(name)}" for name in others),
+            *(
+                name if name in carry else f"if(_age = 0, {identifier(name)}, NULL) AS {identifier(name)}"
+                for name in others
+            ),
             "date AS observed_on",
         )
     )
@@ -69,7 +72,9 @@ def refill_daily(
         .selectExpr(*day, "previous", f"last(observation, true) {by_date(keys, SO_FAR)} AS in_force")
     )
     carried = (*carry, "observed_on")
-    current = (f"if({name in carried} OR date = in_force.observed_on, in_force.{name}, NULL) AS {name}" for name in values)
+    current = (
+        f"if({name in carried} OR date = in_force.observed_on, in_force.{name}, NULL) AS {name}" for name in values
+    )
     # Only days outside the stored span remain to be generated.
     refilled = fill_daily(days, keys, ["in_force"]).selectExpr(*day, *current, "previous")
     return refilled.where(f"NOT previous <=> {row}")

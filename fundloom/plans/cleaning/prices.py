@@ -61,7 +61,8 @@ def last_prices(quotes: DataFrame) -> DataFrame:
 def stacked_series(observations_by_origin: Mapping[str, DataFrame]) -> DataFrame:
     """Separately landed observations below each other, with their `origin`. Nothing is merged or dropped."""
     labelled = (
-        rows.selectExpr(f"{literal(origin)} AS origin", *FUND_DAY, "nav") for origin, rows in observations_by_origin.items()
+        rows.selectExpr(f"{literal(origin)} AS origin", *FUND_DAY, "nav")
+        for origin, rows in observations_by_origin.items()
     )
     return reduce(DataFrame.unionByName, labelled)
 

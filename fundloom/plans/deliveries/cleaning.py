@@ -45,7 +45,9 @@ def checked_files(files: DataFrame, kind: str) -> DataFrame:
     """The parsed files with exactly the usual name of `kind`, and the `position` of each role in them."""
     parsed = parse_files(files.where(f"file_name = '{STEMS[kind][0]}.csv'"))
     positions = ", ".join(f"{role_position('header', role)} AS {role.name}" for role in ROLES[kind])
-    absent = ", ".join(f"if(position.{role.name} IS NULL, '{role.name}', NULL)" for role in ROLES[kind] if role.required)
+    absent = ", ".join(
+        f"if(position.{role.name} IS NULL, '{role.name}', NULL)" for role in ROLES[kind] if role.required
+    )
     return computed_once(parsed.selectExpr("*", f"struct({positions}) AS position"), "position", "fault").selectExpr(
         "* EXCEPT (fault)", f"coalesce(fault, 'no column for ' || nullif(concat_ws(', ', {absent}), '')) AS fault"
     )

@@ -32,7 +32,8 @@ def parse_files(csv_files: DataFrame) -> DataFrame:
     )
     fault = """CASE WHEN unclosed THEN 'a quote is never closed'
                     WHEN size(lines) = 0 THEN 'no header record'
-                    WHEN exists(lines, line -> size(line) > size(lines[0])) THEN 'a record is longer than the header' END"""
+                    WHEN exists(lines, line -> size(line) > size(lines[0]))
+                    THEN 'a record is longer than the header' END"""
     return (
         computed_once(split, "unclosed", "lines")
         .selectExpr("* EXCEPT (unclosed)", f"{fault} AS fault")
@@ -80,7 +81,9 @@ def role_bindings(files: DataFrame) -> DataFrame:
         cases.append(f"WHEN '{kind}' THEN array({', '.join(bound)})")
     readable = parse_files(csv_files(files).where("kind != 'other'")).where("fault IS NULL")
     return (
-        computed_once(readable.selectExpr("file_id", "kind", "header", f"CASE kind {' '.join(cases)} END AS roles"), "roles")
+        computed_once(
+            readable.selectExpr("file_id", "kind", "header", f"CASE kind {' '.join(cases)} END AS roles"), "roles"
+        )
         .selectExpr("*", "inline(roles)")
         .selectExpr(
             "file_id",
@@ -103,7 +106,13 @@ def column_types(files: DataFrame) -> DataFrame:
     cells = (
         readable.selectExpr("file_id", "header", "explode_outer(records) AS fields")
         .selectExpr("file_id", "fields", "posexplode(header) AS (place, header)")
-        .selectExpr("file_id", "place + 1 AS column_no", "header", "fields IS NOT NULL AS is_record", "get(fields, place) AS text")
+        .selectExpr(
+            "file_id",
+            "place + 1 AS column_no",
+            "header",
+            "fields IS NOT NULL AS is_record",
+            "get(fields, place) AS text",
+        )
         .selectExpr("*", f"{as_written('text')} AS value")
     )
     inferred = f"""CASE WHEN bool_or(NOT is_record OR value IS NOT NULL AND NOT {is_number('value')}) THEN 'text'

@@ -74,7 +74,9 @@ def match_names(names: DataFrame, master: DataFrame) -> DataFrame:
     Every name that a fund ever had counts. If several funds match equally well, the match is `ambiguous` and
     the one listed last is given, which for a retired code is its successor.
     """
-    known = master.where("amfi_code IS NOT NULL AND scheme_name IS NOT NULL").select("line_no", "amfi_code", "scheme_name")
+    known = master.where("amfi_code IS NOT NULL AND scheme_name IS NOT NULL").select(
+        "line_no", "amfi_code", "scheme_name"
+    )
     index = (
         _keys(known, "scheme_name", whole=("same_words", "extra_word"), shortened="missing_word")
         .groupBy("kind", "key")
@@ -99,7 +101,9 @@ def match_names(names: DataFrame, master: DataFrame) -> DataFrame:
 
 def name_words(name: str) -> str:
     """The telling words of a name, without case, accents, punctuation and abbreviations."""
-    accented = "".join(letter for letter in map(chr, range(0xE0, 0x180)) if unicodedata.decomposition(letter)[:2] == "00")
+    accented = "".join(
+        letter for letter in map(chr, range(0xE0, 0x180)) if unicodedata.decomposition(letter)[:2] == "00"
+    )
     plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in accented)
     silent = literal(r"['’\p{InCombiningDiacriticalMarks}]")
     text = f"regexp_replace(translate(lower({name}), '{accented}', '{plain}'), {silent}, '')"

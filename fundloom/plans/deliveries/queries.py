@@ -29,7 +29,9 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_quality_report(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
     """The findings on every delivered file and folder; also writes a summary text per folder."""
-    return report_on_deliveries(FundData(spark, data_dir).deliveries(), processed or new_work_folder(spark, "processed"))
+    return report_on_deliveries(
+        FundData(spark, data_dir).deliveries(), processed or new_work_folder(spark, "processed")
+    )
 
 
 def clean_delivered_nav(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.arrow import arrow_function
-from fundloom.functions.csv_text import join_fields
 from fundloom.functions.text import as_date, as_number, as_slug
 from fundloom.operators.joins import join_skewed
-from fundloom.operators.rows import computed_once, keep_last
+from fundloom.operators.rows import keep_last
 from fundloom.plans.feed.payloads import FETCH_ORDER, parse_payloads
-from fundloom.plans.feed.verbatim import verbatim_elements
+from fundloom.plans.feed.verbatim import csv_exports, element_maps
 from fundloom.session import materialize
 from fundloom.sources.named_files import name_part, write_named_files
 
+_USABLE_BODY = "if(status = 'ok', body, NULL)"
+
 
 def payload_fields(payloads: DataFrame) -> DataFrame:
     """One row per usable fetch, element and key, with the value as text. No key is left out."""
-    usable = _with_fields(parse_payloads(payloads.dropDuplicates(["fetch_id"])).where("status = 'ok'"))
-    return usable.selectExpr("fetch_id", "scheme_code", "posexplode(fields) AS (place, element)").selectExpr(
-        "fetch_id", "scheme_code", "place + 1 AS element_no", "explode(element) AS (field, value)"
+    elements = arrow_function(element_maps, "array<map<string, string>>")(F.expr(_USABLE_BODY))
+    return (
+        parse_payloads(payloads.dropDuplicates(["fetch_id"]))
+        .select("fetch_id", "scheme_code", F.posexplode_outer(elements).alias("place", "element"))
+        .selectExpr("fetch_id", "scheme_code", "place + 1 AS element_no", "explode(element) AS (field, value)")
     )
 
 
@@ -54,25 +57,15 @@ def ingest_feed(schemes: DataFrame, payloads: DataFrame, output: str) -> DataFra
 
 def _prepared(payloads: DataFrame) -> DataFrame:
     """Each payload's figures for the report, and the texts of its two files; a text is null if none is due."""
-    records = f"transform(fields, element -> {join_fields('transform(header, key -> element[key])')})"
-    unpacked = _with_fields(parse_payloads(payloads)).selectExpr(
-        "*",
-        "array_sort(array_distinct(flatten(transform(fields, element -> map_keys(element))))) AS header",
-        "try_element_at(elements, -1) AS last_element",
-    )
-    return unpacked.selectExpr(
+    export = arrow_function(csv_exports, "struct<columns: array<string>, text: string>")
+    return parse_payloads(payloads).withColumn("export", export(F.expr(_USABLE_BODY))).selectExpr(
         "scheme_code",
         "fetch_id",
         "status",
         "bigint(array_size(elements)) AS n_rows",
-        "array_join(header, ',') AS csv_columns",
-        f"{as_date('last_element.date')} AS last_date",
-        f"{as_number('last_element.nav')} AS last_nav",
+        "array_join(export.columns, ',') AS csv_columns",
+        f"{as_date('element_at(elements, -1).date')} AS last_date",
+        f"{as_number('element_at(elements, -1).nav')} AS last_nav",
         "if(status IN ('ok', 'no_rows'), body, NULL) AS json_text",
-        rf"array_join(array_prepend({records}, {join_fields('header')}), '\n') || '\n' AS csv_text",
+        "export.text AS csv_text",
     )
-
-
-def _with_fields(parsed: DataFrame) -> DataFrame:
-    unpack = arrow_function(verbatim_elements, "array<map<string, string>>")
-    return computed_once(parsed.withColumn("fields", unpack(F.expr("if(status = 'ok', body, NULL)"))), "fields")

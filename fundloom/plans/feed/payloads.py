@@ -70,7 +70,12 @@ def fetch_statuses(parsed: DataFrame) -> DataFrame:
     return (
         elements.selectExpr("fetch_id", "scheme_code", "status", "place", f"{usable} AS usable")
         .groupBy("fetch_id", "scheme_code", "status")
-        .agg(*exprs("bigint(max(place) + 1) AS n_rows", "count_if(usable) DIV nullif(count_if(place = 0), 0) AS n_usable"))
+        .agg(
+            *exprs(
+                "bigint(max(place) + 1) AS n_rows",
+                "count_if(usable) DIV nullif(count_if(place = 0), 0) AS n_usable",
+            )
+        )
     )
 
 

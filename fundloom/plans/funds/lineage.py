@@ -25,5 +25,9 @@ def families(master: DataFrame) -> DataFrame:
         .join(lowest_connected(edges).toDF("amfi_code", "root"), "amfi_code", "left")
         .selectExpr("amfi_code", "last_line", "coalesce(root, amfi_code) AS family_code")
     )
-    summaries = members.groupBy("family_code").agg(*exprs("count(*) AS family_size", "max_by(amfi_code, last_line) AS current_code"))
-    return join_skewed(members, summaries, ["family_code"]).select("amfi_code", "family_code", "family_size", "current_code")
+    summaries = members.groupBy("family_code").agg(
+        *exprs("count(*) AS family_size", "max_by(amfi_code, last_line) AS current_code")
+    )
+    return join_skewed(members, summaries, ["family_code"]).select(
+        "amfi_code", "family_code", "family_size", "current_code"
+    )

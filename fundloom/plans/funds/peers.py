@@ -35,11 +35,16 @@ def ranks_in_category(performance: DataFrame, funds: DataFrame) -> DataFrame:
 
 def house_shares(performance: DataFrame, funds: DataFrame) -> DataFrame:
     """Each month, every house's assets and share of the market, from its funds' last positive AUM of that month."""
-    assets = _month_end_figures(performance, "aum").where("aum > 0").join(funds.select("amfi_code", "fund_house"), "amfi_code")
-    houses = materialize(assets.groupBy(*_YEAR_MONTH, "fund_house").agg(*exprs("count(*) AS n_funds", "sum(aum) AS total_aum")))
+    points = _month_end_figures(performance, "aum").where("aum > 0")
+    assets = points.join(funds.select("amfi_code", "fund_house"), "amfi_code")
+    houses = materialize(
+        assets.groupBy(*_YEAR_MONTH, "fund_house").agg(*exprs("count(*) AS n_funds", "sum(aum) AS total_aum"))
+    )
     market = houses.groupBy(*_YEAR_MONTH).agg(*exprs("sum(total_aum) AS market_aum"))
     # The calendar bounds the market totals to some 7,000 rows.
-    return houses.join(F.broadcast(market), _YEAR_MONTH).selectExpr(*houses.columns, "total_aum / market_aum AS market_share")
+    return houses.join(F.broadcast(market), _YEAR_MONTH).selectExpr(
+        *houses.columns, "total_aum / market_aum AS market_share"
+    )
 
 
 def alphas_and_betas(monthly_returns: DataFrame, funds: DataFrame, min_months: int = 12) -> DataFrame:
@@ -80,7 +85,9 @@ def style_mixes(monthly_returns: DataFrame, funds: DataFrame, min_months: int =
         join_skewed(series, candidates, ["start", "n_months"])
         .select("amfi_code", "n_months", "styles.category", fit(differences).alias("fit"))
         .selectExpr("*", "posexplode(category) AS (place, style_category)")
-        .selectExpr("amfi_code", "style_category", "n_months", "fit.weights[place] AS weight", "fit.error AS tracking_error")
+        .selectExpr(
+            "amfi_code", "style_category", "n_months", "fit.weights[place] AS weight", "fit.error AS tracking_error"
+        )
     )
 
 
@@ -107,7 +114,8 @@ def _with_attribute(rows: DataFrame, funds: DataFrame, attribute: str) -> DataFr
 def _with_benchmarks(monthly_returns: DataFrame, funds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The returns of funds with a category, and each category's median return per month as its `benchmark`."""
     returns = materialize(_with_attribute(monthly_returns, funds, "category"))
-    return returns, group_medians(returns, ["category", "month"], "monthly_return").withColumnRenamed("median", "benchmark")
+    medians = group_medians(returns, ["category", "month"], "monthly_return")
+    return returns, medians.withColumnRenamed("median", "benchmark")
 
 
 def _as_series(returns: DataFrame, min_months: int) -> DataFrame:

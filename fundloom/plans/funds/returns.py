@@ -6,6 +6,8 @@ not generated.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from fundloom.functions.dates import month_number
@@ -29,7 +31,9 @@ def monthly_returns(quotes: DataFrame) -> DataFrame:
     in_months = quotes.selectExpr("line_no", *FUND_DAY, "nav", f"{month_number('date')} AS month")
     return (
         at_month_ends(keep_last(in_months, ["amfi_code", "month"], ["date", "line_no"]))
-        .selectExpr("amfi_code", "month", "nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY month) - 1 AS monthly_return")
+        .selectExpr(
+            "amfi_code", "month", "nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY month) - 1 AS monthly_return"
+        )
         .where("monthly_return IS NOT NULL")
     )
 
@@ -49,7 +53,10 @@ def at_month_ends(closes: DataFrame) -> DataFrame:
 def price_moves(observations: DataFrame) -> DataFrame:
     """Observations with the `move` since the one before and the `days` between them; null for a fund's first."""
     return observations.selectExpr(
-        *FUND_DAY, "nav", f"nav / lag(nav) {by_date(FUND)} - 1 AS move", f"datediff(date, lag(date) {by_date(FUND)}) AS days"
+        *FUND_DAY,
+        "nav",
+        f"nav / lag(nav) {by_date(FUND)} - 1 AS move",
+        f"datediff(date, lag(date) {by_date(FUND)}) AS days",
     )
 
 
@@ -86,7 +93,9 @@ def risk_figures(observations: DataFrame, min_returns: int = 30) -> DataFrame:
                 f"0 - sum(if({at_risk}, move, 0D)) AS var_95",
             )
         )
-        .selectExpr("* EXCEPT (n_filled, var_95)", "try_divide(annual_return, annual_volatility) AS sharpe_ratio", "var_95")
+        .selectExpr(
+            "* EXCEPT (n_filled, var_95)", "try_divide(annual_return, annual_volatility) AS sharpe_ratio", "var_95"
+        )
     )
 
 
@@ -108,15 +117,34 @@ def deepest_falls(observations: DataFrame) -> DataFrame:
 
 
 def rolling_figures(daily_nav: DataFrame, days: int = 30) -> DataFrame:
-    """For every day with `days` of history before it: mean NAV, return, and deviation of daily returns."""
-    window = by_date(FUND, f"ROWS BETWEEN {days - 1} PRECEDING AND CURRENT ROW")
+    """For every day with `days` of history before it: mean NAV, return, and deviation of daily returns.
+
+    Spark aggregates a sliding frame anew for every row. So only short blocks slide, 5 days for a window of 30,
+    and a window is pooled from its blocks. Unlike running sums, this leaves no trace of a spike that has passed.
+    """
+    size = max(divisor for divisor in range(1, math.isqrt(days) + 1) if days % divisor == 0)
+    block = by_date(FUND, f"ROWS BETWEEN {size - 1} PRECEDING AND CURRENT ROW")
+    ages = range(0, days, size)
+    figures = {"level": "avg(nav)", "mean": "avg(move)", "variance": "var_pop(move)"}
+
+    def pooled(term: str) -> str:
+        return f"({' + '.join(term.format(age) for age in ages)}) / {len(ages)}"
+
+    variance = pooled("variance_{0} + (mean_{0} - mean) * (mean_{0} - mean)")
     return (
         daily_nav.selectExpr(*FUND_DAY, "nav", f"nav / lag(nav) {by_date(FUND)} - 1 AS move")
+        .selectExpr(*FUND_DAY, "nav", *(f"{figure} {block} AS {name}" for name, figure in figures.items()))
+        .selectExpr(
+            *FUND_DAY,
+            f"nav / lag(nav, {days}) {by_date(FUND)} - 1 AS change",
+            *(f"lag({name}, {age}) {by_date(FUND)} AS {name}_{age}" for name in figures for age in ages),
+        )
+        .where("change IS NOT NULL")
+        .selectExpr("*", f"{pooled('mean_{0}')} AS mean")
         .selectExpr(
             *FUND_DAY,
-            f"avg(nav) {window} AS avg_nav_{days}d",
-            f"nav / lag(nav, {days}) {by_date(FUND)} - 1 AS return_{days}d",
-            f"stddev_samp(move) {window} AS volatility_{days}d",
+            f"{pooled('level_{0}')} AS avg_nav_{days}d",
+            f"change AS return_{days}d",
+            f"sqrt({variance} * {days} / {days - 1}) AS volatility_{days}d",
         )
-        .where(f"return_{days}d IS NOT NULL")
     )

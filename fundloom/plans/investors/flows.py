@@ -51,14 +51,17 @@ def flow_subtotals(transactions: DataFrame, funds: DataFrame) -> DataFrame:
         .agg(*exprs("count(*)", sum_where(IS_PURCHASE), sum_where(IS_REDEMPTION)))
         .toDF("investor_id", *bits, *measures)
     )
+    kept = (f"if(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items())
     per_investor = (
         finest.repartition("investor_id")
         .selectExpr("*", "explode(sequence(0, 7)) AS rolled_up")
-        .groupBy(*exprs("investor_id", "rolled_up", *(f"if(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items())))
+        .groupBy(*exprs("investor_id", "rolled_up", *kept))
         .agg(*sums)
     )
     # The grand total exists even without transactions.
-    nothing = inline_table(finest.sparkSession, [(7, 0, 0, 0)], ", ".join(f"{name} int" for name in ("rolled_up", *measures)))
+    nothing = inline_table(
+        finest.sparkSession, [(7, 0, 0, 0)], ", ".join(f"{name} int" for name in ("rolled_up", *measures))
+    )
     cells = per_investor.unionByName(nothing, allowMissingColumns=True).groupBy("rolled_up", *bits)
     return cells.agg(*sums, *exprs("count(investor_id) AS n_investors"))
 
@@ -95,7 +98,15 @@ def switches(transactions: DataFrame, max_days: int = 7) -> DataFrame:
         sales.join(targets, ["investor_id", "period"])
         .where(f"to_day BETWEEN day AND day + {max_days} AND to_code != amfi_code")
         .groupBy(*exprs("investor_id", "day", "amfi_code AS from_code"))
-        .agg(*exprs("min_by(to_code, struct(to_day, place)) AS to_code", "max(n_sales) AS n_sales", "max(sold) AS sold"))
+        .agg(
+            *exprs("min_by(to_code, struct(to_day, place)) AS to_code", "max(n_sales) AS n_sales", "max(sold) AS sold")
+        )
         .groupBy("from_code", "to_code")
-        .agg(*exprs("sum(n_sales) AS n_switches", "count(DISTINCT investor_id) AS n_investors", "sum(sold) AS redeemed_amount"))
+        .agg(
+            *exprs(
+                "sum(n_sales) AS n_switches",
+                "count(DISTINCT investor_id) AS n_investors",
+                "sum(sold) AS redeemed_amount",
+            )
+        )
     )

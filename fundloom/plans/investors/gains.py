@@ -37,11 +37,21 @@ def _match(trades: DataFrame, scan: Scan) -> DataFrame:
         sale=Running("last", "if(is_sale, struct(end, line_no), NULL)"),
     )
     piece_cost = "double(greatest(least(lot.end, sale.end) - start, 0)) * lot.unit_cost"
-    own = {"transaction_date": "transaction_date", "amount": "amount", "matched": "double(end - start)", "unmatched": "unmatched"}
+    own = {
+        "transaction_date": "transaction_date",
+        "amount": "amount",
+        "matched": "double(end - start)",
+        "unmatched": "unmatched",
+    }
     sales = (
         pieces.where("sale IS NOT NULL")
         .groupBy(*exprs(*HOLDING, "sale.line_no AS line_no"))
-        .agg(*exprs(f"coalesce(sum({piece_cost}), 0D) AS cost", *(f"max(if(is_sale, {v}, NULL)) AS {name}" for name, v in own.items())))
+        .agg(
+            *exprs(
+                f"coalesce(sum({piece_cost}), 0D) AS cost",
+                *(f"max(if(is_sale, {value}, NULL)) AS {name}" for name, value in own.items()),
+            )
+        )
     )
     return sales.selectExpr(
         "line_no",

@@ -40,7 +40,9 @@ def valued_holdings(trades: DataFrame, last_prices: DataFrame) -> DataFrame:
             f"round({_NET_UNITS}, 4) AS units_held",
         )
     )
-    return join_skewed(holdings, last_prices, FUND, "left").selectExpr(*holdings.columns, "nav", "units_held * nav AS market_value")
+    return join_skewed(holdings, last_prices, FUND, "left").selectExpr(
+        *holdings.columns, "nav", "units_held * nav AS market_value"
+    )
 
 
 def daily_books(trades: DataFrame, observations: DataFrame) -> DataFrame:
@@ -76,7 +78,11 @@ def money_weighted_returns(trades: DataFrame, last_prices: DataFrame) -> DataFra
         )
     )
     closed = join_skewed(holdings, last_prices, FUND).selectExpr(
-        *HOLDING, "n_trades", "greatest(last_trade, date) AS end_date", "greatest(units_held, 0) * nav AS end_value", "flows"
+        *HOLDING,
+        "n_trades",
+        "greatest(last_trade, date) AS end_date",
+        "greatest(units_held, 0) * nav AS end_value",
+        "flows",
     )
     flows = F.expr("array_append(flows, struct(unix_date(end_date) AS day, end_value AS amount))")
     return closed.withColumn("xirr", arrow_function(internal_rates, "double")(flows)).drop("flows")

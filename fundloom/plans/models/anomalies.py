@@ -41,7 +41,7 @@ def anomaly_scores(transactions: DataFrame, observations: DataFrame) -> DataFram
     signals = {
         "investor_amount": _against_the_others("investor"),
         "fund_amount": _against_the_others("fund"),
-        "price_off_nav": f"if(datediff(transaction_date, observed_on) <= {MAX_NAV_AGE_DAYS}, {_apart('price', 'nav')}, NULL)",
+        "price_off_nav": f"if(transaction_date <= observed_on + {MAX_NAV_AGE_DAYS}, {_apart('price', 'nav')}, NULL)",
         "booking_mismatch": _apart("units * price", "amount"),
     }
     strongest = ", ".join(f"struct({name} AS strength, '{name}' AS reason)" for name in signals)

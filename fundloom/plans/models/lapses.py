@@ -43,10 +43,14 @@ def lapse_scores(transactions: DataFrame, cutoff: date) -> DataFrame:
     examples = materialize(
         plan_months(transactions)
         .where(f"month = {last} OR month + {QUIET_MONTHS} <= {last}")
-        .selectExpr(f"if(month = {last}, struct({', '.join(HOLDING)}, n_payments), NULL) AS running", "lapsed", *FEATURES)
+        .selectExpr(
+            f"if(month = {last}, struct({', '.join(HOLDING)}, n_payments), NULL) AS running", "lapsed", *FEATURES
+        )
     )
     probability = _fit(examples.where("running IS NULL"))
-    return examples.where("running IS NOT NULL").selectExpr("running.*", "lapsed", f"{probability} AS lapse_probability")
+    return examples.where("running IS NOT NULL").selectExpr(
+        "running.*", "lapsed", f"{probability} AS lapse_probability"
+    )
 
 
 def plan_months(transactions: DataFrame) -> DataFrame:
@@ -75,13 +79,17 @@ def plan_months(transactions: DataFrame) -> DataFrame:
             f"count(*) OVER ({plan} RANGE BETWEEN 5 PRECEDING AND CURRENT ROW) AS paid_lately",
             f"coalesce(lead(month) OVER ({plan}) > month + {QUIET_MONTHS}, true) AS lapsed",
         )
-        .selectExpr(*HOLDING, "month", "n_payments", "lapsed", *(f"{value} AS {name}" for name, value in FEATURES.items()))
+        .selectExpr(
+            *HOLDING, "month", "n_payments", "lapsed", *(f"{value} AS {name}" for name, value in FEATURES.items())
+        )
     )
 
 
 def _fit(examples: DataFrame) -> str:
     """The fitted probability as an expression over `FEATURES`; a smoothed rate if only one outcome occurs."""
-    cells = materialize(examples.groupBy("lapsed", *FEATURES).count().coalesce(1).sortWithinPartitions("lapsed", *FEATURES))
+    cells = materialize(
+        examples.groupBy("lapsed", *FEATURES).count().coalesce(1).sortWithinPartitions("lapsed", *FEATURES)
+    )
     total, lapses = cells.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(if(lapsed, count, 0)), 0)").first()
     if lapses in (0, total):
         return f"{(lapses + _PRIOR_RATE) / (total + 1)}D"

@@ -44,8 +44,11 @@ def per_column(datasets: Mapping[str, DataFrame], **counts: str) -> DataFrame:
         exploded = raw.selectExpr(f"posexplode(array({', '.join(map(identifier, names))})) AS (place, text)")
         cells.append(exploded.selectExpr(f"place + {len(columns)} AS slot", f"{as_written('text')} AS value"))
         columns += [(len(columns) + place, dataset, place + 1, name) for place, name in enumerate(names)]
-    totals = reduce(DataFrame.union, cells).groupBy("slot").agg(*exprs(*(f"{c} AS {name}" for name, c in counts.items())))
-    catalogue = inline_table(totals.sparkSession, columns, "slot int, dataset string, column_no int, column_name string")
+    measures = exprs(*(f"{count} AS {name}" for name, count in counts.items()))
+    totals = reduce(DataFrame.union, cells).groupBy("slot").agg(*measures)
+    catalogue = inline_table(
+        totals.sparkSession, columns, "slot int, dataset string, column_no int, column_name string"
+    )
     return catalogue.join(totals, "slot", "left").drop("slot").fillna(0)
 
 
@@ -54,7 +57,8 @@ def first_rows(datasets: Mapping[str, DataFrame], limit: int = 5) -> DataFrame:
     previews = []
     for dataset, raw in datasets.items():
         cells = ", ".join(f"{literal(name)}, {as_written(identifier(name))}" for name in data_columns(raw))
-        top = raw.orderBy(LINE_NO).limit(limit).selectExpr(f"struct({LINE_NO}, map_entries(map({cells})) AS cells) AS row")
+        row = f"struct({LINE_NO}, map_entries(map({cells})) AS cells) AS row"
+        top = raw.orderBy(LINE_NO).limit(limit).selectExpr(row)
         previews.append(
             top.selectExpr("posexplode(array_sort(collect_list(row))) AS (place, row)").selectExpr(
                 f"{literal(dataset)} AS dataset", "place + 1 AS row_no", "inline(row.cells) AS (column_name, value)"
@@ -74,7 +78,7 @@ def shapes(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dataset_shape(raw: DataFrame) -> DataFrame:
-    """One row: `n_rows`, `n_columns`, `n_duplicates` beyond each first copy, and per column whether it `has_missing`."""
+    """One row: `n_rows`, `n_columns`, `n_duplicates` beyond each first copy, and `has_missing` for each column."""
     values = [f"value_{place}" for place in range(len(data_columns(raw)))]
     rows = raw.selectExpr(*(f"{as_written(identifier(name))} AS {v}" for name, v in zip(data_columns(raw), values)))
     return rows.groupBy(*values).count().selectExpr(

@@ -77,7 +77,9 @@ def codes_missing_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_fund_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that prices, transactions or performance rows use but the master lacks."""
     data = FundData(spark, data_dir)
-    return codes.unlisted_codes(data.datasets(["nav_history", "investor_transactions", "scheme_performance"]), data.funds)
+    return codes.unlisted_codes(
+        data.datasets(["nav_history", "investor_transactions", "scheme_performance"]), data.funds
+    )
 
 
 def label_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:

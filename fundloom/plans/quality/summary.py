@@ -39,7 +39,9 @@ def write_summary(folder: RawFolder, processed: str) -> list[str]:
     is reported and stops no other.
     """
     verdicts = side_by_side(folder.spark, *(partial(_judge, folder, name) for name in folder.names()))
-    readable = {KIND_OF_STEM.get(verdict.name.lower()): verdict.rows for verdict in verdicts if verdict.rows is not None}
+    readable = {
+        KIND_OF_STEM.get(verdict.name.lower()): verdict.rows for verdict in verdicts if verdict.rows is not None
+    }
     notes = _code_notes(readable.get("master"), readable.get("history")) if verdicts else [FOLDER_MESSAGES["no_csv"]]
     lines = [*(verdict.line for verdict in verdicts), *notes]
     storage.write_text(folder.spark, storage.child(processed, SUMMARY_FILE), "\n".join(lines))
@@ -81,7 +83,9 @@ def _code_notes(master: DataFrame | None, history: DataFrame | None) -> list[str
         n_codes = coded_rows(master).select("amfi_code").distinct().count()
         coverage = [] if history is None else [FOLDER_MESSAGES["no_history_code_column"]]
     else:
-        n_codes, n_missing = code_coverage(coded_rows(master), history).selectExpr("count(*)", "count_if(NOT covered)").first()
+        n_codes, n_missing = code_coverage(coded_rows(master), history).selectExpr(
+            "count(*)", "count_if(NOT covered)"
+        ).first()
         coverage = [FOLDER_MESSAGES["codes_missing" if n_missing else "codes_covered"].format(n=n_missing)]
     return [*notes, FOLDER_MESSAGES["unique_codes"].format(n=n_codes), *coverage]
 

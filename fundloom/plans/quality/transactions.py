@@ -22,7 +22,9 @@ def label_mappings(raw: DataFrame) -> DataFrame:
 
 def repeated_bookings(transactions: DataFrame) -> DataFrame:
     """Groups of transactions alike in investor, fund, date, type and amount, and the amount they may overstate."""
-    groups = attributed(transactions).groupBy("investor_id", "amfi_code", "transaction_date", "transaction_type", "amount")
+    groups = attributed(transactions).groupBy(
+        "investor_id", "amfi_code", "transaction_date", "transaction_type", "amount"
+    )
     return (
         groups.agg(*exprs("count(*) AS n_rows", "min(line_no) AS first_line", "max(line_no) AS last_line"))
         .where("n_rows > 1")

@@ -67,7 +67,9 @@ class Warehouse:
 
     def row_counts(self) -> DataFrame:
         """The number of stored rows per table."""
-        counts = (table.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name, table in self.tables().items())
+        counts = (
+            table.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name, table in self.tables().items()
+        )
         return reduce(DataFrame.union, counts)
 
     def _empty(self, name: str) -> DataFrame:

@@ -38,7 +38,9 @@ class DailyPrices:
         version = self.table.next_version()
         arrivals = materialize(feed_observations.selectExpr(*FUND_DAY, "nav", "'feed' AS origin"))
         changes = refill_daily(self.table.read().drop("outcome", "version"), arrivals, FUND, ["nav"])
-        outcome = "CASE WHEN previous IS NULL THEN 'inserted' WHEN previous.nav != nav THEN 'updated' ELSE 'unchanged' END"
+        outcome = """CASE WHEN previous IS NULL THEN 'inserted'
+                          WHEN previous.nav != nav THEN 'updated'
+                          ELSE 'unchanged' END"""
         self.table.upsert(changes.selectExpr("*", f"{outcome} AS outcome", f"{version} AS version"), version)
         return self.table.read().selectExpr(
             *FUND_DAY,

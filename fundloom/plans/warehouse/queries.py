@@ -41,7 +41,9 @@ def load_warehouse(
 def build_dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the calendar dimension by one that spans all prices, transactions and performance rows."""
     data = FundData(spark, data_dir)
-    facts = [star.fact_nav(data.quotes), star.fact_transactions(data.transactions), star.fact_performance(data.performance)]
+    facts = [
+        star.fact_nav(data.quotes), star.fact_transactions(data.transactions), star.fact_performance(data.performance)
+    ]
     return Warehouse(spark, _or_new(spark, warehouse)).replace("dim_date", star.dim_date(facts))
 
 

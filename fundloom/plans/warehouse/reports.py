@@ -64,7 +64,9 @@ def sip_growth_by_year(fact_transactions: DataFrame) -> DataFrame:
     totals = sip_totals_by_year(fact_transactions)
     # Every total appears under its own year and, as the base of comparison, under the next.
     shifted = totals.selectExpr("stack(2, year, total_sip, NULL, year + 1, NULL, total_sip) AS (year, own, base)")
-    growth = shifted.groupBy("year").agg(*exprs("max(own) AS total_sip", "try_divide(max(own), max(base)) - 1 AS yoy_growth"))
+    growth = shifted.groupBy("year").agg(
+        *exprs("max(own) AS total_sip", "try_divide(max(own), max(base)) - 1 AS yoy_growth")
+    )
     return growth.where("total_sip IS NOT NULL").orderBy("year")
 
 
@@ -101,7 +103,9 @@ def top_funds_by_1y_return(fact_performance: DataFrame, limit: int = 10) -> Data
 
 def expense_by_fund_house(fact_performance: DataFrame, dim_fund: DataFrame) -> DataFrame:
     """Each house's mean expense ratio over performance rows, not over funds; cheapest first."""
-    funds = fact_performance.groupBy("amfi_code").agg(*exprs("sum(expense_ratio) AS total", "count(expense_ratio) AS n"))
+    funds = fact_performance.groupBy("amfi_code").agg(
+        *exprs("sum(expense_ratio) AS total", "count(expense_ratio) AS n")
+    )
     houses = funds.join(dim_fund.select("amfi_code", "fund_house"), "amfi_code").groupBy("fund_house")
     means = houses.agg(F.expr("try_divide(sum(total), sum(n)) AS avg_expense_ratio"))
     return means.orderBy("avg_expense_ratio", "fund_house")

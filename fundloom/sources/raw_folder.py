@@ -53,12 +53,16 @@ class RawFolder:
     def schemes(self) -> DataFrame:
         """The `scheme_name` and `scheme_code` of each scheme to take from the price feed."""
         name = "feed_schemes"
-        return (self._table(name) if self._has_parquet(name) else self.dataset(name)).select("scheme_name", "scheme_code")
+        return (self._table(name) if self._has_parquet(name) else self.dataset(name)).select(
+            "scheme_name", "scheme_code"
+        )
 
     def payloads(self) -> DataFrame:
         """The landed feed answers: the table `nav_payloads`, or else a folder of that name with JSON files."""
         name = "nav_payloads"
-        return self._table(name) if self._has_parquet(name) else read_payload_files(self.spark, storage.child(self.path, name))
+        if self._has_parquet(name):
+            return self._table(name)
+        return read_payload_files(self.spark, storage.child(self.path, name))
 
     def deliveries(self) -> DataFrame:
         """The delivered files: the table `delivery_files`, or else a folder of that name with a folder per delivery."""

@@ -34,7 +34,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job with any Spark trigger, such as `processingTime="1 minute"`."""
-        return self.sink(stream).option("checkpointLocation", child(self.folder, "checkpoint")).trigger(**trigger).start()
+        writer = self.sink(stream).option("checkpointLocation", child(self.folder, "checkpoint"))
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has landed since the last run, stop, and return the result."""

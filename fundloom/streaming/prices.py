@@ -49,7 +49,9 @@ class FeedPriceStream(MergingJob):
         super().__init__(spark, folder)
         columns = "amfi_code string, date date, nav double, fetch_id bigint, fetched_at timestamp_ntz"
         self.prices = UpsertTable(spark, child(folder, "prices"), columns, FUND_DAY, FETCH_ORDER)
-        self.rejected = UpsertTable(spark, child(folder, "rejected"), f"{STREAM_SCHEMAS[self.source]}, status string", ["fetch_id"])
+        self.rejected = UpsertTable(
+            spark, child(folder, "rejected"), f"{STREAM_SCHEMAS[self.source]}, status string", ["fetch_id"]
+        )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_payloads(batch)
@@ -70,7 +72,9 @@ class FeedHealthStream(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fetches = UpsertTable(spark, child(folder, "fetches"), "fetch_id bigint, fetch_date date, status string", ["fetch_id"])
+        self.fetches = UpsertTable(
+            spark, child(folder, "fetches"), "fetch_id bigint, fetch_date date, status string", ["fetch_id"]
+        )
         counts = ", ".join(f"n_{name} bigint" for name in ("fetches", *STATUSES))
         self.days = UpsertTable(spark, child(folder, "daily_counts"), f"fetch_date date, {counts}", ["fetch_date"])
 
@@ -78,8 +82,12 @@ class FeedHealthStream(MergingJob):
         dated = batch.selectExpr("*", "CAST(fetched_at AS DATE) AS fetch_date")
         self.fetches.upsert(parse_payloads(dated).select("fetch_id", "fetch_date", "status").distinct(), batch_id)
         # The calendar bounds the number of days in a batch.
-        touched = self.fetches.read().join(F.broadcast(dated.select("fetch_date").distinct()), "fetch_date", "left_semi")
-        counts = exprs("count(*) AS n_fetches", *(f"count_if(status = '{status}') AS n_{status}" for status in STATUSES))
+        touched = self.fetches.read().join(
+            F.broadcast(dated.select("fetch_date").distinct()), "fetch_date", "left_semi"
+        )
+        counts = exprs(
+            "count(*) AS n_fetches", *(f"count_if(status = '{status}') AS n_{status}" for status in STATUSES)
+        )
         self.days.upsert(touched.groupBy("fetch_date").agg(*counts), batch_id)
 
     def result(self) -> DataFrame:

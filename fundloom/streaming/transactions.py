@@ -65,7 +65,13 @@ class RedemptionAlertStream(MergingJob):
         days = (
             arrivals.unionByName(stored.selectExpr(*FUND_DAY, "n_redemptions", "amount", "false AS arrived"))
             .groupBy(*FUND_DAY)
-            .agg(*exprs("sum(n_redemptions) AS n_redemptions", f"{exact_sum('amount')} AS amount", "bool_or(arrived) AS arrived"))
+            .agg(
+                *exprs(
+                    "sum(n_redemptions) AS n_redemptions",
+                    f"{exact_sum('amount')} AS amount",
+                    "bool_or(arrived) AS arrived",
+                )
+            )
         )
         back = f"PARTITION BY amfi_code ORDER BY unix_date(date) RANGE BETWEEN {ALERT_DAYS} PRECEDING"
         before = f"OVER ({back} AND 1 PRECEDING)"

@@ -52,7 +52,8 @@ class HostileData:
     def master_row(self):
         name = self.pick(["Alder", " ALDER ", "Birch", " ", None, *(f"Fund {n}" for n in range(25))])
         code = self.mostly(self.pick(CODES[:10]), NO_CODES)
-        return code, name, self.pick(["H", "H", "h", None]), self.pick(["Equity", "Debt", "NA"]), self.pick(LABELS), "Low"
+        house, category = self.pick(["H", "H", "h", None]), self.pick(["Equity", "Debt", "NA"])
+        return code, name, house, category, self.pick(LABELS), "Low"
 
     def transaction(self):
         investor = self.pick(["P", "P", "P", "p", "P ", "Q", "R", None, "NULL"])
@@ -64,11 +65,21 @@ class HostileData:
 
     def payload(self, fetch_id):
         elements = [
-            self.mostly({"date": self.date(), "nav": self.number()}, [{}, {"date": self.date(), "nav": 7.25, "Nav": "é"}])
+            self.mostly(
+                {"date": self.date(), "nav": self.number()}, [{}, {"date": self.date(), "nav": 7.25, "Nav": "é"}]
+            )
             for _ in range(self.random.randint(1, 25))
         ]
         text = json.dumps({"meta": self.pick([None, {}]), "data": elements}, indent=self.pick([None, 2]))
-        broken = [None, text[:-1], text + "]", "[]", '{"data": [{}]}', '{"meta": 1, "data": []}', '{"meta": 1, "data": [{}, 1]}']
+        broken = [
+            None,
+            text[:-1],
+            text + "]",
+            "[]",
+            '{"data": [{}]}',
+            '{"meta": 1, "data": []}',
+            '{"meta": 1, "data": [{}, 1]}',
+        ]
         body = self.pick(broken) if self.random.random() < 0.3 else text
         fetched_at = datetime(2024, 4, self.random.randint(1, 3), self.pick([0, 23]), 30)
         return fetch_id, self.pick([*CODES, "NA"]), fetched_at, self.mostly(200, [None, 399, 400]), body

@@ -121,5 +121,7 @@ def test_the_quarantine_holds_the_first_reason_and_the_raw_values(spark, raw):
         queries.quarantine_rejected_rows(spark, str(raw), str(raw / "out"))
     stored = spark.read.parquet(str(raw / "out" / "quarantine")).orderBy("dataset", "line_no").collect()
     assert [row.reason for row in stored[:4]] == ["not_positive", "no_number", "no_type", "no_date"]
-    assert [row.reason for row in stored[4:]] == ["superseded", "not_positive", "no_number", "not_positive", "no_date", "no_code"]
+    assert [row.reason for row in stored[4:]] == [
+        "superseded", "not_positive", "no_number", "not_positive", "no_date", "no_code"
+    ]
     assert json.loads(stored[1].raw_values)["Amount (INR)"] == "1,000"

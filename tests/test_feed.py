@@ -8,7 +8,10 @@ from fundloom.sources.landed_files import read_payload_files
 from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of
 
 NOON = datetime(2025, 1, 1, 12)
-GOOD = '{"meta": {}, "data": [{"date": "02-01-2024", "nav": "11"}, {"date": "01-01-2024", "nav": 10.50, "adj": "a,\\"b\\""}]}'
+GOOD = (
+    '{"meta": {}, "data": [{"date": "02-01-2024", "nav": "11"}, '
+    '{"date": "01-01-2024", "nav": 10.50, "adj": "a,\\"b\\""}]}'
+)
 
 BODIES = {
     "ok": [
@@ -32,7 +35,9 @@ BODIES = {
         '{"meta": 1, "data": [{},]}',
         "\N{BYTE ORDER MARK}" + GOOD,
     ],
-    "bad_structure": ["null", "7", '"text"', f"[{GOOD}]", json.dumps(GOOD), '{"Meta": 1, "data": [{}]}', '{"meta": {"data": 1}}'],
+    "bad_structure": [
+        "null", "7", '"text"', f"[{GOOD}]", json.dumps(GOOD), '{"Meta": 1, "data": [{}]}', '{"meta": {"data": 1}}'
+    ],
     "no_rows": [
         *(f'{{"meta": 1, "data": {data}}}' for data in ["[]", "null", "{}", '"[{}]"', "[{}, 1]", "[{}, null]", "[[]]"]),
         *(f'{{"meta": 1, "data": [{{}}], "data": {data}}}' for data in ["[]", "null", "3", "{}", "[{}, 1]"]),
@@ -51,7 +56,8 @@ def test_statuses(spark, tmp_path):
 
 def test_fields_keep_the_text_that_the_feed_wrote(spark, tmp_path):
     half_pair = json.dumps("x" + chr(0xD800))
-    element = f'{{"a": "old", "n": 1.50E2, "o": {{"k": [1.0, "]"]}} , "t": true, "z": null, "a": " \\n", "h": {half_pair}}}'
+    element = '{"a": "old", "n": 1.50E2, "o": {"k": [1.0, "]"]} , "t": true, "z": null, "a": " \\n", "h": '
+    element += half_pair + "}"
     raw = raw_folder(tmp_path, nav_payloads=[(1, "A", NOON, 200, f' {{"meta": 0, "data": [{{}}, {element}]}}')] * 2)
     fields = {"a": " \n", "n": "1.50E2", "o": '{"k": [1.0, "]"]}', "t": "true", "z": None, "h": "x?"}
     assert_rows(queries.flatten_payloads(spark, raw), [(1, "A", 2, *field) for field in fields.items()])
@@ -59,7 +65,9 @@ def test_fields_keep_the_text_that_the_feed_wrote(spark, tmp_path):
 
 def test_the_latest_price_goes_by_date_and_survives_a_failed_fetch(spark, tmp_path):
     raw = raw_folder(tmp_path, nav_payloads=[(1, "A", NOON, 200, GOOD), (2, "A", NOON, 500, "")])
-    assert_rows(queries.latest_feed_nav(spark, raw), [("A", date(2024, 1, 2), 11.0, date(2024, 1, 1), 10.5, 11 / 10.5 - 1)])
+    assert_rows(
+        queries.latest_feed_nav(spark, raw), [("A", date(2024, 1, 2), 11.0, date(2024, 1, 1), 10.5, 11 / 10.5 - 1)]
+    )
 
 
 def test_ingest_from_json_files(spark, tmp_path):
@@ -73,10 +81,14 @@ def test_ingest_from_json_files(spark, tmp_path):
     out = tmp_path / "out"
     report = {row.scheme_name: row for row in queries.ingest_nav_feed(spark, str(tmp_path), str(out)).collect()}
 
-    assert [report[name].status for name in (long_name, "Empty", "Broken", "Absent")] == ["ok", "no_rows", "bad_json", "missing"]
+    assert [report[name].status for name in (long_name, "Empty", "Broken", "Absent")] == [
+        "ok", "no_rows", "bad_json", "missing"
+    ]
     assert report["A&B (G)"][5:] == (2, "adj,date,nav", date(2024, 1, 1), 10.5)
     archived = dict(rows_of(read_payload_files(spark, out).select("scheme_code", "body")))
-    assert {code: json.loads(body) for code, body in archived.items()} == {"1": json.loads(GOOD), "2": {"meta": 1, "data": []}}
+    assert {code: json.loads(body) for code, body in archived.items()} == {
+        "1": json.loads(GOOD), "2": {"meta": 1, "data": []}
+    }
     assert csv_rows(out / "nav_1_A_B__G.csv") == [
         {"adj": "", "date": "02-01-2024", "nav": "11"},
         {"adj": 'a,"b"', "date": "01-01-2024", "nav": "10.50"},
@@ -88,7 +100,9 @@ def test_a_rerun_replaces_a_scheme_and_keeps_one_that_now_fails(spark, tmp_path)
     first = [(1, "1", NOON, 200, GOOD), (2, "2", NOON, 200, GOOD)]
     later = [(3, "1", NOON, 200, '{"meta": 0, "data": [{"x": 1}]}'), (4, "2", NOON, 503, None)]
     for payloads in (first, first + later):
-        queries.ingest_nav_feed(spark, raw_folder(tmp_path / "raw", feed_schemes=schemes, nav_payloads=payloads), str(out))
+        queries.ingest_nav_feed(
+            spark, raw_folder(tmp_path / "raw", feed_schemes=schemes, nav_payloads=payloads), str(out)
+        )
     assert (out / "nav_1_One.csv").read_text() == "x\n1\n"
     assert (out / "nav_2.json").read_text() == GOOD
     assert len(list(out.iterdir())) == 4

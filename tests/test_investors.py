@@ -59,7 +59,9 @@ def test_rates_of_return_by_hand(spark, tmp_path):
             ("unpriced", "absent", "01-01-2022", "SIP", "100", "10"),
         ],
     )
-    expected = [("holds", 110.0, 0.1), ("one day", 110.0, None), ("only sells", 0.0, None), ("left long ago", 0.0, -0.5)]
+    expected = [
+        ("holds", 110.0, 0.1), ("one day", 110.0, None), ("only sells", 0.0, None), ("left long ago", 0.0, -0.5)
+    ]
     assert_rows(queries.investor_xirr(spark, raw).select("investor_id", "end_value", "xirr"), expected, tolerance=1e-8)
 
 
@@ -102,7 +104,9 @@ def assert_estimates(rows, exact):
 def test_estimated_investors(spark, sample):
     select = """SELECT amfi_code, year(transaction_date) AS year, count(*), count(DISTINCT investor_id) FROM stated
                 WHERE amfi_code IS NOT NULL AND investor_id IS NOT NULL GROUP BY CUBE (amfi_code, year)"""
-    assert_estimates(rows_of(queries.approx_active_investors(spark, sample)), stated(sample, "clean_transactions", select))
+    assert_estimates(
+        rows_of(queries.approx_active_investors(spark, sample)), stated(sample, "clean_transactions", select)
+    )
 
 
 def test_estimated_column_cardinalities(spark, sample):
@@ -124,6 +128,8 @@ def test_estimated_quantiles(spark, sample):
 
 def test_frequent_keys_are_found_among_more_keys_than_the_sketch_tracks(spark):
     investor = "CASE WHEN id % 200 = 0 THEN 'at the share' WHEN id % 260 = 1 THEN 'below it' ELSE string(id) END"
-    rows = spark.range(0, 400_000, 1, 4).selectExpr(f"{investor} AS investor_id", "if(id < 9000, 'early', NULL) AS amfi_code")
+    rows = spark.range(0, 400_000, 1, 4).selectExpr(
+        f"{investor} AS investor_id", "if(id < 9000, 'early', NULL) AS amfi_code"
+    )
     found = {row[:2]: row[2] for row in rows_of(frequent_keys(rows))}
     assert found == pytest.approx({("investor", "at the share"): 2000, ("fund", "early"): 9000}, abs=200)

@@ -31,7 +31,10 @@ def table_of(frame) -> pd.DataFrame:
 
 
 def tuples(table, *columns):
-    return [tuple(None if value != value else value for value in row) for row in table[list(columns)].itertuples(index=False)]
+    return [
+        tuple(None if value != value else value for value in row)
+        for row in table[list(columns)].itertuples(index=False)
+    ]
 
 
 def test_lapse_scores_rank_and_match_the_later_outcomes(data):
@@ -58,7 +61,9 @@ def test_inflow_forecasts_beat_the_yearly_mean_without_seeing_the_future(data):
     totals = pd.Series({(code, month): total for code, month, total in stated(data.path, "clean_transactions", select)})
     past_year = totals[[date(2024, 10, 1) <= month <= CUTOFF for _, month in totals.index]].groupby(level=0).sum()
     assert months.amfi_code.value_counts().to_dict() == dict.fromkeys(past_year.index, 3)
-    assert list(months.actual_amount) == pytest.approx([totals.get(key, 0) for key in tuples(months, "amfi_code", "month_start")])
+    assert list(months.actual_amount) == pytest.approx(
+        [totals.get(key, 0) for key in tuples(months, "amfi_code", "month_start")]
+    )
 
     def error(forecast):
         return np.abs(np.sqrt(forecast) - np.sqrt(months.actual_amount)).sum()
@@ -96,7 +101,8 @@ def test_risk_grades_are_learned_but_never_from_the_fund_itself(data):
     funds = table_of(predicted_grades(data.observations, data.funds))
     graded = funds.dropna()
     assert set(funds.predicted_grade) <= set(graded.stated_grade)
-    assert (graded.predicted_grade == graded.stated_grade).mean() >= graded.stated_grade.value_counts(normalize=True).max() + 0.2
+    commonest_share = graded.stated_grade.value_counts(normalize=True).max()
+    assert (graded.predicted_grade == graded.stated_grade).mean() >= commonest_share + 0.2
 
     own_labels = table_of(predicted_grades(data.observations, data.funds.withColumn("risk_grade", F.col("amfi_code"))))
     assert (own_labels.predicted_grade != own_labels.stated_grade).all()
@@ -111,9 +117,12 @@ def test_a_fund_is_reported_even_if_no_other_is_graded(spark, tmp_path):
 def test_segments_are_compact_and_settled(spark, data):
     investors = table_of(queries.investor_segments(spark, data.path))
     select = """SELECT investor_id, count(*), sum(amount), avg((transaction_type = 'SIP')::INT),
-                    avg((transaction_type = 'REDEMPTION')::INT) FROM stated WHERE investor_id IS NOT NULL GROUP BY ALL"""
+                    avg((transaction_type = 'REDEMPTION')::INT)
+                FROM stated WHERE investor_id IS NOT NULL GROUP BY ALL"""
     assert_rows(tuples(investors, *investors.columns[:5]), stated(data.path, "clean_transactions", select))
-    points = np.c_[np.log1p(investors[["n_transactions", "total_amount"]]), investors[["sip_share", "redemption_share"]]]
+    points = np.c_[
+        np.log1p(investors[["n_transactions", "total_amount"]]), investors[["sip_share", "redemption_share"]]
+    ]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[investors.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -136,7 +145,7 @@ def least_error(differences: np.ndarray) -> float:
 def test_the_mix_solver_copes_with_copies_exact_fits_and_wild_scales():
     generator = np.random.default_rng(4)
     problems = [generator.normal(size=(6, 4)) * 10.0 ** generator.integers(-4, 3, size=4) for _ in range(200)]
-    problems += [np.c_[p, p[:, 0]] for p in problems[:30]] + [np.c_[p, -p[:, 0]] for p in problems[:30]] + [np.zeros((6, 2))]
+    problems += [np.c_[p, sign * p[:, 0]] for p in problems[:30] for sign in (1, -1)] + [np.zeros((6, 2))]
     for problem, fit in zip(problems, closest_mixes(pa.array([p.T.tolist() for p in problems])).to_pylist()):
         assert min(fit["weights"]) >= 0 and sum(fit["weights"]) == pytest.approx(1)
         assert fit["error"] == pytest.approx(least_error(problem), rel=1e-6, abs=1e-9)
@@ -144,7 +153,9 @@ def test_the_mix_solver_copes_with_copies_exact_fits_and_wild_scales():
 
 def test_style_weights_are_the_best_mix_of_the_benchmarks_that_span_a_fund(spark, data):
     select = "SELECT amfi_code, category, date, move FROM stated WHERE category IS NOT NULL"
-    returns = pd.DataFrame(stated(data.path, "listed_monthly_returns", select), columns=["code", "category", "date", "move"])
+    returns = pd.DataFrame(
+        stated(data.path, "listed_monthly_returns", select), columns=["code", "category", "date", "move"]
+    )
     benchmarks = returns.pivot_table(index="date", columns="category", values="move", aggfunc="median")
     styles = dict(list(table_of(fund_style_weights(spark, data.path)).groupby("amfi_code")))
     assert set(styles) == {code for code, n in returns.code.value_counts().items() if n >= 24}
@@ -153,7 +164,9 @@ def test_style_weights_are_the_best_mix_of_the_benchmarks_that_span_a_fund(spark
         differences = benchmarks.loc[own.index].dropna(axis=1).sub(own, axis=0)
         assert sorted(rows.style_category) == list(differences.columns) and set(rows.n_months) == {len(own)}
         achieved = np.sqrt(np.mean((differences @ rows.set_index("style_category").weight) ** 2))
-        assert [achieved, *rows.tracking_error] == pytest.approx([least_error(differences.to_numpy())] * (len(rows) + 1))
+        assert [achieved, *rows.tracking_error] == pytest.approx(
+            [least_error(differences.to_numpy())] * (len(rows) + 1)
+        )
 
 
 def test_planted_anomalies_are_the_ones_sent_for_review(spark, tmp_path):

@@ -103,7 +103,9 @@ def test_top_overlaps_with_members_of_every_width(spark, max_basket):
     members = {item: {member for other, member in links if other == item} for item in items}
     expected = []
     for item, own in members.items():
-        best = sorted((-len(own & theirs), other) for other, theirs in members.items() if other != item and own & theirs)
+        best = sorted(
+            (-len(own & theirs), other) for other, theirs in members.items() if other != item and own & theirs
+        )
         expected += [(item, rank, b, -n, -n / len(own | members[b])) for rank, (n, b) in enumerate(best[:5], start=1)]
     assert_rows(top_overlaps(spark.createDataFrame(links * 2, "item string, member int"), 5, max_basket), expected)
 
@@ -127,6 +129,8 @@ def test_correlated_pairs_over_common_periods(spark, tile_size):
         if len(common) >= 12 and len(set(x)) > 1 and len(set(y)) > 1 and statistics.correlation(x, y) >= 0.9:
             expected.append(("g", a, b, len(common), statistics.correlation(x, y)))
     rows = [("g", name, min(values), list(values.values())) for name, values in series.items()]
-    frame = spark.createDataFrame([*rows, ("alone", "z", 0, market)], "group string, id string, start int, values array<double>")
+    frame = spark.createDataFrame(
+        [*rows, ("alone", "z", 0, market)], "group string, id string, start int, values array<double>"
+    )
     assert ("short", "tiny moves") in [pair[1:3] for pair in expected]
     assert_rows(correlated_pairs(frame, 0.9, 12, tile_size), expected)

@@ -82,7 +82,9 @@ def test_files_that_cannot_be_cleaned_are_reported_and_stop_no_other(spark, tmp_
     raw = raw_folder(tmp_path, delivery_files=[(n, n, "nav_history.csv", text) for n, text in enumerate(texts)])
     assert deliveries.clean_delivered_nav(spark, raw, str(tmp_path / "out")).count() == 1
     assert len(csv_rows(tmp_path / "out" / "delivered_nav_history_cleaned.csv")) == 1
-    faults = {row["delivery_id"]: row["fault"] for row in csv_rows(tmp_path / "out" / "delivered_nav_history_skipped.csv")}
+    faults = {
+        row["delivery_id"]: row["fault"] for row in csv_rows(tmp_path / "out" / "delivered_nav_history_skipped.csv")
+    }
     assert faults == {"1": "no column for amfi_code, nav", "2": "a record is longer than the header"}
 
 
@@ -126,7 +128,9 @@ def test_names_match_despite_spelling_but_never_across_numbers_or_plans(spark, t
 
 def test_hidden_codes_are_recovered_from_names(spark, data_root):
     data = FundData(spark, data_root / "sf0.1")
-    coded = delivered_funds(data.deliveries()).join(data.funds.selectExpr("amfi_code AS delivered_code"), "delivered_code")
+    coded = delivered_funds(data.deliveries()).join(
+        data.funds.selectExpr("amfi_code AS delivered_code"), "delivered_code"
+    )
     matches = match_names(coded.select("delivered_name").distinct(), data.master)
     rows = coded.join(matches, "delivered_name", "left").collect()
     certain = [row for row in rows if row.amfi_code and not row.ambiguous]

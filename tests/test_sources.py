@@ -93,7 +93,9 @@ def test_any_code_survives_as_a_file_name(spark, tmp_path):
         f"'nav_' || {name_part('text')} AS stem", "'json' AS extension", "text"
     )
     write_named_files(files, str(tmp_path / "ö ut"))
-    assert_rows(read_payload_files(spark, tmp_path / "ö ut").select("scheme_code", "body"), [code * 2 for code in codes])
+    assert_rows(
+        read_payload_files(spark, tmp_path / "ö ut").select("scheme_code", "body"), [code * 2 for code in codes]
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -130,6 +132,8 @@ class TestUpsertTable:
         upsert(table, [("a", 0, "first")], version=0)
         upsert(table, [("a", 0, "replayed")], version=0)
         with pytest.raises(Exception, match="lost"):
-            table.upsert(spark.range(9).selectExpr("'a' AS key", "0 AS stamp", "if(id < 8, '', raise_error('lost')) AS value"))
+            table.upsert(
+                spark.range(9).selectExpr("'a' AS key", "0 AS stamp", "if(id < 8, '', raise_error('lost')) AS value")
+            )
         assert table.next_version() == 1
         assert rows_of(table.read()) == [("a", 0, "first")]

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from fundloom.functions.csv_text import has_unclosed_quote, join_fields, split_fields, split_records
+from fundloom.functions.csv_text import has_unclosed_quote, split_fields, split_records
 from fundloom.functions.sql import inline_table, literal
 from fundloom.functions.sums import exact_sum
 from fundloom.functions.text import as_code, as_date, as_number, as_slug, as_written, is_number
@@ -29,7 +29,9 @@ READINGS = {
         **{"1-1-1678": date(1678, 1, 1), "31-12-2261": date(2261, 12, 31), "5-May-2024": date(2024, 5, 5)},
         **{" 1-01-2024": date(2024, 1, 1), "29-02-2024": date(2024, 2, 29)},
         **dict.fromkeys([None, "", "29-02-2023", "31-12-1677", "01-01-2262", "31-01-24", "31-01/2024", "2024/01/31"]),
-        **dict.fromkeys(["1 -01-2024", "1T-01-2024", "31-Sept-2024", "31-01-2024x", "31-01-2024\t1", "2024", "1-Foo-2024"]),
+        **dict.fromkeys(
+            ["1 -01-2024", "1T-01-2024", "31-Sept-2024", "31-01-2024x", "31-01-2024\t1", "2024", "1-Foo-2024"]
+        ),
         **dict.fromkeys(["01-01-+024", "01-1 -2024", "00-00-0000", "001-1-2024"]),
     },
     as_slug: {"Alder A&B (G)": "Alder_A_B__G", "_Été-½ ": "Été-½", "***": ""},
@@ -80,10 +82,3 @@ def test_csv_splitting_takes_long_fields_and_wide_records(spark):
     fields = split_fields(f"{split_records('text')}[0]")
     [(_, *found)] = evaluate(spark, [text], has_unclosed_quote("text"), f"size({fields})", f"length(({fields})[0])")
     assert found == [False, 50_001, 600_000]
-
-
-def test_joined_fields_split_back(spark):
-    records = [[""], ["a", ""], ['"', "x,y", "1\r\n2", " z "]]
-    joined = spark.createDataFrame([(record,) for record in records], "fields array<string>")
-    lines = joined.selectExpr(f"{split_records(join_fields('fields'))}[0] AS line")
-    assert [fields for (fields,) in rows_of(lines.selectExpr(split_fields("line")))] == records

@@ -14,10 +14,14 @@ from fundloom.sources.tables import empty_table
 from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of, stated
 
 FILES = {
-    "Fund Master.csv": "AMFI Code,Fund Name,AMC,Sub Category,Category\nA,Old,H,x,y\nB,Birch,H,Gilt,Debt\nA,Alder,,Mid,Equity\n",
+    "Fund Master.csv": (
+        "AMFI Code,Fund Name,AMC,Sub Category,Category\nA,Old,H,x,y\nB,Birch,H,Gilt,Debt\nA,Alder,,Mid,Equity\n"
+    ),
     "nav_history.csv": "code,date,nav,Source\nB,30-01-2024,10,feed\nB,02-02-2024,14,\nZ,31-01-2024,1,\n",
     "investor_transactions.csv": "date,amount,type,code\n29-01-2024,5,sip,A\n03-02-2024,2,sell,\n01-01-2000,0,sip,A\n",
-    "scheme_performance.csv": "code,date,11Y %,Return (1 year),expense,AUM\nA,31-01-2024,9,7,1.5%,80\nA,01-02-2024,9,8,x,90\n",
+    "scheme_performance.csv": (
+        "code,date,11Y %,Return (1 year),expense,AUM\nA,31-01-2024,9,7,1.5%,80\nA,01-02-2024,9,8,x,90\n"
+    ),
 }
 COUNTS = {"dim_fund": 2, "dim_date": 6, "fact_nav": 5, "fact_transactions": 2, "fact_performance": 2, "fact_aum": 2}
 
@@ -43,15 +47,21 @@ def test_a_load_from_csv_fills_all_tables_with_their_declared_types(spark, loade
         assert spark.read.parquet(str(loaded / "warehouse" / name)).dtypes == empty_table(spark, table.columns).dtypes
     assert_rows(
         warehouse.table("dim_fund"),
-        [(1, "A", "Alder", None, "Equity", "Mid", None, 1.5, 90.0), (2, "B", "Birch", "H", "Debt", "Gilt", None, None, None)],
+        [
+            (1, "A", "Alder", None, "Equity", "Mid", None, 1.5, 90.0),
+            (2, "B", "Birch", "H", "Debt", "Gilt", None, None, None),
+        ],
     )
     assert_rows(warehouse.table("fact_performance").select("return_1y", "return_1m"), [(7.0, None), (8.0, None)])
-    assert sorted(rows_of(warehouse.table("fact_nav")))[:2] == [(1, "B", 20240130, 10.0, "feed"), (2, "B", 20240131, 10.0, None)]
+    first_days = warehouse.table("fact_nav").where("nav_id <= 2")
+    assert_rows(first_days, [(1, "B", 20240130, 10.0, "feed"), (2, "B", 20240131, 10.0, None)])
     assert sorted(len(csv_rows(dataset)) for dataset in (loaded / "processed").iterdir()) == [2, 2, 5]
 
 
 def test_reports_are_delivered_in_order_and_the_tables_stay_open_to_sql(spark, loaded):
-    counts = queries.run_warehouse_reports(spark, str(loaded / "raw"), str(loaded / "warehouse"), str(loaded / "reports"))
+    counts = queries.run_warehouse_reports(
+        spark, str(loaded / "raw"), str(loaded / "warehouse"), str(loaded / "reports")
+    )
     assert all(len(csv_rows(loaded / "reports" / f"{name}.csv")) == n for name, n in rows_of(counts))
     assert [row["avg_nav"] for row in csv_rows(loaded / "reports" / "monthly_avg_nav.csv")] == ["10.0", "12.0"]
     weekdays = spark.sql("SELECT weekday_name FROM fact_transactions JOIN dim_date USING (date_id) ORDER BY date")
@@ -86,7 +96,9 @@ def test_the_audit_finds_planted_violations(spark):
     rows = {
         "dim_fund": [{"fund_id": 1, "amfi_code": "A"}, {"fund_id": 1, "amfi_code": "A"}, {}, {}],
         "dim_date": [{"date_id": 1, "date": date(2024, 1, 1)}],
-        "fact_nav": [{"nav_id": 1, "amfi_code": "A", "date_id": 2}, {"nav_id": 2, "amfi_code": "Z"}, {"nav_id": 3, "date_id": 2}],
+        "fact_nav": [
+            {"nav_id": 1, "amfi_code": "A", "date_id": 2}, {"nav_id": 2, "amfi_code": "Z"}, {"nav_id": 3, "date_id": 2}
+        ],
         "fact_aum": [{"aum_id": 1, "amfi_code": "A", "date_id": 1}, {"aum_id": 2}],
     }
     tables = {name: spark.createDataFrame(rows.get(name, []), table.columns) for name, table in TABLES.items()}
@@ -110,7 +122,9 @@ def test_the_calendar_can_follow_a_fiscal_year(spark):
 
 
 def test_a_feed_correction_refills_the_days_after_it_and_merges_only_once(spark, tmp_path):
-    body = json.dumps({"meta": {}, "data": [{"date": f"0{day}-01-2024", "nav": nav} for day, nav in [(2, 5), (4, 2), (6, 3)]]})
+    body = json.dumps(
+        {"meta": {}, "data": [{"date": f"0{day}-01-2024", "nav": nav} for day, nav in [(2, 5), (4, 2), (6, 3)]]}
+    )
     raw = raw_folder(
         tmp_path / "raw",
         nav_history=[("A", "01-01-2024", "1"), ("A", "04-01-2024", "2")],
