@@ -1,4 +1,4 @@
-"""The command line: run any job by name, follow a stream, or query a loaded warehouse in SQL."""
+"""The command line: run any job by name, fetch the feed, follow a stream, or query a warehouse in SQL."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.catalog import all_queries
 from fundloom.plans.warehouse.load import Warehouse
 from fundloom.session import build_session
+from fundloom.sources.feed_client import land_payloads
 from fundloom.sources.raw_folder import RawFolder
 from fundloom.sources.streams import read_stream
 from fundloom.streaming.prices import DailyNavStream, FeedHealthStream, FeedPriceStream
@@ -35,6 +36,7 @@ _PARAMETERS = {
     "folder": {"help": "the folder for the stream's tables and checkpoint"},
     "cutoff": {"help": "the month end up to which the model learns", "type": date.fromisoformat},
     "statement": {"help": "a Spark SQL query over the six tables"},
+    "url": {"help": "the feed's address, with {code} in place of the scheme code"},
     "stream": {"choices": STREAMS},
     "every": {"help": "the time between batches, such as '5 minutes'"},
 }
@@ -46,6 +48,13 @@ def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def fetch(spark: SparkSession, data_dir: str, url: str) -> DataFrame:
+    """Ask the price feed for every listed scheme and land the answers; gives all fetches so far by HTTP status."""
+    folder = RawFolder(spark, data_dir)
+    land_payloads(folder.schemes(), url, folder.table_path("nav_payloads"))
+    return folder.payloads().groupBy("http_status").count()
+
+
 def follow(spark: SparkSession, stream: str, data_dir: str, folder: str, every: str = "1 minute") -> DataFrame:
     """Keep a stream's tables current until the job is stopped."""
     job = STREAMS[stream](spark, folder)
@@ -57,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job; a job's parameters are its arguments."""
     parser = argparse.ArgumentParser(prog="fundloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {**all_queries(), "sql": sql, "follow": follow}.items():
+    for name, function in {**all_queries(), "sql": sql, "fetch": fetch, "follow": follow}.items():
         _add_command(commands, name, function)
     return parser
 

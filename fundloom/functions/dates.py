@@ -1,7 +1,13 @@
-"""Integer keys for days and months."""
+"""Names and integer keys of days and months. None of this depends on the session's time zone."""
 
 from __future__ import annotations
 
+MONTH_NAMES = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 
 def date_key(date: str) -> str:
     """A date as the number YYYYMMDD."""

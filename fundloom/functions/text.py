@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
+from fundloom.functions.dates import MONTH_NAMES
 from fundloom.functions.sql import literal, literals
 
 # The spellings by which CSV exports say "no value". They count only if they match exactly.
@@ -22,8 +23,6 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
 # The years 1678 to 2261. Others are typing errors; this also bounds every daily series to some 213,000 rows.
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
@@ -82,10 +81,14 @@ def as_code(text: str) -> str:
 
 def as_number(text: str) -> str:
     """A finite double in plain or exponent notation. `1,000`, `12%`, `1d`, `0x1p3` and `inf` give null."""
-    # Between a first digit of 1 to 9 and a last digit, the cast accepts nothing but decimal notation.
-    between_digits = f"{text} >= '1' AND {text} < ':' AND {_byte_within(text, -1, '0', '9')}"
-    digits = f"CASE WHEN {between_digits} THEN {text} WHEN {text} RLIKE {_NUMBER} THEN {_stripped(text)} END"
-    return f"nullif(nullif(try_cast({digits} AS DOUBLE), double('inf')), double('-inf'))"
+    # Of unpadded text that ends in a digit, the cast accepts only decimal notation and, with a `p`, hexadecimal.
+    plain = f"""{text} >= '+' AND {text} < ':' AND contains(binary('0123456789'), {_bytes(text, -1)})
+                AND NOT contains({text}, 'p') AND NOT contains({text}, 'P')"""
+    digits = f"CASE WHEN {plain} THEN {text} WHEN {text} RLIKE {_NUMBER} THEN {_stripped(text)} END"
+    number = f"try_cast({digits} AS DOUBLE)"
+    # Zero times an overflow is NaN. Spark computes the repeated term once, in a method of its own, which also
+    # keeps the code for a table of many numbers small enough for the JVM to compile.
+    return f"nanvl({number} + 0 * {number}, NULL)"
 
 
 def is_number(text: str) -> str:
@@ -95,9 +98,14 @@ def is_number(text: str) -> str:
                     ELSE false END"""
 
 
-def is_integer(text: str) -> str:
-    """Whether trimmed `text` is only digits with an optional sign."""
-    return f"({text} RLIKE {_INTEGER})"
+def inferred_type(value: str) -> str:
+    """An aggregate: the type of a column whose `value`s are null where missing, as `integer`, `float` or `text`.
+
+    Whole numbers count as `float` once a value is missing, and so does a wholly missing column.
+    """
+    return f"""CASE WHEN bool_or({value} IS NOT NULL AND NOT {is_number(value)}) THEN 'text'
+                    WHEN bool_and({value} IS NOT NULL AND {value} RLIKE {_INTEGER}) THEN 'integer'
+                    ELSE 'float' END"""
 
 
 def as_date(text: str) -> str:
@@ -106,7 +114,7 @@ def as_date(text: str) -> str:
                 AND {_bytes(text, 3)} = binary('-') AND {_bytes(text, 6, 3)} = binary('-20')"""
     reordered = f"string(concat({_bytes(text, 7, 4)}, {_bytes(text, 3, 4)}, {_bytes(text, 1, 2)}))"
     month_name = f"translate(regexp_extract({text}, {_NAMED_MONTH}, 2), '{ascii_uppercase}', '{ascii_lowercase}')"
-    month_no = f"string(find_in_set({month_name}, '{','.join(MONTH_ABBREVIATIONS)}'))"
+    month_no = f"string(find_in_set({month_name}, '{','.join(name[:3].lower() for name in MONTH_NAMES)}'))"
     iso = f"""CASE WHEN {usual} THEN {reordered}
                    WHEN NOT contains({text}, '-') AND NOT contains({text}, '/') THEN NULL
                    WHEN {text} RLIKE {_YEAR_FIRST} THEN regexp_extract({text}, {_YEAR_FIRST}, 1)

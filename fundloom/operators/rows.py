@@ -23,9 +23,13 @@ def computed_once(frame: DataFrame, *names: str) -> DataFrame:
 def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by `order`. Rows of one key that tie in `order` must be copies.
 
-    This is an aggregate, not a window, so each task reduces a hot key to one row before the shuffle, and
-    columns that a query does not use are never read.
+    This is an aggregate, not a window, so each task reduces a hot key to one row before the shuffle. With one
+    `order` column, columns that a query does not use are never read; with more, pass only those needed.
     """
-    rank = identifier(order[0]) if len(order) == 1 else f"struct({', '.join(map(identifier, order))})"
     others = [identifier(name) for name in frame.columns if name not in keys]
-    return frame.groupBy(*keys).agg(*exprs(*(f"max_by({name}, {rank}) AS {name}" for name in others)))
+    rank = [identifier(name) for name in order]
+    groups = frame.groupBy(*keys)
+    if len(rank) == 1:
+        return groups.agg(*exprs(*(f"max_by({name}, {rank[0]}) AS {name}" for name in others)))
+    row = ", ".join([*rank, *(name for name in others if name not in rank)])
+    return groups.agg(*exprs(f"max(struct({row})) AS last")).selectExpr(*keys, *(f"last.{name}" for name in others))

@@ -55,7 +55,7 @@ def observations(quotes: DataFrame) -> DataFrame:
 
 def last_prices(quotes: DataFrame) -> DataFrame:
     """Each fund's latest observation, found without shuffling the earlier ones."""
-    return keep_last(quotes, FUND, ["date", "line_no"]).select("amfi_code", "date", "nav")
+    return keep_last(quotes.select(*FUND_DAY, "nav", "line_no"), FUND, ["date", "line_no"]).drop("line_no")
 
 
 def stacked_series(observations_by_origin: Mapping[str, DataFrame]) -> DataFrame:

@@ -55,9 +55,9 @@ def checked_files(files: DataFrame, kind: str) -> DataFrame:
 
 def delivered_nav(checked: DataFrame) -> DataFrame:
     """One price per delivery, fund and calendar day; a file's last usable record of a day wins."""
-    series = ["delivery_id", "amfi_code"]
-    observations = keep_last(quotes(_by_role(checked, "history")), [*series, "date"], ["record_no"])
-    return fill_daily(observations.drop("record_no"), series, ["nav"]).selectExpr(
+    series, place = ["delivery_id", "amfi_code"], ["file_id", "record_no"]
+    observations = keep_last(quotes(_by_role(checked, "history")), [*series, "date"], place)
+    return fill_daily(observations.drop(*place), series, ["nav"]).selectExpr(
         *series, "date", "nav", "date != observed_on AS filled"
     )
 
@@ -106,7 +106,10 @@ CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def _by_role(checked: DataFrame, kind: str, more: Mapping[str, str] | None = None) -> DataFrame:
     """All records with one text column per role, and per entry of `more`, which gives further positions."""
     positions = {**{role.name: f"position.{role.name}" for role in ROLES[kind]}, **(more or {})}
-    files = checked.selectExpr("delivery_id", "records", *(f"{place} AS {name}" for name, place in positions.items()))
-    return files.selectExpr("*", "posexplode(records) AS (record_index, fields)").selectExpr(
-        "delivery_id", "bigint(record_index + 1) AS record_no", *(f"{field(name)} AS {name}" for name in positions)
+    places = (f"{place} AS {name}" for name, place in positions.items())
+    texts = (f"{field(name)} AS {name}" for name in positions)
+    return (
+        checked.selectExpr("delivery_id", "file_id", "records", *places)
+        .selectExpr("*", "posexplode(records) AS (record_index, fields)")
+        .selectExpr("delivery_id", "file_id", "bigint(record_index + 1) AS record_no", *texts)
     )

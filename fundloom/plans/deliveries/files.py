@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.csv_text import has_unclosed_quote, split_fields, split_records
 from fundloom.functions.sql import exprs, literal, lookup
-from fundloom.functions.text import as_written, is_integer, is_number
+from fundloom.functions.text import as_written, inferred_type
 from fundloom.operators.rows import computed_once
 from fundloom.operators.running import number_in_groups
 from fundloom.sources.roles import KIND_OF_STEM, ROLES, role_position
@@ -98,10 +98,7 @@ def role_bindings(files: DataFrame) -> DataFrame:
 
 
 def column_types(files: DataFrame) -> DataFrame:
-    """Each column of each readable file as `integer`, `float` or `text`, with its number of missing values.
-
-    A column of whole numbers counts as `float` once a value is missing, and so does a wholly missing one.
-    """
+    """Each column of each readable file with its type (`text` if it has no records) and its missing values."""
     readable = parse_files(csv_files(files)).where("fault IS NULL")
     cells = (
         readable.selectExpr("file_id", "header", "explode_outer(records) AS fields")
@@ -115,9 +112,7 @@ def column_types(files: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"{as_written('text')} AS value")
     )
-    inferred = f"""CASE WHEN bool_or(NOT is_record OR value IS NOT NULL AND NOT {is_number('value')}) THEN 'text'
-                        WHEN bool_and(value IS NOT NULL AND {is_integer('value')}) THEN 'integer'
-                        ELSE 'float' END"""
+    inferred = f"if(bool_and(is_record), {inferred_type('value')}, 'text')"
     return cells.groupBy("file_id", "column_no", "header").agg(
         *exprs(f"{inferred} AS inferred_type", "count_if(is_record AND value IS NULL) AS n_missing")
     )

@@ -6,7 +6,7 @@ WITH kept AS (
         FROM delivered_records WHERE file_name = 'nav_history.csv'
     )
     WHERE amfi_code IS NOT NULL AND date IS NOT NULL AND nav > 0
-    QUALIFY row_number() OVER (PARTITION BY delivery_id, amfi_code, date ORDER BY record_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY delivery_id, amfi_code, date ORDER BY file_id DESC, record_no DESC) = 1
 ), calendar AS (
     SELECT delivery_id, amfi_code, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM kept GROUP BY delivery_id, amfi_code

@@ -40,22 +40,25 @@ def flow_subtotals(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """Flows and exact investor counts under every subset of category, state and year.
 
     `rolled_up` adds 4 if the category is left out, 2 for the state and 1 for the year. Transactions are summed
-    per investor and finest cell before they are copied into the eight subsets, and the copies stay in their task.
+    per investor, with and without the state. What remains of an investor and state is a few rows, which one
+    task rolls up over category and year. So at no point are eight copies shuffled, as a plain cube would.
     """
     bits = {"category": 4, "state": 2, "year": 1}
     measures = ("n_transactions", "purchase_amount", "redemption_amount")
     sums = exprs(*(f"sum({name}) AS {name}" for name in measures))
+    kept = (f"if(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items())
+    investor_cell = exprs("investor_id", "rolled_up", *kept)
     finest = (
         join_skewed(transactions, funds.select("amfi_code", "category"), ["amfi_code"], "left")
-        .groupBy(*exprs("investor_id", "category", "state", "year(transaction_date) AS year"))
+        .selectExpr("*", "year(transaction_date) AS year", "explode(array(0, 2)) AS rolled_up")
+        .groupBy(*investor_cell)
         .agg(*exprs("count(*)", sum_where(IS_PURCHASE), sum_where(IS_REDEMPTION)))
-        .toDF("investor_id", *bits, *measures)
+        .toDF("investor_id", "state_bit", *bits, *measures)
     )
-    kept = (f"if(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items())
     per_investor = (
-        finest.repartition("investor_id")
-        .selectExpr("*", "explode(sequence(0, 7)) AS rolled_up")
-        .groupBy(*exprs("investor_id", "rolled_up", *kept))
+        finest.repartition("investor_id", "state")
+        .selectExpr("*", "explode(array(state_bit, state_bit + 1, state_bit + 4, state_bit + 5)) AS rolled_up")
+        .groupBy(*investor_cell, *exprs("state AS own_state"))
         .agg(*sums)
     )
     # The grand total exists even without transactions.

@@ -33,7 +33,7 @@ def _match(trades: DataFrame, scan: Scan) -> DataFrame:
     pieces = scan(
         stretches,
         ["start", "is_sale", "end", "line_no"],
-        lot=Running("last", "if(is_sale, NULL, struct(end, amount / units AS unit_cost))"),
+        lot=Running("last", "if(is_sale, NULL, struct(end, try_divide(amount, round(units, 6)) AS unit_cost))"),
         sale=Running("last", "if(is_sale, struct(end, line_no), NULL)"),
     )
     piece_cost = "double(greatest(least(lot.end, sale.end) - start, 0)) * lot.unit_cost"

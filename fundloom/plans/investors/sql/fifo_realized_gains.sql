@@ -11,9 +11,9 @@ WITH totals AS (
         FROM totals WHERE direction < 0
     )
 ), costs AS (
-    SELECT s.line_no, sum((least(p.bought, s.used) - greatest(p.bought - p.size, s.used_before))::DOUBLE * p.amount / p.units) AS paid
+    SELECT s.line_no, sum((least(p.bought, s.used) - greatest(p.bought - p.size, s.used_before))::DOUBLE * p.amount / p.size) AS paid
     FROM sales s JOIN totals p USING (investor_id, amfi_code)
-    WHERE p.direction > 0 AND p.bought > s.used_before AND p.bought - p.size < s.used
+    WHERE p.direction > 0 AND p.size > 0 AND p.bought > s.used_before AND p.bought - p.size < s.used
     GROUP BY s.line_no
 )
 SELECT line_no, investor_id, amfi_code, transaction_date, (used - used_before)::DOUBLE AS matched_units,

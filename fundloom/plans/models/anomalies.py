@@ -8,6 +8,7 @@ from fundloom.functions.sql import exprs
 from fundloom.operators.joins import join_skewed
 from fundloom.operators.series import join_as_of
 from fundloom.plans.cleaning.prices import FUND
+from fundloom.session import materialize
 
 # The relative difference between two prices, or two amounts, that counts as one deviation.
 PRICE_TOLERANCE = 0.02
@@ -31,7 +32,7 @@ def anomaly_scores(transactions: DataFrame, observations: DataFrame) -> DataFram
 
     A signal is null where there is nothing to compare with. The score is the length of the vector of signals.
     """
-    deals = transactions.drop("state", "kyc_status").selectExpr("*", "ln(amount) AS size")
+    deals = materialize(transactions.drop("state", "kyc_status").selectExpr("*", "ln(amount) AS size"))
     rows = join_as_of(deals, observations, FUND, "transaction_date", "nav")
     for key, peers in (("amfi_code", "fund"), ("investor_id", "investor")):
         moments = deals.groupBy(key, "transaction_type").agg(

@@ -22,10 +22,12 @@ _PRIOR_MEAN, _PRIOR_MEAN_SPREAD, _PRIOR_DEVIATION = 0.005, 0.005, 0.04
 def sip_forecasts(transactions: DataFrame, cutoff: date, horizon: int = 3, history: int = 12) -> DataFrame:
     """For each fund with a SIP in the `history` months up to `cutoff`, the inflow of the next `horizon` months.
 
-    SIPs are standing orders, so the last month is the best guide. It is scaled by the growth that funds with
-    inflows have shown over as many months within that history, taken together.
+    SIPs are standing orders, so the last month is the best guide. It is scaled by the mean growth that funds
+    with inflows have shown over as many months within that history. No fund counts for more than a doubling,
+    so one mistyped amount cannot move the forecasts of all others.
     """
-    place = f"{month_number('transaction_date')} - {month_number(f'''DATE'{cutoff}' ''')} + {history - 1}"
+    last_month = month_number(f"DATE'{cutoff}'")
+    place = f"{month_number('transaction_date')} - {last_month} + {history - 1}"
     totals = f"transform(sequence(0, {history + horizon - 1}), place -> coalesce(by_place[place], 0D)) AS totals"
     funds = materialize(
         transactions.where(f"{IS_SIP} AND amfi_code IS NOT NULL AND {place} BETWEEN 0 AND {history + horizon - 1}")
@@ -41,7 +43,7 @@ def sip_forecasts(transactions: DataFrame, cutoff: date, horizon: int = 3, histo
         steps.selectExpr("*", "posexplode(totals) AS (place, amount)")
         .where(f"amount > 0 AND place + ahead < {history}")
         .groupBy("ahead")
-        .agg(*exprs("sum(totals[place + ahead]) / sum(amount) AS growth"))
+        .agg(*exprs("avg(least(totals[place + ahead] / amount, 2)) AS growth"))
     )
     # There is one growth factor per month ahead.
     return steps.join(F.broadcast(growth), "ahead", "left").selectExpr(
@@ -64,12 +66,12 @@ def return_ranges(observations: DataFrame, coverage: float = 0.9, memory: int =
         "squares": "sum(step * step / days)",
         "days": "sum(if(step IS NULL, NULL, days))",
     }
+    monthly = (f"{total} AS {name}" for name, total in sums.items())
     closes = (
         price_moves(observations)
         .selectExpr("*", f"{MARKET_MOVE} AS step")
         .groupBy(*exprs("amfi_code", f"{month_number('date')} AS month"))
-        .agg(*exprs("min(date) AS first_date", "max(date) AS date", "max_by(nav, date) AS nav"),
-             *exprs(*(f"{total} AS {name}" for name, total in sums.items())))
+        .agg(*exprs("min(date) AS first_date", "max(date) AS date", "max_by(nav, date) AS nav", *monthly))
     )
     fund = "PARTITION BY amfi_code ORDER BY month"
     recent = f"OVER ({fund} ROWS BETWEEN {memory - 1} PRECEDING AND CURRENT ROW)"

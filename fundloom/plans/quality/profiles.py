@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.sketches import distinct_sketch
 from fundloom.functions.sql import exprs, identifier, inline_table, literal
-from fundloom.functions.text import as_date, as_written, is_number
+from fundloom.functions.text import as_date, as_written, inferred_type, is_number
 from fundloom.sources.roles import LINE_NO
 
 
@@ -26,17 +26,22 @@ def column_contents(datasets: Mapping[str, DataFrame]) -> DataFrame:
         n_missing="count_if(value IS NULL)",
         n_numbers=f"count_if({is_number('value')})",
         n_dates=f"count({as_date('value')})",
-    )
+    ).fillna(0)
+
+
+def column_types(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column, the type that all its values fit; `text` in an empty dataset."""
+    return per_column(datasets, inferred_type=inferred_type("value")).fillna("text")
 
 
 def column_cardinalities(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, the exact number of values and an estimate of the distinct ones. Only sketches are shuffled."""
     estimate = f"hll_sketch_estimate({distinct_sketch('value')})"
-    return per_column(datasets, n_values="count(value)", approx_distinct=estimate).drop("column_no")
+    return per_column(datasets, n_values="count(value)", approx_distinct=estimate).fillna(0).drop("column_no")
 
 
-def per_column(datasets: Mapping[str, DataFrame], **counts: str) -> DataFrame:
-    """Aggregate the `value`s of every column, null where missing. Columns of an empty dataset count 0."""
+def per_column(datasets: Mapping[str, DataFrame], **figures: str) -> DataFrame:
+    """Aggregate the `value`s of every column, which are null where missing. An empty dataset has null figures."""
     columns: list[tuple] = []
     cells = []
     for dataset, raw in datasets.items():
@@ -44,12 +49,12 @@ def per_column(datasets: Mapping[str, DataFrame], **counts: str) -> DataFrame:
         exploded = raw.selectExpr(f"posexplode(array({', '.join(map(identifier, names))})) AS (place, text)")
         cells.append(exploded.selectExpr(f"place + {len(columns)} AS slot", f"{as_written('text')} AS value"))
         columns += [(len(columns) + place, dataset, place + 1, name) for place, name in enumerate(names)]
-    measures = exprs(*(f"{count} AS {name}" for name, count in counts.items()))
+    measures = exprs(*(f"{figure} AS {name}" for name, figure in figures.items()))
     totals = reduce(DataFrame.union, cells).groupBy("slot").agg(*measures)
     catalogue = inline_table(
         totals.sparkSession, columns, "slot int, dataset string, column_no int, column_name string"
     )
-    return catalogue.join(totals, "slot", "left").drop("slot").fillna(0)
+    return catalogue.join(totals, "slot", "left").drop("slot")
 
 
 def first_rows(datasets: Mapping[str, DataFrame], limit: int = 5) -> DataFrame:

@@ -27,6 +27,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.column_contents(FundData(spark, data_dir).datasets())
 
 
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each raw column has as it stands: integer, float or text."""
+    return profiles.column_types(FundData(spark, data_dir).datasets())
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in each raw column."""
     return profiles.column_cardinalities(FundData(spark, data_dir).datasets())

@@ -10,51 +10,43 @@ from pyspark.sql import DataFrame
 from fundloom.functions.sql import exprs
 from fundloom.plans.warehouse.schema import TABLES, Table
 
-# The violations of each rule, from a column's distinct `value`s, their `n_rows` and whether a dimension has them.
-_VIOLATIONS = {
-    "primary_key": "if(value IS NULL, n_rows, n_rows - 1)",
-    "unique": "if(value IS NULL, 0, n_rows - 1)",
-    "not_null": "if(value IS NULL, n_rows, 0)",
-    "foreign_key": "if(value IS NULL OR in_dimension, 0, n_rows)",
-}
-
 
 def constraint_violations(tables: Mapping[str, DataFrame], declared: Mapping[str, Table] = TABLES) -> DataFrame:
-    """One row per declared constraint, with the number of rows that break it.
-
-    Each column is read once for all of its rules and reduced to its distinct values first, so a dimension
-    is joined to one row per fund or day and not to the facts.
-    """
-    checks = [
-        _check_column(tables, name, column, rules, table.foreign_keys.get(column))
-        for name, table in declared.items()
-        for column, rules in _rules_by_column(table).items()
-    ]
+    """One row per declared constraint, with the number of rows that break it. Each check reads one column."""
+    checks = []
+    for name, table in declared.items():
+        rows = tables[name]
+        counts = [
+            ("primary_key", table.primary_key, _key_faults(rows, table.primary_key)),
+            *(("unique", column, _copies(rows, column)) for column in table.unique),
+            *(("not_null", column, _nulls(rows, column)) for column in table.not_null),
+            *(("foreign_key", key, _orphans(rows, key, tables[other])) for key, other in table.foreign_keys.items()),
+        ]
+        checks += [
+            found.selectExpr(f"'{name}' AS table_name", f"'{rule}' AS rule", f"'{column}' AS column_name", "violations")
+            for rule, column, found in counts
+        ]
     return reduce(DataFrame.union, checks)
 
 
-def _rules_by_column(table: Table) -> dict[str, list[str]]:
-    columns_of_rule = {
-        "primary_key": [table.primary_key],
-        "unique": table.unique,
-        "not_null": table.not_null,
-        "foreign_key": table.foreign_keys,
-    }
-    rules: dict[str, list[str]] = {}
-    for rule, columns in columns_of_rule.items():
-        for column in columns:
-            rules.setdefault(column, []).append(rule)
-    return rules
-
-
-def _check_column(
-    tables: Mapping[str, DataFrame], name: str, column: str, rules: list[str], dimension: str | None
-) -> DataFrame:
-    values = tables[name].groupBy(*exprs(f"{column} AS value")).agg(*exprs("count(*) AS n_rows"))
-    if dimension:
-        known = tables[dimension].selectExpr(f"{column} AS value", "true AS in_dimension").distinct()
-        values = values.join(known, "value", "left")
-    counts = ", ".join(f"'{rule}', coalesce(sum({_VIOLATIONS[rule]}), 0)" for rule in rules)
-    return values.selectExpr(f"explode(map({counts})) AS (rule, violations)").selectExpr(
-        f"'{name}' AS table_name", "rule", f"'{column}' AS column_name", "violations"
+def _key_faults(rows: DataFrame, key: str) -> DataFrame:
+    """Nulls and copies in an integer key. Keys are packed 64 to a word, so a dense one is hardly shuffled."""
+    words = rows.groupBy(*exprs(f"shiftright({key}, 6)")).agg(
+        *exprs("count(*) AS n_rows", f"coalesce(bit_count(bit_or(shiftleft(1L, int({key} & 63)))), 0) AS n_keys")
     )
+    return words.selectExpr("coalesce(sum(n_rows - n_keys), 0) AS violations")
+
+
+def _copies(rows: DataFrame, column: str) -> DataFrame:
+    return rows.selectExpr(f"count({column}) - count(DISTINCT {column}) AS violations")
+
+
+def _nulls(rows: DataFrame, column: str) -> DataFrame:
+    return rows.where(f"{column} IS NULL").selectExpr("count(*) AS violations")
+
+
+def _orphans(rows: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
+    """Rows whose key the dimension lacks. They are counted per value first, so the facts are never joined."""
+    used = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
+    marked = used.join(dimension.selectExpr(key, "true AS known"), key, "left")
+    return marked.where("known IS NULL").selectExpr("coalesce(sum(count), 0) AS violations")

@@ -12,8 +12,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fundloom.functions.dates import date_key, key_date
-from fundloom.functions.sql import identifier
+from fundloom.functions.dates import MONTH_NAMES, WEEKDAY_NAMES, date_key, key_date
+from fundloom.functions.sql import identifier, literals
 from fundloom.operators.rows import keep_last
 from fundloom.plans.cleaning.performance import dated_figures, return_columns
 from fundloom.plans.warehouse.schema import RETURN_HORIZONS
@@ -42,10 +42,10 @@ def dim_date(facts: Sequence[DataFrame], fiscal_start_month: int = 1) -> DataFra
         "year(date) AS year",
         f"concat('Q', pmod(month(date) - {fiscal_start_month}, 12) DIV 3 + 1) AS quarter",
         "month(date) AS month",
-        "date_format(date, 'MMMM') AS month_name",
+        f"elt(month(date), {literals(MONTH_NAMES)}) AS month_name",
         "day(date) AS day",
         "weekday(date) AS weekday",
-        "date_format(date, 'EEEE') AS weekday_name",
+        f"elt(weekday(date) + 1, {literals(WEEKDAY_NAMES)}) AS weekday_name",
         "weekofyear(date) AS week_of_year",
     )
 

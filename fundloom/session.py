@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MAX_JOBS_AT_ONCE = 12
 
 # No result depends on these; any other session gives the same rows.
 RECOMMENDED_SETTINGS = {
@@ -63,6 +64,6 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -72,19 +72,17 @@ class FeedHealthStream(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.fetches = UpsertTable(
-            spark, child(folder, "fetches"), "fetch_id bigint, fetch_date date, status string", ["fetch_id"]
-        )
+        columns = "fetch_id bigint, fetch_date date, status string"
+        self.fetches = UpsertTable(spark, child(folder, "fetches"), columns, ["fetch_date", "fetch_id"])
         counts = ", ".join(f"n_{name} bigint" for name in ("fetches", *STATUSES))
         self.days = UpsertTable(spark, child(folder, "daily_counts"), f"fetch_date date, {counts}", ["fetch_date"])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.selectExpr("*", "CAST(fetched_at AS DATE) AS fetch_date")
         self.fetches.upsert(parse_payloads(dated).select("fetch_id", "fetch_date", "status").distinct(), batch_id)
-        # The calendar bounds the number of days in a batch.
-        touched = self.fetches.read().join(
-            F.broadcast(dated.select("fetch_date").distinct()), "fetch_date", "left_semi"
-        )
+        # Only the batch's span of days is counted again. As a plain filter, it lets the scan skip older files.
+        first, last = dated.selectExpr("min(fetch_date)", "max(fetch_date)").first()
+        touched = self.fetches.read().where(F.col("fetch_date").between(first, last))
         counts = exprs(
             "count(*) AS n_fetches", *(f"count_if(status = '{status}') AS n_{status}" for status in STATUSES)
         )

@@ -2,8 +2,11 @@
 
 import json
 from datetime import date, datetime
+from unittest.mock import patch
+from urllib.error import HTTPError
 
 from fundloom.plans.feed import queries
+from fundloom.sources.feed_client import fetch, land_payloads
 from fundloom.sources.landed_files import read_payload_files
 from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of
 
@@ -106,3 +109,17 @@ def test_a_rerun_replaces_a_scheme_and_keeps_one_that_now_fails(spark, tmp_path)
     assert (out / "nav_1_One.csv").read_text() == "x\n1\n"
     assert (out / "nav_2.json").read_text() == GOOD
     assert len(list(out.iterdir())) == 4
+
+
+def test_every_code_is_fetched_once_per_run_and_failures_are_landed_too(spark, tmp_path):
+    (tmp_path / "a b.json").write_text(GOOD)
+    schemes = spark.createDataFrame([("a b",), ("a b",), ("absent",)], "scheme_code string")
+    for _ in range(2):
+        land_payloads(schemes, tmp_path.as_uri() + "/{code}.json", str(tmp_path / "nav_payloads.parquet"), 2)
+    statuses = queries.validate_payloads(spark, str(tmp_path)).select("scheme_code", "status")
+    assert_rows(statuses, [("a b", "ok"), ("absent", "http_error")] * 2)
+
+
+def test_a_refusal_keeps_its_status_and_a_timeout_has_none():
+    with patch("urllib.request.urlopen", side_effect=[HTTPError("", 503, "", {}, None), TimeoutError()]):
+        assert [fetch("https://feed.example/1", 1) for _ in range(2)] == [(503, None), (None, None)]
