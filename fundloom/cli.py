@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.catalog import all_queries
 from fundloom.plans.warehouse.load import Warehouse
-from fundloom.session import build_session
+from fundloom.session import build_session, local_session
 from fundloom.sources.feed_client import land_payloads
 from fundloom.sources.raw_folder import RawFolder
 from fundloom.sources.streams import read_stream
@@ -81,6 +81,7 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> Non
             command.add_argument(parameter.name, **_PARAMETERS[parameter.name])
         else:
             command.add_argument(f"--{parameter.name}", default=parameter.default, **_PARAMETERS[parameter.name])
+    command.add_argument("--cores", metavar="N", type=int, help="run on this machine, tuned for small data")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print if not saving (default 20)")
 
@@ -88,9 +89,9 @@ def _add_command(commands, name: str, function: Callable[..., DataFrame]) -> Non
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and save or print its result."""
     arguments = vars(build_parser().parse_args(argv))
-    function, save, show = (arguments.pop(name) for name in ("function", "save", "show"))
+    function, cores, save, show = (arguments.pop(name) for name in ("function", "cores", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
-    result = function(build_session(), **arguments)
+    result = function(local_session(cores) if cores else build_session(), **arguments)
     if save:
         result.write.parquet(save)
     else:

@@ -40,8 +40,8 @@ def standard_kyc_status(text: str) -> str:
 
 
 def _standardized(text: str, names: Iterable[str], general: str, unknown: str) -> str:
-    """Most rows spell a standard name as it is or with one capital. Only the others need the `general` rule."""
-    usual = {spelling: name for name in names for spelling in (name, name.capitalize())}
+    """Most rows spell a standard name in one of three ways. Only the others need the `general` rule."""
+    usual = {spelling: name for name in names for spelling in (name, name.capitalize(), name.lower())}
     cases = " ".join(f"WHEN '{spelling}' THEN '{name}'" for spelling, name in usual.items())
     return f"CASE {text} {cases} ELSE coalesce({general}, '{unknown}') END"
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -28,11 +28,27 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, inputs are small: split them finely, take memory in small pages, and keep compiled code.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on the cluster that `spark-submit` was given."""
+    builder = SparkSession.builder.appName("fundloom")
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("fundloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on this machine alone."""
+    size = {
+        "spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory
+    }
+    return build_session({**size, **LOCAL_SETTINGS, **(settings or {})})
 
 
 def shared_folder(spark: SparkSession) -> str:

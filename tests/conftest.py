@@ -3,20 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from fundloom.session import build_session
+from fundloom.session import local_session
 
-# The last two suit many short jobs on tiny tables: keep compiled code, and skip the JVM's costly optimizer.
-SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "6g",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-}
+# Many short jobs on tiny tables run faster without the JVM's costly optimizer.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", SETTINGS)
+    session = local_session(8, "6g", {"spark.driver.extraJavaOptions": JVM_OPTIONS})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,7 +1,10 @@
 import csv
 import io
+import math
 import random
-from datetime import date
+import re
+from contextlib import suppress
+from datetime import date, datetime
 
 import pytest
 
@@ -55,6 +58,33 @@ def test_readers(spark, settings, reader, ansi):
     assert dict(evaluate(spark, READINGS[reader], reader("text"))) == READINGS[reader]
 
 
+def plain_number(text):
+    text = text.strip()
+    readable = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text) and math.isfinite(float(text))
+    return float(text) if readable else None
+
+
+def plain_date(text):
+    text = re.split("[ T]", text.strip())[0]
+    for form in ("%d-%m-%Y", "%d/%m/%Y", "%Y-%m-%d", "%d-%b-%Y"):
+        with suppress(ValueError):
+            day = datetime.strptime(text, form).date()
+            return day if 1678 <= day.year <= 2261 else None
+    return None
+
+
+def test_the_shortcuts_agree_with_the_plain_rules_on_mutated_text(spark):
+    generator, texts = random.Random(1), set()
+    for _ in range(40_000):
+        text = generator.choice(["11-02-2024", "1/2/2024", "2024-02-11", "11-Feb-2024", "12.5", "0x1p3", "-1e30"])
+        for _ in range(generator.randint(1, 3)):
+            place, added = generator.randint(0, len(text)), generator.choice(["", *"019-+./ \t\xa0\x00Tedfé"])
+            text = text[:place] + added + text[place + generator.randint(0, 1) :]
+        texts.add(text)
+    for text, *found in evaluate(spark, texts, as_number("text"), as_date("text"), as_code("text")):
+        assert found == [plain_number(text), plain_date(text), text.strip() or None], repr(text)
+
+
 def test_literals_hold_any_text(spark):
     text = "it's \\ ${spark.app.name} {x} \n é"
     assert spark.sql(f"SELECT {literal(text)}").first()[0] == text
