@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.arrow import arrow_function
 from fundloom.functions.text import as_date, as_number, as_slug
-from fundloom.operators.joins import join_skewed
 from fundloom.operators.rows import keep_last
 from fundloom.plans.feed.payloads import FETCH_ORDER, parse_payloads
 from fundloom.plans.feed.verbatim import csv_exports, element_maps
 from fundloom.session import materialize
 from fundloom.sources.named_files import name_part, write_named_files
 
-_USABLE_BODY = "if(status = 'ok', body, NULL)"
+_USABLE_BODY = "if(status = 'ok', make_valid_utf8(body), NULL)"
 
 
 def payload_fields(payloads: DataFrame) -> DataFrame:
@@ -36,8 +35,8 @@ def ingest_feed(schemes: DataFrame, payloads: DataFrame, output: str) -> DataFra
 
     `last_date` and `last_nav` are those of the list's last element, which need not be its newest.
     """
-    listed = join_skewed(payloads, schemes.select("scheme_code").distinct(), ["scheme_code"], "left_semi")
-    fetches = materialize(_prepared(keep_last(listed, ["scheme_code"], FETCH_ORDER)))
+    latest = keep_last(payloads, ["scheme_code"], FETCH_ORDER).join(schemes, "scheme_code", "left_semi")
+    fetches = materialize(_prepared(latest))
     named = schemes.selectExpr("scheme_name", "scheme_code", f"{as_slug('scheme_name')} AS slug")
 
     stem = f"'nav_' || {name_part('scheme_code')}"

@@ -65,18 +65,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 def fetch_statuses(parsed: DataFrame) -> DataFrame:
     """One row per fetch with its status and, if ok, its number of elements and of usable prices among them."""
     usable = f"{as_date('element.date')} IS NOT NULL AND {as_number('element.nav')} > 0"
-    # A fetch that landed twice is counted twice and divided by its number of first elements.
-    elements = parsed.selectExpr("fetch_id", "scheme_code", "status", "posexplode_outer(elements) AS (place, element)")
-    return (
-        elements.selectExpr("fetch_id", "scheme_code", "status", "place", f"{usable} AS usable")
-        .groupBy("fetch_id", "scheme_code", "status")
-        .agg(
-            *exprs(
-                "bigint(max(place) + 1) AS n_rows",
-                "count_if(usable) DIV nullif(count_if(place = 0), 0) AS n_usable",
-            )
-        )
-    )
+    return parsed.selectExpr(
+        "fetch_id",
+        "scheme_code",
+        "status",
+        "bigint(array_size(elements)) AS n_rows",
+        f"bigint(array_size(filter(elements, element -> {usable}))) AS n_usable",
+    ).distinct()
 
 
 def feed_observations(parsed: DataFrame) -> DataFrame:

@@ -33,9 +33,7 @@ def unlisted_codes(datasets: Mapping[str, DataFrame], funds: DataFrame) -> DataF
     rows = (coded_rows(raw).selectExpr(f"{literal(name)} AS dataset", "*") for name, raw in datasets.items())
     used = reduce(DataFrame.union, rows).groupBy("dataset", "amfi_code")
     counts = used.agg(*exprs("count(*) AS n_rows", "min(line_no) AS first_line"))
-    # Spark would push an anti join below the aggregate, and so shuffle every raw row by its code.
-    marked = counts.join(funds.selectExpr("amfi_code", "true AS listed"), "amfi_code", "left")
-    return marked.where("listed IS NULL").select(*counts.columns)
+    return counts.join(funds, "amfi_code", "left_anti").select(*counts.columns)
 
 
 def master_profile(master: DataFrame, raw_history: DataFrame) -> DataFrame:

@@ -46,7 +46,6 @@ def _nulls(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _orphans(rows: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
-    """Rows whose key the dimension lacks. They are counted per value first, so the facts are never joined."""
+    """Rows whose key the dimension lacks. They are counted per value first, so the facts are never shuffled."""
     used = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
-    marked = used.join(dimension.selectExpr(key, "true AS known"), key, "left")
-    return marked.where("known IS NULL").selectExpr("coalesce(sum(count), 0) AS violations")
+    return used.join(dimension, key, "left_anti").selectExpr("coalesce(sum(count), 0) AS violations")

@@ -26,8 +26,9 @@ class DailyPrices:
 
     def load_history(self, observations: DataFrame) -> None:
         """Fill the table from the history, unless an earlier run has done so."""
-        daily = fill_daily(observations.selectExpr(*FUND_DAY, "nav", "'history' AS origin"), FUND, ["nav"])
-        self.table.upsert(daily.selectExpr("*", "'inserted' AS outcome", "0 AS version"), version=0)
+        if self.table.next_version() == 0:
+            daily = fill_daily(observations.selectExpr(*FUND_DAY, "nav", "'history' AS origin"), FUND, ["nav"])
+            self.table.upsert(daily.selectExpr("*", "'inserted' AS outcome", "0 AS version"))
 
     def merge_feed(self, feed_observations: DataFrame) -> DataFrame:
         """Let feed prices replace or add observations, and refill the days after them.
@@ -62,7 +63,7 @@ class FundVersions:
         """Merge the next batch of master rows and return all versions.
 
         Rows from before a fund's current version opened are ignored. Replayed rows from after that point
-        repeat its attributes, so they open nothing either.
+        repeat its attributes, so they open nothing either. A row must keep its `line_no` from run to run.
         """
         attributes = f"struct({', '.join(FUND_ATTRIBUTES)}) AS attributes"
         batch = master.where("amfi_code IS NOT NULL").selectExpr("amfi_code", "line_no", attributes)

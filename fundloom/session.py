@@ -46,7 +46,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session on this machine alone."""
     size = {
-        "spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
     }
     return build_session({**size, **LOCAL_SETTINGS, **(settings or {})})
 

@@ -30,8 +30,11 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     """Read a dataset as text columns, plus a `line_no` that grows with file name and place in the file.
 
     Short records are padded with nulls. An overlong record, or a file with another header than the rest,
-    fails the job, since its values would land in the wrong columns. A `line_no` column in the data is used
-    as it is. Each column's metadata holds its `header` as written, as repeated names are made unique.
+    fails the job, since its values would land in the wrong columns. Each column's metadata holds its
+    `header` as written, as repeated names are made unique.
+
+    The numbers give the order only: they have gaps, and may shift when a folder gains files. Data that needs
+    lasting numbers can bring its own `line_no` column, which is used as it is.
 
     With `multi_line`, quoted fields may hold line breaks, and each file is read by one task. Turn it off
     for very large files without such fields, so that Spark can split them.

@@ -36,12 +36,9 @@ def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = reader.load(escape_glob(str(folder)))
     # Spark lists empty files but reads no row from them, so they are added from its listing.
     listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    empty = listed.selectExpr(f"replace({_percent_decoded('uri')}, ':///', ':/') AS path").join(
-        files, "path", "left_anti"
-    )
-    return files.selectExpr("path", "modificationTime", "make_valid_utf8(string(content)) AS content").union(
-        empty.selectExpr("path", "timestamp_seconds(0)", "''")
-    )
+    paths = listed.selectExpr(f"replace({_percent_decoded('uri')}, ':///', ':/') AS path")
+    empty = paths.join(files, "path", "left_anti").selectExpr("path", "timestamp_seconds(0)", "''")
+    return files.selectExpr("path", "modificationTime", "make_valid_utf8(string(content)) AS content").union(empty)
 
 
 def _percent_decoded(text: str) -> str:

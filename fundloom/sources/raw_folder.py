@@ -16,18 +16,20 @@ from fundloom.sources.roles import KIND_OF_STEM, LINE_NO, MissingColumnError
 
 CORE_DATASETS = ("fund_master", "investor_transactions", "nav_history", "scheme_performance")
 
+# Set this to false if no CSV field holds a line break. Spark can then split a large file over many tasks.
+MULTI_LINE_SETTING = "spark.fundloom.csv.multiLine"
+
 
 class RawFolder:
     """Finds each dataset as `NAME.parquet` or else as `NAME.csv`; either may be a file or a folder of files.
 
     A dataset is read as text columns plus `line_no`, its order of arrival. Parquet has no order of its own,
-    so it must bring that column along. `multi_line` is passed on to `read_csv`.
+    so it must bring that column along.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multi_line: bool = True):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self.multi_line = multi_line
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this dataset."""
@@ -44,7 +46,8 @@ class RawFolder:
             return _as_text(self._table(name))
         if (stem := self._csv_stem(name)) is None:
             raise FileNotFoundError(f"{self.path} holds no dataset {name}.")
-        return read_csv(self.spark, storage.child(self.path, f"{stem}.csv"), self.multi_line)
+        multi_line = self.spark.conf.get(MULTI_LINE_SETTING, "true").lower() == "true"
+        return read_csv(self.spark, storage.child(self.path, f"{stem}.csv"), multi_line)
 
     def datasets(self, names: Sequence[str] = CORE_DATASETS) -> dict[str, DataFrame]:
         """Several datasets by name. Opening one reads its header, so all are opened at once."""
@@ -53,9 +56,8 @@ class RawFolder:
     def schemes(self) -> DataFrame:
         """The `scheme_name` and `scheme_code` of each scheme to take from the price feed."""
         name = "feed_schemes"
-        return (self._table(name) if self._has_parquet(name) else self.dataset(name)).select(
-            "scheme_name", "scheme_code"
-        )
+        listed = self._table(name) if self._has_parquet(name) else self.dataset(name)
+        return listed.select("scheme_name", "scheme_code")
 
     def payloads(self) -> DataFrame:
         """The landed feed answers: the table `nav_payloads`, or else a folder of that name with JSON files."""

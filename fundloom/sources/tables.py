@@ -73,13 +73,15 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace `rows`, at most one per key.
 
-        A stream passes its batch number as `version`. A version that is stored already is skipped, which
-        makes a replayed batch harmless.
+        A stream passes its batch number as `version`. If that is the version last stored, the batch is a replay
+        and is skipped. An older one means that the stream has lost its checkpoint, and is refused.
         """
         parts = self._live_parts()
         current = parts[-1].version if parts else -1
         version = current + 1 if version is None else version
-        if version <= current:
+        if version < current:
+            raise ValueError(f"{self.path} is at version {current} and cannot take version {version}.")
+        if version == current:
             return
         rows = rows.to(empty_table(self.spark, self.schema).schema)
         full = not parts or len(parts) > self.max_change_sets

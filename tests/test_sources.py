@@ -6,7 +6,7 @@ from fundloom.session import shared_folder
 from fundloom.sources.csv_files import MALFORMED_CSV, read_csv, write_csv
 from fundloom.sources.landed_files import read_delivered_folders, read_payload_files
 from fundloom.sources.named_files import name_part, write_named_files
-from fundloom.sources.raw_folder import RawFolder
+from fundloom.sources.raw_folder import MULTI_LINE_SETTING, RawFolder
 from fundloom.sources.roles import ROLES, MissingColumnError, bind_roles
 from fundloom.sources.tables import UpsertTable
 from tests.helpers import assert_rows, rows_of
@@ -73,6 +73,12 @@ def test_a_dataset_is_found_under_another_usual_name(spark, tmp_path):
         folder.dataset("nav_history")
 
 
+def test_a_setting_lets_spark_split_one_large_file(spark, settings, tmp_path):
+    (tmp_path / "nav_history.csv").write_text("n\n" + "1\n" * 1000)
+    settings({"spark.sql.files.maxPartitionBytes": "500", MULTI_LINE_SETTING: "false"})
+    assert RawFolder(spark, tmp_path).dataset("nav_history").rdd.getNumPartitions() > 1
+
+
 def test_payload_files_are_named_by_code(spark, tmp_path):
     for name, text in {"nav_1 é.json": "{\n}", "2+%.json": "", "notes.txt": "x"}.items():
         (tmp_path / name).write_text(text)
@@ -120,6 +126,8 @@ class TestUpsertTable:
             expected.update({key: (key, 0, str(step)) for key in keys})
             assert_rows(table.read(), expected.values())
         assert len(table.obsolete_folders()) == 3
+        with pytest.raises(ValueError, match="is at version 4"):
+            upsert(table, [], version=0)
 
     def test_the_order_columns_outrank_arrival(self, spark, tmp_path, upsert):
         table = UpsertTable(spark, tmp_path, self.COLUMNS, ["key"], ["stamp"])
