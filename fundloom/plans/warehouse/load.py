@@ -124,9 +124,10 @@ def load_table(warehouse: Warehouse, name: str, cleaned: DataFrame, processed: s
 def run_load(data: FundData, processed: str | None, warehouse_path: str) -> Warehouse:
     """Clean the raw datasets, write the cleaned CSV datasets to `processed` if given, and rebuild the warehouse.
 
-    An absent dataset is skipped with a notice, and its tables keep what they hold. A dataset that lacks a
-    required column fails the load before anything is written. Every write replaces its target, so running
-    again after a stop is safe; until then the warehouse refuses to be opened.
+    All six typed tables exist afterwards. An absent dataset is skipped with a notice; its tables keep what they
+    hold, or are created empty. A dataset that lacks a required column fails the load before anything is written.
+    Every write replaces its target, so running again after a stop is safe; until then the warehouse refuses to
+    be opened.
     """
     warehouse = Warehouse(data.spark, warehouse_path)
     jobs = []
