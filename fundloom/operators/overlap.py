@@ -44,10 +44,13 @@ def top_overlaps(memberships: DataFrame, limit: int, max_basket: int = MAX_BASKE
     tiers: list[_Tier] = []
     if wide is not None:
         tiers, candidates = _wide_candidates(wide, limit + 1)
-        pairs = pairs.unionByName(candidates.selectExpr("*", "0L AS shared"))
-    counted = pairs.where("item != other").groupBy("item", "other").agg(*exprs("sum(shared) AS shared"))
+        pairs = pairs.union(candidates.selectExpr("least(item, other)", "greatest(item, other)", "0L"))
+    counted = pairs.where("item < other").groupBy("item", "other").agg(*exprs("sum(shared) AS shared"))
+    both_ways = _add_wide_members(counted, tiers).selectExpr(
+        "stack(2, item, other, other, item) AS (item, other)", "shared"
+    )
     sizes = links.groupBy("item").count()
-    best = _best(_add_wide_members(counted, tiers), limit).join(sizes.toDF("item", "item_size"), "item")
+    best = _best(both_ways, limit).join(sizes.toDF("item", "item_size"), "item")
     return join_skewed(best, sizes.toDF("other", "other_size"), ["other"]).selectExpr(
         "item", "rank", "other", "shared", "shared / (item_size + other_size - shared) AS jaccard"
     )

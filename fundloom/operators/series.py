@@ -53,15 +53,16 @@ def refill_daily(
 
     `stored` came from `fill_daily`, and `arrivals` is a series with the same columns but `observed_on`.
     Where both observe a day, the greater `order` wins, and then the arrival. The struct `previous` holds
-    what a changed row stored before; it is null for an added row. Only series with arrivals are refilled.
+    what a changed row stored before; it is null for an added row.
+
+    Of each series, `stored` need hold only the rows from its first arrival on, or else its last row.
     """
     day = [*keys, "date"]
     values = [name for name in stored.columns if name not in day]
     row = f"struct({', '.join(values)})"
     rank = f"struct({', '.join([*order, '_arrival'])})"
-    touched = stored.join(arrivals.select(*keys).distinct(), list(keys), "left_semi")
     days = (
-        touched.selectExpr("*", "false AS _arrival")
+        stored.selectExpr("*", "false AS _arrival")
         .unionByName(arrivals.selectExpr("*", "date AS observed_on", "true AS _arrival"))
         .repartition(*keys)
         .groupBy(*day)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.operators.joins import join_skewed
 from fundloom.operators.running import MAX_GROUP_ROWS, Running, Scan, scan_groups
@@ -13,6 +16,20 @@ from fundloom.session import materialize
 from fundloom.sources.tables import UpsertTable
 
 
+def revised_days(table: UpsertTable, arrivals: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The rows of a stored daily NAV table that `arrivals` add or change, as in `refill_daily`.
+
+    A fund's days before its first arrival cannot change, so a batch of new days works on one stored row per fund.
+    """
+    arrivals = materialize(arrivals)
+    first_arrivals = arrivals.groupBy(*FUND).agg(F.min("date").alias("first_arrival"))
+    last_days = table.written_keys().groupBy(*FUND).agg(F.max("date").alias("last_day"))
+    since = "least(first_arrival, last_day) AS since"
+    starts = materialize(first_arrivals.join(last_days, FUND).selectExpr(*FUND, since))
+    stored = table.read(lambda rows: rows.join(starts, FUND).where("date >= since"))
+    return refill_daily(stored.select(*arrivals.columns, "observed_on"), arrivals, FUND, ["nav"], order)
+
+
 class DailyPrices:
     """The stored daily NAV, loaded from the price history and corrected by the feed.
 
@@ -37,8 +54,7 @@ class DailyPrices:
         or filled) and the `outcome` of this merge for its price (inserted, updated or unchanged).
         """
         version = self.table.next_version()
-        arrivals = materialize(feed_observations.selectExpr(*FUND_DAY, "nav", "'feed' AS origin"))
-        changes = refill_daily(self.table.read().drop("outcome", "version"), arrivals, FUND, ["nav"])
+        changes = revised_days(self.table, feed_observations.selectExpr(*FUND_DAY, "nav", "'feed' AS origin"))
         outcome = """CASE WHEN previous IS NULL THEN 'inserted'
                           WHEN previous.nav != nav THEN 'updated'
                           ELSE 'unchanged' END"""
@@ -67,7 +83,8 @@ class FundVersions:
         """
         attributes = f"struct({', '.join(FUND_ATTRIBUTES)}) AS attributes"
         batch = master.where("amfi_code IS NOT NULL").selectExpr("amfi_code", "line_no", attributes)
-        current = self.table.read().where("is_current").join(batch.select(*FUND).distinct(), FUND, "left_semi")
+        codes = batch.select(*FUND).distinct()
+        current = self.table.read(lambda rows: rows.join(codes, FUND, "left_semi")).where("is_current")
         fresh = (
             join_skewed(batch, current.select("amfi_code", "from_line"), FUND, "left")
             .where("from_line IS NULL OR line_no > from_line")

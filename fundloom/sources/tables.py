@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -66,9 +66,14 @@ class UpsertTable:
         parts = self._live_parts()
         return parts[-1].version + 1 if parts else 0
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._combine([self._rows(part) for part in self._live_parts()])
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those that `only` keeps. It must go by keys alone, and runs before rows are merged."""
+        return self._combine([only(self._rows(part)) for part in self._live_parts()])
+
+    def written_keys(self) -> DataFrame:
+        """All keys, some more than once. Unlike `read`, this is a plain scan."""
+        layers = map(self._rows, self._live_parts())
+        return reduce(DataFrame.union, layers, empty_table(self.spark, self.schema)).select(*self.keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace `rows`, at most one per key.

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions.sql import exprs
-from fundloom.operators.series import fill_daily, refill_daily
+from fundloom.operators.series import fill_daily
 from fundloom.plans.cleaning.prices import FUND, FUND_DAY, observations, quotes
 from fundloom.plans.feed.payloads import FETCH_ORDER, STATUSES, feed_observations, parse_payloads
-from fundloom.session import materialize, side_by_side
+from fundloom.plans.warehouse.merges import revised_days
+from fundloom.session import side_by_side
 from fundloom.sources.storage import child
 from fundloom.sources.streams import STREAM_SCHEMAS
 from fundloom.sources.tables import UpsertTable
@@ -33,7 +34,7 @@ class DailyNavStream(MergingJob):
         if self.table.next_version() == 0:
             changes = fill_daily(arrivals, FUND, ["nav"])
         else:
-            changes = refill_daily(self.table.read(), materialize(arrivals), FUND, ["nav"], ["line_no"])
+            changes = revised_days(self.table, arrivals, ["line_no"])
         self.table.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:

@@ -61,7 +61,7 @@ class RedemptionAlertStream(MergingJob):
         reach = arrivals.groupBy(*FUND).agg(
             *exprs(f"date_sub(min(date), {ALERT_DAYS}) AS since", f"date_add(max(date), {ALERT_DAYS}) AS until")
         )
-        stored = self.table.read().join(reach, FUND).where("date BETWEEN since AND until")
+        stored = self.table.read(lambda rows: rows.join(reach, FUND).where("date BETWEEN since AND until"))
         days = (
             arrivals.unionByName(stored.selectExpr(*FUND_DAY, "n_redemptions", "amount", "false AS arrived"))
             .groupBy(*FUND_DAY)

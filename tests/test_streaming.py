@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundloom.sources.raw_folder import RawFolder
-from fundloom.sources.streams import read_stream
+from fundloom.sources.streams import STREAM_SCHEMAS, read_stream
 from fundloom.streaming.job import MergingJob
 from fundloom.streaming.prices import DailyNavStream, FeedHealthStream, FeedPriceStream
 from fundloom.streaming.queries import stream_redemption_alerts
@@ -70,3 +70,11 @@ def test_late_rows_raise_and_withdraw_an_alert(spark, tmp_path):
     assert alerts_after(*[("20-01-2024", "0.1")] * 4, ("31-01-2024", "0.6"), ("31-12-2023", "99")) == []
     assert alerts_after(("01-01-2024", "0.1")) == [("F", date(2024, 1, 31), 1, 0.6, 0.5)]
     assert alerts_after(("30-01-2024", "0.1")) == []
+
+
+def test_late_prices_extend_a_series_at_both_ends_and_lose_to_later_lines(spark, tmp_path):
+    job = DailyNavStream(spark, tmp_path)
+    for batch_id, (line_no, day, nav) in enumerate([(5, 4, "4"), (6, 7, "7"), (1, 1, "1"), (2, 4, "9"), (9, 8, "x")]):
+        row = (line_no, "F", f"{day}-1-2024", nav, None)
+        job.merge(spark.createDataFrame([row], STREAM_SCHEMAS["nav_history"]), batch_id)
+    assert [row.nav for row in job.result().orderBy("date").collect()] == [1, 1, 1, 4, 4, 4, 7]
