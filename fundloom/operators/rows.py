@@ -1,12 +1,13 @@
-"""Small row-level operators: computing a column once, and keeping the last row of each key."""
+"""Small row-level operators: computing a column once, keeping the last row of each key, and counting rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fundloom.functions.sql import exprs, identifier
+from fundloom.functions.sql import exprs, identifier, literal
 
 
 def computed_once(frame: DataFrame, *names: str) -> DataFrame:
@@ -33,3 +34,9 @@ def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         return groups.agg(*exprs(*(f"max_by({name}, {rank[0]}) AS {name}" for name in others)))
     row = ", ".join([*rank, *(name for name in others if name not in rank)])
     return groups.agg(*exprs(f"max(struct({row})) AS last")).selectExpr(*keys, *(f"last.{name}" for name in others))
+
+
+def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row per frame, with its name in the column `label` and its `n_rows`."""
+    counts = (frame.selectExpr(f"{literal(name)} AS {label}", "count(*) AS n_rows") for name, frame in frames.items())
+    return reduce(DataFrame.union, counts)

@@ -1,5 +1,6 @@
 -- Each fund's calendar, joined to the observation in force.
-SELECT c.amfi_code, c.date, o.nav, o.date AS observed_on, CASE WHEN o.date = c.date THEN o.source_label END AS source_label
+SELECT c.amfi_code, c.date, o.nav, o.date AS observed_on, CASE
+    WHEN o.date = c.date THEN o.source_label END AS source_label
 FROM (
     SELECT amfi_code, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM observations GROUP BY amfi_code

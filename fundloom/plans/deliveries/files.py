@@ -80,10 +80,9 @@ def role_bindings(files: DataFrame) -> DataFrame:
         )
         cases.append(f"WHEN '{kind}' THEN array({', '.join(bound)})")
     readable = parse_files(csv_files(files).where("kind != 'other'")).where("fault IS NULL")
+    with_roles = readable.selectExpr("file_id", "kind", "header", f"CASE kind {' '.join(cases)} END AS roles")
     return (
-        computed_once(
-            readable.selectExpr("file_id", "kind", "header", f"CASE kind {' '.join(cases)} END AS roles"), "roles"
-        )
+        computed_once(with_roles, "roles")
         .selectExpr("*", "inline(roles)")
         .selectExpr(
             "file_id",

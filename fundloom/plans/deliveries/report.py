@@ -79,10 +79,9 @@ def folder_findings(files: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("delivery_id")
         .agg(*exprs("count(file_id) AS n_csv", *chosen))
     )
+    codes = profiles.selectExpr("delivery_id", "file_id", "explode(codes) AS amfi_code")
     code_counts = (
-        join_skewed(
-            profiles.selectExpr("delivery_id", "file_id", "explode(codes) AS amfi_code"), folders, ["delivery_id"]
-        )
+        join_skewed(codes, folders, ["delivery_id"])
         .groupBy("delivery_id", "amfi_code")
         .agg(*exprs("bool_or(file_id <=> master.file_id) AS listed", "bool_or(file_id <=> history.file_id) AS priced"))
         .groupBy("delivery_id")

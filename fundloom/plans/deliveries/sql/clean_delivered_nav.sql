@@ -2,7 +2,8 @@
 WITH kept AS (
     SELECT delivery_id, as_code(code_text) AS amfi_code, as_date(date_text) AS date, as_number(nav_text) AS nav
     FROM (
-        SELECT *, record[places['amfi_code']] AS code_text, record[places['date']] AS date_text, record[places['nav']] AS nav_text
+        SELECT *, record[places['amfi_code']] AS code_text, record[places['date']] AS date_text,
+            record[places['nav']] AS nav_text
         FROM delivered_records WHERE file_name = 'nav_history.csv'
     )
     WHERE amfi_code IS NOT NULL AND date IS NOT NULL AND nav > 0

@@ -1,6 +1,7 @@
 -- Each delivered performance record, joined to its file's return columns.
 SELECT delivery_id, record_no, coalesce(column_no, 0) AS column_no, as_code(code_text) AS amfi_code,
-    CASE WHEN stated BETWEEN 0.001 AND 2.5 THEN stated WHEN stated BETWEEN 2.5 AND 100 THEN stated / 100 END AS expense_ratio,
+    CASE WHEN stated BETWEEN 0.001 AND 2.5 THEN stated WHEN stated BETWEEN 2.5
+        AND 100 THEN stated / 100 END AS expense_ratio,
     if(count(as_number(return_text)) OVER same_record < count(header) OVER same_record,
         'non-numeric return values present', 'ok') AS performance_note,
     header AS return_name, as_number(return_text) AS return_value

@@ -19,7 +19,8 @@ WITH named AS (
         sum(length(token)) AS n_chars
     FROM fields GROUP BY ALL
 ), texts AS (
-    SELECT file_id, list(line ORDER BY line_no) FILTER (n_chars > 1) AS kept, sum(n_chars) AS n_read, max(len(line)) AS widest
+    SELECT file_id, list(line ORDER BY line_no) FILTER (n_chars > 1) AS kept, sum(n_chars) AS n_read,
+        max(len(line)) AS widest
     FROM lines GROUP BY file_id
 )
 SELECT file_id, delivery_id, file_name, dataset,

@@ -9,7 +9,8 @@ WITH chosen AS (
     SELECT DISTINCT file_id, as_code(text) AS code
     FROM (SELECT file_id, record[places['amfi_code']] AS text FROM delivered_records) WHERE code IS NOT NULL
 ), folders AS (
-    SELECT delivery_id, has_csv, m.file_id AS master, h.file_id AS history, m.has_house, m.has_codes, h.has_codes AS history_codes
+    SELECT delivery_id, has_csv, m.file_id AS master, h.file_id AS history, m.has_house, m.has_codes,
+        h.has_codes AS history_codes
     FROM (SELECT delivery_id, bool_or(file_name LIKE '%.csv') AS has_csv FROM delivery_files GROUP BY ALL)
     LEFT JOIN (SELECT * FROM chosen WHERE kind = 'master') m USING (delivery_id)
     LEFT JOIN (SELECT * FROM chosen WHERE kind = 'history') h USING (delivery_id)
@@ -22,7 +23,8 @@ WITH chosen AS (
     FROM delivered_records GROUP BY file_id HAVING n > 0
     UNION ALL SELECT file_id, 'unreadable', NULL, NULL FROM delivered_files WHERE NOT readable
     UNION ALL SELECT file_id, 'empty', NULL, NULL FROM delivered_files WHERE len(records) = 0
-    UNION ALL SELECT file_id, 'duplicate_headers', NULL, NULL FROM delivered_files WHERE list_unique(headers) < len(headers)
+    UNION ALL SELECT file_id, 'duplicate_headers', NULL, NULL FROM delivered_files
+        WHERE list_unique(headers) < len(headers)
 ), notes(delivery_id, finding, n) AS (
     SELECT delivery_id, 'unique_codes', (SELECT count(*) FROM codes WHERE file_id = master) FROM folders WHERE has_codes
     UNION ALL

@@ -4,10 +4,12 @@ SELECT scheme_name, scheme_code, trim(regexp_replace(scheme_name, '[^\pL\pN_-]',
     last_date, last_nav
 FROM feed_schemes
 LEFT JOIN (
-    SELECT * FROM fetches QUALIFY row_number() OVER (PARTITION BY scheme_code ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    SELECT * FROM fetches QUALIFY row_number()
+        OVER (PARTITION BY scheme_code ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ) USING (scheme_code)
 LEFT JOIN (
-    SELECT fetch_id, count(*) AS n_rows, last(date ORDER BY element_no) AS last_date, last(nav ORDER BY element_no) AS last_nav
+    SELECT fetch_id, count(*) AS n_rows, last(date ORDER BY element_no) AS last_date,
+        last(nav ORDER BY element_no) AS last_nav
     FROM feed_elements GROUP BY fetch_id
 ) USING (fetch_id)
 LEFT JOIN (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fundloom.functions.sql import exprs, inline_table
+from fundloom.functions.sql import exprs
 from fundloom.functions.sums import exact_sum, sum_where
 from fundloom.functions.vocabulary import IS_LUMPSUM, IS_PURCHASE, IS_REDEMPTION, IS_SIP
 from fundloom.operators.joins import join_skewed
@@ -43,30 +43,50 @@ def flow_subtotals(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     per investor, with and without the state. What remains of an investor and state is a few rows, which one
     task rolls up over category and year. So at no point are eight copies shuffled, as a plain cube would.
     """
-    bits = {"category": 4, "state": 2, "year": 1}
     measures = ("n_transactions", "purchase_amount", "redemption_amount")
     sums = exprs(*(f"sum({name}) AS {name}" for name in measures))
-    kept = (f"if(rolled_up & {bit} = 0, {name}, NULL) AS {name}" for name, bit in bits.items())
-    investor_cell = exprs("investor_id", "rolled_up", *kept)
+    categorized = join_skewed(transactions, funds.select("amfi_code", "category"), ["amfi_code"], "left")
     finest = (
-        join_skewed(transactions, funds.select("amfi_code", "category"), ["amfi_code"], "left")
-        .selectExpr("*", "year(transaction_date) AS year", "explode(array(0, 2)) AS rolled_up")
-        .groupBy(*investor_cell)
-        .agg(*exprs("count(*)", sum_where(IS_PURCHASE), sum_where(IS_REDEMPTION)))
-        .toDF("investor_id", "state_bit", *bits, *measures)
+        categorized.selectExpr("*", "explode(array(0, 2)) AS no_state")
+        .groupBy(
+            *exprs(
+                "investor_id",
+                "no_state",
+                "if(no_state = 0, state, NULL) AS state",
+                "category",
+                "year(transaction_date) AS year",
+            )
+        )
+        .agg(
+            *exprs(
+                "count(*) AS n_transactions",
+                f"{sum_where(IS_PURCHASE)} AS purchase_amount",
+                f"{sum_where(IS_REDEMPTION)} AS redemption_amount",
+            )
+        )
     )
     per_investor = (
         finest.repartition("investor_id", "state")
-        .selectExpr("*", "explode(array(state_bit, state_bit + 1, state_bit + 4, state_bit + 5)) AS rolled_up")
-        .groupBy(*investor_cell, *exprs("state AS own_state"))
+        .selectExpr("*", "explode(array(0, 4)) AS no_category")
+        .selectExpr("*", "explode(array(0, 1)) AS no_year")
+        .groupBy(
+            *exprs(
+                "investor_id",
+                "no_category + no_state + no_year AS rolled_up",
+                "if(no_category = 0, category, NULL) AS category",
+                "state",
+                "if(no_year = 0, year, NULL) AS year",
+            )
+        )
         .agg(*sums)
     )
     # The grand total exists even without transactions.
-    nothing = inline_table(
-        finest.sparkSession, [(7, 0, 0, 0)], ", ".join(f"{name} int" for name in ("rolled_up", *measures))
+    nothing = transactions.sparkSession.range(1).selectExpr("7 AS rolled_up", *(f"0 AS {name}" for name in measures))
+    return (
+        per_investor.unionByName(nothing, allowMissingColumns=True)
+        .groupBy("rolled_up", "category", "state", "year")
+        .agg(*sums, *exprs("count(investor_id) AS n_investors"))
     )
-    cells = per_investor.unionByName(nothing, allowMissingColumns=True).groupBy("rolled_up", *bits)
-    return cells.agg(*sums, *exprs("count(investor_id) AS n_investors"))
 
 
 def switches(transactions: DataFrame, max_days: int = 7) -> DataFrame:

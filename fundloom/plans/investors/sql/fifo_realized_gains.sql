@@ -1,6 +1,7 @@
 -- Each sale's stretch of units, joined to every purchase that it overlaps.
 WITH totals AS (
-    SELECT *, sum(if(direction > 0, size, 0)) OVER dealing AS bought, sum(if(direction < 0, size, 0)) OVER dealing AS sold,
+    SELECT *, sum(if(direction > 0, size, 0)) OVER dealing AS bought, sum(if(direction < 0, size, 0))
+        OVER dealing AS sold,
         row_number() OVER dealing AS step
     FROM (SELECT *, units::DECIMAL(28, 6) AS size FROM trades)
     WINDOW dealing AS (PARTITION BY investor_id, amfi_code ORDER BY transaction_date, direction DESC, line_no)
@@ -11,7 +12,8 @@ WITH totals AS (
         FROM totals WHERE direction < 0
     )
 ), costs AS (
-    SELECT s.line_no, sum((least(p.bought, s.used) - greatest(p.bought - p.size, s.used_before))::DOUBLE * p.amount / p.size) AS paid
+    SELECT s.line_no, sum((least(p.bought, s.used) - greatest(p.bought - p.size, s.used_before))::DOUBLE
+        * p.amount / p.size) AS paid
     FROM sales s JOIN totals p USING (investor_id, amfi_code)
     WHERE p.direction > 0 AND p.size > 0 AND p.bought > s.used_before AND p.bought - p.size < s.used
     GROUP BY s.line_no

@@ -1,5 +1,6 @@
 -- The daily NAV with the running total of units in force.
-SELECT d.amfi_code, d.date, nav, coalesce(round(units, 4)::DOUBLE, 0) AS units_outstanding, units_outstanding * nav AS book_value
+SELECT d.amfi_code, d.date, nav, coalesce(round(units, 4)::DOUBLE, 0) AS units_outstanding, units_outstanding
+    * nav AS book_value
 FROM daily_nav d
 ASOF LEFT JOIN (
     SELECT DISTINCT amfi_code, transaction_date,

@@ -7,5 +7,6 @@ WITH payments AS (
 SELECT investor_id, amfi_code, min(paid) AS first_month, max(paid) AS last_month, count(DISTINCT paid)::INT AS n_months,
     count(*) AS n_payments, sum(amount) AS total_amount,
     breaks < max(breaks) OVER (PARTITION BY investor_id, amfi_code) AS resumed
-FROM (SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY investor_id, amfi_code ORDER BY paid) AS breaks FROM payments)
+FROM (SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY investor_id, amfi_code ORDER BY paid) AS breaks
+    FROM payments)
 GROUP BY investor_id, amfi_code, breaks

@@ -1,5 +1,6 @@
 -- Reported one-year returns against the daily NAV at both ends of the year.
-SELECT p.line_no, p.amfi_code, p.as_of_date, p.return_1y AS reported_1y, 100 * (late.nav / early.nav - 1) AS computed_1y,
+SELECT p.line_no, p.amfi_code, p.as_of_date, p.return_1y AS reported_1y, 100
+    * (late.nav / early.nav - 1) AS computed_1y,
     round(abs(reported_1y - computed_1y), 6) > 1 AS mismatch
 FROM performance_rows p
 JOIN daily_nav late ON late.amfi_code = p.amfi_code AND late.date = p.as_of_date

@@ -83,9 +83,8 @@ def _code_notes(master: DataFrame | None, history: DataFrame | None) -> list[str
         n_codes = coded_rows(master).select("amfi_code").distinct().count()
         coverage = [] if history is None else [FOLDER_MESSAGES["no_history_code_column"]]
     else:
-        n_codes, n_missing = code_coverage(coded_rows(master), history).selectExpr(
-            "count(*)", "count_if(NOT covered)"
-        ).first()
+        codes = code_coverage(coded_rows(master), history)
+        n_codes, n_missing = codes.selectExpr("count(*)", "count_if(NOT covered)").first()
         coverage = [FOLDER_MESSAGES["codes_missing" if n_missing else "codes_covered"].format(n=n_missing)]
     return [*notes, FOLDER_MESSAGES["unique_codes"].format(n=n_codes), *coverage]
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators.numbering import number_rows
+from fundloom.operators.rows import row_counts
 from fundloom.plans.cleaning.outputs import write_cleaned
 from fundloom.plans.cleaning.prices import sorted_daily_nav
 from fundloom.plans.cleaning.transactions import sorted_transactions
@@ -67,10 +68,7 @@ class Warehouse:
 
     def row_counts(self) -> DataFrame:
         """The number of stored rows per table."""
-        counts = (
-            table.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows") for name, table in self.tables().items()
-        )
-        return reduce(DataFrame.union, counts)
+        return row_counts(self.tables(), "table_name")
 
     def _empty(self, name: str) -> DataFrame:
         return empty_table(self.spark, TABLES[name].columns)

@@ -10,14 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.functions.sql import inline_table
+from fundloom.operators.rows import row_counts
 from fundloom.plans.inputs import FundData
 from fundloom.plans.warehouse import reports, star
 from fundloom.plans.warehouse.constraints import constraint_violations
 from fundloom.plans.warehouse.load import TABLE_LOADS, Warehouse, load_table, run_load
 from fundloom.plans.warehouse.merges import DailyPrices, FundVersions
 from fundloom.session import new_work_folder, side_by_side
-from fundloom.sources.csv_files import write_csv_counted
+from fundloom.sources.csv_files import deliver_csv
 from fundloom.sources.storage import child
 
 
@@ -86,8 +86,8 @@ def run_warehouse_reports(
     """
     results = reports.standard_reports(_loaded(spark, data_dir, warehouse).open_to_sql())
     output = output or new_work_folder(spark, "reports")
-    writes = (partial(write_csv_counted, rows, child(output, f"{name}.csv")) for name, rows in results.items())
-    return inline_table(spark, list(zip(results, side_by_side(spark, *writes))), "report string, n_rows bigint")
+    writes = (partial(deliver_csv, rows, child(output, f"{name}.csv")) for name, rows in results.items())
+    return row_counts(dict(zip(results, side_by_side(spark, *writes))), "report")
 
 
 def _loaded(spark: SparkSession, data_dir: str, warehouse: str | None) -> Warehouse:

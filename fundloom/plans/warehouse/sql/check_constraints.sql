@@ -1,8 +1,10 @@
 -- After a correct load, only facts of unlisted funds break a constraint.
 SELECT table_name, 'foreign_key' AS rule, 'amfi_code' AS column_name, violations
 FROM (
-    SELECT 'fact_nav' AS table_name, count(amfi_code) AS violations FROM daily_nav ANTI JOIN listed_funds USING (amfi_code)
-    UNION ALL SELECT 'fact_transactions', count(amfi_code) FROM clean_transactions ANTI JOIN listed_funds USING (amfi_code)
+    SELECT 'fact_nav' AS table_name, count(amfi_code) AS violations FROM daily_nav ANTI
+        JOIN listed_funds USING (amfi_code)
+    UNION ALL SELECT 'fact_transactions', count(amfi_code) FROM clean_transactions ANTI
+        JOIN listed_funds USING (amfi_code)
     UNION ALL SELECT 'fact_performance', count(amfi_code) FROM performance_rows ANTI JOIN listed_funds USING (amfi_code)
     UNION ALL SELECT 'fact_aum', count(amfi_code) FROM aum_points ANTI JOIN listed_funds USING (amfi_code)
 )

@@ -1,6 +1,7 @@
 -- The daily NAV rebuilt from history and feed together, compared with that of the history alone.
 WITH merged AS (
-    SELECT amfi_code, date, coalesce(f.nav, h.nav) AS nav, CASE WHEN f.nav IS NULL THEN 'history' ELSE 'feed' END AS origin
+    SELECT amfi_code, date, coalesce(f.nav, h.nav) AS nav, CASE
+        WHEN f.nav IS NULL THEN 'history' ELSE 'feed' END AS origin
     FROM observations h FULL JOIN feed_observations f USING (amfi_code, date)
 ), calendar AS (
     SELECT amfi_code, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date

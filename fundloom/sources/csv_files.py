@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -67,11 +67,10 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
-def write_csv_counted(frame: DataFrame, path: str) -> int:
-    """`write_csv`, returning the number of rows, which are counted as they are written."""
-    written = Observation()
-    write_csv(frame.observe(written, F.count("*").alias("rows")), path)
-    return written.get["rows"]
+def deliver_csv(frame: DataFrame, path: str) -> DataFrame:
+    """`write_csv`, returning the rows as they now stand in the files."""
+    write_csv(frame, path)
+    return frame.sparkSession.read.schema(frame.schema).csv(escape_glob(path), header=True, escape='"', multiLine=True)
 
 
 def _unique_names(headers: list[str]) -> list[str]:
@@ -88,10 +87,14 @@ def _fits_header(names: list[str]) -> str:
     """A filter that passes every record, but raises on one that is overlong or cut off inside a quote."""
     record = rf"btrim({_MALFORMED}, '\r\n')"
     overlong = f"{MALFORMED_CSV}a record has more than {len(names)} fields. It starts with "
-    # Naming a real column also keeps the scan legal when a query needs no other.
+    unclosed = f"raise_error('{MALFORMED_CSV}a quote is never closed.')"
     start = f"coalesce({identifier(names[0])}, '')"
-    return f"""CASE WHEN {_MALFORMED} IS NULL THEN true
-                    WHEN {has_unclosed_quote(record)} THEN raise_error('{MALFORMED_CSV}a quote is never closed.')
+    # Spark lets an open quote in the last field take in the rest of the file; the field then ends in a whole record.
+    last = identifier(names[-1])
+    swallowed = rf"endswith({last}, '\n') AND size(split(substring_index({last}, '\n', -2), ',')) = {len(names)}"
+    return f"""CASE WHEN {swallowed} THEN {unclosed}
+                    WHEN {_MALFORMED} IS NULL THEN true
+                    WHEN {has_unclosed_quote(record)} THEN {unclosed}
                     WHEN size({split_fields(record)}) > {len(names)} THEN raise_error(concat('{overlong}', {start}))
                     ELSE true END"""
 

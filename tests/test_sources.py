@@ -50,7 +50,7 @@ def test_csv_headers_may_repeat_and_records_may_be_short(spark, tmp_path):
     assert rows_of(raw) == [("1", "2", "3"), ("4", None, None)]
 
 
-@pytest.mark.parametrize("record", ["1,2,3", "1,2,", '"1,2\n3,4'])
+@pytest.mark.parametrize("record", ["1,2,3", "1,2,", '"1,2\n3,4', '1,"2\n3,4'])
 def test_a_malformed_record_fails_the_job_whatever_it_selects(spark, tmp_path, record):
     (tmp_path / "bad.csv").write_text(f"a,b\n0,0\n{record}\n")
     with pytest.raises(Exception, match=MALFORMED_CSV):
