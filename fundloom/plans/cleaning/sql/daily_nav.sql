@@ -1,8 +1,9 @@
--- Each fund's calendar, joined to the observation in force.
-SELECT c.amfi_code, c.date, o.nav, o.date AS observed_on, CASE
-    WHEN o.date = c.date THEN o.source_label END AS source_label
+-- Each fund's calendar, joined to its observations, which are then carried forward.
+SELECT amfi_code, date, last_value(nav IGNORE NULLS) OVER so_far AS nav,
+    max(date) FILTER (nav IS NOT NULL) OVER so_far AS observed_on, source_label
 FROM (
     SELECT amfi_code, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
     FROM observations GROUP BY amfi_code
-) c
-ASOF JOIN observations o ON c.amfi_code = o.amfi_code AND c.date >= o.date
+)
+LEFT JOIN observations USING (amfi_code, date)
+WINDOW so_far AS (PARTITION BY amfi_code ORDER BY date)

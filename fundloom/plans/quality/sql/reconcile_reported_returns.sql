@@ -1,8 +1,10 @@
 -- Reported one-year returns against the daily NAV at both ends of the year.
-SELECT p.line_no, p.amfi_code, p.as_of_date, p.return_1y AS reported_1y, 100
-    * (late.nav / early.nav - 1) AS computed_1y,
-    round(abs(reported_1y - computed_1y), 6) > 1 AS mismatch
-FROM performance_rows p
-JOIN daily_nav late ON late.amfi_code = p.amfi_code AND late.date = p.as_of_date
-JOIN daily_nav early ON early.amfi_code = p.amfi_code AND early.date = (p.as_of_date - INTERVAL 1 YEAR)::DATE
-WHERE p.return_1y IS NOT NULL
+SELECT line_no, amfi_code, as_of_date, return_1y AS reported_1y, computed_1y,
+    round(abs(return_1y - computed_1y), 6) > 1 AS mismatch
+FROM performance_rows
+JOIN (
+    SELECT amfi_code, date AS as_of_date,
+        100 * (nav / lag(nav, date - (date - INTERVAL 1 YEAR)::DATE) OVER days - 1) AS computed_1y
+    FROM daily_nav WINDOW days AS (PARTITION BY amfi_code ORDER BY date)
+) USING (amfi_code, as_of_date)
+WHERE return_1y IS NOT NULL AND computed_1y IS NOT NULL

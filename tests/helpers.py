@@ -58,7 +58,7 @@ def raw_folder(path: Path, **tables) -> str:
 
 def duck(folder, sql: str):
     """Run SQL over a raw folder's tables, giving the column names and the rows."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
         result = connection.execute(sql)

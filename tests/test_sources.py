@@ -145,3 +145,9 @@ class TestUpsertTable:
             )
         assert table.next_version() == 1
         assert rows_of(table.read()) == [("a", 0, "first")]
+
+
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
