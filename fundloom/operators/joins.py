@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from fundloom.operators.rows import computed_once
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` of unique `keys` in such a way that adaptive execution can split a hot key.
@@ -18,3 +20,8 @@ def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     joined = rows.join(computed_once(table, *keys), list(keys), how)
     return computed_once(joined, *keys)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """`table`, marked for broadcast if a count shows it to be small. Its columns must be of fixed width."""
+    return table.hint("broadcast") if table.count() <= MAX_BROADCAST_ROWS else table

@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.sources.storage import discard_on_exit, escape_glob
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -80,6 +82,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later passes read only the columns that they need.
+
+    Order and partitioning are not kept. The new folder is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = new_work_folder(spark, "staged")
+    frame.write.parquet(folder, compression="zstd")
+    discard_on_exit(spark, folder)
+    return spark.read.schema(frame.schema).parquet(escape_glob(folder))
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=_MAX_JOBS_AT_ONCE) as pool:

@@ -49,6 +49,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def discard_on_exit(spark: SparkSession, work_folder: str) -> None:
+    """Have a folder that this run created for itself removed when the application ends."""
+    file_system, location = _locate(spark, work_folder)
+    file_system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or overwrite one small UTF-8 file."""
     file_system, location = _locate(spark, path)
