@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column.
+"""The CSV grammar, as expressions on text that is held in a column. Every CSV input is read by it.
 
 Spark's CSV reader needs one header for all its files. These expressions let every row of a table be a file
 with a header of its own. The patterns are possessive, so they take linear time on text of any length.
@@ -12,7 +12,9 @@ from fundloom.functions.sql import literal
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
 _RECORD = literal(rf"\G(?:\A\ufeff)?+[\r\n]*+(?!\z)({_FIELD}(?:,{_FIELD})*+)(?![^\r\n])")
-_WELL_QUOTED = literal(rf"\A\ufeff?+{_FIELD}(?:[,\r\n]{_FIELD})*+\z")
+_CLOSED_FIELDS = rf"{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
+_WELL_QUOTED = literal(rf"\A\ufeff?+{_CLOSED_FIELDS}")
+_LINE = literal(r"[^\r\n]*+(?:\r\n?|\n)")
 
 
 def has_unclosed_quote(content: str) -> str:
@@ -20,6 +22,22 @@ def has_unclosed_quote(content: str) -> str:
     return f"""(contains({content}, '"') AND NOT {content} RLIKE {_WELL_QUOTED})"""
 
 
+def ends_inside_quote(line: str, starts_inside: bool = False) -> str:
+    """Whether a quoted field is open after a line that starts a record or, if so told, goes on with such a field."""
+    closed = literal(rf"\A{_CLOSED_FIELDS}")
+    if starts_inside:
+        return f"""NOT (contains({line}, '"') AND concat('"', {line}) RLIKE {closed})"""
+    return f"""(contains({line}, '"') AND NOT {line} RLIKE {closed})"""
+
+
+def split_lines(text: str) -> str:
+    """The lines of a text that ends in a line break, each with its own ending."""
+    ending = rf"if(endswith({text}, '\r\n'), 2, 1)"
+    inner = f"string(substr(binary({text}), 1, octet_length({text}) - {ending}))"
+    several = rf"contains({inner}, '\r') OR contains({inner}, '\n')"
+    return f"if({several}, regexp_extract_all({text}, {_LINE}, 0), array({text}))"
+
+
 def split_records(content: str) -> str:
     """The records of a CSV text, without a leading byte-order mark and without empty lines."""
     return f"regexp_extract_all({content}, {_RECORD}, 1)"
@@ -33,3 +51,9 @@ def split_fields(record: str) -> str:
     return f"""if(contains({record}, '"'),
                   transform({fields}, f -> if(startswith(f, '"'), {unquoted}, f)),
                   split({record}, ','))"""
+
+
+def join_fields(fields: str) -> str:
+    """An array of texts as one record with its CRLF, quoted where needed. A null is an empty field."""
+    quoted = rf"""if(f RLIKE '[",\r\n]', concat('"', replace(f, '"', '""'), '"'), f)"""
+    return rf"""regexp_replace(array_join(transform({fields}, f -> {quoted}), ',', ''), '\\A\\z', '""') || '\r\n'"""

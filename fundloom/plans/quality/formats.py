@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -11,15 +11,15 @@ from fundloom.functions.sql import exprs, identifier, literal
 from fundloom.functions.text import as_code, as_date, as_number, as_written
 from fundloom.functions.vocabulary import normalized_expense_ratio, stated_expense_ratio
 from fundloom.plans.cleaning.master import MASTER_ROLES
-from fundloom.plans.cleaning.performance import PERFORMANCE_ROLES, return_columns
+from fundloom.plans.cleaning.performance import conform_performance, return_columns
 from fundloom.plans.cleaning.transactions import TRANSACTION_ROLES
 from fundloom.sources.roles import ROLES, conform
 
-_ROLES_OF_DATASET = {
-    "fund_master": MASTER_ROLES,
-    "investor_transactions": TRANSACTION_ROLES,
-    "nav_history": ROLES["history"],
-    "scheme_performance": PERFORMANCE_ROLES,
+_CONFORMERS = {
+    "fund_master": partial(conform, roles=MASTER_ROLES),
+    "investor_transactions": partial(conform, roles=TRANSACTION_ROLES),
+    "nav_history": partial(conform, roles=ROLES["history"]),
+    "scheme_performance": conform_performance,
 }
 _DATE_ROLES = ("date", "transaction_date", "as_of_date")
 _NUMBER_ROLES = ("nav", "amount", "units", "price", "aum")
@@ -69,7 +69,7 @@ def altered_codes(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 def expense_ratio_readings(raw: DataFrame) -> DataFrame:
     """Every raw expense ratio with its normalized value, the `treatment` that led there, and its number of rows."""
-    texts = conform(raw, PERFORMANCE_ROLES).groupBy(*exprs(f"{as_written('expense_ratio')} AS raw_value")).count()
+    texts = conform_performance(raw).groupBy(*exprs(f"{as_written('expense_ratio')} AS raw_value")).count()
     treatment = """CASE WHEN raw_value IS NULL THEN 'missing'
                         WHEN stated IS NULL THEN 'unreadable'
                         WHEN expense_ratio IS NULL THEN 'out_of_band'
@@ -86,7 +86,7 @@ def _cells(datasets: Mapping[str, DataFrame], wanted: Callable[[str], bool]) ->
     """`dataset`, `role` and `text`, null if missing, of all values in the columns whose role is `wanted`."""
     parts = []
     for dataset, raw in datasets.items():
-        named = conform(raw, _ROLES_OF_DATASET[dataset])
+        named = _CONFORMERS[dataset](raw)
         if roles := [identifier(role) for role in named.columns if wanted(role)]:
             cells = named.unpivot([], roles, "role", "text")
             parts.append(cells.selectExpr(f"{literal(dataset)} AS dataset", "role", f"{as_written('text')} AS text"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
+from fundloom.operators.joins import join_skewed
 from fundloom.operators.series import SO_FAR, by_date, look_up_as_of
 from fundloom.plans.cleaning.performance import dated_figures
 from fundloom.plans.cleaning.prices import FUND, FUND_DAY
@@ -74,7 +75,7 @@ def reported_against_computed(performance: DataFrame, observations: DataFrame, t
         .agg(*exprs("count(*) AS n_prices", "100 * (max_by(nav, date) / min_by(nav, date) - 1) AS computed_1y"))
         .where("n_prices = 2")
     )
-    return reported.join(computed, ["amfi_code", "as_of_date"]).selectExpr(
+    return join_skewed(reported, computed, ["amfi_code", "as_of_date"]).selectExpr(
         "line_no",
         "amfi_code",
         "as_of_date",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,11 @@ def data_columns(raw: DataFrame) -> list[str]:
     return [name for name in raw.columns if name != LINE_NO]
 
 
+def written_headers(raw: DataFrame) -> list[str]:
+    """The headers of these columns as the sender wrote them, which may be empty or repeated."""
+    return [raw.schema[name].metadata.get("header", name) for name in data_columns(raw)]
+
+
 def column_contents(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, the exact numbers of rows, missing values, numbers and dates."""
     return per_column(
@@ -48,7 +54,7 @@ def per_column(datasets: Mapping[str, DataFrame], **figures: str) -> DataFrame:
         names = data_columns(raw)
         exploded = raw.selectExpr(f"posexplode(array({', '.join(map(identifier, names))})) AS (place, text)")
         cells.append(exploded.selectExpr(f"place + {len(columns)} AS slot", f"{as_written('text')} AS value"))
-        columns += [(len(columns) + place, dataset, place + 1, name) for place, name in enumerate(names)]
+        columns += [(len(columns) + place, dataset, place + 1, name) for place, name in enumerate(written_headers(raw))]
     measures = exprs(*(f"{figure} AS {name}" for name, figure in figures.items()))
     totals = reduce(DataFrame.union, cells).groupBy("slot").agg(*measures)
     catalogue = inline_table(
@@ -61,8 +67,9 @@ def first_rows(datasets: Mapping[str, DataFrame], limit: int = 5) -> DataFrame:
     """The cells of each dataset's first rows in order of arrival."""
     previews = []
     for dataset, raw in datasets.items():
-        cells = ", ".join(f"{literal(name)}, {as_written(identifier(name))}" for name in data_columns(raw))
-        row = f"struct({LINE_NO}, map_entries(map({cells})) AS cells) AS row"
+        named = zip(written_headers(raw), map(identifier, data_columns(raw)))
+        cells = ", ".join(f"struct({literal(header)}, {as_written(name)})" for header, name in named)
+        row = f"struct({LINE_NO}, array({cells}) AS cells) AS row"
         top = raw.orderBy(LINE_NO).limit(limit).selectExpr(row)
         previews.append(
             top.selectExpr("posexplode(array_sort(collect_list(row))) AS (place, row)").selectExpr(
@@ -83,12 +90,19 @@ def shapes(datasets: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def dataset_shape(raw: DataFrame) -> DataFrame:
-    """One row: `n_rows`, `n_columns`, `n_duplicates` beyond each first copy, and `has_missing` for each column."""
+    """One row: `n_rows`, `n_columns`, `n_duplicates` beyond each first copy, and `has_missing` for each column.
+
+    Rows are told apart by a 128-bit digest and the pattern of their missing values, and only these are shuffled.
+    """
     values = [f"value_{place}" for place in range(len(data_columns(raw)))]
-    rows = raw.selectExpr(*(f"{as_written(identifier(name))} AS {v}" for name, v in zip(data_columns(raw), values)))
-    return rows.groupBy(*values).count().selectExpr(
+    texts = (f"coalesce({as_written(identifier(name))}, '') AS {v}" for name, v in zip(data_columns(raw), values))
+    digests = [f"xxhash64({seed}, {', '.join(values)}) AS digest_{seed}" for seed in (1, 2)]
+    gap_bits = [f"shiftleft(bigint({value} = ''), {place % 64})" for place, value in enumerate(values)]
+    gaps = [f"{' | '.join(word)} AS gaps_{number}" for number, word in enumerate(batched(gap_bits, 64))]
+    has_missing = (f"getbit(bit_or(gaps_{place // 64}), {place % 64}) <=> 1" for place in range(len(values)))
+    return raw.selectExpr(*texts).groupBy(*exprs(*digests, *gaps)).count().selectExpr(
         "coalesce(sum(count), 0) AS n_rows",
         f"{len(values)} AS n_columns",
         "coalesce(sum(count - 1), 0) AS n_duplicates",
-        f"array({', '.join(f'count_if({value} IS NULL) > 0' for value in values)}) AS has_missing",
+        f"array({', '.join(has_missing)}) AS has_missing",
     )

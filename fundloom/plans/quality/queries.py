@@ -19,27 +19,27 @@ def data_quality_summary(spark: SparkSession, data_dir: str, processed: str | No
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw dataset's numbers of rows, columns, columns with missing values and duplicate rows."""
-    return profiles.shapes(FundData(spark, data_dir).datasets())
+    return profiles.shapes(FundData(spark, data_dir).all_datasets())
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each raw column are missing, numbers or dates."""
-    return profiles.column_contents(FundData(spark, data_dir).datasets())
+    return profiles.column_contents(FundData(spark, data_dir).all_datasets())
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each raw column has as it stands: integer, float or text."""
-    return profiles.column_types(FundData(spark, data_dir).datasets())
+    return profiles.column_types(FundData(spark, data_dir).all_datasets())
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values in each raw column."""
-    return profiles.column_cardinalities(FundData(spark, data_dir).datasets())
+    return profiles.column_cardinalities(FundData(spark, data_dir).all_datasets())
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each raw dataset in file order, one row per cell."""
-    return profiles.first_rows(FundData(spark, data_dir).datasets())
+    return profiles.first_rows(FundData(spark, data_dir).all_datasets())
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:

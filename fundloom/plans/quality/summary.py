@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from fundloom.plans.cleaning.master import coded_rows
 from fundloom.plans.quality.codes import code_coverage
 from fundloom.plans.quality.messages import FILE_MESSAGES, FOLDER_MESSAGES
-from fundloom.plans.quality.profiles import data_columns, dataset_shape
+from fundloom.plans.quality.profiles import data_columns, dataset_shape, written_headers
 from fundloom.session import side_by_side
 from fundloom.sources import storage
-from fundloom.sources.csv_files import MALFORMED_CSV, UnreadableDatasetError
+from fundloom.sources.csv_files import malformation
 from fundloom.sources.raw_folder import RawFolder
 from fundloom.sources.roles import KIND_OF_STEM, ROLES, bind_roles
 
@@ -49,19 +46,13 @@ def write_summary(folder: RawFolder, processed: str) -> list[str]:
 
 
 def _judge(folder: RawFolder, name: str) -> _Verdict:
-    unreadable = partial(FILE_MESSAGES["unreadable"].format, subject=f"{name}.csv")
     try:
         raw = folder.dataset(name)
         shape = dataset_shape(raw).first()
-    except UnreadableDatasetError as error:
-        return _Verdict(name, unreadable(detail=error))
-    except (PySparkException, Py4JJavaError) as error:
-        # Only a fault of the data is a finding. Any other failure must not pass for one.
-        if not (cause := re.search(f"{MALFORMED_CSV}([^.]*)", str(error))):
-            raise
-        return _Verdict(name, unreadable(detail=cause[1]))
-
-    headers = [raw.schema[column].metadata.get("header", column) for column in data_columns(raw)]
+    except Exception as error:
+        return _Verdict(name, FILE_MESSAGES["unreadable"].format(subject=f"{name}.csv", detail=malformation(error)))
+
+    headers = written_headers(raw)
     incomplete = [header for header, has_missing in zip(headers, shape.has_missing) if has_missing]
     findings = {
         "empty": shape.n_rows == 0,

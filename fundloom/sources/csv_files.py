@@ -2,62 +2,66 @@
 
 from __future__ import annotations
 
-import csv
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from fundloom.functions.csv_text import has_unclosed_quote, split_fields
-from fundloom.functions.sql import identifier
-from fundloom.sources.roles import LINE_NO
+from fundloom.functions.csv_text import split_fields
+from fundloom.functions.sql import exprs, literals
+from fundloom.operators.rows import computed_once
+from fundloom.session import stage
+from fundloom.sources.csv_records import read_records
+from fundloom.sources.roles import LINE_NO, MissingColumnError
 from fundloom.sources.storage import escape_glob
 
-# A line number is the file's rank followed by this many bits for the place within the file (4 TB).
-_PLACE_BITS = 42
-MAX_FILES = 1 << (63 - _PLACE_BITS)
-_MALFORMED = "_malformed_record"
-
-# How the error of a job that met a malformed record begins.
+# How the error of a job that met a malformed dataset begins.
 MALFORMED_CSV = "Malformed CSV dataset: "
 
 
 class UnreadableDatasetError(ValueError):
     """A CSV dataset cannot be opened at all."""
 
+    def __init__(self, cause: str, path: str):
+        super().__init__(f"{MALFORMED_CSV}{cause}. See {path}")
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a dataset as text columns, plus a `line_no` that grows with file name and place in the file.
 
-    Short records are padded with nulls. An overlong record, or a file with another header than the rest,
-    fails the job, since its values would land in the wrong columns. Each column's metadata holds its
-    `header` as written, as repeated names are made unique.
+def read_csv(spark: SparkSession, path: str, line_no_from: str | None = None) -> DataFrame:
+    """Read a dataset as text columns, plus the `line_no` at which each record starts, counted through all files.
 
-    The numbers give the order only: they have gaps, and may shift when a folder gains files. Data that needs
-    lasting numbers can bring its own `line_no` column, which is used as it is.
+    Empty fields are null, and short records are padded with nulls. An open quote, an overlong record, or a file
+    with another header than the rest fails the job, since values would be lost or land in the wrong columns.
+    Each column's metadata holds its `header` as written, as names are made unique and kept apart from `line_no`.
 
-    With `multi_line`, quoted fields may hold line breaks, and each file is read by one task. Turn it off
-    for very large files without such fields, so that Spark can split them.
+    Data that brings lasting line numbers of its own can name their header in `line_no_from`.
     """
-    options = {"escape": '"', "multiLine": multi_line, "columnNameOfCorruptRecord": _MALFORMED, "columnPruning": False}
-    # Read as one column, a header of several fields comes back whole, as a malformed record.
-    first = spark.read.schema(f"only string, {_MALFORMED} string").options(**options).csv(escape_glob(path)).first()
-    if first is None:
-        raise UnreadableDatasetError("no header record")
-    line = first[_MALFORMED] or first["only"] or ""
-    text = line.removeprefix("\N{BYTE ORDER MARK}").strip("\r\n")
-    headers = next(csv.reader([text])) if first[_MALFORMED] else [text]
-    names = _unique_names(headers)
-    fields = [StructField(name, StringType(), metadata={"header": header}) for name, header in zip(names, headers)]
-    # Spark can check each file's header against the column names only if these are exactly as written.
-    check_headers = names == headers and line.startswith(text)
-    rows = (
-        spark.read.schema(StructType([*fields, StructField(_MALFORMED, StringType())]))
-        .options(**options, header=True, enforceSchema=not check_headers)
-        .csv(escape_glob(path))
-    )
-    rows = rows.withColumn(LINE_NO, F.col(LINE_NO).cast("long")) if LINE_NO in names else _with_line_no(rows)
-    return rows.where(_fits_header(names)).select(LINE_NO, *(identifier(name) for name in names if name != LINE_NO))
+    records = read_records(spark, path)
+    if not records.unclosed.isEmpty():
+        raise UnreadableDatasetError("a quote is never closed", path)
+    openings = records.rows.groupBy("file").agg(*exprs("min(line_no) AS line_no"))
+    header_rows = stage(records.rows.join(stage(openings), "line_no", "left_semi"))
+    forms = header_rows.selectExpr(f"{split_fields('record')} AS headers").distinct().take(2)
+    if len(forms) != 1:
+        raise UnreadableDatasetError("the files do not share a header" if forms else "no header record", path)
+    headers = forms[0].headers
+
+    rows = records.rows.join(header_rows, "line_no", "left_anti")
+    rows = computed_once(rows.selectExpr("line_no", f"{split_fields('record')} AS fields"), "fields")
+    overlong = _malformed("a record is longer than the header")
+    columns = [
+        F.expr(f"nullif(get(fields, {place}), '')").alias(name, metadata={"header": header})
+        for place, (name, header) in enumerate(zip(_unique_names(headers), headers))
+        if header != line_no_from
+    ]
+    order = LINE_NO if line_no_from is None else _given_line_no(headers, line_no_from)
+    return rows.where(f"if(size(fields) > {len(headers)}, {overlong}, true)").select(F.expr(order), *columns)
+
+
+def malformation(error: Exception) -> str:
+    """What `error` says is wrong with a dataset. Any other failure is raised again, as it must not pass for one."""
+    if cause := re.search(f"{MALFORMED_CSV}([a-z][^.,]*)[.]", str(error)):
+        return cause[1]
+    raise error
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -74,47 +78,21 @@ def deliver_csv(frame: DataFrame, path: str) -> DataFrame:
 
 
 def _unique_names(headers: list[str]) -> list[str]:
-    names: list[str] = []
+    names = [LINE_NO]
     for place, header in enumerate(headers, start=1):
         name = header or f"column_{place}"
         while name.lower() in map(str.lower, names):
             name = f"{name}_{place}"
         names.append(name)
-    return names
-
+    return names[1:]
 
-def _fits_header(names: list[str]) -> str:
-    """A filter that passes every record, but raises on one that is overlong or cut off inside a quote."""
-    record = rf"btrim({_MALFORMED}, '\r\n')"
-    overlong = f"{MALFORMED_CSV}a record has more than {len(names)} fields. It starts with "
-    unclosed = f"raise_error('{MALFORMED_CSV}a quote is never closed.')"
-    start = f"coalesce({identifier(names[0])}, '')"
-    # Spark lets an open quote in the last field take in the rest of the file; the field then ends in a whole record.
-    last = identifier(names[-1])
-    swallowed = rf"endswith({last}, '\n') AND size(split(substring_index({last}, '\n', -2), ',')) = {len(names)}"
-    return f"""CASE WHEN {swallowed} THEN {unclosed}
-                    WHEN {_MALFORMED} IS NULL THEN true
-                    WHEN {has_unclosed_quote(record)} THEN {unclosed}
-                    WHEN size({split_fields(record)}) > {len(names)} THEN raise_error(concat('{overlong}', {start}))
-                    ELSE true END"""
 
+def _given_line_no(headers: list[str], header: str) -> str:
+    if header not in headers:
+        raise MissingColumnError(f"No column is headed {header}.")
+    given = f"try_cast(get(fields, {headers.index(header)}) AS BIGINT)"
+    return f"coalesce({given}, {_malformed('a record lacks its line number')}) AS {LINE_NO}"
 
-def _with_line_no(rows: DataFrame) -> DataFrame:
-    """Number rows by file, then by split, then by their place in the task, without a shuffle.
 
-    A task holds fewer rows than a split holds bytes, so adding the two never overtakes the next split.
-    """
-    files = sorted(path.rsplit("/", 1)[-1] for path in rows.inputFiles())
-    if len(files) > MAX_FILES or len(set(files)) < len(files):
-        raise UnreadableDatasetError(f"a dataset takes at most {MAX_FILES} files, all in one folder")
-    placed = rows.selectExpr(
-        "*",
-        "_metadata.file_name AS _file",
-        "_metadata.file_block_start + (monotonically_increasing_id() & (shiftleft(1L, 33) - 1)) AS _place",
-    )
-    if len(files) == 1:
-        return placed.withColumnRenamed("_place", LINE_NO)
-    ranks = rows.sparkSession.createDataFrame(list(enumerate(files)), "_rank long, _file string")
-    return placed.join(F.broadcast(ranks), "_file", "left").selectExpr(
-        "*", f"shiftleft(_rank, {_PLACE_BITS}) + _place AS {LINE_NO}"
-    )
+def _malformed(cause: str) -> str:
+    return f"raise_error(concat({literals([MALFORMED_CSV, cause])}, '. See line ', line_no))"

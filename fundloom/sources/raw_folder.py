@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.functions.sql import identifier
 from fundloom.session import side_by_side
 from fundloom.sources import storage
-from fundloom.sources.csv_files import read_csv
+from fundloom.sources.csv_files import malformation, read_csv
 from fundloom.sources.landed_files import read_delivered_folders, read_payload_files
-from fundloom.sources.roles import KIND_OF_STEM, LINE_NO, MissingColumnError
+from fundloom.sources.roles import KIND_OF_STEM, LINE_NO, MissingColumnError, assign_roles
+
+log = logging.getLogger(__name__)
 
 CORE_DATASETS = ("fund_master", "investor_transactions", "nav_history", "scheme_performance")
 
-# Set this to false if no CSV field holds a line break. Spark can then split a large file over many tasks.
-MULTI_LINE_SETTING = "spark.fundloom.csv.multiLine"
+# Corrections to the binding of columns by keyword, such as {"nav_history.nav": "Closing Price"}.
+Overrides = Mapping[str, str] | None
 
 
 class RawFolder:
     """Finds each dataset as `NAME.parquet` or else as `NAME.csv`; either may be a file or a folder of files.
 
     A dataset is read as text columns plus `line_no`, its order of arrival. Parquet has no order of its own,
-    so it must bring that column along.
+    so it must bring that column along. A CSV column is taken for it only if `overrides` say so.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, overrides: Overrides = None):
         self.spark = spark
         self.path = str(path)
+        self.overrides: dict[str, dict[str, str]] = {name: {} for name in CORE_DATASETS}
+        for target, header in (overrides or {}).items():
+            name, _, role = target.partition(".")
+            if name not in CORE_DATASETS or not role:
+                raise ValueError(f"An override must be for DATASET.ROLE, not {target}.")
+            self.overrides[name][role] = header
 
     def has(self, name: str) -> bool:
         """Whether the folder holds this dataset."""
@@ -42,16 +51,39 @@ class RawFolder:
 
     def dataset(self, name: str) -> DataFrame:
         """The raw rows of one dataset."""
+        roles = dict(self.overrides.get(name, {}))
         if self._has_parquet(name):
-            return _as_text(self._table(name))
+            return _as_text(assign_roles(self._table(name), roles))
         if (stem := self._csv_stem(name)) is None:
             raise FileNotFoundError(f"{self.path} holds no dataset {name}.")
-        multi_line = self.spark.conf.get(MULTI_LINE_SETTING, "true").lower() == "true"
-        return read_csv(self.spark, storage.child(self.path, f"{stem}.csv"), multi_line)
+        raw = read_csv(self.spark, storage.child(self.path, f"{stem}.csv"), roles.pop(LINE_NO, None))
+        return assign_roles(raw, roles)
 
     def datasets(self, names: Sequence[str] = CORE_DATASETS) -> dict[str, DataFrame]:
-        """Several datasets by name. Opening one reads its header, so all are opened at once."""
-        return dict(zip(names, side_by_side(self.spark, *(partial(self.dataset, name) for name in names))))
+        """Those of the named datasets that the folder holds, opened side by side."""
+        present = [name for name in names if self.has(name)]
+        if not present:
+            raise FileNotFoundError(f"{self.path} holds none of {', '.join(names)}.")
+        return dict(zip(present, side_by_side(self.spark, *(partial(self.dataset, name) for name in present))))
+
+    def all_datasets(self) -> dict[str, DataFrame]:
+        """Every dataset of `names`. One that is malformed is left out with a notice, and stops no other."""
+
+        def readable(name: str) -> DataFrame | None:
+            try:
+                raw = self.dataset(name)
+                if not self._has_parquet(name):
+                    raw.count()
+            except Exception as error:
+                log.warning("%s.csv is left out: %s.", name, malformation(error))
+                return None
+            return raw
+
+        names = self.names()
+        opened = zip(names, side_by_side(self.spark, *(partial(readable, name) for name in names)))
+        if not (datasets := {name: raw for name, raw in opened if raw is not None}):
+            raise FileNotFoundError(f"{self.path} holds no readable dataset.")
+        return datasets
 
     def schemes(self) -> DataFrame:
         """The `scheme_name` and `scheme_code` of each scheme to take from the price feed."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -77,18 +77,14 @@ def role_position(headers: str, role: Role) -> str:
     return f"int(coalesce({', '.join(places)}))"
 
 
-def bind_roles(
-    headers: Sequence[str], roles: Sequence[Role], overrides: Mapping[str, str] | None = None
-) -> dict[str, str]:
+def bind_roles(headers: Sequence[str], roles: Sequence[Role]) -> dict[str, str]:
     """Map role names to the headers of one dataset, giving no column two roles.
 
-    `overrides` come first, then headers that spell a role or one of its keywords, then headers that merely
-    contain a keyword. Case is ignored, and `_`, `-` and space count alike.
+    Headers that spell a role or one of its keywords come first, then headers that merely contain a keyword.
+    Case is ignored, and `_`, `-` and space count alike.
     """
-    bound = dict(overrides or {})
-    if unknown := set(bound.values()) - set(headers):
-        raise MissingColumnError(f"No column is headed {', '.join(sorted(unknown))}.")
-    free = {header: _plain(header) for header in headers if header not in bound.values()}
+    bound: dict[str, str] = {}
+    free = {header: _plain(header) for header in headers}
     for exact in (True, False):
         for role in (role for role in roles if role.name not in bound):
             words = map(_plain, (role.name, *role.keywords) if exact else role.keywords)
@@ -101,9 +97,19 @@ def bind_roles(
     return bound
 
 
-def conform(raw: DataFrame, roles: Sequence[Role], overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """Rename a dataset's columns to their roles. Unbound roles become null columns; other columns stay."""
-    bound = bind_roles([name for name in raw.columns if name != LINE_NO], roles, overrides)
+def assign_roles(raw: DataFrame, headers_by_role: Mapping[str, str]) -> DataFrame:
+    """Name the given columns after their roles, and any namesake otherwise, so that they are the ones bound."""
+    if unknown := set(headers_by_role.values()) - set(raw.columns):
+        raise MissingColumnError(f"No column is headed {', '.join(sorted(unknown))}.")
+    taken = set(map(_plain, headers_by_role))
+    names = {name: f"{name}_unused" for name in raw.columns if _plain(name) in taken}
+    names |= {header: role for role, header in headers_by_role.items()}
+    return raw.toDF(*(names.get(name, name) for name in raw.columns)) if names else raw
+
+
+def conform(raw: DataFrame, roles: Sequence[Role], reserved: Collection[str] = ()) -> DataFrame:
+    """Rename a dataset's columns to their roles. Unbound roles become null; other and `reserved` columns stay."""
+    bound = bind_roles([name for name in raw.columns if name != LINE_NO and name not in reserved], roles)
     role_of = {header: role for role, header in bound.items()}
     names = [role_of.get(name, f"{name}_unused" if name.lower() in bound else name) for name in raw.columns]
     renamed = raw if names == raw.columns else raw.toDF(*names)

@@ -17,6 +17,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def percent_decoded(text: str) -> str:
+    """The SQL expression for `text` with its percent escapes undone, or unchanged if they are invalid."""
+    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -42,13 +47,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is absent, and return its full URI."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder if it is absent."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full URI of `path`."""
+    file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri_of(spark: SparkSession, path: str) -> str:
+    """The URI under which PyArrow's file systems find `path`."""
+    return re.sub(r"^s3[an]:", "s3:", uri_of(spark, path))
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, or of some file with content below a folder."""
+    file_system, location = _locate(spark, path)
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        if (status := files.next()).getLen():
+            stream = file_system.open(status.getPath())
+            try:
+                return bytes(stream.readNBytes(count))
+            finally:
+                stream.close()
+    return b""
+
+
 def discard_on_exit(spark: SparkSession, work_folder: str) -> None:
     """Have a folder that this run created for itself removed when the application ends."""
     file_system, location = _locate(spark, work_folder)
