@@ -1,20 +1,40 @@
-"""Small files that land whole, feed payloads and delivered folders, as tables with one row per file."""
+"""Small files that land whole, feed payloads and delivered folders, as tables with one row per file.
+
+Spark's own readers give no row for an empty file and pass over names that start with `_` or `.`. These must be
+reported too, so tasks list the subfolders and read the files through PyArrow's file systems.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom.functions.arrow import shipped
 from fundloom.functions.sql import literal
-from fundloom.sources.storage import escape_glob
+from fundloom.sources import storage
+from fundloom.sources.named_files import CONTINUED
+
+_ENTRIES = "path string, modified long, is_file boolean"
+_ENTRIES_AT_ONCE = 10_000
+_FILES_AT_ONCE = 16
+# The checksums that Hadoop's local file system puts beside the files it writes.
+_CHECKSUMS = ".*.crc"
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files named `nav_CODE.json` or `CODE.json` as landed payloads, fetched when they were last modified."""
-    code = f"""regexp_extract(path, {literal(r"/(?:nav_)?([^/]*)[.]json$")}, 1)"""
+    name = f"substring_index(replace(path, '{CONTINUED}', ''), '/', -1)"
+    code = f"regexp_extract({name}, {literal('(?s)^(?:nav_)?(.*)[.]json')}, 1)"
     return _whole_files(spark, folder, "*.json").selectExpr(
-        "xxhash64(path, modificationTime) AS fetch_id",
-        f"{_percent_decoded(code)} AS scheme_code",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS fetched_at",
+        "xxhash64(path, modified) AS fetch_id",
+        f"{storage.percent_decoded(code)} AS scheme_code",
+        "CAST(timestamp_micros(modified) AS TIMESTAMP_NTZ) AS fetched_at",
         "200 AS http_status",
         "content AS body",
     )
@@ -24,22 +44,52 @@ def read_delivered_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below `folder` as a delivered file; files in the same subfolder form one delivery."""
     return _whole_files(spark, folder, "*").selectExpr(
         "xxhash64(path) AS file_id",
-        "xxhash64(regexp_replace(path, '/[^/]*$', '')) AS delivery_id",
+        "xxhash64(regexp_replace(path, '[^/]*$', '')) AS delivery_id",
         "substring_index(path, '/', -1) AS file_name",
         "content",
     )
 
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """`path`, `modificationTime` and text `content` of each file below `folder`."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    files = reader.load(escape_glob(str(folder)))
-    # Spark lists empty files but reads no row from them, so they are added from its listing.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    paths = listed.selectExpr(f"replace({_percent_decoded('uri')}, ':///', ':/') AS path")
-    empty = paths.join(files, "path", "left_anti").selectExpr("path", "timestamp_seconds(0)", "''")
-    return files.selectExpr("path", "modificationTime", "make_valid_utf8(string(content)) AS content").union(empty)
-
-
-def _percent_decoded(text: str) -> str:
-    return f"coalesce(try_url_decode(replace({text}, '+', '%2B')), {text})"
+    """The `path` below `folder`, the time `modified` and the text `content` of each file whose name fits."""
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    uri, tasks = storage.arrow_uri_of(spark, folder), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "0L AS modified", "false AS is_file")
+    for recursive in (False, True):
+        entries = entries.mapInArrow(partial(shipped(_open_folders), uri, pattern, recursive), _ENTRIES)
+        entries = entries.repartition(tasks, "path")
+    files = entries.mapInArrow(partial(_read_files, uri), "path string, modified long, content binary")
+    return files.selectExpr("path", "modified", "make_valid_utf8(string(content)) AS content")
+
+
+def _open_folders(uri: str, pattern: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace every folder by what lies directly in it or, if `recursive`, by all files below it."""
+    file_system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        yield batch.filter(batch["is_file"])
+        for folder in (entry["path"] for entry in batch.to_pylist() if not entry["is_file"]):
+            wanted = (
+                (info.path.removeprefix(root).lstrip("/"), (info.mtime_ns or 0) // 1000, info.is_file)
+                for info in file_system.get_file_info(FileSelector(f"{root}/{folder}", recursive=recursive))
+                if (_fits(info.base_name, pattern) if info.is_file else not recursive)
+            )
+            for entries in batched(wanted, _ENTRIES_AT_ONCE):
+                yield pa.record_batch(list(map(list, zip(*entries))), schema=batch.schema)
+
+
+def _fits(name: str, pattern: str) -> bool:
+    return fnmatchcase(name, pattern) and not fnmatchcase(name, _CHECKSUMS)
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+
+    def content(path: str) -> bytes:
+        with file_system.open_input_stream(f"{root}/{path}", compression=None) as file:
+            return file.read()
+
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_AT_ONCE):
+            files = batch.slice(start, _FILES_AT_ONCE).drop_columns("is_file")
+            yield files.append_column("content", pa.array(map(content, files["path"].to_pylist()), pa.binary()))

@@ -7,7 +7,6 @@ PyArrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,8 +17,9 @@ from pyspark.sql import DataFrame
 from fundloom.functions.arrow import shipped
 from fundloom.sources import storage
 
-# File systems take names of 255 bytes.
-_MAX_STEM_BYTES = 240
+# File systems take names of 255 bytes. A longer stem goes on below a folder whose name ends like this.
+CONTINUED = "+/"
+_MAX_PART_BYTES = 240
 
 
 def name_part(text: str) -> str:
@@ -30,19 +30,30 @@ def name_part(text: str) -> str:
 def write_named_files(files: DataFrame, folder: str) -> None:
     """Create or overwrite `folder/STEM.EXTENSION` with the `text` of each row. Other files are left alone.
 
-    Stems must be distinct. One that is too long is cut and given its hash. A task that is lost or stopped
-    midway does no lasting harm, since its next attempt writes the same files again in full.
+    Stems must be distinct. They are kept whole, as `relative_path` says. A task that is lost or stopped midway
+    does no lasting harm, since its next attempt writes the same files again in full.
     """
-    fitting = f"if(octet_length(stem) > {_MAX_STEM_BYTES}, concat(left(stem, 50), '-', md5(stem)), stem)"
-    named = files.selectExpr(f"concat(replace({fitting}, '/', '%2F'), '.', extension) AS name", "text")
-    uri = re.sub(r"^s3[an]:", "s3:", storage.make_folder(files.sparkSession, folder))
-    named.mapInArrow(partial(shipped(_write_batches), uri), "name string").write.format("noop").mode("append").save()
+    storage.make_folder(files.sparkSession, folder)
+    write = partial(shipped(_write_batches), storage.arrow_uri_of(files.sparkSession, folder))
+    files.mapInArrow(write, "stem string").write.format("noop").mode("append").save()
+
+
+def relative_path(stem: str, extension: str) -> str:
+    """Where a file lies in its folder. Taking every `CONTINUED` out of the path gives its whole name."""
+    parts, rest = [], stem.replace("/", "%2F")
+    while rest:
+        parts.append(rest[:_MAX_PART_BYTES].encode()[:_MAX_PART_BYTES].decode(errors="ignore"))
+        rest = rest[len(parts[-1]) :]
+    return f"{CONTINUED.join(parts)}.{extension}"
 
 
 def _write_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(uri)
     for batch in batches:
-        for name, text in zip(batch["name"].to_pylist(), batch["text"]):
-            with file_system.open_output_stream(f"{folder}/{name}", compression=None) as file:
+        for stem, extension, text in zip(batch["stem"].to_pylist(), batch["extension"].to_pylist(), batch["text"]):
+            path = relative_path(stem, extension)
+            if parent := path.rpartition("/")[0]:
+                file_system.create_dir(f"{folder}/{parent}")
+            with file_system.open_output_stream(f"{folder}/{path}", compression=None) as file:
                 file.write(text.as_buffer())
-        yield batch.select(["name"])
+        yield batch.select(["stem"])
