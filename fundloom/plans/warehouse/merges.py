@@ -2,50 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundloom.operators.joins import join_skewed
 from fundloom.operators.running import MAX_GROUP_ROWS, Running, Scan, scan_groups
-from fundloom.operators.series import fill_daily, refill_daily
 from fundloom.plans.cleaning.master import FUND_ATTRIBUTES
 from fundloom.plans.cleaning.prices import FUND, FUND_DAY
-from fundloom.session import materialize
+from fundloom.plans.warehouse.fund_days import DailyNavTable, fund_bucket
+from fundloom.plans.warehouse.star import source_of
 from fundloom.sources.tables import UpsertTable
 
 
-def revised_days(table: UpsertTable, arrivals: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """The rows of a stored daily NAV table that `arrivals` add or change, as in `refill_daily`.
-
-    A fund's days before its first arrival cannot change, so a batch of new days works on one stored row per fund.
-    """
-    arrivals = materialize(arrivals)
-    first_arrivals = arrivals.groupBy(*FUND).agg(F.min("date").alias("first_arrival"))
-    last_days = table.written_keys().groupBy(*FUND).agg(F.max("date").alias("last_day"))
-    since = "least(first_arrival, last_day) AS since"
-    starts = materialize(first_arrivals.join(last_days, FUND).selectExpr(*FUND, since))
-    stored = table.read(lambda rows: rows.join(starts, FUND).where("date >= since"))
-    return refill_daily(stored.select(*arrivals.columns, "observed_on"), arrivals, FUND, ["nav"], order)
-
-
 class DailyPrices:
-    """The stored daily NAV, loaded from the price history and corrected by the feed.
+    """The stored daily NAV, kept up from the price history and corrected by the feed, which outranks it.
 
     Each row records the table version that wrote it, and the `outcome` of that write for its price.
     """
 
-    COLUMNS = "amfi_code string, date date, nav double, origin string, observed_on date, outcome string, version bigint"
-
     def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, self.COLUMNS, FUND_DAY)
+        self.table = DailyNavTable(spark, path, "origin string, source string, outcome string, version bigint")
 
-    def load_history(self, observations: DataFrame) -> None:
-        """Fill the table from the history, unless an earlier run has done so."""
-        if self.table.next_version() == 0:
-            daily = fill_daily(observations.selectExpr(*FUND_DAY, "nav", "'history' AS origin"), FUND, ["nav"])
-            self.table.upsert(daily.selectExpr("*", "'inserted' AS outcome", "0 AS version"))
+    def merge_history(self, observations: DataFrame) -> None:
+        """Take in the history's new and corrected observations."""
+        self._merge(observations.selectExpr(*FUND_DAY, "nav", "'history' AS origin", source_of(observations)))
 
     def merge_feed(self, feed_observations: DataFrame) -> DataFrame:
         """Let feed prices replace or add observations, and refill the days after them.
@@ -53,19 +32,26 @@ class DailyPrices:
         Only rows that change are written. Returns the whole table with each row's `origin` (feed, history
         or filled) and the `outcome` of this merge for its price (inserted, updated or unchanged).
         """
-        version = self.table.next_version()
-        changes = revised_days(self.table, feed_observations.selectExpr(*FUND_DAY, "nav", "'feed' AS origin"))
-        outcome = """CASE WHEN previous IS NULL THEN 'inserted'
-                          WHEN previous.nav != nav THEN 'updated'
-                          ELSE 'unchanged' END"""
-        self.table.upsert(changes.selectExpr("*", f"{outcome} AS outcome", f"{version} AS version"), version)
-        return self.table.read().selectExpr(
+        version = self._merge(feed_observations.selectExpr(*FUND_DAY, "nav", "'feed' AS origin", "'feed' AS source"))
+        return self.table.days().selectExpr(
             *FUND_DAY,
             "nav",
             "coalesce(origin, 'filled') AS origin",
             f"if(version = {version}, outcome, 'unchanged') AS outcome",
         )
 
+    def observations(self) -> DataFrame:
+        """The days that are not filled, each with its price and `source`."""
+        return self.table.days().where("date = observed_on").select(*FUND_DAY, "nav", "source")
+
+    def _merge(self, arrivals: DataFrame) -> int:
+        version = self.table.next_version()
+        outcome = """CASE WHEN previous IS NULL THEN 'inserted'
+                          WHEN previous.nav != nav THEN 'updated'
+                          ELSE 'unchanged' END"""
+        self.table.merge(arrivals, version, ["origin = 'feed'"], f"{outcome} AS outcome", f"{version} AS version")
+        return version
+
 
 class FundVersions:
     """A fund dimension that keeps one row per state that a fund's attributes went through."""
@@ -73,7 +59,7 @@ class FundVersions:
     def __init__(self, spark: SparkSession, path: str):
         attributes = "".join(f"{name} string, " for name in FUND_ATTRIBUTES)
         columns = f"amfi_code string, version int, {attributes}from_line bigint, to_line bigint, is_current boolean"
-        self.table = UpsertTable(spark, path, columns, ["amfi_code", "version"])
+        self.table = UpsertTable(spark, path, columns, ["amfi_code", "version"], fund_bucket(spark))
 
     def merge(self, master: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
         """Merge the next batch of master rows and return all versions.
@@ -84,7 +70,8 @@ class FundVersions:
         attributes = f"struct({', '.join(FUND_ATTRIBUTES)}) AS attributes"
         batch = master.where("amfi_code IS NOT NULL").selectExpr("amfi_code", "line_no", attributes)
         codes = batch.select(*FUND).distinct()
-        current = self.table.read(lambda rows: rows.join(codes, FUND, "left_semi")).where("is_current")
+        stored = self.table.read(self.table.partitions_of(codes), lambda rows: rows.join(codes, FUND, "left_semi"))
+        current = stored.where("is_current")
         fresh = (
             join_skewed(batch, current.select("amfi_code", "from_line"), FUND, "left")
             .where("from_line IS NULL OR line_no > from_line")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators.rows import keep_last
 from fundloom.sources import storage
 
+_MANIFEST = "_MANIFEST"
 _COMMITTED = "_COMMITTED"
-_PART_NAME = re.compile(r"(\d+)-(full|changes)-[0-9a-f]+")
+_VERSION_FOLDER = re.compile(r"(\d+)-[0-9a-f]+")
+
+# The folders that hold each partition's rows, oldest first.
+Layers = dict[str, list[str]]
 
 
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
@@ -28,21 +31,16 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT entry.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS entry) WHERE false")
 
 
-@dataclass(frozen=True)
-class _Part:
-    version: int
-    path: str
-
-
 class UpsertTable:
-    """A keyed Parquet table for one writer: a full copy, plus a folder of changed rows per later upsert.
+    """A keyed, partitioned Parquet table for one writer. A partition is a full copy plus a few sets of changes.
 
-    An upsert costs as much as its rows, however large the table is and however old the rows it corrects.
-    After `max_change_sets` of them the next one writes a full copy again, which keeps reads cheap. A folder
-    counts only once its commit marker exists, so a stopped write leaves the table as it was. Nothing is
-    altered or deleted: a frame from `read` stays valid, and `obsolete_folders` lists what may be cleared.
+    An upsert writes only its own rows. Of the partitions that it touches, those that then have more than
+    `max_change_sets` are written out in full again; no other is read. An upsert counts only once its commit marker
+    exists, so a stopped write leaves the table as it was. Nothing is altered or deleted: a frame from `read` stays
+    valid, and `obsolete_folders` lists what may be cleared.
 
-    Of two rows with one key, the greater by `order` wins, and then the one written later.
+    `partition` is an integer expression on the keys with a bounded number of values. Of two rows with one key,
+    the greater by `order` wins, and then the one written later.
     """
 
     def __init__(
@@ -51,6 +49,7 @@ class UpsertTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        partition: str,
         order: Sequence[str] = (),
         max_change_sets: int = 16,
     ):
@@ -58,22 +57,24 @@ class UpsertTable:
         self.path = str(path)
         self.schema = schema
         self.keys = list(keys)
+        self.partition = partition
         self.order = list(order)
         self.max_change_sets = max_change_sets
 
     def next_version(self) -> int:
         """One more than the version of the last upsert; 0 for a new table."""
-        parts = self._live_parts()
-        return parts[-1].version + 1 if parts else 0
+        return self._last_commit()[0] + 1
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows, or those that `only` keeps. It must go by keys alone, and runs before rows are merged."""
-        return self._combine([only(self._rows(part)) for part in self._live_parts()])
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that `rows` would lie in."""
+        return {row[0] for row in rows.selectExpr(f"string({self.partition})").distinct().collect()}
 
-    def written_keys(self) -> DataFrame:
-        """All keys, some more than once. Unlike `read`, this is a plain scan."""
-        layers = map(self._rows, self._live_parts())
-        return reduce(DataFrame.union, layers, empty_table(self.spark, self.schema)).select(*self.keys)
+    def read(
+        self, partitions: Collection[str] | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows of all or some `partitions`. `only` narrows them by key before changes are applied."""
+        layers = self._last_commit()[1]
+        return self._merged([layers[name] for name in layers if partitions is None or name in partitions], only)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace `rows`, at most one per key.
@@ -81,54 +82,67 @@ class UpsertTable:
         A stream passes its batch number as `version`. If that is the version last stored, the batch is a replay
         and is skipped. An older one means that the stream has lost its checkpoint, and is refused.
         """
-        parts = self._live_parts()
-        current = parts[-1].version if parts else -1
+        current, layers = self._last_commit()
         version = current + 1 if version is None else version
         if version < current:
             raise ValueError(f"{self.path} is at version {current} and cannot take version {version}.")
         if version == current:
             return
-        rows = rows.to(empty_table(self.spark, self.schema).schema)
-        full = not parts or len(parts) > self.max_change_sets
-        if full:
-            rows = self._combine([*map(self._rows, parts), rows])
-        folder = storage.child(self.path, f"{version:012d}-{'full' if full else 'changes'}-{uuid.uuid4().hex[:12]}")
-        rows.write.parquet(folder)
-        storage.write_text(self.spark, storage.child(folder, _COMMITTED))
+        folder = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+        changes = self._write(rows.to(empty_table(self.spark, self.schema).schema), version, f"{folder}/changes")
+        layers |= {name: layers.get(name, []) + written for name, written in changes.items()}
+        if crowded := [layers[name] for name in changes if len(layers[name]) > 1 + self.max_change_sets]:
+            layers |= self._write(self._merged(crowded), version, f"{folder}/full")
+        manifest = json.dumps({"partition": self.partition, "layers": layers})
+        storage.write_text(self.spark, self._inside(f"{folder}/{_MANIFEST}"), manifest)
+        storage.write_text(self.spark, self._inside(f"{folder}/{_COMMITTED}"))
 
     def obsolete_folders(self) -> list[str]:
-        """Folders older than the last full copy. No later `read` needs them."""
-        parts = self._live_parts()
-        paths = [storage.child(self.path, name) for name in self._folder_names()]
-        return [path for path in paths if parts and path < parts[0].path]
-
-    def _folder_names(self) -> list[str]:
-        return [name for name in storage.list_names(self.spark, self.path) if _PART_NAME.fullmatch(name)]
-
-    def _live_parts(self) -> list[_Part]:
-        """The last committed full copy and the committed changes since, oldest first."""
-        parts: list[_Part] = []
-        for name in reversed(self._folder_names()):
-            path = storage.child(self.path, name)
-            if storage.exists(self.spark, storage.child(path, _COMMITTED)):
-                version, kind = _PART_NAME.fullmatch(name).groups()
-                parts.insert(0, _Part(int(version), path))
-                if kind == "full":
-                    break
-        return parts
-
-    def _rows(self, part: _Part) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(part.path)
-
-    def _combine(self, layers: list[DataFrame]) -> DataFrame:
-        """Lay change sets over a full copy, of which only the rows with a changed key take part in the contest."""
-        if len(layers) < 2:
-            return layers[0] if layers else empty_table(self.spark, self.schema)
-        full, *later = (rows.selectExpr("*", f"{age} AS _layer") for age, rows in enumerate(layers))
-        changes = reduce(DataFrame.unionByName, later)
+        """The folders of earlier upserts that no later `read` needs."""
+        current, layers = self._last_commit()
+        needed = {path.partition("/")[0] for paths in layers.values() for path in paths}
+        return [self._inside(name) for version, name in self._versions() if version < current and name not in needed]
+
+    def _inside(self, relative: str) -> str:
+        return storage.child(self.path, relative)
+
+    def _versions(self) -> list[tuple[int, str]]:
+        matches = map(_VERSION_FOLDER.fullmatch, storage.list_names(self.spark, self.path))
+        return [(int(match[1]), match[0]) for match in matches if match]
+
+    def _last_commit(self) -> tuple[int, Layers]:
+        for version, name in reversed(self._versions()):
+            if storage.exists(self.spark, self._inside(f"{name}/{_COMMITTED}")):
+                manifest = json.loads(storage.read_text(self.spark, self._inside(f"{name}/{_MANIFEST}")))
+                if manifest["partition"] != self.partition:
+                    raise ValueError(f"{self.path} is partitioned by {manifest['partition']}.")
+                return version, manifest["layers"]
+        return -1, {}
+
+    def _write(self, rows: DataFrame, version: int, folder: str) -> Layers:
+        """Rows are sorted by key, so that a filter on it skips most of even a large partition."""
+        placed = rows.selectExpr("*", f"{version}L AS _version", f"{self.partition} AS partition")
+        ordered = placed.hint("rebalance", "partition").sortWithinPartitions("partition", *self.keys)
+        ordered.write.partitionBy("partition").parquet(self._inside(folder))
+        names = (name for name in storage.list_names(self.spark, self._inside(folder)) if "=" in name)
+        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
+
+    def _merged(
+        self, partitions: list[list[str]], only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Lay change sets over full copies, of which only the rows with a changed key take part in the contest."""
+        full = only(self._scan([paths[0] for paths in partitions]))
+        if not (later := [path for paths in partitions for path in paths[1:]]):
+            return full.drop("_version")
+        changes = only(self._scan(later))
         changed_keys = changes.select(*self.keys)
         if self.order:
             changes = changes.unionByName(full.join(changed_keys, self.keys, "left_semi"))
-        if self.order or len(later) > 1:
-            changes = keep_last(changes, self.keys, [*self.order, "_layer"])
-        return full.join(changed_keys, self.keys, "left_anti").unionByName(changes).select(*layers[0].columns)
+        winners = keep_last(changes, self.keys, [*self.order, "_version"])
+        merged = full.join(changed_keys, self.keys, "left_anti").unionByName(winners)
+        return merged.select(*full.columns).drop("_version")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.schema}, _version bigint"
+        paths = (storage.escape_glob(self._inside(folder)) for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths) if folders else empty_table(self.spark, schema)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fundloom.functions.dates import month_number
 from fundloom.functions.sql import exprs
-from fundloom.operators.series import fill_daily
-from fundloom.plans.cleaning.prices import FUND, FUND_DAY, observations, quotes
+from fundloom.plans.cleaning.prices import FUND_DAY, observations, quotes
 from fundloom.plans.feed.payloads import FETCH_ORDER, STATUSES, feed_observations, parse_payloads
-from fundloom.plans.warehouse.merges import revised_days
+from fundloom.plans.warehouse.fund_days import DailyNavTable, FundDayTable
 from fundloom.session import side_by_side
 from fundloom.sources.storage import child
 from fundloom.sources.streams import STREAM_SCHEMAS
@@ -26,19 +25,13 @@ class DailyNavStream(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = "amfi_code string, date date, nav double, line_no bigint, observed_on date"
-        self.table = UpsertTable(spark, child(folder, "daily_nav"), columns, FUND_DAY)
+        self.table = DailyNavTable(spark, child(folder, "daily_nav"), "line_no bigint")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = observations(quotes(batch)).select(*FUND_DAY, "nav", "line_no")
-        if self.table.next_version() == 0:
-            changes = fill_daily(arrivals, FUND, ["nav"])
-        else:
-            changes = revised_days(self.table, arrivals, ["line_no"])
-        self.table.upsert(changes, batch_id)
+        self.table.merge(observations(quotes(batch)).select(*FUND_DAY, "nav", "line_no"), batch_id, ["line_no"])
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("line_no")
+        return self.table.days().drop("line_no")
 
 
 class FeedPriceStream(MergingJob):
@@ -49,10 +42,9 @@ class FeedPriceStream(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = "amfi_code string, date date, nav double, fetch_id bigint, fetched_at timestamp_ntz"
-        self.prices = UpsertTable(spark, child(folder, "prices"), columns, FUND_DAY, FETCH_ORDER)
-        self.rejected = UpsertTable(
-            spark, child(folder, "rejected"), f"{STREAM_SCHEMAS[self.source]}, status string", ["fetch_id"]
-        )
+        self.prices = FundDayTable(spark, child(folder, "prices"), columns, FETCH_ORDER)
+        payload = f"{STREAM_SCHEMAS[self.source]}, status string"
+        self.rejected = UpsertTable(spark, child(folder, "rejected"), payload, FETCH_ORDER, month_number("fetched_at"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_payloads(batch)
@@ -74,16 +66,15 @@ class FeedHealthStream(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = "fetch_id bigint, fetch_date date, status string"
-        self.fetches = UpsertTable(spark, child(folder, "fetches"), columns, ["fetch_date", "fetch_id"])
-        counts = ", ".join(f"n_{name} bigint" for name in ("fetches", *STATUSES))
-        self.days = UpsertTable(spark, child(folder, "daily_counts"), f"fetch_date date, {counts}", ["fetch_date"])
+        keys = ["fetch_date", "fetch_id"]
+        self.fetches = UpsertTable(spark, child(folder, "fetches"), columns, keys, "unix_date(fetch_date)")
+        counts = "fetch_date date, " + ", ".join(f"n_{name} bigint" for name in ("fetches", *STATUSES))
+        self.days = UpsertTable(spark, child(folder, "daily_counts"), counts, ["fetch_date"], "year(fetch_date)")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.selectExpr("*", "CAST(fetched_at AS DATE) AS fetch_date")
         self.fetches.upsert(parse_payloads(dated).select("fetch_id", "fetch_date", "status").distinct(), batch_id)
-        # Only the batch's span of days is counted again. As a plain filter, it lets the scan skip older files.
-        first, last = dated.selectExpr("min(fetch_date)", "max(fetch_date)").first()
-        touched = self.fetches.read().where(F.col("fetch_date").between(first, last))
+        touched = self.fetches.read(self.fetches.partitions_of(dated))
         counts = exprs(
             "count(*) AS n_fetches", *(f"count_if(status = '{status}') AS n_{status}" for status in STATUSES)
         )

@@ -11,9 +11,11 @@ from fundloom.functions.vocabulary import IS_REDEMPTION
 from fundloom.plans.cleaning.prices import FUND, FUND_DAY
 from fundloom.plans.cleaning.transactions import valid_transactions
 from fundloom.plans.warehouse import star
+from fundloom.plans.warehouse.fund_days import FundDayTable
+from fundloom.session import materialize
 from fundloom.sources.storage import child
 from fundloom.sources.streams import STREAM_SCHEMAS
-from fundloom.sources.tables import UpsertTable, empty_table
+from fundloom.sources.tables import empty_table
 from fundloom.streaming.job import MergingJob, StreamJob
 
 # A day is compared with this many days before it, provided that they hold this many redemptions.
@@ -49,10 +51,10 @@ class RedemptionAlertStream(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = "amfi_code string, date date, n_redemptions bigint, amount double, prior_amount double, alert boolean"
-        self.table = UpsertTable(spark, child(folder, "redemption_days"), columns, FUND_DAY)
+        self.table = FundDayTable(spark, child(folder, "redemption_days"), columns)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = (
+        arrivals = materialize(
             valid_transactions(batch)
             .where(f"{IS_REDEMPTION} AND amfi_code IS NOT NULL")
             .selectExpr("amfi_code", "transaction_date AS date", "1L AS n_redemptions", "amount", "true AS arrived")
@@ -61,7 +63,7 @@ class RedemptionAlertStream(MergingJob):
         reach = arrivals.groupBy(*FUND).agg(
             *exprs(f"date_sub(min(date), {ALERT_DAYS}) AS since", f"date_add(max(date), {ALERT_DAYS}) AS until")
         )
-        stored = self.table.read(lambda rows: rows.join(reach, FUND).where("date BETWEEN since AND until"))
+        stored = self.table.read_spans(reach)
         days = (
             arrivals.unionByName(stored.selectExpr(*FUND_DAY, "n_redemptions", "amount", "false AS arrived"))
             .groupBy(*FUND_DAY)

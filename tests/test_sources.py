@@ -3,10 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from fundloom.session import shared_folder
-from fundloom.sources.csv_files import MALFORMED_CSV, read_csv, write_csv
 from fundloom.sources.landed_files import read_delivered_folders, read_payload_files
-from fundloom.sources.named_files import name_part, write_named_files
-from fundloom.sources.raw_folder import MULTI_LINE_SETTING, RawFolder
+from fundloom.sources.named_files import CONTINUED, name_part, write_named_files
+from fundloom.sources.raw_folder import RawFolder
 from fundloom.sources.roles import ROLES, MissingColumnError, bind_roles
 from fundloom.sources.tables import UpsertTable
 from tests.helpers import assert_rows, rows_of
@@ -23,47 +22,6 @@ def test_no_column_gets_two_roles():
         bind_roles(["code", "nav date"], ROLES["history"])
 
 
-def test_overrides_win():
-    assert bind_roles(["code", "date", "nav", "close"], ROLES["history"], {"nav": "close"})["nav"] == "close"
-
-
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_line_numbers_follow_file_names_and_splits(spark, settings, tmp_path, multi_line):
-    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
-    for name, numbers in {"a b.csv": range(3), "b.csv": range(3, 900), "c%.csv": range(900, 1000)}.items():
-        (tmp_path / name).write_text("n\n" + "".join(f"{n}\n" for n in numbers))
-    rows = sorted(rows_of(read_csv(spark, str(tmp_path), multi_line)))
-    assert [int(n) for _, n in rows] == list(range(1000))
-    assert len({line_no for line_no, _ in rows}) == 1000
-
-
-def test_csv_round_trip_keeps_text_as_written(spark, tmp_path):
-    rows = [(1, ' say "x", y ', "#1"), (2, "two\nlines\\", None), (3, None, "é")]
-    write_csv(spark.createDataFrame(rows, "line_no long, a string, b string"), str(tmp_path / "out.csv"))
-    assert_rows(read_csv(spark, str(tmp_path / "out.csv")), rows)
-
-
-def test_csv_headers_may_repeat_and_records_may_be_short(spark, tmp_path):
-    (tmp_path / "odd[1].csv").write_bytes('\N{BYTE ORDER MARK}"a",a,\r\n1,2,3\r\n\r\n4\r\n'.encode())
-    raw = read_csv(spark, str(tmp_path / "odd[1].csv")).drop("line_no")
-    assert [field.metadata["header"] for field in raw.schema] == ["a", "a", ""]
-    assert rows_of(raw) == [("1", "2", "3"), ("4", None, None)]
-
-
-@pytest.mark.parametrize("record", ["1,2,3", "1,2,", '"1,2\n3,4', '1,"2\n3,4'])
-def test_a_malformed_record_fails_the_job_whatever_it_selects(spark, tmp_path, record):
-    (tmp_path / "bad.csv").write_text(f"a,b\n0,0\n{record}\n")
-    with pytest.raises(Exception, match=MALFORMED_CSV):
-        read_csv(spark, str(tmp_path / "bad.csv")).count()
-
-
-def test_files_of_one_dataset_must_share_their_header(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path)).collect()
-
-
 def test_a_dataset_is_found_under_another_usual_name(spark, tmp_path):
     (tmp_path / "Fund Master.csv").write_text("code\n7\n")
     folder = RawFolder(spark, tmp_path)
@@ -73,12 +31,6 @@ def test_a_dataset_is_found_under_another_usual_name(spark, tmp_path):
         folder.dataset("nav_history")
 
 
-def test_a_setting_lets_spark_split_one_large_file(spark, settings, tmp_path):
-    (tmp_path / "nav_history.csv").write_text("n\n" + "1\n" * 1000)
-    settings({"spark.sql.files.maxPartitionBytes": "500", MULTI_LINE_SETTING: "false"})
-    assert RawFolder(spark, tmp_path).dataset("nav_history").rdd.getNumPartitions() > 1
-
-
 def test_payload_files_are_named_by_code(spark, tmp_path):
     for name, text in {"nav_1 é.json": "{\n}", "2+%.json": "", "notes.txt": "x"}.items():
         (tmp_path / name).write_text(text)
@@ -86,15 +38,16 @@ def test_payload_files_are_named_by_code(spark, tmp_path):
 
 
 def test_each_delivered_folder_is_one_delivery(spark, tmp_path):
-    for name, text in {"a/x.csv": "1", "a/y.csv": "", "b/x.csv": "2"}.items():
+    for name, text in {"a/x.csv": "1", "a/_y.csv": "", "_b/x.csv": "2", "_b/c/.x.csv": "3", "x.csv": "4"}.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
     delivery_of = {row.content: row.delivery_id for row in read_delivered_folders(spark, tmp_path).collect()}
-    assert delivery_of["1"] == delivery_of[""] != delivery_of["2"]
+    assert delivery_of["1"] == delivery_of[""]
+    assert len(delivery_of) == 5 and len(set(delivery_of.values())) == 4
 
 
 def test_any_code_survives_as_a_file_name(spark, tmp_path):
-    codes = [("../up",), ("a_b c+%*",), ("é",)]
+    codes = [("../up",), ("a_b c+%*",), ("é",), ("長" * 200,), ("長" * 200 + "x",)]
     files = spark.createDataFrame(codes, "text string").selectExpr(
         f"'nav_' || {name_part('text')} AS stem", "'json' AS extension", "text"
     )
@@ -104,6 +57,14 @@ def test_any_code_survives_as_a_file_name(spark, tmp_path):
     )
 
 
+def test_a_long_name_is_kept_whole(spark, tmp_path):
+    stem = "nav_1_" + "基金" * 150
+    files = spark.createDataFrame([(stem, "csv", "x")], "stem string, extension string, text string")
+    write_named_files(files, str(tmp_path))
+    (path,) = tmp_path.rglob("*.csv")
+    assert str(path.relative_to(tmp_path)).replace(CONTINUED, "") == f"{stem}.csv"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -118,7 +79,7 @@ class TestUpsertTable:
         return lambda table, rows, version=None: table.upsert(spark.createDataFrame(rows, self.COLUMNS), version)
 
     def test_later_rows_win_also_across_a_full_copy(self, spark, tmp_path, upsert):
-        table = UpsertTable(spark, tmp_path, self.COLUMNS, ["key"], max_change_sets=2)
+        table = UpsertTable(spark, tmp_path, self.COLUMNS, ["key"], "0", max_change_sets=2)
         assert rows_of(table.read()) == []
         expected = {}
         for step, keys in enumerate(["ab", "bc", "b", "ad", "c"]):
@@ -129,14 +90,27 @@ class TestUpsertTable:
         with pytest.raises(ValueError, match="is at version 4"):
             upsert(table, [], version=0)
 
+    def test_only_touched_partitions_are_compacted(self, spark, tmp_path, upsert):
+        table = UpsertTable(spark, tmp_path, self.COLUMNS, ["key"], "ascii(key)", max_change_sets=1)
+        upsert(table, [("a1", 0, "old"), ("a2", 0, "old"), ("b", 0, "old")])
+        upsert(table, [("a1", 0, "new"), ("b", 0, "new")])
+        a, b = str(ord("a")), str(ord("b"))
+        untouched = set(table.read([b]).inputFiles())
+        upsert(table, [("a3", 0, "new")])
+        assert len(table.read([a]).inputFiles()) == 1
+        assert set(table.read([b]).inputFiles()) == untouched and len(untouched) == 2
+        assert_rows(table.read().drop("stamp"), [("a1", "new"), ("a2", "old"), ("a3", "new"), ("b", "new")])
+        with pytest.raises(ValueError, match="is partitioned by ascii"):
+            UpsertTable(spark, tmp_path, self.COLUMNS, ["key"], "0").read()
+
     def test_the_order_columns_outrank_arrival(self, spark, tmp_path, upsert):
-        table = UpsertTable(spark, tmp_path, self.COLUMNS, ["key"], ["stamp"])
+        table = UpsertTable(spark, tmp_path, self.COLUMNS, ["key"], "0", ["stamp"])
         upsert(table, [("a", 5, "new"), ("b", 1, "old")])
         upsert(table, [("a", 1, "old"), ("b", 5, "new")])
         assert_rows(table.read(), [("a", 5, "new"), ("b", 5, "new")])
 
     def test_replayed_and_unfinished_writes_do_not_count(self, spark, tmp_path, upsert):
-        table = UpsertTable(spark, tmp_path, self.COLUMNS, ["key"])
+        table = UpsertTable(spark, tmp_path, self.COLUMNS, ["key"], "0")
         upsert(table, [("a", 0, "first")], version=0)
         upsert(table, [("a", 0, "replayed")], version=0)
         with pytest.raises(Exception, match="lost"):

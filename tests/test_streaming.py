@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from fundloom.sources.raw_folder import RawFolder
 from fundloom.sources.streams import STREAM_SCHEMAS, read_stream
+from fundloom.sources.tables import UpsertTable
 from fundloom.streaming.job import MergingJob
 from fundloom.streaming.prices import DailyNavStream, FeedHealthStream, FeedPriceStream
 from fundloom.streaming.queries import stream_redemption_alerts
@@ -78,3 +79,17 @@ def test_late_prices_extend_a_series_at_both_ends_and_lose_to_later_lines(spark,
         row = (line_no, "F", f"{day}-1-2024", nav, None)
         job.merge(spark.createDataFrame([row], STREAM_SCHEMAS["nav_history"]), batch_id)
     assert [row.nav for row in job.result().orderBy("date").collect()] == [1, 1, 1, 4, 4, 4, 7]
+
+
+def test_a_batch_of_one_row_reads_and_writes_only_its_partitions(spark, tmp_path, monkeypatch):
+    job, schema = DailyNavStream(spark, tmp_path), STREAM_SCHEMAS["nav_history"]
+    history = [(n, f"F{n // 2}", ["1-1-2020", "30-6-2024"][n % 2], "1", None) for n in range(80)]
+    job.merge(spark.createDataFrame(history, schema), 0)
+
+    scanned, scan = [], UpsertTable._scan
+    monkeypatch.setattr(UpsertTable, "_scan", lambda table, folders: scanned.extend(folders) or scan(table, folders))
+    job.merge(spark.createDataFrame([(99, "F7", "2-7-2024", "2", None)], schema), 1)
+    assert len(list(tmp_path.glob("daily_nav/*0-*/changes/partition=*"))) > 40
+    assert sorted(folder[-4:] for folder in scanned) == ["2024", "9999"]
+    written = pq.read_table(next(tmp_path.glob("daily_nav/*1-*/changes")))
+    assert sorted(written["date"].to_pylist()) == [date(2024, 7, 1), date(2024, 7, 2), date.max]
