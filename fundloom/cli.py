@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -30,10 +31,12 @@ STREAMS = {
 # How each parameter of a command is given on the command line.
 _PARAMETERS = {
     "data_dir": {"help": "the folder with the raw datasets"},
+    "csv_folder": {"help": "a folder of CSV files to read instead of the delivered ones"},
     "processed": {"help": "the folder for cleaned datasets and summaries"},
     "warehouse": {"help": "the folder of the star schema"},
     "output": {"help": "the folder for exported files"},
     "folder": {"help": "the folder for the stream's tables and checkpoint"},
+    "overrides": {"help": 'the columns of roles, as in \'{"nav_history.nav": "Close"}\'', "type": json.loads},
     "cutoff": {"help": "the month end up to which the model learns", "type": date.fromisoformat},
     "statement": {"help": "a Spark SQL query over the six tables"},
     "url": {"help": "the feed's address, with {code} in place of the scheme code"},

@@ -30,20 +30,23 @@ def fill_daily(series: DataFrame, keys: Sequence[str], carry: Sequence[str]) ->
     `observed_on` is the date of the row that a day stems from. Each row generates the days up to the next
     one, so no calendar is joined and the added rows are never shuffled.
     """
-    others = [name for name in series.columns if name not in (*keys, "date")]
-    return (
-        series.selectExpr("*", f"coalesce(datediff(lead(date) {by_date(keys)}, date), 1) AS _days")
-        .selectExpr("*", "explode(sequence(0, _days - 1)) AS _age")
-        .selectExpr(
-            *keys,
-            "date_add(date, _age) AS date",
-            *(
-                name if name in carry else f"if(_age = 0, {identifier(name)}, NULL) AS {identifier(name)}"
-                for name in others
-            ),
-            "date AS observed_on",
-        )
+    return expand_days(with_days_in_force(series, keys), keys, carry, "date AS observed_on")
+
+
+def with_days_in_force(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first half of `fill_daily`, and the only one that shuffles: each row's `_days` until the next."""
+    return series.selectExpr("*", f"coalesce(datediff(lead(date) {by_date(keys)}, date), 1) AS _days")
+
+
+def expand_days(in_force: DataFrame, keys: Sequence[str], carry: Sequence[str], *more: str) -> DataFrame:
+    """The second half of `fill_daily`: one row per day in force, with `more` expressions on the row it stems from."""
+    others = (
+        name if name in carry else f"if(_age = 0, {identifier(name)}, NULL) AS {identifier(name)}"
+        for name in in_force.columns
+        if name not in (*keys, "date", "_days")
     )
+    days = in_force.selectExpr("*", "explode(sequence(0, _days - 1)) AS _age")
+    return days.selectExpr(*keys, "date_add(date, _age) AS date", *others, *more)
 
 
 def refill_daily(

@@ -10,7 +10,7 @@ from fundloom.functions.sql import identifier
 from fundloom.functions.text import as_code, as_date, as_number
 from fundloom.functions.vocabulary import normalized_expense_ratio, stated_expense_ratio
 from fundloom.operators.rows import computed_once, keep_last
-from fundloom.sources.roles import CODE_KEYWORDS, ROLES, Role, conform
+from fundloom.sources.roles import CODE_KEYWORDS, ROLES, Role, bind_roles, conform
 
 PERFORMANCE_ROLES = (
     *ROLES["performance"],
@@ -28,6 +28,12 @@ def return_columns(names: Iterable[str]) -> list[str]:
     return [name for name in names if any(mark in name.lower() for mark in RETURN_MARKS)]
 
 
+def conform_performance(raw: DataFrame) -> DataFrame:
+    """`conform`, but a return such as `Year to Date Return` or `AUM Growth %` is never taken for another role."""
+    expense = bind_roles(raw.columns, ROLES["performance"])["expense_ratio"]
+    return conform(raw, PERFORMANCE_ROLES, reserved=set(return_columns(raw.columns)) - {expense})
+
+
 def performance_note(any_unreadable: str) -> str:
     """The note that tells whether all returns of a row were numbers."""
     return f"if({any_unreadable}, 'non-numeric return values present', 'ok')"
@@ -35,7 +41,7 @@ def performance_note(any_unreadable: str) -> str:
 
 def typed_performance(raw: DataFrame) -> DataFrame:
     """Every raw row, typed. `expense_ratio_flag` marks a ratio that was a number, but outside the band."""
-    named = conform(raw, PERFORMANCE_ROLES)
+    named = conform_performance(raw)
     returns = [identifier(name) for name in return_columns(named.columns)]
     parsed = named.selectExpr(
         "line_no",

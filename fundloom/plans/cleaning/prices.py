@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from fundloom.functions.sql import identifier, literal
 from fundloom.functions.text import as_code, as_date, as_number, as_written
 from fundloom.operators.rows import computed_once, keep_last
-from fundloom.operators.series import fill_daily
+from fundloom.operators.series import expand_days, with_days_in_force
 from fundloom.sources.roles import ROLES, conform
 
 FUND = ["amfi_code"]
@@ -68,11 +68,20 @@ def stacked_series(observations_by_origin: Mapping[str, DataFrame]) -> DataFrame
 
 
 def daily_nav(observations: DataFrame) -> DataFrame:
-    """One NAV per fund and calendar day of its history, with `observed_on`; other columns are null when filled."""
-    extras = [identifier(name) for name in observations.columns if name not in (*FUND_DAY, "nav", "line_no")]
-    return fill_daily(observations.select(*FUND_DAY, "nav", *extras), FUND, ["nav"])
+    """One NAV per fund and calendar day of its history; other columns are null when filled."""
+    return filled(_in_force(observations))
+
+
+def sorted_prices(observations: DataFrame) -> DataFrame:
+    """The observations by code and date, ready to be `filled`. One shuffle serves both the sort and the fill."""
+    return _in_force(observations.repartitionByRange(*FUND)).sortWithinPartitions(*FUND_DAY)
 
 
-def sorted_daily_nav(observations: DataFrame) -> DataFrame:
-    """The daily NAV by code and date. The fill runs on ranges of codes, so sorting needs no further shuffle."""
-    return daily_nav(observations.repartitionByRange(*FUND)).drop("observed_on").sortWithinPartitions(*FUND_DAY)
+def filled(prices: DataFrame) -> DataFrame:
+    """The daily NAV of `sorted_prices`, in their order and without a shuffle."""
+    return expand_days(prices, FUND, ["nav"])
+
+
+def _in_force(observations: DataFrame) -> DataFrame:
+    extras = [identifier(name) for name in observations.columns if name not in (*FUND_DAY, "nav", "line_no")]
+    return with_days_in_force(observations.select(*FUND_DAY, "nav", *extras), FUND)

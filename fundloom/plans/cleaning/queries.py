@@ -5,37 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.plans.cleaning.outputs import write_cleaned
-from fundloom.plans.cleaning.prices import last_prices, sorted_daily_nav, stacked_series
+from fundloom.plans.cleaning.prices import filled, last_prices, sorted_prices, stacked_series
 from fundloom.plans.cleaning.quarantine import write_quarantine
 from fundloom.plans.cleaning.transactions import sorted_transactions
 from fundloom.plans.inputs import FundData
 from fundloom.session import materialize, new_work_folder
+from fundloom.sources.raw_folder import Overrides
 
 
-def clean_nav_history(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
+def clean_nav_history(
+    spark: SparkSession, data_dir: str, processed: str | None = None, overrides: Overrides = None
+) -> DataFrame:
     """One valid NAV per fund and calendar day, gaps filled forward; written as CSV by code and date."""
-    cleaned = materialize(sorted_daily_nav(FundData(spark, data_dir).observations))
+    cleaned = filled(materialize(sorted_prices(FundData(spark, data_dir, overrides).observations)))
     write_cleaned(cleaned, processed or new_work_folder(spark, "processed"), "nav_history")
     return cleaned
 
 
-def clean_transactions(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, data_dir: str, processed: str | None = None, overrides: Overrides = None
+) -> DataFrame:
     """The valid transactions with standard types and KYC statuses; written as CSV by code and date."""
-    cleaned = materialize(sorted_transactions(FundData(spark, data_dir).dataset("investor_transactions")))
-    write_cleaned(cleaned, processed or new_work_folder(spark, "processed"), "investor_transactions")
+    cleaned = materialize(FundData(spark, data_dir, overrides).transactions)
+    processed = processed or new_work_folder(spark, "processed")
+    write_cleaned(sorted_transactions(cleaned), processed, "investor_transactions")
     return cleaned
 
 
-def clean_performance(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
+def clean_performance(
+    spark: SparkSession, data_dir: str, processed: str | None = None, overrides: Overrides = None
+) -> DataFrame:
     """Every performance row with numeric returns, a normalized expense ratio and flags; written as CSV."""
-    cleaned = FundData(spark, data_dir).performance
+    cleaned = FundData(spark, data_dir, overrides).performance
     write_cleaned(cleaned, processed or new_work_folder(spark, "processed"), "scheme_performance")
     return cleaned.drop("as_of_date", "aum")
 
 
-def quarantine_rejected_rows(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
+def quarantine_rejected_rows(
+    spark: SparkSession, data_dir: str, processed: str | None = None, overrides: Overrides = None
+) -> DataFrame:
     """Every price and transaction row that cleaning drops, with the reason; set aside with its raw values."""
-    data = FundData(spark, data_dir)
+    data = FundData(spark, data_dir, overrides)
     quarantine = write_quarantine(
         data.dataset("nav_history"),
         data.dataset("investor_transactions"),

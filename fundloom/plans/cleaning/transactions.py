@@ -39,24 +39,7 @@ def parse_transactions(raw: DataFrame) -> DataFrame:
 
 def valid_transactions(raw: DataFrame, keys: Sequence[str] = ("line_no",)) -> DataFrame:
     """The valid rows, typed and standardized, identified by `keys`. No shuffle, so it also runs on a stream."""
-    return _standardized(_valid_rows(raw), keys)
-
-
-def sorted_transactions(raw: DataFrame) -> DataFrame:
-    """The valid transactions by code (nulls last), date and arrival. The last key lets a hot fund span many tasks.
-
-    A sort reads its input twice, once for a sample, so the other columns are standardized after it.
-    """
-    ordered = _valid_rows(raw).orderBy(F.asc_nulls_last("amfi_code"), "transaction_date", "line_no")
-    return _standardized(ordered, ["line_no"])
-
-
-def _valid_rows(raw: DataFrame) -> DataFrame:
     valid = parse_transactions(raw).where(f"NOT ({' OR '.join(TRANSACTION_FAULTS.values())})")
-    return valid.withColumn("amfi_code", F.expr(as_code("amfi_code")))
-
-
-def _standardized(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
     return valid.selectExpr(
         *keys,
         "transaction_date",
@@ -64,13 +47,21 @@ def _standardized(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"{standard_transaction_type('transaction_type')} AS transaction_type",
         f"{standard_kyc_status('kyc_status')} AS kyc_status",
         f"{as_written('state')} AS state",
-        "amfi_code",
+        f"{as_code('amfi_code')} AS amfi_code",
         f"{as_written('investor_id')} AS investor_id",
         f"{as_number('units')} AS units",
         f"{as_number('price')} AS price",
     )
 
 
+def sorted_transactions(stored: DataFrame) -> DataFrame:
+    """Valid transactions by code (nulls last), date and arrival. The last key lets a hot fund span many tasks.
+
+    A sort reads its input twice, once for a sample, so the rows should be stored rather than parsed anew.
+    """
+    return stored.orderBy(F.asc_nulls_last("amfi_code"), "transaction_date", "line_no")
+
+
 def attributed(transactions: DataFrame) -> DataFrame:
     """The valid transactions that name both a fund and an investor."""
     return transactions.where("amfi_code IS NOT NULL AND investor_id IS NOT NULL")

@@ -6,6 +6,8 @@ from datetime import date
 import pytest
 
 from fundloom.plans.cleaning import queries
+from fundloom.plans.inputs import FundData
+from fundloom.plans.warehouse import star
 from fundloom.sources.roles import MissingColumnError
 from tests.helpers import assert_rows, csv_rows, rows_of
 
@@ -102,6 +104,31 @@ def test_performance_rows_are_flagged_and_never_dropped(spark, tmp_path):
     assert len(csv_rows(tmp_path / "out" / "scheme_performance_cleaned.csv")) == len(cases)
 
 
+def test_returns_are_never_taken_for_the_date_or_the_aum(spark, tmp_path):
+    header = "Year to Date Return,AUM Growth %,Code,Expense %,Report Date,AUM (m)"
+    (tmp_path / "scheme_performance.csv").write_text(f"{header}\noops,4,A,1,31-01-2024,80\n")
+    rows = FundData(spark, tmp_path).performance
+    assert rows.columns[5:7] == ["Year to Date Return", "AUM Growth %"]
+    assert rows.first()[4:7] == ("non-numeric return values present", None, 4.0)
+    assert rows_of(star.fact_performance(rows).select("date_id", "aum")) == [(20240131, 80.0)]
+
+
+def test_overrides_correct_a_binding_and_no_column_is_lost(spark, tmp_path):
+    rows = ["code,date,NAV,close,observed_on,line_no", "A,1-1-2024,1,2,x,9", "A,1-1-2024,3,4,y,", "A,1-1-2024,,,z,1"]
+    (tmp_path / "nav_history.csv").write_text("\n".join(rows))
+    cleaned = queries.clean_nav_history(spark, str(tmp_path), overrides={"nav_history.nav": "close"})
+    assert cleaned.columns[2:] == ["nav", "NAV_unused", "observed_on", "line_no_6"]
+    assert rows_of(cleaned) == [("A", date(2024, 1, 1), 4.0, "3", "y", None)]
+
+
+def test_an_open_quote_fails_the_cleaner_before_anything_is_written(spark, tmp_path):
+    rows = ["date,amount,type,state", '1-1-2024,5,sip,"Goa', *["1-1-2024,5,sip,Goa"] * 1000, "", ""]
+    (tmp_path / "investor_transactions.csv").write_text("\n".join(rows))
+    with pytest.raises(ValueError, match="a quote is never closed"):
+        queries.clean_transactions(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 @pytest.mark.parametrize(
     ("job", "dataset"),
     [
