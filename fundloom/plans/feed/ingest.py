@@ -6,26 +6,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.arrow import arrow_function
+from fundloom.functions.csv_text import join_fields
+from fundloom.functions.sql import literal
 from fundloom.functions.text import as_date, as_number, as_slug
-from fundloom.operators.rows import keep_last
+from fundloom.operators.joins import broadcast_if_small
+from fundloom.operators.rows import computed_once, keep_last
 from fundloom.plans.feed.payloads import FETCH_ORDER, parse_payloads
-from fundloom.plans.feed.verbatim import csv_exports, element_maps
-from fundloom.session import materialize
+from fundloom.plans.feed.verbatim import element_maps
+from fundloom.session import materialize, stage
 from fundloom.sources.named_files import name_part, write_named_files
 
-_USABLE_BODY = "if(status = 'ok', make_valid_utf8(body), NULL)"
+
+def _listed(opening: str, item: str, closing: str) -> str:
+    return rf"\{opening}{_BLANK}(?:{item}{_BLANK}(?:,{_BLANK}(?!\{closing})|(?=\{closing})))*+\{closing}"
+
+
+def _object(value: str) -> str:
+    return _listed("{", rf"{_STRING}{_BLANK}:{_BLANK}(?:{value})", "}")
+
+
+# An ordinary body is strict JSON with a flat `meta` and then a list of `data` that holds only strings and nulls.
+_BLANK = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SCALAR = rf"{_STRING}|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
+_META = rf'"meta"{_BLANK}:{_BLANK}(?:{_object(_SCALAR)}|{_SCALAR})'
+_DATA = rf'"data"{_BLANK}:{_BLANK}(?=\[{_BLANK}\{{){_listed("[", _object(f"{_STRING}|null"), "]")}'
+_MORE = rf'(?:,{_BLANK}"(?!data")\w*+"{_BLANK}:{_BLANK}(?:{_SCALAR}){_BLANK})*+'
+_BODY = rf"\A{_BLANK}\{{{_BLANK}{_META}{_BLANK},{_BLANK}{_DATA}{_BLANK}{_MORE}\}}{_BLANK}\z"
+_IS_ORDINARY = f"((http_status < 400 AND body RLIKE {literal(_BODY)}) IS TRUE)"
 
 
 def payload_fields(payloads: DataFrame) -> DataFrame:
-    """One row per usable fetch, element and key, with the value as text. No key is left out."""
-    elements = arrow_function(element_maps, "array<map<string, string>>")(F.expr(_USABLE_BODY))
+    """One row per usable fetch, element and key, with the value as text. No key is left out.
+
+    Only fetches that are unusual or landed more than once are shuffled.
+    """
+    repeated = broadcast_if_small(stage(payloads.groupBy("fetch_id").count().where("count > 1")))
+    rows, is_simple = payloads.join(repeated, "fetch_id", "left"), f"count IS NULL AND {_IS_ORDINARY}"
+    others = stage(rows.where(f"NOT ({is_simple})").dropDuplicates(["fetch_id"]))
     return (
-        parse_payloads(payloads.dropDuplicates(["fetch_id"]))
-        .select("fetch_id", "scheme_code", F.posexplode_outer(elements).alias("place", "element"))
+        _read_ordinary(rows.where(is_simple))
+        .unionByName(with_elements(others))
+        .selectExpr("fetch_id", "scheme_code", "posexplode_outer(elements) AS (place, element)")
         .selectExpr("fetch_id", "scheme_code", "place + 1 AS element_no", "explode(element) AS (field, value)")
     )
 
 
+def with_elements(payloads: DataFrame) -> DataFrame:
+    """Add each row's `status` and, if that is ok, its `elements` as maps. Ordinary bodies never leave the JVM."""
+    as_written = arrow_function(element_maps, "array<map<string, string>>")
+    unusual = parse_payloads(payloads.where(f"NOT {_IS_ORDINARY}"))
+    unusual = unusual.withColumn("elements", as_written(F.expr("if(status = 'ok', make_valid_utf8(body), NULL)")))
+    return _read_ordinary(payloads.where(_IS_ORDINARY)).unionByName(unusual)
+
+
 def ingest_feed(schemes: DataFrame, payloads: DataFrame, output: str) -> DataFrame:
     """Validate each listed scheme's latest fetch, archive and export it, and report on every scheme.
 
@@ -54,17 +88,28 @@ def ingest_feed(schemes: DataFrame, payloads: DataFrame, output: str) -> DataFra
     return report.selectExpr(*named.columns, "fetch_id", "coalesce(status, 'missing') AS status", *figures)
 
 
+def _read_ordinary(payloads: DataFrame) -> DataFrame:
+    """Spark keeps both entries of a key that is given twice; here the last one counts."""
+    overruled = "array_contains(slice(map_keys(e), place + 2, size(e)), entry.key)"
+    last_entries = f"map_from_entries(filter(map_entries(e), (entry, place) -> NOT {overruled}))"
+    unique = f"if(size(array_distinct(map_keys(e))) = size(e), e, {last_entries})"
+    elements = f"transform(from_json(body, 'data ARRAY<MAP<STRING, STRING>>').data, e -> {unique})"
+    return payloads.selectExpr("*", "'ok' AS status", f"{elements} AS elements")
+
+
 def _prepared(payloads: DataFrame) -> DataFrame:
     """Each payload's figures for the report, and the texts of its two files; a text is null if none is due."""
-    export = arrow_function(csv_exports, "struct<columns: array<string>, text: string>")
-    return parse_payloads(payloads).withColumn("export", export(F.expr(_USABLE_BODY))).selectExpr(
+    keys = "sort_array(array_distinct(flatten(transform(elements, element -> map_keys(element))))) AS keys"
+    rows = computed_once(computed_once(with_elements(payloads), "elements").selectExpr("*", keys), "keys")
+    records = "array_prepend(transform(elements, element -> transform(keys, key -> element[key])), keys)"
+    return rows.selectExpr(
         "scheme_code",
         "fetch_id",
         "status",
         "bigint(array_size(elements)) AS n_rows",
-        "array_join(export.columns, ',') AS csv_columns",
+        "array_join(keys, ',') AS csv_columns",
         f"{as_date('element_at(elements, -1).date')} AS last_date",
         f"{as_number('element_at(elements, -1).nav')} AS last_nav",
         "if(status IN ('ok', 'no_rows'), body, NULL) AS json_text",
-        "export.text AS csv_text",
+        f"array_join(transform({records}, fields -> {join_fields('fields')}), '') AS csv_text",
     )

@@ -30,6 +30,12 @@ def _strict_json(text: str, schema: str) -> str:
     return f"from_json({text}, '{schema}', map({options}))"
 
 
+def _last_member(key: str) -> str:
+    """The text of a body's member. Of a key given twice the last counts, but a typed read may keep the earlier."""
+    members = f"map_entries({_strict_json('body', 'MAP<STRING, STRING>')})"
+    return f"try_element_at(filter({members}, member -> member.key = '{key}'), -1).value"
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add each row's `status` and, if that is ok, the `date` and `nav` texts of its `elements`.
 
@@ -46,10 +52,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
            AND get(typed.values, 0).meta IS NOT NULL AND get(typed.values, 0).data IS NOT NULL AS regular""",
     )
     any_values = _strict_json("concat('[', body, ',', xxhash64(body), ']')", "ARRAY<STRING>")
-    members = f"map_entries({_strict_json('body', 'MAP<STRING, STRING>')})"
-    # Of a key given twice the last counts, but the typed reader keeps the earlier one if the last does not fit.
-    last_data = f"try_element_at(filter({members}, member -> member.key = 'data'), -1).value"
-    last_elements = _strict_json(f"concat('[', {last_data}, ']')", f"ARRAY<{_ELEMENTS}>")
+    last_elements = _strict_json(f"concat('[', {_last_member('data')}, ']')", f"ARRAY<{_ELEMENTS}>")
     status = f"""CASE
         WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
         WHEN NOT regular AND NOT get({any_values}, 1) <=> string(xxhash64(body)) THEN 'bad_json'
@@ -86,6 +89,24 @@ def feed_observations(parsed: DataFrame) -> DataFrame:
     return keep_last(quotes, FUND_DAY, [*FETCH_ORDER, "place"]).drop("place")
 
 
+def fund_descriptions(payloads: DataFrame, funds: DataFrame) -> DataFrame:
+    """Name, house and category of these funds, from the `meta` of the latest well-formed fetch that has a name.
+
+    Only JSON strings count; any other value gives null.
+    """
+    keys = {"fund_name": "scheme_name", "fund_house": "fund_house", "category": "scheme_category"}
+    wanted = payloads.selectExpr("*", f"{as_code('scheme_code')} AS amfi_code").join(funds, "amfi_code", "left_semi")
+    formed = parse_payloads(wanted).where(f"status IN ('ok', 'no_rows') AND startswith({_last_member('meta')}, '{{')")
+    meta = _strict_json("body", f"meta STRUCT<{', '.join(f'{key}: VARIANT' for key in keys.values())}>")
+    texts = formed.selectExpr("*", f"{meta}.meta AS meta").selectExpr(
+        "amfi_code",
+        *FETCH_ORDER,
+        *(f"if(schema_of_variant(meta.{key}) = 'STRING', string(meta.{key}), NULL) AS {to}" for to, key in keys.items()),
+    )
+    named = computed_once(texts, *keys).where("fund_name IS NOT NULL")
+    return keep_last(named, FUND, FETCH_ORDER).drop("fetched_at")
+
+
 def latest_moves(observations: DataFrame) -> DataFrame:
     """Each fund's newest price by date, the one before it, and the change between them."""
     return (

@@ -1,13 +1,11 @@
 """The fields of a payload's elements exactly as the feed wrote them.
 
 Spark's JSON reader rewrites every value that is no string, turning `12.3400` into `12.34`. An export must not,
-so this one step runs in Python, on bodies that are already known to be valid.
+so the few valid bodies that have such values are read in Python.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import json
 import re
 from collections.abc import Iterator
@@ -15,7 +13,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 _SEPARATOR = re.compile(r"[\s,:]*")
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
 
 def element_maps(bodies: pa.Array) -> pa.Array:
@@ -24,23 +21,7 @@ def element_maps(bodies: pa.Array) -> pa.Array:
     return pa.array(elements, pa.list_(pa.map_(pa.string(), pa.string())))
 
 
-def csv_exports(bodies: pa.Array) -> pa.Array:
-    """For each body, the sorted keys of all its elements as `columns`, and the elements as CSV `text`."""
-    exports = [None if body is None else _as_csv(_elements(body)) for body in bodies.to_pylist()]
-    return pa.array(exports, pa.struct([("columns", pa.list_(pa.string())), ("text", pa.string())]))
-
-
-def _as_csv(elements: list[dict[str, str | None]]) -> dict:
-    columns, text = sorted(set().union(*elements)), io.StringIO()
-    csv.writer(text).writerows([columns, *(map(element.get, columns) for element in elements)])
-    return {"columns": columns, "text": text.getvalue()}
-
-
 def _elements(body: str) -> list[dict[str, str | None]]:
-    elements = json.loads(body, parse_float=str, parse_int=str)["data"]
-    kinds = {type(value) for element in elements for value in element.values()}
-    if kinds <= {str, type(None)} and not _SURROGATE_ESCAPE.search(body):
-        return elements
     return [
         {_encodable(key): _field_text(text) for key, text in _members(element).items()}
         for element in _pieces(_members(body.lstrip())["data"])

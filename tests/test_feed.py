@@ -5,7 +5,11 @@ from datetime import date, datetime
 from unittest.mock import patch
 from urllib.error import HTTPError
 
+import pyarrow as pa
+
 from fundloom.plans.feed import queries
+from fundloom.plans.feed.ingest import with_elements
+from fundloom.plans.inputs import FundData
 from fundloom.sources.feed_client import fetch, land_payloads
 from fundloom.sources.landed_files import read_payload_files
 from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of
@@ -66,6 +70,25 @@ def test_fields_keep_the_text_that_the_feed_wrote(spark, tmp_path):
     assert_rows(queries.flatten_payloads(spark, raw), [(1, "A", 2, *field) for field in fields.items()])
 
 
+def test_bodies_of_strings_never_reach_python(spark, tmp_path, monkeypatch):
+    def refuse(bodies):
+        assert bodies.null_count == len(bodies)
+        return pa.nulls(len(bodies), pa.list_(pa.map_(pa.string(), pa.string())))
+
+    monkeypatch.setattr("fundloom.plans.feed.ingest.element_maps", refuse)
+    body = '{"meta": {"code": 7}, "data": [{}, {"a": "old", "b": null, "a": "\\u00e9\\"]}"}], "status": "SUCCESS"}'
+    fetches = [(1, "A", NOON, 200, body), *[(2, "A", NOON, 200, body)] * 2, (3, "A", NOON, 200, body[:-1])]
+    expected = [(fetch_id, "A", 2, *field) for fetch_id in (1, 2) for field in [("a", 'é"]}'), ("b", None)]]
+    assert_rows(queries.flatten_payloads(spark, raw_folder(tmp_path, nav_payloads=fetches)), expected)
+
+
+def test_unpacking_judges_bodies_as_validation_does(spark, tmp_path):
+    bodies = [(body, status) for status, listed in BODIES.items() for body in listed]
+    bodies += [(body.replace("10.50", '"10.50"'), status) for body, status in bodies if body and body[0] != '"']
+    raw = raw_folder(tmp_path, nav_payloads=[(n, "A", NOON, 200, body) for n, (body, _) in enumerate(bodies)])
+    assert_rows(with_elements(FundData(spark, raw).payloads()).select("body", "status"), bodies)
+
+
 def test_the_latest_price_goes_by_date_and_survives_a_failed_fetch(spark, tmp_path):
     raw = raw_folder(tmp_path, nav_payloads=[(1, "A", NOON, 200, GOOD), (2, "A", NOON, 500, "")])
     assert_rows(
