@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter, methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.operators.numbering import number_rows
 from fundloom.operators.rows import row_counts
 from fundloom.plans.cleaning.outputs import write_cleaned
-from fundloom.plans.cleaning.prices import sorted_daily_nav
+from fundloom.plans.cleaning.prices import filled, sorted_prices
 from fundloom.plans.cleaning.transactions import sorted_transactions
 from fundloom.plans.inputs import FundData
 from fundloom.plans.warehouse import star
 from fundloom.plans.warehouse.schema import FACTS, TABLES
-from fundloom.session import side_by_side
+from fundloom.session import materialize, side_by_side
 from fundloom.sources import storage
 from fundloom.sources.tables import empty_table, replace_table
 
 log = logging.getLogger(__name__)
 
+_COMPLETE = "complete"
+_AUM_KEY = ("amfi_code", "as_of_date")
+
 
 class IncompleteLoadError(RuntimeError):
     """A load is running or was stopped, so the tables may stem from different loads."""
@@ -44,22 +49,38 @@ class Warehouse:
         """Overwrite one table with `rows` in its declared columns and types, and return it as stored."""
         return replace_table(rows.to(self._empty(name).schema), storage.child(self.path, name))
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add `rows` to one table. Columns that they lack are null."""
+        rows.to(self._empty(name).schema).write.mode("append").parquet(storage.child(self.path, name))
+
     def create_if_absent(self, name: str) -> None:
         """Store a typed table without rows, unless one is there."""
         if not storage.exists(self.spark, storage.child(self.path, name)):
             self.replace(name, self._empty(name))
 
-    def mark(self, complete: bool) -> None:
-        """Record that a load has begun or ended."""
-        storage.write_text(self.spark, self._status_file, "complete" if complete else "loading")
+    @contextmanager
+    def changing(self, activity: str) -> Iterator[None]:
+        """Keep the tables closed to readers until a `load` or `merge` has run to its end."""
+        storage.write_text(self.spark, self._status_file, activity)
+        yield
+        storage.write_text(self.spark, self._status_file, _COMPLETE)
+
+    def status(self) -> str | None:
+        """`complete`, the activity that has not finished, or None before the first load."""
+        if storage.exists(self.spark, self._status_file):
+            return storage.read_text(self.spark, self._status_file)
+        return None
 
     def tables(self) -> dict[str, DataFrame]:
         """All six tables of the last load. Each is pinned to its files, so a later load cannot slip in."""
-        marked = storage.exists(self.spark, self._status_file)
-        if marked and storage.read_text(self.spark, self._status_file) != "complete":
-            raise IncompleteLoadError(f"The last load of {self.path} has not finished; run it again.")
+        if (status := self.status()) not in (None, _COMPLETE):
+            raise IncompleteLoadError(f"The last {status} of {self.path} has not finished; run it again.")
         return {name: self.table(name) for name in TABLES}
 
+    def rebuild_calendar(self) -> None:
+        """Replace `dim_date` by the days that the stored facts span."""
+        self.replace("dim_date", star.dim_date([self.table(name) for name in FACTS]))
+
     def open_to_sql(self) -> dict[str, DataFrame]:
         """Register the tables as views under their own names for `spark.sql`, and return these views."""
         for name, table in self.tables().items():
@@ -76,43 +97,50 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class TableLoad:
-    """How one table comes about: its raw `dataset`, its cleaned rows in key order, and their final `shape`."""
+    """How one table comes about: its raw `dataset`, its `cleaned` rows, their key `order`, and their final `shape`.
+
+    `cleaned` only builds a plan, so it can check the columns of all datasets before any work is done.
+    """
 
     dataset: str
     cleaned: Callable[[FundData], DataFrame]
+    order: Callable[[DataFrame], DataFrame]
     shape: Callable[[DataFrame, str], DataFrame]
     exports_csv: bool = False
 
 
-def _sorted_funds(data: FundData) -> DataFrame:
-    return star.dim_fund(data.funds, data.performance if data.has("scheme_performance") else None).orderBy("amfi_code")
+def _described_funds(data: FundData) -> DataFrame:
+    return star.dim_fund(data.funds, data.performance if data.has("scheme_performance") else None)
 
 
 TABLE_LOADS = {
-    "fact_nav": TableLoad("nav_history", lambda data: sorted_daily_nav(data.observations), star.fact_nav, True),
+    "fact_nav": TableLoad(
+        "nav_history", attrgetter("observations"), lambda rows: filled(sorted_prices(rows)), star.fact_nav, True
+    ),
     "fact_transactions": TableLoad(
         "investor_transactions",
-        lambda data: sorted_transactions(data.dataset("investor_transactions")),
+        attrgetter("transactions"),
+        lambda rows: sorted_transactions(materialize(rows)),
         star.fact_transactions,
         True,
     ),
     "fact_performance": TableLoad(
-        "scheme_performance", lambda data: data.performance.orderBy("line_no"), star.fact_performance, True
+        "scheme_performance", attrgetter("performance"), methodcaller("orderBy", "line_no"), star.fact_performance, True
     ),
     "fact_aum": TableLoad(
-        "scheme_performance", lambda data: data.aum_points.orderBy("amfi_code", "as_of_date"), star.fact_aum
+        "scheme_performance", attrgetter("aum_points"), methodcaller("orderBy", *_AUM_KEY), star.fact_aum
     ),
-    "dim_fund": TableLoad("fund_master", _sorted_funds, lambda funds, key: funds),
+    "dim_fund": TableLoad("fund_master", _described_funds, methodcaller("orderBy", "amfi_code"), lambda rows, _: rows),
 }
 
 
 def load_table(warehouse: Warehouse, name: str, cleaned: DataFrame, processed: str | None = None) -> DataFrame:
-    """Number the `cleaned` rows and store them as table `name`.
+    """Sort and number the `cleaned` rows and store them as table `name`.
 
     Given `processed`, a table that has a cleaned CSV dataset writes it from the same sorted rows.
     """
     how, key = TABLE_LOADS[name], TABLES[name].primary_key
-    numbered = number_rows(cleaned, key)
+    numbered = number_rows(how.order(cleaned), key)
     writes = [partial(warehouse.replace, name, how.shape(numbered, key))]
     if processed and how.exports_csv:
         writes.append(partial(write_cleaned, numbered.drop(key), processed, how.dataset))
@@ -135,8 +163,16 @@ def run_load(data: FundData, processed: str | None, warehouse_path: str) -> Ware
         else:
             log.warning("%s holds no %s, so %s is not reloaded.", data.path, how.dataset, name)
             jobs.append(partial(warehouse.create_if_absent, name))
-    warehouse.mark(complete=False)
-    side_by_side(data.spark, *jobs)
-    warehouse.replace("dim_date", star.dim_date([warehouse.table(name) for name in FACTS]))
-    warehouse.mark(complete=True)
+    with warehouse.changing("load"):
+        side_by_side(data.spark, *jobs)
+        warehouse.rebuild_calendar()
     return warehouse
+
+
+def publish_prices(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Rebuild a loaded warehouse's `fact_nav` and calendar from merged prices, so that reports and SQL see them."""
+    if warehouse.status() == "load":
+        raise IncompleteLoadError(f"The last load of {warehouse.path} has not finished; run it again.")
+    with warehouse.changing("merge"):
+        load_table(warehouse, "fact_nav", observations)
+        warehouse.rebuild_calendar()

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.operators.rows import row_counts
 from fundloom.plans.inputs import FundData
 from fundloom.plans.warehouse import reports, star
+from fundloom.plans.warehouse.backfill import backfill_funds
 from fundloom.plans.warehouse.constraints import constraint_violations
-from fundloom.plans.warehouse.load import TABLE_LOADS, Warehouse, load_table, run_load
+from fundloom.plans.warehouse.load import TABLE_LOADS, Warehouse, load_table, publish_prices, run_load
 from fundloom.plans.warehouse.merges import DailyPrices, FundVersions
 from fundloom.session import new_work_folder, side_by_side
 from fundloom.sources.csv_files import deliver_csv
+from fundloom.sources.raw_folder import Overrides
 from fundloom.sources.storage import child
 
 
@@ -31,11 +33,15 @@ def _build(spark: SparkSession, data_dir: str, warehouse: str | None, name: str)
 
 
 def load_warehouse(
-    spark: SparkSession, data_dir: str, processed: str | None = None, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    processed: str | None = None,
+    warehouse: str | None = None,
+    overrides: Overrides = None,
 ) -> DataFrame:
     """Run the whole batch load, from raw data to cleaned files and six tables; gives each table's row count."""
     processed = processed or new_work_folder(spark, "processed")
-    return run_load(FundData(spark, data_dir), processed, _or_new(spark, warehouse)).row_counts()
+    return run_load(FundData(spark, data_dir, overrides), processed, _or_new(spark, warehouse)).row_counts()
 
 
 def build_dim_date(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -90,6 +96,12 @@ def run_warehouse_reports(
     return row_counts(dict(zip(results, side_by_side(spark, *writes))), "report")
 
 
+def backfill_unlisted_funds(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Add the funds that facts use but the master lacks to `warehouse`, or else to a fresh load; gives these funds."""
+    data = FundData(spark, data_dir)
+    return backfill_funds(_loaded(spark, data_dir, warehouse), data.funds, data.payloads())
+
+
 def _loaded(spark: SparkSession, data_dir: str, warehouse: str | None) -> Warehouse:
     if warehouse:
         return Warehouse(spark, warehouse)
@@ -97,11 +109,17 @@ def _loaded(spark: SparkSession, data_dir: str, warehouse: str | None) -> Wareho
 
 
 def merge_feed_into_fact_nav(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert the feed's prices into the stored daily NAV; gives every row with its origin and outcome."""
-    data = FundData(spark, data_dir)
-    prices = DailyPrices(spark, child(_or_new(spark, warehouse), "daily_prices"))
-    prices.load_history(data.observations)
-    return prices.merge_feed(data.feed_observations)
+    """Upsert the feed's prices into the stored daily NAV; gives every row with its origin and outcome.
+
+    New history is taken in first. If `warehouse` has been loaded, its `fact_nav` shows the merged prices afterwards.
+    """
+    data, target = FundData(spark, data_dir), Warehouse(spark, _or_new(spark, warehouse))
+    prices = DailyPrices(spark, child(target.path, "daily_prices"))
+    prices.merge_history(data.observations)
+    merged = prices.merge_feed(data.feed_observations)
+    if target.status() is not None:
+        publish_prices(target, prices.observations())
+    return merged
 
 
 def merge_fund_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

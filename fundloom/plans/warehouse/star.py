@@ -51,9 +51,14 @@ def dim_date(facts: Sequence[DataFrame], fiscal_start_month: int = 1) -> DataFra
 
 
 def fact_nav(daily_nav: DataFrame, *keep: str) -> DataFrame:
-    """The daily NAV by date key. `source` is the first further column with that word in its name, if any."""
-    source = next((identifier(name) for name in daily_nav.columns if "source" in name.lower()), "string(NULL)")
-    return daily_nav.selectExpr(*keep, "amfi_code", f"{date_key('date')} AS date_id", "nav", f"{source} AS source")
+    """The daily NAV by date key."""
+    return daily_nav.selectExpr(*keep, "amfi_code", f"{date_key('date')} AS date_id", "nav", source_of(daily_nav))
+
+
+def source_of(prices: DataFrame) -> str:
+    """The column `source`: the first with that word in its name, if any."""
+    found = next((identifier(name) for name in prices.columns if "source" in name.lower()), "string(NULL)")
+    return f"{found} AS source"
 
 
 def fact_transactions(transactions: DataFrame, *keep: str) -> DataFrame:

@@ -85,7 +85,7 @@ def test_a_lacking_column_fails_the_load_before_anything_is_written(spark, tmp_p
 def test_a_stopped_load_is_refused_until_a_rerun_completes_it(spark, tmp_path):
     destinations = str(tmp_path / "processed"), str(tmp_path / "warehouse")
     broken = csv_folder(tmp_path / "broken", {**FILES, "nav_history.csv": "code,date,nav\nA,1-1-2024,1,2\n"})
-    with pytest.raises(Exception, match="more than 3 fields"):
+    with pytest.raises(Exception, match="longer than the header. See line 2"):
         queries.load_warehouse(spark, broken, *destinations)
     with pytest.raises(IncompleteLoadError):
         Warehouse(spark, destinations[1]).tables()
@@ -143,6 +143,44 @@ def test_a_feed_correction_refills_the_days_after_it_and_merges_only_once(spark,
         assert rows_of(merged.orderBy("date").drop("amfi_code", "date")) == rows
 
 
+def test_merged_prices_reach_sql_and_a_rerun_takes_in_new_history(spark, tmp_path):
+    body = json.dumps({"meta": {}, "data": [{"date": "02-01-2024", "nav": "9"}, {"date": "04-01-2024", "nav": "8"}]})
+    history = [("A", "01-01-2024", "1", "desk"), ("A", "02-01-2024", "2", "desk")]
+    feed, warehouse = [(1, "A", datetime(2024, 2, 1), 200, body)], str(tmp_path / "warehouse")
+
+    def prices_after_merge(raw):
+        queries.merge_feed_into_fact_nav(spark, raw, warehouse)
+        Warehouse(spark, warehouse).open_to_sql()
+        return spark.sql("SELECT nav_id, amfi_code, day, nav, source FROM fact_nav JOIN dim_date USING (date_id)")
+
+    raw = raw_folder(tmp_path / "raw", nav_history=history, nav_payloads=feed)
+    queries.load_warehouse(spark, raw, warehouse=warehouse)
+    expected = [(1, "A", 1, 1.0, "desk"), (2, "A", 2, 9.0, "feed"), (3, "A", 3, 9.0, None), (4, "A", 4, 8.0, "feed")]
+    assert_rows(prices_after_merge(raw), expected)
+
+    history += [("A", "02-01-2024", "3"), ("A", "03-01-2024", "4"), ("B", "05-01-2024", "5")]
+    expected[2:] = [(3, "A", 3, 4.0, None), expected[3], (5, "B", 5, 5.0, None)]
+    assert_rows(prices_after_merge(raw_folder(tmp_path / "later", nav_history=history, nav_payloads=feed)), expected)
+
+
+def test_unlisted_funds_are_backfilled_once(spark, tmp_path):
+    metas = [{"scheme_name": "Old"}, {"scheme_name": "Zé", "fund_house": 7, "scheme_category": "7"}, {"scheme_name": 1}]
+    bodies = [*(json.dumps({"meta": meta, "data": []}) for meta in metas), '{"meta": {"scheme_name": "Broken"}}']
+    raw = raw_folder(
+        tmp_path / "raw",
+        fund_master=[("A", "Alder")],
+        nav_history=[("A", "01-01-2024", "1"), ("Z", "01-01-2024", "1"), ("Z", "03-01-2024", "1")],
+        investor_transactions=[(code, None, "01-01-2024", "sip", "1") for code in ("Y", "Z", None)],
+        nav_payloads=[(n, " Z", datetime(2024, 2, 1), 200, body) for n, body in enumerate(bodies)],
+    )
+    warehouse = run_load(FundData(spark, raw), None, str(tmp_path / "warehouse"))
+    for _ in range(2):
+        added = queries.backfill_unlisted_funds(spark, raw, warehouse.path)
+        assert_rows(added, [("Y", 1, None, None, None, None), ("Z", 4, 1, "Zé", None, "7")])
+    funds = warehouse.table("dim_fund").select("fund_id", "amfi_code", "fund_name")
+    assert_rows(funds, [(1, "A", "Alder"), (2, "Y", None), (3, "Z", "Zé")])
+
+
 @pytest.mark.parametrize("max_group_rows", [100, 2])
 def test_fund_versions_do_not_depend_on_batches_or_replays(spark, tmp_path, max_group_rows):
     names = ["x", "x", "y", None, "NA", "x", "x", "z", "z"]
