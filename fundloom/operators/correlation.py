@@ -1,12 +1,15 @@
 """Finding strongly correlated series within groups, without listing the pairs that are not.
 
-Two series are compared over the periods that they share, which differ from pair to pair, so no index or
-hash can rule a pair out safely. A group is therefore cut into tiles of bounded size, and each task settles two
-tiles by a few matrix products. Only qualifying pairs ever become rows.
+Two series are compared over the periods that they share, which differ from pair to pair, so no hash can rule a
+pair out safely. A group is instead sorted by span, and within one span by the angle to one of its series, and cut
+into tiles of bounded size. Two tiles never meet if their spans overlap too little or, having one and the same span,
+if their angles are too far apart. Each task settles two tiles by a few matrix products, and only qualifying pairs
+ever become rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +19,14 @@ from pyspark.sql import DataFrame
 from fundloom.functions.arrow import shipped
 from fundloom.functions.sql import exprs
 from fundloom.operators.joins import join_skewed
+from fundloom.operators.rows import computed_once
+from fundloom.operators.running import number_in_groups
+from fundloom.session import stage
 
 # About how many series a tile holds. It affects plans, never results.
 TILE_SIZE = 1000
 _CELLS_PER_CHECK = 2_000_000
+_ANGLE_SLACK = 1e-3
 
 
 def correlated_pairs(
@@ -30,12 +37,11 @@ def correlated_pairs(
     `series` has one row per `id`, with `values` for consecutive periods from the integer `start` on. The result
     has `group`, `id_a` < `id_b`, `n_periods` and `correlation`. A side that is constant never qualifies.
     """
-    tile_counts = series.groupBy("group").agg(*exprs(f"int(ceil(count(*) / {tile_size})) AS n_tiles"))
-    placed = (
-        join_skewed(series, tile_counts, ["group"])
-        .selectExpr("*", "int(pmod(xxhash64(id), n_tiles)) AS tile", "explode(sequence(0, n_tiles - 1)) AS partner")
-        .selectExpr(*series.columns, "tile", "least(tile, partner) AS tile_a", "greatest(tile, partner) AS tile_b")
-    )
+    ranked = number_in_groups(stage(_with_angles(series)), ["group"], ["start", "end", "angle", "id"], "rank")
+    tiled = stage(ranked.selectExpr("* EXCEPT (rank)", f"(rank - 1) DIV {tile_size} AS tile"))
+    meetings = tile_pairs(tiled, min_correlation, min_periods)
+    invited = meetings.selectExpr("*", "explode(array_distinct(array(tile_a, tile_b))) AS tile")
+    placed = tiled.drop("end", "angle").join(invited, ["group", "tile"])
     compare = shipped(_compare_tiles)
     return placed.groupBy("group", "tile_a", "tile_b").applyInArrow(
         lambda rows: compare(rows, min_correlation, min_periods),
@@ -43,6 +49,48 @@ def correlated_pairs(
     )
 
 
+def tile_pairs(tiled: DataFrame, min_correlation: float, min_periods: int) -> DataFrame:
+    """The `tile_a` <= `tile_b` of each `group` that may hold a qualifying pair.
+
+    A correlation is the cosine of an angle, and angles obey the triangle inequality.
+    """
+    tiles = tiled.groupBy("group", "tile").agg(
+        *exprs(
+            "min(start) AS start",
+            "max(end) AS end",
+            "min(start) = max(start) AND min(end) = max(end) AND count(angle) = count(*) AS is_uniform",
+            "min(angle) AS least_angle",
+            "max(angle) AS most_angle",
+        )
+    )
+    too_far = f"""a.is_uniform AND b.is_uniform AND a.start = b.start AND a.end = b.end
+                  AND b.least_angle - a.most_angle > {math.acos(min_correlation) + _ANGLE_SLACK}"""
+    overlap = "least(a.end, b.end) - greatest(a.start, b.start)"
+    pairs = tiles.alias("a").join(tiles.alias("b"), "group")
+    return pairs.where(f"a.tile <= b.tile AND {overlap} >= {min_periods} AND NOT ({too_far})").selectExpr(
+        "group", "a.tile AS tile_a", "b.tile AS tile_b"
+    )
+
+
+def _with_angles(series: DataFrame) -> DataFrame:
+    """Add each series' `end` and its `angle` to the first of its group and span; null where that is imprecise."""
+
+    def dot(a: str, b: str) -> str:
+        return f"aggregate(zip_with({a}, {b}, (x, y) -> x * y), 0D, (total, x) -> total + x)"
+
+    mean = "try_divide(aggregate(values, 0D, (total, x) -> total + x), size(values)) AS mean"
+    rows = computed_once(series.selectExpr("*", "start + size(values) AS end", mean), "mean")
+    rows = computed_once(rows.selectExpr("*", "transform(values, x -> x - mean) AS moves"), "moves")
+    rows = rows.selectExpr("*", f"sqrt({dot('moves', 'moves')}) AS norm")
+    is_precise = "norm BETWEEN 1e-100 + 1e-6 * abs(mean) AND 1e100"
+    span = ["group", "start", "end"]
+    pivots = rows.where(is_precise).groupBy(*span).agg(*exprs("min_by(struct(moves, norm), id) AS pivot"))
+    cosine = f"greatest(least({dot('moves', 'pivot.moves')} / norm / pivot.norm, 1), -1)"
+    return join_skewed(rows, pivots, span, "left").selectExpr(
+        *series.columns, "end", f"if({is_precise}, acos({cosine}), NULL) AS angle"
+    )
+
+
 def _compare_tiles(rows: pa.Table, min_correlation: float, min_periods: int) -> pa.Table:
     rows = rows.sort_by("id")
     values = _aligned(rows)

@@ -1,55 +1,53 @@
 """For every item, the other items that share most members with it: exact, however many items a member has.
 
-An ordinary member has a bounded basket of items and adds 1 to each pair in it. A *wide* member, such as a
-pooled account that buys nearly every fund, is never expanded like that. Items with the same wide members
-form a *class*, overlaps through wide members are counted between classes, and since ties go to the lowest
-item, only the first few items of a class can be anyone's best match. Wide members are taken in tiers from the
-widest down, so that the widest of all meet only a few classes.
+An ordinary member adds 1 to each pair of its items. A *wide* member, such as a pooled account that buys a good
+part of all funds, is never expanded like that: it is one bit in each of its items. Items are compared on these
+bits in tiles, and a task keeps only each item's best matches. No other pair can be among the best unless an
+ordinary member adds to it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fundloom.functions.arrow import shipped
 from fundloom.functions.sql import exprs
 from fundloom.operators.joins import join_skewed
-from fundloom.operators.running import split_large_groups
-from fundloom.session import materialize
+from fundloom.session import stage
 
-# The most items of an ordinary member, and the factor in width between tiers. They affect plans, never results.
+# These affect plans, never results. A member's items are paired in baskets of about `MAX_BASKET`. A member is
+# wide if it has more than that, at least `_WIDE_SHARE` of all items, and is among the `_MAX_WIDE` widest.
 MAX_BASKET = 128
-_TIER_FACTOR = 4
+TILE_SIZE = 1024
+_WIDE_SHARE = 1 / 32
+_MAX_WIDE = 4096
 
 
-@dataclass(frozen=True)
-class _Tier:
-    """Each item's class, named by its lowest item as `leader`, and how many of the tier's members classes share."""
-
-    classes: DataFrame
-    overlaps: DataFrame
-
-
-def top_overlaps(memberships: DataFrame, limit: int, max_basket: int = MAX_BASKET) -> DataFrame:
+def top_overlaps(
+    memberships: DataFrame, limit: int, max_basket: int = MAX_BASKET, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """From rows of `item` and `member`, each item's best `limit` `other`s with `rank`, `shared` and `jaccard`."""
-    links = materialize(memberships.distinct())
-    ordinary, wide = split_large_groups(links, ["member"], max_basket)
-    pairs = (
-        ordinary.groupBy("member")
-        .agg(*exprs("collect_list(item) AS basket"))
-        .selectExpr("explode(basket) AS item", "basket")
-        .selectExpr("item", "explode(basket) AS other", "1L AS shared")
-    )
-    tiers: list[_Tier] = []
-    if wide is not None:
-        tiers, candidates = _wide_candidates(wide, limit + 1)
+    links = stage(memberships.distinct())
+    sizes = stage(links.groupBy("item").count())
+    large = stage(links.groupBy("member").agg(*exprs("count(*) AS width")).where(f"width > {max_basket}"))
+    widest = large.where(f"width >= {_WIDE_SHARE * sizes.count()}").orderBy(F.desc("width"), "member").limit(_MAX_WIDE)
+    wide = stage(widest.selectExpr("posexplode(sort_array(collect_list(member))) AS (bit, member)")).hint("broadcast")
+
+    pairs = _basket_pairs(links.join(wide, "member", "left_anti"), large, max_basket)
+    bitsets = _bitsets(links.join(wide, "member"), n_wide) if (n_wide := wide.count()) else None
+    if bitsets is not None:
+        candidates = _best_by_bits(bitsets, limit + 1, tile_size)
         pairs = pairs.union(candidates.selectExpr("least(item, other)", "greatest(item, other)", "0L"))
     counted = pairs.where("item < other").groupBy("item", "other").agg(*exprs("sum(shared) AS shared"))
-    both_ways = _add_wide_members(counted, tiers).selectExpr(
-        "stack(2, item, other, other, item) AS (item, other)", "shared"
-    )
-    sizes = links.groupBy("item").count()
+    if bitsets is not None:
+        counted = _add_wide_members(counted, bitsets)
+
+    both_ways = counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
     best = _best(both_ways, limit).join(sizes.toDF("item", "item_size"), "item")
     return join_skewed(best, sizes.toDF("other", "other_size"), ["other"]).selectExpr(
         "item", "rank", "other", "shared", "shared / (item_size + other_size - shared) AS jaccard"
@@ -61,54 +59,68 @@ def _best(pairs: DataFrame, limit: int) -> DataFrame:
     return ranked.where(f"rank <= {limit}")
 
 
-def _wide_candidates(wide: DataFrame, limit: int) -> tuple[list[_Tier], DataFrame]:
-    """The tiers, and each item's best `limit` matches (itself included) if only wide members counted.
+def _basket_pairs(links: DataFrame, large: DataFrame, max_basket: int) -> DataFrame:
+    """Each member's pairs of items. A `large` member's baskets meet two at a time, spread over all tasks."""
+    baskets = (
+        join_skewed(links, large, ["member"], "left")
+        .selectExpr("member", "item", f"coalesce(ceil(width / {max_basket}), 1) AS n_baskets")
+        .groupBy(*exprs("member", "n_baskets", "pmod(xxhash64(item), n_baskets) AS basket"))
+        .agg(*exprs("collect_list(item) AS items"))
+    )
+    parts = baskets.where("n_baskets > 1")
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = parts.selectExpr("member", "items AS others", "explode(sequence(0, n_baskets - 1)) AS basket")
+    meetings = visits.repartition(tasks, "member", "basket").join(parts.hint("merge"), ["member", "basket"])
+    return (
+        meetings.select("items", "others")
+        .union(baskets.where("n_baskets = 1").select("items", "items"))
+        .selectExpr("explode(items) AS item", "others")
+        .selectExpr("item", "explode(others) AS other", "1L AS shared")
+    )
+
+
+def _bitsets(wide_links: DataFrame, n_wide: int) -> DataFrame:
+    words = wide_links.groupBy(*exprs("item", "bit DIV 64 AS place")).agg(*exprs("bit_or(shiftleft(1L, bit)) AS word"))
+    sparse = words.groupBy("item").agg(*exprs("map_from_entries(collect_list(struct(place, word))) AS words"))
+    dense = f"transform(sequence(0L, {(n_wide - 1) // 64}), place -> coalesce(words[place], 0L)) AS bits"
+    return stage(sparse.selectExpr("item", dense))
+
+
+def _best_by_bits(bitsets: DataFrame, limit: int, tile_size: int) -> DataFrame:
+    """Each item's best `limit` matches, itself included, if only wide members counted.
 
-    A match that a tier does not add to can only be among the best if it already was without that tier.
+    Ties go to the lowest item, so of items with the same bits only the first few can be anyone's match, and the
+    first can look for all.
     """
-    levels = wide.groupBy("member").agg(*exprs(f"int(log({_TIER_FACTOR}, count(*))) AS level"))
-    links = materialize(wide.join(levels, "member"))
-    tiers: list[_Tier] = []
-    best = None
-    for level in sorted((row.level for row in links.select("level").distinct().collect()), reverse=True):
-        tier = _build_tier(links, level)
-        tiers.append(tier)
-        heads = tier.classes.selectExpr(
-            "leader AS other_leader", "item AS other", "row_number() OVER (PARTITION BY leader ORDER BY item) AS place"
-        ).where(f"place <= {limit}")
-        candidates = tier.overlaps.join(heads, "other_leader").selectExpr("leader AS item", "other")
-        if best is not None:
-            candidates = candidates.unionByName(best.join(tier.classes.where("item = leader"), "item", "left_semi"))
-        scored = _add_wide_members(candidates.distinct().selectExpr("*", "0L AS shared"), tiers)
-        per_class = _best(scored, limit).selectExpr("item AS leader", "other")
-        best = materialize(tier.classes.join(per_class, "leader").select("item", "other"))
-    return tiers, best
-
-
-def _build_tier(links: DataFrame, level: int) -> _Tier:
-    """Classes by the members of this level and above, told apart by a 128-bit digest; overlaps by this level's."""
-    digests = (
-        links.where(f"level >= {level}")
-        .groupBy("item")
-        .agg(*exprs("bit_xor(xxhash64(1, member)) AS digest_1", "bit_xor(xxhash64(2, member)) AS digest_2"))
+    placed = bitsets.selectExpr("*", "row_number() OVER (PARTITION BY bits ORDER BY item) AS place")
+    heads = stage(placed.where(f"place <= {limit}"))
+    n_tiles = math.ceil(heads.count() / tile_size)
+    dealt = heads.selectExpr(
+        "*", f"pmod(xxhash64(item), {n_tiles}) AS tile", f"explode(sequence(0L, {n_tiles - 1})) AS partner"
+    ).selectExpr(*heads.columns, "least(tile, partner) AS tile_a", "greatest(tile, partner) AS tile_b")
+    compare, kind = shipped(_compare_tiles), dict(bitsets.dtypes)["item"]
+    matches = dealt.groupBy("tile_a", "tile_b").applyInArrow(
+        lambda rows: compare(rows, limit), f"item {kind}, other {kind}, shared bigint"
     )
-    leaders = digests.groupBy("digest_1", "digest_2").agg(*exprs("min(item) AS leader"))
-    classes = materialize(join_skewed(digests, leaders, ["digest_1", "digest_2"]).select("item", "leader"))
-    held = links.where(f"level = {level}").join(classes.where("item = leader"), "item").select("member", "leader")
-    overlaps = held.join(held.toDF("member", "other_leader"), "member").groupBy("leader", "other_leader").count()
-    return _Tier(classes, materialize(overlaps))
-
-
-def _add_wide_members(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
-    for tier in tiers:
-        pairs = (
-            pairs.join(tier.classes, "item", "left")
-            .join(tier.classes.toDF("other", "other_leader"), "other", "left")
-            # An item without a class stands for itself, so that such pairs do not pile up under a null key.
-            .selectExpr(
-                *pairs.columns, "coalesce(leader, item) AS leader", "coalesce(other_leader, other) AS other_leader"
-            )
-            .join(tier.overlaps, ["leader", "other_leader"], "left")
-            .selectExpr("item", "other", "shared + coalesce(count, 0) AS shared")
-        )
-    return pairs
+    per_bits = _best(matches.distinct(), limit).join(heads, "item").select("bits", "other")
+    return bitsets.join(per_bits, "bits").select("item", "other")
+
+
+def _compare_tiles(rows: pa.Table, limit: int) -> pa.Table:
+    rows = rows.sort_by("item")
+    bits = rows["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
+    leaders = np.flatnonzero(rows["place"].to_numpy() == 1)
+    shared = np.zeros((len(leaders), len(rows)), np.int16)
+    for word in bits.T:
+        shared += np.bitwise_count(word[leaders, None] & word)
+    best = np.argsort(-shared, kind="stable")[:, :limit]
+    counts = np.take_along_axis(shared, best, axis=1).astype(np.int64)
+    items, others = rows["item"].take(leaders.repeat(best.shape[1])), rows["item"].take(best.ravel())
+    return pa.table({"item": items, "other": others, "shared": counts.ravel()}).filter(counts.ravel() > 0)
+
+
+def _add_wide_members(pairs: DataFrame, bitsets: DataFrame) -> DataFrame:
+    pairs = join_skewed(pairs, bitsets, ["item"], "left")
+    pairs = join_skewed(pairs, bitsets.toDF("other", "other_bits"), ["other"], "left")
+    common = "aggregate(zip_with(bits, other_bits, (a, b) -> bit_count(a & b)), 0, (total, n) -> total + n)"
+    return pairs.selectExpr("item", "other", f"shared + coalesce({common}, 0) AS shared")

@@ -1,15 +1,17 @@
 """The general operators against plain Python, with limits set so low that their large-group paths run."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from datetime import date
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from fundloom.operators.components import lowest_connected
-from fundloom.operators.correlation import correlated_pairs
+from fundloom.operators.correlation import correlated_pairs, tile_pairs
 from fundloom.operators.numbering import number_rows
 from fundloom.operators.overlap import top_overlaps
 from fundloom.operators.ranking import group_medians, rank_in_groups
@@ -94,11 +96,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert_rows(lowest_connected(spark.createDataFrame(edges, "a int, b int")), expected)
 
 
-@pytest.mark.parametrize("max_basket", [100, 3])
-def test_top_overlaps_with_members_of_every_width(spark, max_basket):
+@pytest.mark.parametrize(("max_basket", "tile_size"), [(1000, 1000), (3, 40)])
+def test_top_overlaps_with_members_of_every_width(spark, max_basket, tile_size):
     generator = random.Random(8)
-    items = [f"{n:02}" for n in range(80)]
-    widths = [1] * 9 + [2] * 15 + [3] * 9 + [5, 9, 9, 20, 30, 70]
+    items = [f"{n:03}" for n in range(320)]
+    widths = [1] * 9 + [2] * 15 + [3] * 9 + [5, 9, 9] * 9 + [10] * 66 + [20, 30, 70, 300]
     links = [(item, member) for member, width in enumerate(widths) for item in generator.sample(items, width)]
     members = {item: {member for other, member in links if other == item} for item in items}
     expected = []
@@ -107,7 +109,19 @@ def test_top_overlaps_with_members_of_every_width(spark, max_basket):
             (-len(own & theirs), other) for other, theirs in members.items() if other != item and own & theirs
         )
         expected += [(item, rank, b, -n, -n / len(own | members[b])) for rank, (n, b) in enumerate(best[:5], start=1)]
-    assert_rows(top_overlaps(spark.createDataFrame(links * 2, "item string, member int"), 5, max_basket), expected)
+    memberships = spark.createDataFrame(links * 2, "item string, member int")
+    assert_rows(top_overlaps(memberships, 5, max_basket, tile_size), expected)
+
+
+def test_wide_members_with_unrelated_items_are_not_expanded_into_pairs(spark, capsys):
+    held = np.random.default_rng(0).random((2000, 20)) < 0.5
+    links = spark.createDataFrame(np.argwhere(held).tolist(), "item int, member int")
+    shared = held.astype(int) @ held.T - 99 * np.eye(len(held), dtype=int)
+    best = np.argsort(-shared, kind="stable")[:, :5].tolist()
+    overlaps = top_overlaps(links, 5).select("item", "rank", "other")
+    assert_rows(overlaps, [(item, *entry) for item, others in enumerate(best) for entry in enumerate(others, start=1)])
+    overlaps.explain("formatted")
+    assert max(map(float, re.findall(r"rowCount=([^)]+)", capsys.readouterr().out))) <= held.sum() + 5 * len(held)
 
 
 @pytest.mark.parametrize("tile_size", [1000, 2])
@@ -118,6 +132,8 @@ def test_correlated_pairs_over_common_periods(spark, tile_size):
     for n in range(30):
         periods = range(generator.randint(0, 15), generator.randint(20, 40))
         series[f"{n:02}"] = {p: market[p] + generator.gauss(0, 0.33) for p in periods}
+    for n in range(12):
+        series[f"whole {n}"] = {p: market[p - n % 3] + generator.gauss(0, 0.3) for p in range(40)}
     series["constant"] = dict.fromkeys(range(40), 0.1)
     series["constant late"] = {p: 0.1 if p >= 5 else market[p] for p in range(40)}
     series["tiny moves"] = {p: 1e6 + market[p] * 1e-3 if p < 19 else 0.0 for p in range(40)}
@@ -134,3 +150,10 @@ def test_correlated_pairs_over_common_periods(spark, tile_size):
     )
     assert ("short", "tiny moves") in [pair[1:3] for pair in expected]
     assert_rows(correlated_pairs(frame, 0.9, 12, tile_size), expected)
+
+
+def test_tiles_meet_only_if_their_spans_and_angles_allow_a_match(spark):
+    tiles = [(0, 0, 40, 0.0), (1, 0, 40, 0.4), (2, 0, 40, 1.0), (3, 28, 60, 3.0), (4, 29, 60, None)]
+    tiled = spark.createDataFrame(tiles, "tile int, start int, end int, angle double").selectExpr("*", "'g' AS group")
+    pairs = tile_pairs(tiled, 0.9, 12).where("tile_a < tile_b").drop("group")
+    assert_rows(pairs, [(0, 1), (0, 3), (1, 3), (2, 3), (3, 4)])
