@@ -17,7 +17,7 @@ from fundloom.plans.cleaning.performance import RETURN_MARKS, performance_note
 from fundloom.plans.cleaning.prices import quotes
 from fundloom.plans.cleaning.transactions import valid_transactions
 from fundloom.plans.deliveries.files import field, parse_files, position_of
-from fundloom.session import side_by_side
+from fundloom.session import side_by_side, stage
 from fundloom.sources.csv_files import write_csv
 from fundloom.sources.roles import ROLES, STEMS, role_position
 from fundloom.sources.storage import child
@@ -30,7 +30,7 @@ def clean_deliveries(files: DataFrame, kind: str, processed: str) -> DataFrame:
     the files that are unreadable or lack a required column.
     """
     dataset = f"delivered_{STEMS[kind][0]}"
-    checked = checked_files(files, kind)
+    checked = stage(checked_files(files, kind))
     skipped = checked.where("fault IS NOT NULL").select("delivery_id", "file_id", "file_name", "fault")
     cleaned = CLEANERS[kind](checked.where("fault IS NULL"))
     side_by_side(

@@ -16,6 +16,13 @@ from fundloom.sources.roles import KIND_OF_STEM, ROLES, role_position
 
 IS_CSV = "endswith(file_name, '.csv')"
 
+# What can make a file unreadable, and how reports word it.
+PROBLEMS = {
+    "unclosed_quote": "a quote is never closed",
+    "no_record": "no header record",
+    "long_record": "a record is longer than the header",
+}
+
 
 def csv_files(files: DataFrame) -> DataFrame:
     """The files named `*.csv`, with the stem as `dataset` and the `kind` of data that it stands for."""
@@ -30,10 +37,9 @@ def parse_files(csv_files: DataFrame) -> DataFrame:
         f"{has_unclosed_quote('content')} AS unclosed",
         f"transform({split_records('content')}, line -> {split_fields('line')}) AS lines",
     )
-    fault = """CASE WHEN unclosed THEN 'a quote is never closed'
-                    WHEN size(lines) = 0 THEN 'no header record'
-                    WHEN exists(lines, line -> size(line) > size(lines[0]))
-                    THEN 'a record is longer than the header' END"""
+    fault = f"""CASE WHEN unclosed THEN '{PROBLEMS["unclosed_quote"]}'
+                     WHEN size(lines) = 0 THEN '{PROBLEMS["no_record"]}'
+                     WHEN exists(lines, line -> size(line) > size(lines[0])) THEN '{PROBLEMS["long_record"]}' END"""
     return (
         computed_once(split, "unclosed", "lines")
         .selectExpr("* EXCEPT (unclosed)", f"{fault} AS fault")

@@ -8,8 +8,11 @@ from fundloom.plans.deliveries.cleaning import clean_deliveries
 from fundloom.plans.deliveries.files import column_types, inventory, role_bindings
 from fundloom.plans.deliveries.matching import match_delivered_names
 from fundloom.plans.deliveries.report import report_on_deliveries
+from fundloom.plans.deliveries.staging import CsvFiles, describe_files, stage_files
 from fundloom.plans.inputs import FundData
 from fundloom.session import new_work_folder
+from fundloom.sources.csv_files import write_csv
+from fundloom.sources.storage import child
 
 
 def scan_dataset_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,25 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types(FundData(spark, data_dir).deliveries())
 
 
+def describe_csv_folder(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None, processed: str | None = None
+) -> DataFrame:
+    """The shape, column types and first five rows of every CSV file delivered, or of those in `csv_folder`.
+
+    The problems of those that cannot be read are written to `processed/unreadable_files.csv`.
+    """
+    parts = _csv_files(spark, data_dir, csv_folder)
+    write_csv(parts.unreadable, child(processed or new_work_folder(spark, "processed"), "unreadable_files.csv"))
+    return describe_files(parts)
+
+
+def stage_csv_records(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None, processed: str | None = None
+) -> DataFrame:
+    """Store every value of every CSV file delivered, or of those in `csv_folder`, and quarantine broken files."""
+    return stage_files(_csv_files(spark, data_dir, csv_folder), processed or new_work_folder(spark, "processed"))
+
+
 def delivery_quality_report(spark: SparkSession, data_dir: str, processed: str | None = None) -> DataFrame:
     """The findings on every delivered file and folder; also writes a summary text per folder."""
     return report_on_deliveries(
@@ -55,6 +77,12 @@ def match_scheme_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_delivered_names(data.deliveries(), data.master)
 
 
+def _csv_files(spark: SparkSession, data_dir: str, csv_folder: str | None) -> CsvFiles:
+    if csv_folder:
+        return CsvFiles.of_folder(spark, csv_folder)
+    return CsvFiles.of_table(FundData(spark, data_dir).deliveries())
+
+
 def _clean(spark: SparkSession, data_dir: str, processed: str | None, kind: str) -> DataFrame:
     files = FundData(spark, data_dir).deliveries()
     return clean_deliveries(files, kind, processed or new_work_folder(spark, "processed"))

@@ -7,20 +7,18 @@ from pyspark.sql import DataFrame
 from fundloom.functions.sql import exprs, lookup
 from fundloom.functions.text import as_code, as_written
 from fundloom.operators.joins import join_skewed
-from fundloom.operators.running import number_in_groups
 from fundloom.plans.deliveries.files import IS_CSV, csv_files, field, parse_files
 from fundloom.plans.quality.messages import FILE_MESSAGES, FOLDER_MESSAGES
 from fundloom.session import materialize
-from fundloom.sources.named_files import write_named_files
 from fundloom.sources.roles import ROLES, role_position
 from fundloom.sources.storage import child
 
 
-def report_on_deliveries(files: DataFrame, processed: str, page_lines: int = 100_000) -> DataFrame:
+def report_on_deliveries(files: DataFrame, processed: str) -> DataFrame:
     """One row per delivery, subject (a file's name, or '' for the folder) and finding.
 
-    Also writes each folder's summary to `processed/delivery_summaries/ID.txt`: a line per file in name order,
-    then the folder's notes. After `page_lines` lines it goes on in `ID_2.txt`, and so on.
+    Also replaces `processed/delivery_summaries`. The files in its `delivery_id=ID`, taken in name order, are that
+    folder's summary: a line per file in name order, then the folder's notes.
     """
     profiles = materialize(file_profiles(files))
     subjects = materialize(
@@ -28,7 +26,9 @@ def report_on_deliveries(files: DataFrame, processed: str, page_lines: int = 100
             folder_findings(files, profiles).selectExpr("*", "'' AS subject"), allowMissingColumns=True
         )
     )
-    write_named_files(_pages(_summary_lines(subjects), page_lines), child(processed, "delivery_summaries"))
+    lines = _summary_lines(subjects).orderBy("delivery_id", "is_note", "subject").select("delivery_id", "text")
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("delivery_id").text(child(processed, "delivery_summaries"))
     return subjects.selectExpr("delivery_id", "subject", "inline(findings)")
 
 
@@ -120,13 +120,3 @@ def _summary_lines(subjects: DataFrame) -> DataFrame:
                     WHEN fault IS NOT NULL THEN texts[0]
                     ELSE concat(dataset, ': ', array_join(texts, ', ')) END"""
     return subjects.selectExpr("*", f"{texts} AS texts").selectExpr("*", "subject = '' AS is_note", f"{line} AS text")
-
-
-def _pages(lines: DataFrame, page_lines: int) -> DataFrame:
-    text = r"array_join(sort_array(collect_list(struct(place, text))).text, '\n') || '\n' AS text"
-    return (
-        number_in_groups(lines, ["delivery_id"], ["is_note", "subject"], "place")
-        .groupBy(*exprs("delivery_id", f"(place - 1) DIV {page_lines} + 1 AS page"))
-        .agg(*exprs(text))
-        .selectExpr("concat_ws('_', delivery_id, nullif(page, 1)) AS stem", "'txt' AS extension", "text")
-    )

@@ -29,5 +29,7 @@ SELECT file_id, delivery_id, file_name, dataset,
         WHEN lower(dataset) = 'investor_transactions' THEN 'transactions'
         WHEN lower(dataset) = 'scheme_performance' THEN 'performance' ELSE 'other' END AS kind,
     coalesce(n_read = length(text) AND widest = len(kept[1]), false) AS readable,
+    CASE WHEN n_read IS DISTINCT FROM length(text) THEN 'unclosed_quote' WHEN kept IS NULL THEN 'no_record'
+        WHEN NOT readable THEN 'long_record' END AS problem,
     if(readable, kept[1], NULL) AS headers, if(readable, kept[2:], NULL) AS records
 FROM named JOIN texts USING (file_id)

@@ -4,9 +4,8 @@ import pytest
 
 from fundloom.plans.deliveries import queries as deliveries
 from fundloom.plans.deliveries.matching import delivered_funds, match_names
-from fundloom.plans.deliveries.report import report_on_deliveries
 from fundloom.plans.inputs import FundData
-from fundloom.plans.quality.queries import data_quality_summary
+from fundloom.plans.quality.queries import data_quality_summary, infer_column_types, preview_rows, profile_shape
 from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of
 
 NO_MASTER = "fund_master dataset not found; expected file name like fund_master.csv."
@@ -49,10 +48,24 @@ FOLDERS = [
             "nav_history found, but fund_master was not available for code validation.",
         ],
     ),
+    (
+        {"_extra.csv": "Line_No,line_no\n1,\n", "long.csv": "a\n1,2", "open.csv": 'a,b\n1,"x\n2,y\n\n'},
+        [
+            "_extra: Missing values present in 1 column(s): line_no",
+            "Failed to read long.csv: a record is longer than the header",
+            "Failed to read open.csv: a quote is never closed",
+            NO_MASTER,
+        ],
+    ),
     ({"readme.txt": ""}, ["No CSV datasets found."]),
 ]
 
 
+def summary_of(processed, delivery):
+    parts = sorted((processed / "delivery_summaries" / f"delivery_id={delivery}").glob("part-*"))
+    return [line for part in parts for line in part.read_text("utf-8").splitlines()]
+
+
 @pytest.mark.parametrize(("files", "lines"), FOLDERS)
 def test_the_summary_of_a_raw_folder(spark, tmp_path, files, lines):
     for name, text in files.items():
@@ -66,15 +79,60 @@ def test_delivered_folders_get_the_same_summaries(spark, tmp_path):
     raw = raw_folder(tmp_path, delivery_files=[(-n, *file) for n, file in enumerate(files)])
     deliveries.delivery_quality_report(spark, raw, str(tmp_path / "out"))
     for delivery, (_, lines) in enumerate(FOLDERS):
-        assert (tmp_path / "out" / "delivery_summaries" / f"{delivery}.txt").read_text("utf-8").splitlines() == lines
-
-
-def test_a_long_summary_goes_on_in_further_pages(spark, tmp_path):
-    files, lines = FOLDERS[0]
-    raw = raw_folder(tmp_path, delivery_files=[(n, 7, *file) for n, file in enumerate(files.items())])
-    report_on_deliveries(FundData(spark, raw).deliveries(), str(tmp_path), page_lines=3)
-    pages = [(tmp_path / "delivery_summaries" / name).read_text("utf-8").splitlines() for name in ("7.txt", "7_2.txt")]
-    assert pages == [lines[:3], lines[3:]]
+        assert summary_of(tmp_path / "out", delivery) == lines
+
+
+def test_a_summary_may_span_tasks_and_a_shorter_rerun_leaves_nothing_stale(spark, tmp_path, many_tasks):
+    for n_files, n_deliveries in [(200, 2), (2, 1)]:
+        files = [(n, n % n_deliveries, f"{n:03}.csv", "a\n1") for n in reversed(range(n_files))]
+        deliveries.delivery_quality_report(spark, raw_folder(tmp_path / "raw", delivery_files=files), str(tmp_path))
+        lines = [f"{n:03}: no obvious anomalies detected." for n in range(0, n_files, n_deliveries)]
+        assert summary_of(tmp_path, 0) == [*lines, NO_MASTER]
+    assert summary_of(tmp_path, 1) == []
+
+
+def test_every_csv_file_of_a_raw_folder_is_profiled(spark, tmp_path, caplog):
+    for name, text in {"nav_history": "code,nav\nA,1.5\n", "holdings": "n,n\n1,\n1,\n", "broken": "a\n1,2"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    assert_rows(profile_shape(spark, str(tmp_path)), [("holdings", 2, 2, 1, 1), ("nav_history", 1, 2, 0, 0)])
+    assert "broken.csv is left out: a record is longer than the header" in caplog.text
+    types = [("holdings", "n", "integer"), ("holdings", "n", "float")]
+    types += [("nav_history", "code", "text"), ("nav_history", "nav", "float")]
+    assert_rows(infer_column_types(spark, str(tmp_path)).drop("column_no"), types)
+    first = [("n", "1"), ("n", None), ("code", "A"), ("nav", "1.5")]
+    assert_rows(preview_rows(spark, str(tmp_path)).where("row_no = 1").select("column_name", "value"), first)
+
+
+def test_a_folder_and_a_table_of_files_are_described_and_staged_alike(spark, tmp_path):
+    files = {
+        "_a b.csv": 'line_no,x\r\n1,"Hill" north\r\r2,"two\nlines"\nNA',
+        "header.csv": "h",
+        "empty.csv": "",
+        "open.csv": 'a\n"1\n',
+        "long.csv": "a\n1,2\n",
+        "notes.txt": "x",
+    }
+    (tmp_path / "csv").mkdir()
+    for name, text in files.items():
+        (tmp_path / "csv" / name).write_bytes(text.encode())
+    raw = raw_folder(tmp_path / "raw", delivery_files=[(n, 0, *file) for n, file in enumerate(files.items())])
+    described = [
+        (0, "_a b", 3, 2, 1, "line_no", "float", "1", "2", None, None, None),
+        (0, "_a b", 3, 2, 2, "x", "text", "Hill north", "two\nlines", None, None, None),
+        (0, "header", 0, 1, 1, "h", "text", *[None] * 5),
+        *((0, name, None, None, 0, *[None] * 7) for name in ("empty", "open", "long")),
+    ]
+    values = {1: ("1", "Hill north"), 2: ("2", "two\nlines"), 3: (None, None)}
+    staged = [(n, place + 1, ["line_no", "x"][place], row[place], None) for n, row in values.items() for place in (0, 1)]
+    problems = {"empty.csv": "no_record", "open.csv": "unclosed_quote", "long.csv": "long_record"}
+    staged += [(0, 0, None, None, problem) for problem in problems.values()]
+    for folder in (None, str(tmp_path / "csv")):
+        assert_rows(deliveries.describe_csv_folder(spark, raw, folder, str(tmp_path)).drop("file_id"), described)
+        assert {row["file_name"]: row["problem"] for row in csv_rows(tmp_path / "unreadable_files.csv")} == problems
+        assert_rows(deliveries.stage_csv_records(spark, raw, folder, str(tmp_path)).drop("file_id"), staged)
+        kept = spark.read.parquet(str(tmp_path / "quarantined_files")).orderBy("part_no").collect()
+        assert {part.file_name: part.problem for part in kept} == problems
+        assert all("".join(part.text for part in kept if part.file_name == name) == files[name] for name in problems)
 
 
 def test_files_that_cannot_be_cleaned_are_reported_and_stop_no_other(spark, tmp_path):
