@@ -12,19 +12,19 @@ from fundloom.functions.sql import exprs
 from fundloom.functions.sums import rounded
 from fundloom.operators.running import MAX_GROUP_ROWS, Running, Scan, scan_groups
 from fundloom.plans.investors.holdings import HOLDING
+from fundloom.session import stage
 
-# Units are exact decimals to six places. More than 1e21 in one trade count as that many, so no sum overflows.
-_EXACT_UNITS = "CAST(least(units, 1e21) AS DECIMAL(28, 6))"
+_TOO_MANY_UNITS = "raise_error('A holding has more units than an exact decimal can hold, which is 1e32.')"
 
 
 def realized_gains(trades: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """One row per redemption, with the units found for it in earlier purchases, their cost, and the gain.
 
     On one day, purchases come before redemptions. Units sold beyond the holding stay unmatched and are never
-    charged to later purchases.
+    charged to later purchases. Units are exact to six places; beyond the range of such decimals the job fails.
     """
     rows = trades.selectExpr(*HOLDING, "transaction_date", "direction < 0 AS is_sale", "line_no", "amount", "units")
-    return scan_groups(rows, HOLDING, _match, max_group_rows)
+    return scan_groups(stage(rows), HOLDING, _match, max_group_rows)
 
 
 def _match(trades: DataFrame, scan: Scan) -> DataFrame:
@@ -68,18 +68,19 @@ def _on_unit_axis(trades: DataFrame, scan: Scan) -> DataFrame:
     """Each trade with the `start` and `end` of its stretch, and a sale's `unmatched` units."""
     order = ["transaction_date", "is_sale", "line_no"]
     totals = scan(
-        trades.selectExpr("*", f"{_EXACT_UNITS} AS size"),
+        trades.selectExpr("*", f"coalesce(try_cast(units AS DECIMAL(38, 6)), {_TOO_MANY_UNITS}) AS size"),
         order,
         bought=Running("sum", "if(is_sale, 0, size)"),
         sold=Running("sum", "if(is_sale, size, 0)"),
     )
     # All units left unmatched so far equal the most by which sales ever exceeded purchases.
-    short = scan(totals, order, worst=Running("max", "sold - bought", include_current=False)).selectExpr(
-        "*", "greatest(worst, 0) AS short_before", "greatest(worst, sold - bought, 0) AS short_after"
+    excess = f"coalesce(sold - bought, {_TOO_MANY_UNITS})"
+    short = scan(totals, order, worst=Running("max", excess, include_current=False)).selectExpr(
+        "*", "greatest(worst, 0) AS short_before", f"greatest(worst, {excess}, 0) AS short_after"
     )
     return short.selectExpr(
         *trades.columns,
         "if(is_sale, sold - size - short_before, bought - size) AS start",
         "if(is_sale, sold - short_after, bought) AS end",
-        "double(short_after - short_before) + greatest(units - 1e21, 0) AS unmatched",
+        "double(short_after - short_before) AS unmatched",
     )

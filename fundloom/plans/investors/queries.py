@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.plans.cleaning.prices import last_prices
 from fundloom.plans.inputs import FundData
-from fundloom.plans.investors import behaviour, estimates, flows, gains, holdings
+from fundloom.plans.investors import behaviour, estimates, flows, gains, holdings, statements
 
 
 def price_transactions_at_nav(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,12 @@ def investor_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.valued_holdings(data.trades, last_prices(data.quotes))
 
 
+def investor_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every investor's monthly statement across all funds: opening value, money in and out, closing value and gain."""
+    data = FundData(spark, data_dir)
+    return statements.monthly_statements(data.trades, data.observations)
+
+
 def fund_daily_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's units outstanding and their value for every day."""
     data = FundData(spark, data_dir)

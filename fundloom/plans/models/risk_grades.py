@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
 from fundloom.operators.joins import join_skewed
+from fundloom.operators.numbering import number_rows
 from fundloom.plans.funds.returns import MARKET_MOVE, price_moves
-from fundloom.session import materialize
+from fundloom.session import stage
 
 N_FOLDS = 10
 
@@ -31,16 +32,16 @@ def predicted_grades(observations: DataFrame, funds: DataFrame, min_returns: int
         .where(f"n_returns >= {min_returns}")
     )
     profile = ["fold", "subcategory", "band"]
-    subjects = materialize(
-        movement.join(funds, "amfi_code").selectExpr(
-            "amfi_code",
-            "n_returns",
-            "risk_grade AS stated_grade",
-            f"pmod(xxhash64(amfi_code), {N_FOLDS}) AS fold",
-            "coalesce(subcategory, category, '') AS subcategory",
-            f"int(floor(ln(coalesce(volatility, 1e-9)) / {_BAND_WIDTH})) AS band",
-        )
+    described = movement.join(funds, "amfi_code").selectExpr(
+        "amfi_code",
+        "n_returns",
+        "risk_grade AS stated_grade",
+        "coalesce(subcategory, category, '') AS subcategory",
+        f"int(floor(ln(coalesce(volatility, 1e-9)) / {_BAND_WIDTH})) AS band",
     )
+    # Graded funds are dealt in turn, so that any two of them already fill two folds.
+    ranked = number_rows(stage(described).orderBy(*exprs("stated_grade IS NULL", "amfi_code")), "rank")
+    subjects = ranked.selectExpr("* EXCEPT (rank)", f"rank % {N_FOLDS} AS fold")
     voters = subjects.where("stated_grade IS NOT NULL").groupBy(*profile, "stated_grade").count()
     votes = (
         voters.selectExpr("*", f"explode(sequence(-{_REACH}, {_REACH})) AS shift")

@@ -46,6 +46,15 @@ def test_gains_agree_with_a_queue_of_lots(spark, tmp_path, many_tasks, max_group
     assert_rows(gains.select("line_no", "matched_units", "unmatched_units", "cost", "proceeds"), expected)
 
 
+def test_huge_trades_are_matched_in_full_or_refused(spark, tmp_path):
+    trades = [("F", "P", "01-01-2024", "SIP", "30", "3e21"), ("F", "P", "02-01-2024", "sell", "50", "2e21")]
+    gains = queries.fifo_realized_gains(spark, raw_folder(tmp_path, investor_transactions=trades))
+    assert_rows(gains.select("matched_units", "unmatched_units", "cost", "gain"), [(2e21, 0.0, 20.0, 30.0)])
+    beyond = raw_folder(tmp_path / "beyond", investor_transactions=[(*trades[1][:5], "1e33")])
+    with pytest.raises(Exception, match="more units than"):
+        queries.fifo_realized_gains(spark, beyond).collect()
+
+
 def test_rates_of_return_by_hand(spark, tmp_path):
     raw = raw_folder(
         tmp_path,

@@ -114,6 +114,13 @@ def test_a_fund_is_reported_even_if_no_other_is_graded(spark, tmp_path):
     assert rows_of(queries.risk_grade_model(spark, raw)) == [("A", 60, "Low", None)]
 
 
+def test_two_graded_funds_suffice_for_every_prediction(spark, tmp_path):
+    prices = [(f"{n:02}", day, "1") for n in range(21) for day in ("01-01-2024", "01-04-2024")]
+    master = [(f"{n:02}", "a", "h", "c", "s", {0: "Low", 10: "High"}.get(n)) for n in range(21)]
+    grades = queries.risk_grade_model(spark, raw_folder(tmp_path, nav_history=prices, fund_master=master)).collect()
+    assert all(row.predicted_grade not in (None, row.stated_grade) for row in grades) and len(grades) == 21
+
+
 def test_segments_are_compact_and_settled(spark, data):
     investors = table_of(queries.investor_segments(spark, data.path))
     select = """SELECT investor_id, count(*), sum(amount), avg((transaction_type = 'SIP')::INT),
