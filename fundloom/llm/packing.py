@@ -16,17 +16,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from fundloom.llm.batches import offsets_of, sliced, spans, split_pretokens, utf8
+from fundloom.llm.batches import sliced
+from fundloom.llm.byte_bpe import ByteBpe
 from fundloom.llm.corpus import TEXT
 from fundloom.session import stage
 
 PARTITIONS_PER_MERGE = 64
 
-_SLICE_BYTES = 16 << 20
-_ENCODE_BYTES = 16 << 10
+_SLICE_BYTES = 8 << 20
 # A sequence id is its task's number followed by this many bits for its place in the task.
 _PLACE_BITS = 32
 
@@ -80,11 +78,10 @@ def pack_sequences(
     """
     if length < 1 or open_windows < 1:
         raise ValueError("length and open_windows must be positive")
-    model = Path(tokenizer).read_bytes()
-    id_bytes = _bytes_per_id(Tokenizer.from_buffer(model))
+    encoder = ByteBpe(Path(tokenizer).read_bytes())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenized(batches, Tokenizer.from_buffer(model), id_bytes, end_id)
+        documents = _tokenized(batches, encoder, end_id)
         numbers = count(TaskContext.get().partitionId() << _PLACE_BITS)
         for windows in batched(pack_online(documents, length, open_windows, max_padding), 512):
             yield _as_rows(windows, numbers)
@@ -154,33 +151,10 @@ def merge_windows(windows: list[Window], length: int) -> list[Window]:
     return kept
 
 
-def _bytes_per_id(tokenizer: Tokenizer) -> np.ndarray:
-    cutter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(cutter, ByteLevel) or not cutter.use_regex or cutter.add_prefix_space:
-        raise ValueError("Packing needs a byte-level tokenizer that leaves the text as it is.")
-    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
-    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
-
-
-def _tokenized(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, id_bytes: np.ndarray, end_id: int
-) -> Iterator[Piece]:
-    """Whole documents. Each distinct pre-token of a batch is encoded once; its bytes tell which ids are its own."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def _tokenized(batches: Iterator[pa.RecordBatch], encoder: ByteBpe, end_id: int) -> Iterator[Piece]:
     for batch in sliced(batches, _SLICE_BYTES):
-        pretokens = split_pretokens(batch["text"])
-        byte_offsets = utf8(pretokens.distinct)[1]
-        parts = [np.zeros(0, np.int32)]
-        for start, end in spans(np.diff(byte_offsets), _ENCODE_BYTES):
-            words = pretokens.distinct[start:end].to_pylist()
-            parts.append(np.int32(tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids))
-        ids = np.concatenate(parts)
-        id_offsets = np.searchsorted(offsets_of(id_bytes[ids]), byte_offsets)
-        encoded = pretokens.expanded(pa.ListArray.from_arrays(id_offsets, ids))
-        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
-            yield Piece(doc_id, len(text_ids) + 1, 0, np.append(text_ids.values.to_numpy(), end_id).astype("<u4"))
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            yield Piece(doc_id, len(ids) + 1, 0, np.append(ids.values.to_numpy(), end_id).astype("<u4"))
 
 
 def _as_rows(windows: Iterable[Window], numbers: Iterator[int]) -> pa.RecordBatch:

@@ -3,9 +3,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from fundloom.llm.byte_bpe import ByteBpe
 from fundloom.llm.corpus import read_table, tokenizer_file
 from fundloom.llm.packing import Piece, merge_windows, pack_online, pack_sequences
 from fundloom.llm.queries import PACKING_TOKENIZER, packed_pieces
@@ -26,6 +28,14 @@ def layout(windows):
     return [[(piece.doc_id, len(piece.ids)) for piece in window.pieces] for window in windows]
 
 
+def test_batch_ids_equal_the_library_on_every_token_and_plain_character(ids_of):
+    path, draw = tokenizer_file(PACKING_TOKENIZER), random.Random(0)
+    tokens = Tokenizer.from_file(str(path)).decode_batch([[number] for number in range(50_257)], False)
+    texts = tokens + ["".join(draw.choices(tokens[:3000], k=5)) for _ in range(10_000)]
+    texts += [f"a{c}1{c} {c}{c}'s.{c}  {c}" for c in map(chr, range(0x900))]
+    assert ByteBpe(path.read_bytes()).encode(pa.array(texts)).to_pylist() == [ids_of(text)[:-1] for text in texts]
+
+
 def test_best_fit_and_the_fullest_window_leaves_first():
     windows = pack_online(documents(6, 7, 2, 5, 4, 23), length=10, open_windows=2, max_padding=1)
     assert layout(windows) == [[(1, 7), (2, 2)], [(0, 6), (4, 4)], [(5, 10)], [(5, 10)], [(3, 5), (5, 3)]]
