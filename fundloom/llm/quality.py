@@ -15,7 +15,8 @@ from fundloom.llm.corpus import TEXT, WORD, words_of
 from fundloom.operators.rows import computed_once
 from fundloom.session import stage
 
-REPEAT_WINDOW = 8
+_WINDOW_DOUBLINGS = 3
+REPEAT_WINDOW = 2**_WINDOW_DOUBLINGS
 MAX_BROADCAST_BYTES = 8 << 20
 
 # The character classes, but for white space, plain (lower-case or caseless) letters and all the rest.
@@ -125,14 +126,12 @@ def _assessed(docs: DataFrame, rules: QualityRules, references: DataFrame | None
     char_shares = f"coalesce(char_shares, from_json(string({literal(overall)}), 'array<double>'))"
 
     rows = docs.selectExpr("struct(*) AS row", "string(lang) AS lang", f"{TEXT} AS text")
-    rows = _with_repeats(_with_char_counts(rows, rules)).join(references, "lang", "left")
-    rows = _adding(rows, bins="filter(transform(words, w -> array_position(common_words, w)), bin -> bin > 0)")
-    per_bin = "transform(common_words, (w, i) -> size(bins) - size(array_remove(bins, i + 1L)))"
+    rows = _with_word_counts(_with_repeats(_with_char_counts(rows, rules)).join(references, "lang", "left"))
     rows = _adding(
         rows,
         base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
         char_distance=jensen_shannon("char_counts", "n_chars", char_shares),
-        word_distance=jensen_shannon(f"array_append({per_bin}, size(words) - size(bins))", "n_words", "word_shares"),
+        word_distance=jensen_shannon("word_counts", "n_words", "word_shares"),
     )
     odd_chars = _diverges("char_distance", rules.max_char_distance, "n_chars", rules.min_chars, _N_CLASSES)
     odd_words = _diverges(
@@ -175,16 +174,30 @@ def _with_char_counts(rows: DataFrame, rules: QualityRules) -> DataFrame:
     return rows.selectExpr("* EXCEPT (unusual)", f"{counts} AS char_counts")
 
 
+def _with_word_counts(rows: DataFrame) -> DataFrame:
+    """Add the word histogram. A common word is counted by how much a line of all short words shrinks without it."""
+    rows = _adding(rows, longest="array_max(transform(common_words, word -> octet_length(word)))")
+    rows = _adding(rows, line="' ' || array_join(filter(words, word -> octet_length(word) <= longest), '  ') || ' '")
+    shrinkage = "octet_length(line) - octet_length(replace(line, ' ' || word || ' ', word || ' '))"
+    rows = _adding(rows, counts=f"transform(common_words, word -> {shrinkage})")
+    return rows.selectExpr("*", "array_append(counts, aggregate(counts, size(words), (a, b) -> a - b)) AS word_counts")
+
+
 def _with_repeats(rows: DataFrame) -> DataFrame:
     """Add the words and the counts of repetition. Windows are compared as text only if two of their hashes agree."""
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})"
-    starts = f"slice(sequence(0, size(words)), 1, greatest(size(words) - {REPEAT_WINDOW - 1}, 0))"
     rows = _adding(
         _adding(rows, words=words_of("text"), lines=lines),
         n_words="bigint(size(words))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        hashes=f"transform({starts}, i -> xxhash64(slice(words, i + 1, {REPEAT_WINDOW})))",
+        hashes="transform(words, word -> xxhash64(word))",
     )
+    # Each step combines the hashes of two adjoining windows into that of a window twice as wide.
+    for width in (2**step for step in range(_WINDOW_DOUBLINGS)):
+        count = f"greatest(size(hashes) - {width}, 0)"
+        rows = _adding(rows, front=f"slice(hashes, 1, {count})", back=f"slice(hashes, {width + 1}, {count})")
+        combined = f"zip_with(front, back, (a, b) -> a ^ shiftleft(b, {width}))"
+        rows = _adding(rows.drop("hashes"), hashes=combined).drop("front", "back")
     window = f"struct(hash, array_join(slice(words, i + 1, {REPEAT_WINDOW}), ' ') AS passage, i AS start)"
     suspects = "if(size(array_distinct(hashes)) < size(hashes), hashes, array())"
     rows = _adding(rows, windows=f"sort_array(transform({suspects}, (hash, i) -> {window}))")
