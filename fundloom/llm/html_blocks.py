@@ -178,7 +178,11 @@ class _Page:
             return
         pairs = [] if tag in ("html", "body") else _ATTRIBUTE.findall(written_attributes)
         attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
-        names = _name_parts(attributes) if attributes else set()
+        # A heading's id repeats its wording, and classes in code name its syntax: neither marks boilerplate.
+        if tag in _HEADINGS:
+            attributes.pop("id", None)
+        is_code = self.open_tags["pre"] or self.open_tags["code"]
+        names = _name_parts(attributes) if attributes and not is_code else set()
         hidden = "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
         element = Element(tag, self.holders[-1], len(self.holders))
         element.unseen = self.stack[-1].unseen or tag in UNSEEN_TAGS or hidden

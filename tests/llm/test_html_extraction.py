@@ -21,7 +21,8 @@ PAGES = {
     "landmarks": (
         f"<header><h1>Daily</h1></header><nav>{LINKS}</nav><main><article><header><h1>Flood</h1><p>By A. Writer</p>"
         f"</header><p>{ONE}<div class='ad-slot'>{REMARK}</div><h2>Next</h2><p>{TWO}</p>{LINKS}<footer>Tags</footer>"
-        f"</article><section id=comments><article><h1>Hm</h1><p>{REMARK}</article></section></main><aside>{REMARK}</aside>",
+        f"</article><section id=comments><article><h1>Hm</h1><p>{REMARK}</article></section></main>"
+        f"<aside>{REMARK}</aside>",
         ["Flood", ONE, "Next", TWO],
     ),
     "class names": (
@@ -44,6 +45,10 @@ PAGES = {
         "<p style='display: none'>no</p><form><label>No</label><input></form></article>",
         ["Fish & chips cost €5 <today> here.", "Open"],
     ),
+    "names that only look like markers": (
+        f"<article><h2 id=related-work>Related</h2><p>{ONE}<pre>x = 1 <span class=comment># one</span></pre></article>",
+        ["Related", ONE, "x = 1 # one"],
+    ),
     "only boilerplate": (f"<nav>{LINKS}</nav><footer>{REMARK}</footer>", []),
 }
 
