@@ -1,9 +1,10 @@
 -- The base measures of text quality, with one row per 8-word window and per word in it.
 WITH docs AS MATERIALIZED (SELECT * FROM document_words),
+placed AS (SELECT doc_no, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM docs),
 windows AS (
-    SELECT doc_no, unnest(range(1, len(words) - 6)) AS start,
-        unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS passage
-    FROM docs
+    SELECT doc_no, start, string_agg(word, ' ') OVER eight AS passage FROM placed
+    WINDOW eight AS (PARTITION BY doc_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER eight = 8
 ), repeated AS (SELECT doc_no, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_no, passage) > 1),
 covered AS (
     SELECT doc_no, count(DISTINCT place) AS n

@@ -66,7 +66,7 @@ def test_near_groups_equal_brute_force(spark, request, corpus):
     prints = {value for _, value in docs}
     group = components(prints, close_pairs(prints, 4))
     assert any(len(members) > 1 for members in group.values())
-    lowest = {own: min((n for n, other in docs if other in own and n is not None), default=None) for own in group.values()}
+    lowest = {own: min((n for n, x in docs if x in own and n is not None), default=None) for own in group.values()}
     assert_rows(near_duplicate_groups(spark, folder), [(n, f"{value:016x}", lowest[group[value]]) for n, value in docs])
     if corpus == "odd_corpus":
         kept = drop_near_copies(read_table(spark, folder, "documents"))

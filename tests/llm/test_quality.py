@@ -24,7 +24,8 @@ def test_verdicts_agree_with_the_labels(spark, sample_corpus):
     rows = quality_verdicts(spark, sample_corpus).collect()
     assert_rows([row[:7] for row in rows], stated(sample_corpus, "text_measures"))
     good = dict(table_rows(sample_corpus, "labels", "doc_id", "quality"))
-    kept = {label: [row.kept for row in rows if not row.base_failed and good.get(row.doc_id) == label] for label in (0, 1)}
+    judged = [row for row in rows if not row.base_failed]
+    kept = {label: [row.kept for row in judged if good.get(row.doc_id) == label] for label in (0, 1)}
     assert sum(kept[1]) >= 0.99 * len(kept[1]) and sum(kept[0]) <= 0.1 * len(kept[0])
 
 

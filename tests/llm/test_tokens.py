@@ -49,7 +49,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, odd_corpus, library
 def test_odd_ids_are_decoded(spark, library):
     the, lone_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xC3>")
     lists = [None, [], [1, the, None, the, 2], [the, lone_byte], [the, -1, 10**6]]
-    decoded = decode_ids(spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>"), tokenizer_file(PIECE_MODEL))
+    encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>")
+    decoded = decode_ids(encoded, tokenizer_file(PIECE_MODEL))
     assert_rows(decoded, enumerate(["", "", "the the", "the�", library.decode([the, 0, 0])]))
 
 

@@ -79,7 +79,8 @@ def test_terms_are_learned_but_not_the_words_of_a_much_copied_text(spark, tmp_pa
     folder = corpus_folder(tmp_path, documents, [(n, int(n >= len(clean))) for n, _, _ in documents])
     model = fit_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), [Term("dolt")])
     assert {term.spelling for term in model.terms} == {*insults, "dolt"}
-    expected = {"ka grobbel snurfr ti plonkiss": True, "gobble gobble gobble": False, "zebra quartz": False, "dolt": True}
+    expected = {"ka grobbel snurfr ti plonkiss": True, "dolt": True}
+    expected |= {"gobble gobble gobble": False, "zebra quartz": False}
     assert predictions(spark, model, list(expected)) == expected
 
 
