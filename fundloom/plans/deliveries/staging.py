@@ -56,7 +56,7 @@ class CsvFiles:
             columns = "file_id bigint, delivery_id bigint, file_name string, content string"
             return cls.of_table(empty_table(spark, columns))
         read = read_records(spark, *paths.values())
-        file_id = "xxhash64(substring_index(file, '/', -1)) AS file_id"
+        file_id = f"xxhash64(substring_index({storage.percent_decoded('file')}, '/', -1)) AS file_id"
         rows = stage(read.rows.selectExpr(file_id, "line_no", f"{split_fields('record')} AS fields"))
 
         shapes = rows.groupBy("file_id").agg(*exprs("min_by(fields, line_no) AS first", "max(size(fields)) AS widest"))
@@ -86,8 +86,8 @@ class CsvFiles:
     def cells(self) -> DataFrame:
         """One row per data record and header field; `value` is null where it is missing."""
         placed = self.records.selectExpr("file_id", "record_no", "fields", "posexplode(header) AS (place, name)")
-        value = as_written("get(fields, place)")
-        return placed.selectExpr("file_id", "record_no", "place + 1 AS column_no", "name AS header", f"{value} AS value")
+        value = f"{as_written('get(fields, place)')} AS value"
+        return placed.selectExpr("file_id", "record_no", "place + 1 AS column_no", "name AS header", value)
 
 
 def describe_files(parts: CsvFiles) -> DataFrame:

@@ -98,10 +98,10 @@ def fund_descriptions(payloads: DataFrame, funds: DataFrame) -> DataFrame:
     wanted = payloads.selectExpr("*", f"{as_code('scheme_code')} AS amfi_code").join(funds, "amfi_code", "left_semi")
     formed = parse_payloads(wanted).where(f"status IN ('ok', 'no_rows') AND startswith({_last_member('meta')}, '{{')")
     meta = _strict_json("body", f"meta STRUCT<{', '.join(f'{key}: VARIANT' for key in keys.values())}>")
-    texts = formed.selectExpr("*", f"{meta}.meta AS meta").selectExpr(
+    texts = formed.selectExpr("*", f"{meta}.meta AS m").selectExpr(
         "amfi_code",
         *FETCH_ORDER,
-        *(f"if(schema_of_variant(meta.{key}) = 'STRING', string(meta.{key}), NULL) AS {to}" for to, key in keys.items()),
+        *(f"if(schema_of_variant(m.{key}) = 'STRING', string(m.{key}), NULL) AS {name}" for name, key in keys.items()),
     )
     named = computed_once(texts, *keys).where("fund_name IS NOT NULL")
     return keep_last(named, FUND, FETCH_ORDER).drop("fetched_at")

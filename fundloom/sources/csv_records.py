@@ -16,19 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.csv_text import ends_inside_quote, split_lines
 from fundloom.functions.sql import exprs, literal
+from fundloom.operators.joins import broadcast_if_small
 from fundloom.operators.running import MAX_GROUP_ROWS, Running, Scan, scan_groups
 from fundloom.session import stage
 from fundloom.sources import storage
 
 _SNIFFED_BYTES = 1 << 16
+# What tells splits apart in fixed width: the task that read one, and which part of its input it was.
+_SPLIT = ["task", "part"]
 
 
 @dataclass(frozen=True)
 class CsvRecords:
     """All `lines` as `text`, the `rows` that they form as `record`, and the files that stay `unclosed` in a quote.
 
-    Each has its `file`. `line_no` counts from 1 through all files in order of name; a record has that of its first
-    line. The rows of an unclosed file mean nothing.
+    Each has the URI of its `file`. `line_no` counts from 1 through all files in order of name; a record has that of
+    its first line. The rows of an unclosed file mean nothing.
     """
 
     lines: DataFrame
@@ -65,21 +68,21 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = stage(
         pieces.selectExpr("file", "split", f"explode({split_lines('piece')}) AS text").selectExpr(
             "*",
+            "spark_partition_id() AS task",
+            "xxhash64(file, split) AS part",
             "monotonically_increasing_id() AS place",
             f"{ends_inside_quote('text')} AS opens",
             f"{ends_inside_quote('text', starts_inside=True)} AS stays_open",
         )
     )
-    splits = lines.groupBy("file", "split").agg(*exprs("count(*) AS n_lines", "max(place) AS last_place"))
+    splits = lines.groupBy("file", "split", *_SPLIT).agg(*exprs("count(*) AS n_lines", "max(place) AS last_place"))
     ends = scan_groups(
         splits.selectExpr("*", f"{storage.percent_decoded('file')} AS name", "true AS dataset"),
         ["dataset"],
         lambda rows, scan: scan(rows, ["name", "split"], last_line=Running("sum", "n_lines")),
     )
-    shifts = stage(ends.selectExpr("file", "split", "name", "last_line - last_place AS shift"))
-    return lines.join(shifts, ["file", "split"]).selectExpr(
-        "name AS file", "place + shift AS line_no", "text", "opens", "stays_open"
-    )
+    shifts = broadcast_if_small(stage(ends.selectExpr(*_SPLIT, "last_line - last_place AS shift")))
+    return lines.join(shifts, _SPLIT).selectExpr("file", "place + shift AS line_no", "text", "opens", "stays_open")
 
 
 def _read_pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -63,7 +63,9 @@ def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.selectExpr("path", "modified", "make_valid_utf8(string(content)) AS content")
 
 
-def _open_folders(uri: str, pattern: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_folders(
+    uri: str, pattern: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Replace every folder by what lies directly in it or, if `recursive`, by all files below it."""
     file_system, root = FileSystem.from_uri(uri)
     for batch in batches:

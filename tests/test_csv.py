@@ -74,7 +74,8 @@ def test_random_files_with_sliced_scans(spark, tmp_path):
 
 
 def test_valid_oddities(spark, tmp_path):
-    text = '\N{BYTE ORDER MARK}"a",a,,Line_No\r\n1,2,3,"Desk 4, Tower B, Fort, Mumbai\n"\n\r\n"Goa" north\r\nGoa\rx"y,NA'
+    text = '\N{BYTE ORDER MARK}"a",a,,Line_No\r\n1,2,3,"Desk 4, Tower B, Fort, Mumbai\n"\n\r\n'
+    text += '"Goa" north\r\nGoa\rx"y,NA'
     raw = read_csv(spark, written(tmp_path / "odd[1].csv", text))
     assert raw.columns == ["line_no", "a", "a_2", "column_3", "Line_No_4"]
     assert [field.metadata["header"] for field in raw.schema[1:]] == ["a", "a", "", "Line_No"]
@@ -94,7 +95,9 @@ def test_a_round_trip_keeps_text_as_written_and_line_numbers_on_request(spark, t
         read_csv(spark, path, line_no_from="a").collect()
 
 
-@pytest.mark.parametrize("ending", ["1,2,3\n", "1,2,", '"1,2\n3,4\n', '1,"2\n3,4\n', '1,"2\n3,4', '1,"2\n3,4\n\n', '1,"'])
+@pytest.mark.parametrize(
+    "ending", ["1,2,3\n", "1,2,", '"1,2\n3,4\n', '1,"2\n3,4\n', '1,"2\n3,4', '1,"2\n3,4\n\n', '1,"']
+)
 def test_a_malformed_record_fails_the_job_whatever_it_selects(spark, tmp_path, ending):
     with pytest.raises(Exception, match=MALFORMED_CSV):
         read_csv(spark, written(tmp_path / "bad.csv", f"a,b\n0,0\n{ending}")).count()

@@ -123,7 +123,7 @@ def test_a_folder_and_a_table_of_files_are_described_and_staged_alike(spark, tmp
         *((0, name, None, None, 0, *[None] * 7) for name in ("empty", "open", "long")),
     ]
     values = {1: ("1", "Hill north"), 2: ("2", "two\nlines"), 3: (None, None)}
-    staged = [(n, place + 1, ["line_no", "x"][place], row[place], None) for n, row in values.items() for place in (0, 1)]
+    staged = [(n, i + 1, ["line_no", "x"][i], row[i], None) for n, row in values.items() for i in (0, 1)]
     problems = {"empty.csv": "no_record", "open.csv": "unclosed_quote", "long.csv": "long_record"}
     staged += [(0, 0, None, None, problem) for problem in problems.values()]
     for folder in (None, str(tmp_path / "csv")):
