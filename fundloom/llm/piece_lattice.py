@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from fundloom.llm.batches import code_points, values_at
+from fundloom.llm.batches import code_points, ranges, values_at
 
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 _DIRECTORY_BITS = 19
 _CACHE_BITS = 20
 _UNKNOWN_PENALTY = 10
+_LONG_WORD = 64
 
 
 class PieceLattice:
@@ -41,13 +43,15 @@ class PieceLattice:
         self.piece = np.array([*(usable.get(prefix, -1) for prefix in by_key.values()), -1])
         leading = np.arange(1 << _DIRECTORY_BITS, dtype=np.uint64) << np.uint64(64 - _DIRECTORY_BITS)
         self.directory = np.searchsorted(self.keys, leading).astype(np.int32)
+        self.neighbours = np.array(list({ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece)}))
 
     def segment(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pieces of all words in order, the last character of each piece, and each word's offset in them.
 
         Words are ordered by length and advance a character at a time, so those of equal length finish together.
         """
-        characters, offsets = code_points(words)
+        characters, word_offsets = code_points(words)
+        offsets = self._with_long_words_cut(characters, word_offsets)
         lengths = np.diff(offsets)
         starts = offsets[:-1][np.argsort(-lengths, kind="stable")]
         is_start = np.zeros(len(characters) + 1, bool)
@@ -58,7 +62,7 @@ class PieceLattice:
 
         # The substrings that may still become pieces: their `first` character, the one they are `at`, their hashes.
         first, at, hashes = np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
-        for step, running in enumerate(len(words) - np.cumsum(np.bincount(lengths))[:-1]):
+        for step, running in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]):
             here = starts[:running] + step
             first, at = np.concatenate([here, first]), np.concatenate([here, at])
             letters = characters[at]
@@ -82,7 +86,14 @@ class PieceLattice:
             first, at, hashes = first[going_on], at[going_on] + 1, hashes[going_on]
 
         ends = _path_ends(back, offsets)
-        return last_piece[ends], characters[ends], np.searchsorted(ends, offsets)
+        return last_piece[ends], characters[ends], np.searchsorted(ends, word_offsets)
+
+    def _with_long_words_cut(self, characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A long word would advance alone, so it is cut between all characters that no piece has side by side."""
+        is_long = np.diff(offsets) > _LONG_WORD
+        inner = ranges(offsets[:-1][is_long] + 1, np.diff(offsets)[is_long] - 1)
+        pairs = characters[inner - 1].astype(np.int64) << 32 | characters[inner]
+        return np.union1d(offsets, inner[~np.isin(pairs, self.neighbours)]) if len(inner) else offsets
 
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
         """Where each hash belongs among the sorted keys, starting from a directory of their leading bits."""
@@ -111,7 +122,7 @@ class _Merges:
                     joins[pieces[piece[:cut]] << 32 | pieces[piece[cut:]]] = score_of[piece]
             symbols = list(piece)
             for step in range(len(piece) - 1):
-                options = [score_of.get(a + b, -np.inf) for a, b in zip(symbols, symbols[1:])]
+                options = [score_of.get(a + b, -np.inf) for a, b in pairwise(symbols)]
                 if max(options) == -np.inf:
                     break
                 self.score[number, step] = max(options)

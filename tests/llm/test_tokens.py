@@ -58,6 +58,7 @@ def test_every_piece_and_random_strings_of_pieces(codec, library, sample_corpus)
     draw = random.Random(0)
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(library.get_piece_size())]
     texts = pieces + ["".join(draw.choices(pieces[:size], k=4)) for size in (1500, len(pieces)) for _ in range(8000)]
+    texts += ["".join(draw.choices(pieces, k=300)).replace(" ", "") for _ in range(20)]
     texts += [text for (text,) in table_rows(sample_corpus, "documents", "text")]
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
