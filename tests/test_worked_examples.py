@@ -162,6 +162,10 @@ EXAMPLES = {
         (2, 7, 3, FIGURES, "performance", True, 1, 4), (6, 8, 1, DEALS, "transactions", False, None, None),
         (5, 8, 2, FIGURES, "performance", True, 1, 2),
     ]),
+    "infer_file_schemas": (DELIVERED, "file_id IN (1, 3, 6)", [
+        (1, 1, "Date", "text", 0), (1, 2, "Amount", "integer", 0), (1, 3, "Type", "text", 0),
+        (1, 4, "units", "float", 1), (1, 5, "Price", "float", 1), (3, 1, "code", "text", 0), (3, 2, "code", "text", 0),
+    ]),
     "clean_delivered_transactions": (DELIVERED, "true", [
         (7, 2, jan(2), 5.0, "REDEMPTION", "Unknown", None, None, None, -2.0, None),
     ]),
