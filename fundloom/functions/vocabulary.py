@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from fundloom.functions.sql import lookup
-from fundloom.functions.text import as_number, trimmed
+from fundloom.functions.sql import literal
+from fundloom.functions.text import as_number
 
 # Known spellings of each transaction type, in lower case and with punctuation turned into spaces.
 TRANSACTION_TYPES = {
@@ -25,25 +25,35 @@ IS_LUMPSUM = "transaction_type = 'LUMPSUM'"
 IS_PURCHASE = "transaction_type IN ('SIP', 'LUMPSUM')"
 IS_REDEMPTION = "transaction_type = 'REDEMPTION'"
 
+# What parts words. The dotted capital I and the Kelvin sign do not, since their lower case holds an ASCII letter.
+_GAP = r"[^a-z0-9\u0130\u212A]"
+_PADDING = r"\p{IsWhite_Space}*+"
+
 
 def standard_transaction_type(text: str) -> str:
     """`SIP`, `LUMPSUM` or `REDEMPTION`, whatever the case and punctuation; otherwise `UNKNOWN`."""
-    types = {spelling: name for name, spellings in TRANSACTION_TYPES.items() for spelling in spellings}
-    words = f"trim(regexp_replace(lower({text}), '[^a-z0-9]+', ' '))"
-    return _standardized(text, TRANSACTION_TYPES, lookup(types, words), "UNKNOWN")
+    patterns = {}
+    for name, spellings in TRANSACTION_TYPES.items():
+        words = "|".join(spellings).replace("i ", rf"(?:i |\u0130{_GAP}*+)").replace(" ", f"{_GAP}++")
+        patterns[name] = f"{_GAP}*+(?:{words}){_GAP}*+"
+    return _standardized(text, patterns, "UNKNOWN")
 
 
 def standard_kyc_status(text: str) -> str:
     """One of `KYC_STATUSES`, whatever the case and padding; otherwise `Unknown`."""
-    statuses = {status.lower(): status for status in KYC_STATUSES}
-    return _standardized(text, KYC_STATUSES, lookup(statuses, f"lower({trimmed(text)})"), "Unknown")
+    return _standardized(text, {status: _PADDING + status + _PADDING for status in KYC_STATUSES}, "Unknown")
+
 
+def _standardized(text: str, patterns: Mapping[str, str], unknown: str) -> str:
+    """Most rows spell a standard name in one of three ways. Only the others meet its pattern, in any case.
 
-def _standardized(text: str, names: Iterable[str], general: str, unknown: str) -> str:
-    """Most rows spell a standard name in one of three ways. Only the others need the `general` rule."""
-    usual = {spelling: name for name in names for spelling in (name, name.capitalize(), name.lower())}
+    Matching rather than lower-casing spares every JVM the seconds that Spark takes to build its Unicode tables.
+    """
+    usual = {spelling: name for name in patterns for spelling in (name, name.capitalize(), name.lower())}
     cases = " ".join(f"WHEN '{spelling}' THEN '{name}'" for spelling, name in usual.items())
-    return f"CASE {text} {cases} ELSE coalesce({general}, '{unknown}') END"
+    whole = {name: literal(rf"(?i)\A{pattern}\z") for name, pattern in patterns.items()}
+    matches = " ".join(f"WHEN {text} RLIKE {pattern} THEN '{name}'" for name, pattern in whole.items())
+    return f"CASE {text} {cases} ELSE CASE {matches} ELSE '{unknown}' END END"
 
 
 def stated_expense_ratio(text: str) -> str:
