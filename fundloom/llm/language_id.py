@@ -25,6 +25,7 @@ MAX_LANGUAGES = 1000
 MAX_BITS = 31
 LONGEST_GRAM = 4
 
+_UNANIMOUS_MARGIN = 6
 _FEATURE_BITS = 18
 _GRAM_FACTOR = np.uint32(0x9E3779B1)
 _WORDS_AT_ONCE = 1 << 14
@@ -40,17 +41,23 @@ class LanguageModel:
     reliability: np.ndarray
 
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Every classifier's margin on every text, and whether the text has a letter. A repeated word counts once."""
-        words = split_words(texts).counted()[0]
-        sums = np.zeros((self.weights.shape[1], len(words.distinct)), np.float32)
+        """Every classifier's margin on every text, and whether the text has a letter.
+
+        Each word casts a bounded vote, counting a little more if repeated, and the margin is the mean vote. A text
+        that mixes languages therefore has small margins on the bits that part them, however long it is.
+        """
+        words, counts = split_words(texts).counted()
+        votes = np.zeros((self.weights.shape[1], len(words.distinct)), np.float32)
         letters = np.zeros(len(words.distinct))
         for start in range(0, len(words.distinct), _WORDS_AT_ONCE):
             part = slice(start, start + _WORDS_AT_ONCE)
             features, bounds, letters[part] = _features(words.distinct[part])
-            sums[:, part] = run_sums(sum(self.weights.take(grams, axis=0) for grams in features), bounds).T
-        totals = np.column_stack([run_sums(bit[words.codes], words.bounds) for bit in sums])
-        letters = run_sums(letters[words.codes], words.bounds)
-        return totals / np.sqrt(LONGEST_GRAM * np.maximum(letters, 1))[:, None], letters > 0
+            log_odds = run_sums(sum(self.weights.take(grams, axis=0) for grams in features), bounds) / LONGEST_GRAM
+            votes[:, part] = np.tanh(log_odds / 2).T
+        says = (1 + np.log(counts)) * (letters > 0)[words.codes]
+        totals = np.column_stack([run_sums(says * bit[words.codes], words.bounds) for bit in votes])
+        turnout = run_sums(says, words.bounds)
+        return _UNANIMOUS_MARGIN * totals / (turnout[:, None] + 1), turnout > 0
 
     def chances(self, margins: np.ndarray) -> np.ndarray:
         """Each language's probability, from the weighted logistic loss of the margins against its codeword."""

@@ -42,11 +42,12 @@ def test_odd_rows(spark, odd_corpus):
     assert all(0 <= row.score <= 1 and row.lang_pred in ("aa", "bb", "cc", "und") for row in rows)
 
 
-def test_a_sample_suffices_and_an_unknown_script_is_ambiguous(spark, odd_corpus):
+def test_a_sample_suffices_and_unknown_or_mixed_texts_are_ambiguous(spark, odd_corpus):
     docs = read_table(spark, odd_corpus, "documents").where("doc_id BETWEEN 100 AND 199")
     texts = [prose(7, 12, "aa"), prose(7, 12, "bb").upper(), prose(7, 12, "cc"), "καλημέρα κόσμε"]
+    texts += [prose(7, 500, "aa") + " " + prose(7, 500, "cc")]
     new = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = identify_languages(new, fit_languages(docs, docs_per_language=6))
-    assert_rows(found.selectExpr("doc_id", "if(ambiguous, '?', lang_pred)"), enumerate(["aa", "bb", "cc", "?"]))
+    assert_rows(found.selectExpr("doc_id", "if(ambiguous, '?', lang_pred)"), enumerate(["aa", "bb", "cc", "?", "?"]))
     only = identify_languages(new, fit_languages(docs.where("lang = 'bb'")))
-    assert_rows(only.select("lang_pred", "score"), [("bb", 1.0)] * 4)
+    assert_rows(only.select("lang_pred", "score"), [("bb", 1.0)] * 5)
