@@ -2,7 +2,8 @@
 
 Cut into `distance // 2 + 1` segments, two close fingerprints differ by at most one bit in some segment. That
 segment is then equal in both once the right bit is made a wildcard, so an equality join on all one-wildcard
-variants finds every close pair.
+variants finds every close pair. At an even distance the last segment needs just one variant: a pair that the
+other segments miss has spent all its differences on them.
 
 Fingerprints that share a segment travel together in tiles of bounded size, and the join pairs tiles, not rows.
 A task verifies its tile pairs and emits only enough links to connect what they connect.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,8 @@ def hamming_links(fingerprints: DataFrame, distance: int, tile_size: int = TILE_
         .agg(*exprs("collect_list(fingerprint) AS members"))
     )
 
-    variants = tiles.selectExpr("*", "explode(sequence(low, high - 1)) AS wildcard").selectExpr(
+    last_wildcard = "high - 1" if distance % 2 else f"if(high = {_BITS}, low, high - 1)"
+    variants = tiles.selectExpr("*", f"explode(sequence(low, {last_wildcard})) AS wildcard").selectExpr(
         "* EXCEPT (value, high)", "value & ~shiftleft(1L, wildcard) AS variant", "getbit(value, wildcard) AS bit"
     )
     matching = f"""
@@ -62,7 +64,7 @@ def hamming_links(fingerprints: DataFrame, distance: int, tile_size: int = TILE_
         )
     """
     pairs = variants.alias("a").join(variants.alias("b").hint("merge"), F.expr(matching))
-    pairs = pairs.selectExpr("a.low", "a.members AS these", "b.members AS those")
+    pairs = pairs.selectExpr("a.low", "b.bit - a.bit AS spent", "a.members AS these", "b.members AS those")
     return pairs.mapInArrow(partial(_verify, distance), "a long, b long")
 
 
@@ -80,20 +82,24 @@ def _verify(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     for batch in batches:
         nodes = np.union1d(batch["these"].flatten(), batch["those"].flatten())
         roots = np.arange(len(nodes))
-        for segment in _segments(distance):
-            for a, b in _candidates(batch.filter(batch["low"].to_numpy() == segment.start), segment, distance):
+        for segment, spent in product(_segments(distance), range(min(distance, 1) + 1)):
+            pairs = batch.filter((batch["low"].to_numpy() == segment.start) & (batch["spent"].to_numpy() == spent))
+            for a, b in _candidates(pairs, segment, distance - spent):
                 close = np.bitwise_count((a ^ b).view(np.uint64)) <= distance
                 roots = _united(roots, np.searchsorted(nodes, a[close]), np.searchsorted(nodes, b[close]))
         linked = roots != np.arange(len(nodes))
         yield pa.record_batch([nodes[linked], nodes[roots[linked]]], ["a", "b"])
 
 
-def _candidates(pairs: pa.RecordBatch, segment: range, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Members of paired tiles that agree on one of `distance + 1` blocks of the other bits, as close ones must."""
+def _candidates(pairs: pa.RecordBatch, segment: range, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Members of paired tiles that agree on one of `slack + 1` blocks outside the segment.
+
+    These include all that differ in at most `slack` bits there.
+    """
     sides = pairs["these"], pairs["those"]
     these, those = (side.flatten().to_numpy() for side in sides)
     this_pair, that_pair = (side.value_parent_indices().to_numpy().view(np.uint64) for side in sides)
-    for block in np.array_split(np.setdiff1d(range(_BITS), segment), distance + 1):
+    for block in np.array_split(np.setdiff1d(range(_BITS), segment), slack + 1):
         probes = (these & _mask(block)).view(np.uint64) + this_pair * _SCRAMBLE
         keys = (those & _mask(block)).view(np.uint64) + that_pair * _SCRAMBLE
         order = np.argsort(keys)

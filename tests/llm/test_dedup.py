@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -73,7 +74,7 @@ def test_near_groups_equal_brute_force(spark, request, corpus):
         assert_rows(kept.drop("text", "lang"), [(doc_id, *CLASHING_COLUMNS) for doc_id in lowest.values()])
 
 
-@pytest.mark.parametrize("distance, tile_size", [(4, 40), (1, 1000), (7, 1000)])
+@pytest.mark.parametrize("distance, tile_size", [(4, 40), (0, 1000), (1, 1000), (2, 1000), (7, 1000)])
 def test_links_connect_exactly_what_close_pairs_do(spark, distance, tile_size):
     draw = random.Random(distance)
 
@@ -90,3 +91,15 @@ def test_links_connect_exactly_what_close_pairs_do(spark, distance, tile_size):
     links, expected = rows_of(hamming_links(frame, distance, tile_size)), close_pairs(prints, distance)
     assert components(prints, links) == components(prints, expected)
     assert len(links) <= 8 * len(prints)
+
+
+def test_every_spread_of_differences_over_the_segments(spark):
+    draw, segments = random.Random(0), [range(0, 21), range(21, 42), range(42, 63)]
+    pairs = {}
+    for spread in [*product(range(5), repeat=3)] * 8:
+        value = draw.getrandbits(63)
+        flips = sum(1 << bit for bits, n_bits in zip(segments, spread) for bit in draw.sample(bits, n_bits))
+        pairs[frozenset([value, value ^ flips])] = sum(spread)
+    frame = spark.createDataFrame([(value,) for pair in pairs for value in pair], "fingerprint long")
+    links = set(map(frozenset, rows_of(hamming_links(frame, 4))))
+    assert links == {pair for pair, distance in pairs.items() if 0 < distance <= 4}
