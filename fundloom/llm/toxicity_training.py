@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.sql import exprs
 from fundloom.llm.batches import sliced
-from fundloom.llm.corpus import TEXT, words_of
+from fundloom.llm.corpus import TEXT, in_sample, words_of
 from fundloom.llm.lexicon import MAX_TERM_LENGTH, STEM_MARK, Lexicon
 from fundloom.llm.logistic import fit_logistic
 from fundloom.llm.toxicity import SCORE_FEATURES, SCORE_PRIOR, Term, ToxicityModel, abuse_evidence, read_words
@@ -33,16 +33,24 @@ _WORD_COUNTS = ("sum(toxic) AS toxic", "sum(clean) AS clean", "min(first) AS fir
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, known_terms: Sequence[Term] = (), max_terms: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    known_terms: Sequence[Term] = (),
+    max_terms: int = 20_000,
+    max_examples: int = 500_000,
 ) -> ToxicityModel:
     """Learn from the documents that have a row in `labels` (`doc_id`, and `toxic` as 0 or 1).
 
     The lexicon is `known_terms` and the words and stems that are significantly more common in toxic documents.
     `max_terms` bounds the model: the best attested terms, and the commonest innocent words, are kept. Null labels
     are ignored, and of conflicting ones toxic wins. Without any, only `known_terms` count.
+
+    Of more than `max_examples` labelled ids, a repeatable sample of about that many is learned from. Their labels
+    then go to the texts, so that training does not shuffle the corpus.
     """
-    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(*exprs("max(int(toxic)) > 0 AS label"))
-    labelled = docs.selectExpr("doc_id", f"{TEXT} AS text").join(broadcast_if_small(stage(verdicts)), "doc_id")
+    verdicts = stage(labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(*exprs("max(int(toxic)) > 0 AS label")))
+    sample = verdicts.where(in_sample("doc_id", f"{max_examples} / {max(verdicts.count(), 1)}"))
+    labelled = docs.selectExpr("doc_id", f"{TEXT} AS text").join(broadcast_if_small(sample), "doc_id")
     examples = _without_copies(labelled)
 
     counts = examples.mapInArrow(_count_words, "word string, toxic long, clean long, first long, last long")

@@ -84,6 +84,15 @@ def test_terms_are_learned_but_not_the_words_of_a_much_copied_text(spark, tmp_pa
     assert predictions(spark, model, list(expected)) == expected
 
 
+def test_a_sample_of_the_labels_teaches_the_common_terms(spark, tmp_path):
+    texts = [prose(n, 60) + " grobble" * (n % 3 == 0) for n in range(1200)]
+    documents, labels = [(n, text, None) for n, text in enumerate(texts)], [(n, int(n % 3 == 0)) for n in range(1200)]
+    folder = corpus_folder(tmp_path, documents, labels)
+    tables = [read_table(spark, folder, name) for name in ("documents", "labels")]
+    assert [term.spelling for term in fit_toxicity(*tables, max_examples=200).terms] == ["grobble"]
+    assert fit_toxicity(*tables, max_examples=0).terms == []
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = data_root / "sf0.1"
     labels = table_rows(folder, "labels", "doc_id", "toxic", "quality")
