@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs, literal
 from fundloom.llm.corpus import TEXT, WORD, words_of
+from fundloom.operators.joins import broadcast_if_small
 from fundloom.operators.rows import computed_once
 from fundloom.session import stage
 
@@ -19,6 +20,10 @@ _WINDOW_DOUBLINGS = 3
 REPEAT_WINDOW = 2**_WINDOW_DOUBLINGS
 MAX_BROADCAST_BYTES = 8 << 20
 
+_BANDS_PER_DOUBLING = 64
+# Weights are whole numbers, so that their sums do not depend on the order of rows.
+_FULL_WEIGHT = 1 << 16
+
 # The character classes, but for white space, plain (lower-case or caseless) letters and all the rest.
 _MARKED_CLASSES = {
     "n_capitals": r"\p{Lu}\p{Lt}",
@@ -77,21 +82,22 @@ def drop_low_quality(
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per `lang`: `char_shares`, `common_words` and `word_shares`. The row with a null `lang` is corpus-wide.
 
-    Character shares are medians over documents, so junk among them does not shift the reference. They are rounded
-    first, which bounds the state of the exact median.
+    Every text counts, with the weights of `_with_weights`. Character shares are medians over documents, so junk
+    among them does not shift the reference. They are rounded first, which bounds the state of the exact median.
     """
-    texts = docs.selectExpr("string(lang) AS lang", f"{TEXT} AS text")
+    texts = _with_weights(docs.selectExpr("string(lang) AS lang", f"{TEXT} AS text"))
     rows = _with_char_counts(texts, rules).where(f"n_chars >= {max(rules.min_chars, 1)}")
-    medians = ", ".join(f"median(int(1000 * char_counts[{n}] / n_chars + 0.5))" for n in range(_N_CLASSES))
+    shares = (f"int(1000 * char_counts[{n}] / n_chars + 0.5)" for n in range(_N_CLASSES))
+    medians = ", ".join(f"percentile({share}, 0.5, doc_weight)" for share in shares)
     classes = (
-        rows.selectExpr("char_counts", "n_chars", "explode(array_distinct(array(lang, NULL))) AS lang")
+        rows.selectExpr("char_counts", "n_chars", "doc_weight", "explode(array_distinct(array(lang, NULL))) AS lang")
         .groupBy("lang")
         .agg(*exprs(f"array({medians}) AS medians", "count(*) AS n_docs"))
         .where(f"n_docs >= {rules.min_reference_docs} OR lang IS NULL")
     )
 
-    words = texts.where("lang IS NOT NULL").selectExpr("lang", f"explode_outer({words_of('text')}) AS word")
-    counts = stage(words.groupBy("lang", "word").agg(*exprs("count(word) AS n")))
+    words = texts.where("lang IS NOT NULL").selectExpr("*", f"explode_outer({words_of('text')}) AS word")
+    counts = stage(words.groupBy("lang", "word").agg(*exprs("sum(nvl2(word, word_weight, 0)) AS n")).where("n > 0"))
     ranked = counts.where(f"word RLIKE {literal(_LETTERS_ONLY)}").selectExpr(
         "*", "row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) AS place"
     )
@@ -115,6 +121,24 @@ def jensen_shannon(counts: str, total: str, shares: str) -> str:
     return f"if({total} > 0, sqrt(abs(aggregate({terms}, 0D, (a, b) -> a + b)) / 2), NULL)"
 
 
+def _with_weights(texts: DataFrame) -> DataFrame:
+    """Add the `doc_weight` and `word_weight` that keep many copies, or one huge text, from passing for a language.
+
+    Exact and near copies are about equally long, so they crowd into a few narrow bands of length. A band counts for
+    no more documents, and for no longer ones, than the median of its language's bands. There are under 2,000 of them.
+    """
+    band = f"xxhash64(lang, int({_BANDS_PER_DOUBLING} * log2(octet_length(text) + 1L)))"
+    banded = texts.selectExpr("*", f"{band} AS band")
+    sizes = banded.groupBy("lang", "band").agg(*exprs("count(*) AS n_docs", "max(octet_length(text) + 1L) AS length"))
+    by_number, by_length = (f"least(median({n}) OVER (PARTITION BY lang) / {n}, 1)" for n in ("n_docs", "length"))
+    weights = sizes.selectExpr(
+        "band",
+        f"bigint({_FULL_WEIGHT} * {by_number}) AS doc_weight",
+        f"bigint({_FULL_WEIGHT} * {by_number} * {by_length}) AS word_weight",
+    )
+    return banded.join(broadcast_if_small(stage(weights)), "band", "left")
+
+
 def _assessed(docs: DataFrame, rules: QualityRules, references: DataFrame | None) -> DataFrame:
     """Each whole `row` and its `verdict`. No text is shuffled unless the references are too large to broadcast."""
     references = language_references(docs, rules) if references is None else references

@@ -57,3 +57,14 @@ def test_each_histogram_catches_its_kind_of_junk(spark, tmp_path):
     assert_rows(assess_quality(docs, references=references).select("doc_id", "kept"), enumerate(c[2] for c in cases))
     expected = [(*row, *CLASHING_COLUMNS) for row, case in zip(documents, cases) if case[2]]
     assert_rows(drop_low_quality(docs, references=references), expected)
+
+
+def test_no_family_of_copies_and_no_long_text_becomes_the_reference(spark, tmp_path):
+    # The spam is made up for the test.
+    draw, offers = random.Random(0), "cheap bonus offer winner click free money deal today price order sale".split()
+    spam = " ".join(draw.choices(offers, k=200))
+    clean = [(prose(n, 200, lang), lang) for n in range(30) for lang in ("aa", "bb", "cc")]
+    junk = [(spam.upper(), "aa")] * 100 + [(f"{n} {spam} {n}", "bb") for n in range(100)]
+    junk += [(" ".join(draw.choices(offers, k=30_000)), "cc")]
+    folder = corpus_folder(tmp_path, [(n, *row) for n, row in enumerate(clean + junk)])
+    assert_rows(quality_verdicts(spark, folder).where("kept").select("doc_id"), [(n,) for n in range(len(clean))])
