@@ -18,6 +18,7 @@ from fundloom.session import stage
 
 _WINDOW_DOUBLINGS = 3
 REPEAT_WINDOW = 2**_WINDOW_DOUBLINGS
+_START_MASK = f"{2**31 - 1}L"
 MAX_BROADCAST_BYTES = 8 << 20
 
 _BANDS_PER_DOUBLING = 64
@@ -183,19 +184,21 @@ def _with_char_counts(rows: DataFrame, rules: QualityRules) -> DataFrame:
         n_chars="bigint(length(text))",
         unusual=f"regexp_replace(text, {literal(_COMMONEST_PLAIN)}, '')",
     )
-    marked = {name: _count_of(members, "unusual") for name, members in _MARKED_CLASSES.items()}
+    rows = _adding(rows, marks=f"regexp_replace(unusual, {literal(_PLAIN)}, '')")
+    rows = _adding(rows, signs="replace(replace(marks, '.', ''), ',', '')")
+    marked = {name: _count_of(members, "signs") for name, members in _MARKED_CLASSES.items()}
     rows = _adding(
         rows,
         **marked,
         word_chars=f"length(replace(text, ' ', '')) - {_count_of(r'\x09-\x0D', 'unusual')}",
-        n_marked=f"length(regexp_replace(unusual, {literal(_PLAIN)}, ''))",
+        n_marked="length(marks)",
     )
     free = f"least(n_digits, {rules.free_digits})"
     counts = f"""array(
         word_chars - n_marked + {free}, n_chars - word_chars, n_capitals, n_digits - {free}, n_symbols,
         n_exclamations, n_marked - {" - ".join(marked)}
     )"""
-    return rows.selectExpr("* EXCEPT (unusual)", f"{counts} AS char_counts")
+    return rows.selectExpr("* EXCEPT (unusual, marks, signs)", f"{counts} AS char_counts")
 
 
 def _with_word_counts(rows: DataFrame) -> DataFrame:
@@ -208,27 +211,37 @@ def _with_word_counts(rows: DataFrame) -> DataFrame:
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add the words and the counts of repetition. Windows are compared as text only if two of their hashes agree."""
+    """Add the words and the counts of repetition. Only windows whose hash occurs again are compared as text."""
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})"
-    rows = _adding(
-        _adding(rows, words=words_of("text"), lines=lines),
-        n_words="bigint(size(words))",
-        n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        hashes="transform(words, word -> xxhash64(word))",
+    rows = _adding(rows, words=words_of("text"), lines=lines).selectExpr(
+        "*", "bigint(size(words)) AS n_words", "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines"
     )
+    start = f"int(key & {_START_MASK})"
+    passage = f"array_join(slice(words, {start} + 1, {REPEAT_WINDOW}), ' ')"
+    window = f"struct(key & ~{_START_MASK} AS hash, {passage} AS passage, {start} AS start)"
+    rows = _adding(_with_suspects(rows), windows=f"sort_array(transform(suspects, key -> {window}))")
+    twins = "w.passage = get(windows, i - 1).passage OR w.passage = get(windows, i + 1).passage"
+    rows = _adding(rows, starts=f"sort_array(transform(filter(windows, (w, i) -> {twins}), w -> w.start))")
+    covered = f"transform(starts, (start, i) -> least(get(starts, i + 1) - start, {REPEAT_WINDOW}))"
+    return _adding(rows, n_repeat_words=f"aggregate({covered}, 0L, (a, b) -> a + b)")
+
+
+def _with_suspects(rows: DataFrame) -> DataFrame:
+    """Add the windows that may be repeated, each as a long with its hash in the high bits and its start in the low."""
+    rows = _adding(rows, hashes="transform(words, word -> xxhash64(word))")
     # Each step combines the hashes of two adjoining windows into that of a window twice as wide.
     for width in (2**step for step in range(_WINDOW_DOUBLINGS)):
         count = f"greatest(size(hashes) - {width}, 0)"
         rows = _adding(rows, front=f"slice(hashes, 1, {count})", back=f"slice(hashes, {width + 1}, {count})")
         combined = f"zip_with(front, back, (a, b) -> a ^ shiftleft(b, {width}))"
-        rows = _adding(rows.drop("hashes"), hashes=combined).drop("front", "back")
-    window = f"struct(hash, array_join(slice(words, i + 1, {REPEAT_WINDOW}), ' ') AS passage, i AS start)"
-    suspects = "if(size(array_distinct(hashes)) < size(hashes), hashes, array())"
-    rows = _adding(rows, windows=f"sort_array(transform({suspects}, (hash, i) -> {window}))")
-    twins = "w.passage = get(windows, i - 1).passage OR w.passage = get(windows, i + 1).passage"
-    rows = _adding(rows, starts=f"sort_array(transform(filter(windows, (w, i) -> {twins}), w -> w.start))")
-    covered = f"transform(starts, (start, i) -> least(get(starts, i + 1) - start, {REPEAT_WINDOW}))"
-    return _adding(rows, n_repeat_words=f"aggregate({covered}, 0L, (a, b) -> a + b)")
+        rows = _adding(rows.drop("hashes"), wider=combined).drop("front", "back")
+        # A repeated window repeats all narrower ones in it. From four words on, that rules most texts out.
+        repeats = f"size(wider) - size(array_distinct(wider)) > {REPEAT_WINDOW - 2 * width}"
+        rows = _adding(rows, hashes=f"if({repeats}, wider, array())" if width > 1 else "wider").drop("wider")
+    # Without nulls, the keys are sorted as primitive longs.
+    rows = _adding(rows, keys=f"sort_array(transform(hashes, (hash, i) -> coalesce(hash, 0L) & ~{_START_MASK} | i))")
+    shared = " OR ".join(f"((key ^ get(keys, i + {step})) & ~{_START_MASK}) = 0" for step in (-1, 1))
+    return _adding(rows, suspects=f"filter(keys, (key, i) -> {shared})")
 
 
 def _count_of(members: str, text: str) -> str:

@@ -68,3 +68,11 @@ def test_no_family_of_copies_and_no_long_text_becomes_the_reference(spark, tmp_p
     junk += [(" ".join(draw.choices(offers, k=30_000)), "cc")]
     folder = corpus_folder(tmp_path, [(n, *row) for n, row in enumerate(clean + junk)])
     assert_rows(quality_verdicts(spark, folder).where("kept").select("doc_id"), [(n,) for n in range(len(clean))])
+
+
+def test_repeats_in_texts_of_few_words_equal_their_sql(spark, tmp_path):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abc"[: 1 + n % 3], k=n % 120)) for n in range(400)]
+    texts += [" ".join([*"abcdefghi"[:width], "x", *"abcdefghi"[:width]]) for width in (7, 8, 9)]
+    folder = corpus_folder(tmp_path, [(n, text, None) for n, text in enumerate(texts)])
+    assert_rows([row[:7] for row in rows_of(quality_verdicts(spark, folder))], stated(folder, "text_measures"))
