@@ -7,11 +7,13 @@ that of character classes, and that of the language's commonest words with one m
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs, literal
-from fundloom.llm.corpus import TEXT, WORD, words_of
+from fundloom.llm.corpus import TEXT, WORD
 from fundloom.operators.joins import broadcast_if_small
 from fundloom.operators.rows import computed_once
 from fundloom.session import stage
@@ -34,7 +36,10 @@ _MARKED_CLASSES = {
 }
 _N_CLASSES = len(_MARKED_CLASSES) + 3
 _PLAIN = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}\x20\x09-\x0D]+"
-_COMMONEST_PLAIN = "[a-z ]+"
+# Java looks listed characters up in one table, which is faster than testing a range and a list.
+_COMMONEST_PLAIN = f"[{ascii_lowercase} ]+"
+# The text with a space for each ASCII white space. Splitting that is far cheaper than matching words by pattern.
+_SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(0x09, 0x0E), "text")
 _LETTERS_ONLY = r"^[\p{L}\p{M}]+\z"
 
 
@@ -97,8 +102,9 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         .where(f"n_docs >= {rules.min_reference_docs} OR lang IS NULL")
     )
 
-    words = texts.where("lang IS NOT NULL").selectExpr("*", f"explode_outer({words_of('text')}) AS word")
-    counts = stage(words.groupBy("lang", "word").agg(*exprs("sum(nvl2(word, word_weight, 0)) AS n")).where("n > 0"))
+    words = texts.where("lang IS NOT NULL").selectExpr("*", f"explode_outer(split({_SPACED}, ' ')) AS word")
+    counts = words.where("word != ''").groupBy("lang", "word").agg(*exprs("sum(word_weight) AS n"))
+    counts = stage(counts.where("n > 0"))
     ranked = counts.where(f"word RLIKE {literal(_LETTERS_ONLY)}").selectExpr(
         "*", "row_number() OVER (PARTITION BY lang ORDER BY n DESC, word) AS place"
     )
@@ -151,7 +157,8 @@ def _assessed(docs: DataFrame, rules: QualityRules, references: DataFrame | None
     char_shares = f"coalesce(char_shares, from_json(string({literal(overall)}), 'array<double>'))"
 
     rows = docs.selectExpr("struct(*) AS row", "string(lang) AS lang", f"{TEXT} AS text")
-    rows = _with_word_counts(_with_repeats(_with_char_counts(rows, rules)).join(references, "lang", "left"))
+    rows = _with_repeats(_with_words(_with_char_counts(rows, rules)))
+    rows = _with_word_counts(rows.join(references, "lang", "left"))
     rows = _adding(
         rows,
         base_failed=f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
@@ -186,11 +193,13 @@ def _with_char_counts(rows: DataFrame, rules: QualityRules) -> DataFrame:
     )
     rows = _adding(rows, marks=f"regexp_replace(unusual, {literal(_PLAIN)}, '')")
     rows = _adding(rows, signs="replace(replace(marks, '.', ''), ',', '')")
+    n_spaces = "octet_length(text) - octet_length(replace(text, ' ', ''))"
+    n_breaks = _count_of(r"\x09-\x0D", "unusual")
     marked = {name: _count_of(members, "signs") for name, members in _MARKED_CLASSES.items()}
     rows = _adding(
         rows,
         **marked,
-        word_chars=f"length(replace(text, ' ', '')) - {_count_of(r'\x09-\x0D', 'unusual')}",
+        word_chars=f"n_chars - ({n_spaces}) - {n_breaks}",
         n_marked="length(marks)",
     )
     free = f"least(n_digits, {rules.free_digits})"
@@ -201,21 +210,31 @@ def _with_char_counts(rows: DataFrame, rules: QualityRules) -> DataFrame:
     return rows.selectExpr("* EXCEPT (unusual, marks, signs)", f"{counts} AS char_counts")
 
 
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Add the `spaced` text, its `words`, and the numbers of words and of repeated lines."""
+    rows = _adding(rows, lines=f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})")
+    rows = _adding(
+        rows,
+        n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
+        spaced=f"trim(replace({_SPACED}, '  ', ' '))",
+    )
+    uneven = "spaced = '' OR contains(spaced, '  ')"
+    rows = _adding(rows, words=f"if({uneven}, array_remove(split(spaced, ' '), ''), split(spaced, ' '))")
+    return rows.selectExpr("*", "bigint(size(words)) AS n_words")
+
+
 def _with_word_counts(rows: DataFrame) -> DataFrame:
-    """Add the word histogram. A common word is counted by how much a line of all short words shrinks without it."""
-    rows = _adding(rows, longest="array_max(transform(common_words, word -> octet_length(word)))")
-    rows = _adding(rows, line="' ' || array_join(filter(words, word -> octet_length(word) <= longest), '  ') || ' '")
+    """Add the word histogram. A common word is counted by how much a line of all common ones shrinks without it."""
+    pattern = r"r' (\Q' || array_join(common_words, r'\E|\Q') || r'\E)(?= )'"
+    found = f"regexp_extract_all(' ' || spaced || ' ', {pattern}, 1)"
+    rows = _adding(rows, line=f"' ' || array_join({found}, '  ') || ' '")
     shrinkage = "octet_length(line) - octet_length(replace(line, ' ' || word || ' ', word || ' '))"
     rows = _adding(rows, counts=f"transform(common_words, word -> {shrinkage})")
     return rows.selectExpr("*", "array_append(counts, aggregate(counts, size(words), (a, b) -> a - b)) AS word_counts")
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add the words and the counts of repetition. Only windows whose hash occurs again are compared as text."""
-    lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})"
-    rows = _adding(rows, words=words_of("text"), lines=lines).selectExpr(
-        "*", "bigint(size(words)) AS n_words", "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines"
-    )
+    """Add the number of words in repeated windows. Only windows whose hash occurs again are compared as text."""
     start = f"int(key & {_START_MASK})"
     passage = f"array_join(slice(words, {start} + 1, {REPEAT_WINDOW}), ' ')"
     window = f"struct(key & ~{_START_MASK} AS hash, {passage} AS passage, {start} AS start)"

@@ -76,3 +76,22 @@ def test_repeats_in_texts_of_few_words_equal_their_sql(spark, tmp_path):
     texts += [" ".join([*"abcdefghi"[:width], "x", *"abcdefghi"[:width]]) for width in (7, 8, 9)]
     folder = corpus_folder(tmp_path, [(n, text, None) for n, text in enumerate(texts)])
     assert_rows([row[:7] for row in rows_of(quality_verdicts(spark, folder))], stated(folder, "text_measures"))
+
+
+def test_word_distances_equal_those_of_plainly_counted_words(spark, tmp_path):
+    draw, common, shares = random.Random(0), ["a", "aa", "für", "a.a"], [0.1, 0.2, 0.3, 0.15, 0.25]
+    parts = [*common, "A", "aba", *" \t\n\v\f\r", " ", " ", "   "]
+    texts = ["a" + "".join(draw.choices(parts, k=n)) for n in range(150)]
+    docs = read_table(spark, corpus_folder(tmp_path, [(n, text, "aa") for n, text in enumerate(texts)]), "documents")
+    references = spark.createDataFrame(
+        [("aa", None, common, shares)],
+        "lang string, char_shares array<double>, common_words array<string>, word_shares array<double>",
+    )
+
+    def distance(words):
+        counts = [words.count(word) for word in common]
+        own = [count / len(words) for count in [*counts, len(words) - sum(counts)]]
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in zip(own, shares) for p in pair if p) / 2)
+
+    measured = assess_quality(docs, references=references).select("doc_id", "word_distance")
+    assert_rows(measured, [(n, distance(text.split())) for n, text in enumerate(texts)])
