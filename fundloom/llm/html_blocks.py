@@ -36,7 +36,7 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS["tr"] = {"td", "th", "tr"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
     | <(?P<end>/?) (?P<tag>[a-zA-Z][^\s/>]*+) (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
     | <[!?/][^>]*+>?""",
     re.DOTALL | re.VERBOSE,
@@ -55,11 +55,15 @@ _MAIN_SHARE = 0.6
 
 @dataclass(eq=False)
 class Element:
-    """A node of the document tree. `prose` is the amount of unlinked text below it."""
+    """A node of the document tree. `prose` is the amount of unlinked text below it.
+
+    `scope` is the tag of the nearest block or unseen element at or above it, which a new block may have to end.
+    """
 
     tag: str
     parent: Element | None = None
     depth: int = 0
+    scope: str = ""
     unseen: bool = False
     linked: bool = False
     boilerplate: bool = False
@@ -125,9 +129,8 @@ def _inherit_markers(blocks: list[Block], elements: list[Element]) -> None:
     for block in blocks:
         block.element.prose += int(len(block.text) * (1 - block.link_share))
     for element in reversed(elements[1:]):
-        element.headlines += element.tag == "h1" or element.tag in CONTENT_TAGS
         element.parent.prose += element.prose
-        element.parent.headlines += element.headlines
+    _count_headlines(elements)
     page = elements[0]
     for element in elements[1:]:
         parent = element.parent
@@ -138,6 +141,17 @@ def _inherit_markers(blocks: list[Block], elements: list[Element]) -> None:
             element.boilerplate = False
 
 
+def _count_headlines(elements: list[Element]) -> None:
+    """Count each element's `h1` and content elements. An article in a small marked box is a comment or a teaser."""
+    minor = set()
+    for element in elements[1:]:
+        if element.parent in minor or (element.boilerplate and element.prose <= _WRAPPER_SHARE * elements[0].prose):
+            minor.add(element)
+    for element in reversed(elements[1:]):
+        element.headlines += element.tag == "h1" or (element.tag in CONTENT_TAGS and element not in minor)
+        element.parent.headlines += element.headlines
+
+
 def _mark_main_container(blocks: list[Block], elements: list[Element]) -> None:
     """The main container is the innermost parent of blocks that holds most of the prose outside boilerplate."""
     prose = Counter()
@@ -166,10 +180,11 @@ class _Page:
         self.last_depth = self.least_depth = 0
 
     def open(self, tag: str, written_attributes: str) -> None:
-        if tag in BLOCK_TAGS and not self.stack[-1].unseen:
-            self.end_block()
-            while self.holders[-1].tag == "p" or self.holders[-1].tag in _ENDS.get(tag, ()):
-                self.close(self.holders[-1].tag)
+        if tag in BLOCK_TAGS:
+            while (scope := self.stack[-1].scope) == "p" or scope in _ENDS.get(tag, ()):
+                self.close(scope)
+            if not self.stack[-1].unseen:
+                self.end_block()
         elif tag == "br":
             self.add_text(" ")
         elif tag == "a" and self.stack[-1].tag == "a":
@@ -185,6 +200,7 @@ class _Page:
         names = _name_parts(attributes) if attributes and not is_code else set()
         hidden = "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
         element = Element(tag, self.holders[-1], len(self.holders))
+        element.scope = tag if tag in BLOCK_TAGS or tag in UNSEEN_TAGS else self.stack[-1].scope
         element.unseen = self.stack[-1].unseen or tag in UNSEEN_TAGS or hidden
         element.linked = self.stack[-1].linked or (tag == "a" and "href" in attributes)
         element.boilerplate = tag in BOILERPLATE_TAGS or bool(names & BOILERPLATE_NAMES)
@@ -200,6 +216,9 @@ class _Page:
     def close(self, tag: str) -> None:
         if tag in _HEADINGS and self.holders[-1].tag in _HEADINGS:
             tag = self.holders[-1].tag
+        # Browsers supply the start of these two where it is missing.
+        if tag in ("br", "p") and not self.open_tags[tag]:
+            self.open(tag, "")
         while self.open_tags[tag]:
             element = self.stack[-1]
             if element is self.holders[-1]:

@@ -49,6 +49,18 @@ PAGES = {
         f"<article><h2 id=related-work>Related</h2><p>{ONE}<pre>x = 1 <span class=comment># one</span></pre></article>",
         ["Related", ONE, "x = 1 # one"],
     ),
+    "a wrapper named for its sidebar, beside comments": (
+        f"<div class='page sidebar-left'><h1>Flood</h1><p>{ONE}<p>{TWO}</div>"
+        "<div class=comments><article><p>Nice post.</article></div>",
+        ["Flood", ONE, TWO],
+    ),
+    "unseen elements without end tags": (
+        f"<article><p hidden>No<p>{ONE}<span class=ad>No<p>{TWO}<button><div>No</div></button>"
+        "<ul><li hidden>No<ul><li>No</ul><li>Boats</ul></article>",
+        [ONE, TWO, "Boats"],
+    ),
+    "oddly closed comments": (f"<article><!--><p>{ONE}<!-- no --!><p>{TWO}<!-- no --></article>", [ONE, TWO]),
+    "end tags without a start": (f"<article>{ONE}</br>{TWO}</p>{ONE}</article>", [f"{ONE} {TWO}", ONE]),
     "only boilerplate": (f"<nav>{LINKS}</nav><footer>{REMARK}</footer>", []),
 }
 
