@@ -9,11 +9,11 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.functions.sql import exprs
-from fundloom.llm.batches import sliced
+from fundloom.llm.batches import offsets_of, sliced
 from fundloom.llm.corpus import TEXT, in_sample, words_of
 from fundloom.llm.lexicon import MAX_TERM_LENGTH, STEM_MARK, Lexicon
 from fundloom.llm.logistic import fit_logistic
@@ -77,6 +77,18 @@ def fit_toxicity(
     return replace(model, weights=fit_logistic(features, SCORE_PRIOR))
 
 
+def min_hashes(hashes: Column, orders: int) -> Column:
+    """For each n below `orders`, the least `hash ^ xxhash64(n)` of a non-null array; none of an empty one."""
+
+    def of_arrays(arrays: pa.Array, masks: pa.Array) -> pa.Array:
+        values, lengths = arrays.flatten().to_numpy(), arrays.value_lengths().to_numpy()
+        starts = offsets_of(lengths)[:-1][lengths > 0]
+        minima = np.column_stack([np.minimum.reduceat(values ^ mask, starts) for mask in masks[0].as_py()])
+        return pa.ListArray.from_arrays(offsets_of((lengths > 0) * orders).astype(np.int32), minima.ravel())
+
+    return F.arrow_udf(of_arrays, "array<long>")(hashes, F.array(*(F.xxhash64(F.lit(n)) for n in range(orders))))
+
+
 def _without_copies(labelled: DataFrame) -> DataFrame:
     """Keep one example of each family of copies, or every rare word of a much-copied toxic text would be a term.
 
@@ -86,9 +98,10 @@ def _without_copies(labelled: DataFrame) -> DataFrame:
     rows = computed_once(labelled.selectExpr("*", f"{words_of('text')} AS words"), "words")
     triples = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2))) AS triples"
     rows = computed_once(rows.selectExpr("doc_id", "text", "label", triples), "triples")
-    minima = [f"array_min(transform(triples, hash -> hash ^ xxhash64({n})))" for n in range(2 * _COPY_SIGNATURES)]
+    rows = rows.withColumn("minima", min_hashes(F.col("triples"), 2 * _COPY_SIGNATURES))
+    minima = [f"get(minima, {n})" for n in range(2 * _COPY_SIGNATURES)]
     signatures = ", ".join(f"xxhash64(label, {a}, {b})" for a, b in zip(minima[::2], minima[1::2]))
-    rows = rows.selectExpr("* EXCEPT (triples)", f"array({signatures}) AS signatures")
+    rows = rows.selectExpr("* EXCEPT (triples, minima)", f"array({signatures}) AS signatures")
     rows = stage(rows.selectExpr("*", "monotonically_increasing_id() AS row"))
 
     signed = rows.selectExpr("doc_id", "row", "explode(signatures) AS signature")

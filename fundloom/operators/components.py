@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import exprs
 from fundloom.operators.joins import join_skewed
-from fundloom.session import materialize
+from fundloom.session import stage
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -14,12 +14,15 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
     Roots and nodes without an edge have no row. Chains are shortened geometrically, so even a very long one
     takes few passes, and no pass gathers a node's neighbours in one place.
+
+    Passes are stored as files. A checkpoint would keep its plan's size estimate, which every join squares, and
+    after some ten passes Spark would spend minutes on multiplying these numbers.
     """
     ends = ", ".join(edges.columns)
     links = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS root").where("node != root")
-    links = materialize(links.distinct())
+    links = stage(links.distinct())
     while not _are_stars(links):
-        links = materialize(_join_at_lowest(_skip_ahead(links)))
+        links = stage(_join_at_lowest(_skip_ahead(links)))
     return links
 
 

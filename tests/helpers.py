@@ -1,7 +1,9 @@
 """Building small raw folders, and comparing results."""
 
 import csv
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -74,6 +76,13 @@ def rows_of(frame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def explained(frame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def assert_rows(actual, expected, ordered=False, tolerance=1e-9):
     """The same rows, with floats equal within `tolerance`, relative or absolute."""
     actual = actual if isinstance(actual, list) else rows_of(actual)

@@ -6,7 +6,7 @@ import pytest
 from fundloom.llm.corpus import read_table
 from fundloom.llm.quality import assess_quality, drop_low_quality, jensen_shannon, language_references
 from fundloom.llm.queries import quality_verdicts
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, explained, rows_of
 from tests.llm.corpora import CLASHING_COLUMNS, corpus_folder, prose, stated, table_rows
 
 
@@ -95,3 +95,11 @@ def test_word_distances_equal_those_of_plainly_counted_words(spark, tmp_path):
 
     measured = assess_quality(docs, references=references).select("doc_id", "word_distance")
     assert_rows(measured, [(n, distance(text.split())) for n, text in enumerate(texts)])
+
+
+def test_filtering_keeps_the_same_rows_without_measuring_lines(spark, odd_corpus):
+    docs = read_table(spark, odd_corpus, "documents")
+    references = language_references(docs)
+    kept = drop_low_quality(docs, references=references).select("doc_id")
+    assert_rows(kept, rows_of(assess_quality(docs, references=references).where("kept").select("doc_id")))
+    assert "lines#" not in explained(kept)

@@ -8,7 +8,7 @@ from fundloom.llm.corpus import read_table
 from fundloom.llm.lexicon import Lexicon, allowed_edits
 from fundloom.llm.queries import toxicity_scores
 from fundloom.llm.toxicity import Term, ToxicityModel, drop_toxic, score_toxicity
-from fundloom.llm.toxicity_training import fit_toxicity
+from fundloom.llm.toxicity_training import fit_toxicity, min_hashes
 from tests.helpers import assert_rows
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_DOCUMENTS, corpus_folder, prose, table_rows
 
@@ -109,3 +109,12 @@ def test_odd_rows(spark, odd_corpus):
     assert all(0 < row.score < 0.5 and row.predicted == 0 and row.held_out is not None for row in rows)
     kept = drop_toxic(read_table(spark, odd_corpus, "documents"), ToxicityModel([Term("one")]))
     assert_rows(kept, [(*row, *CLASHING_COLUMNS) for row in ODD_DOCUMENTS if (row[1] or "")[:3].lower() != "one"])
+
+
+def test_min_hashes_equal_those_of_spark_sql(spark):
+    hashes = "transform(array_repeat(id, if(id < 20, 0, int(id % 7))), (n, i) -> xxhash64(n, i)) AS hashes"
+    rows = spark.range(0, 60, 1, 3).selectExpr(hashes)
+    plain = "array_compact(transform(sequence(0, 11), n -> array_min(transform(hashes, hash -> hash ^ xxhash64(n)))))"
+    pairs = rows.withColumn("minima", min_hashes(rows["hashes"], 12)).selectExpr("minima", plain).collect()
+    assert all(found == expected for found, expected in pairs)
+    assert {len(found) for found, _ in pairs} == {0, 12}

@@ -18,7 +18,7 @@ from fundloom.operators.ranking import group_medians, rank_in_groups
 from fundloom.operators.rows import keep_last
 from fundloom.operators.running import Running, scan_groups
 from fundloom.operators.series import fill_daily, join_as_of, refill_daily
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, explained, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -157,3 +157,9 @@ def test_tiles_meet_only_if_their_spans_and_angles_allow_a_match(spark):
     tiled = spark.createDataFrame(tiles, "tile int, start int, end int, angle double").selectExpr("*", "'g' AS group")
     pairs = tile_pairs(tiled, 0.9, 12).where("tile_a < tile_b").drop("group")
     assert_rows(pairs, [(0, 1), (0, 3), (1, 3), (2, 3), (3, 4)])
+
+
+def test_size_estimates_do_not_compound_over_the_passes_of_a_chain(spark):
+    roots = lowest_connected(spark.range(40).selectExpr("id", "id + 1 AS next"))
+    assert_rows(roots, [(n, 0) for n in range(1, 41)])
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\b", explained(roots, "cost"))
