@@ -8,39 +8,72 @@ from fundloom.functions.dates import month_number, month_start
 from fundloom.functions.sql import exprs
 from fundloom.functions.sums import exact_sum, sum_where
 from fundloom.operators.joins import join_skewed
+from fundloom.operators.partitions import spread
 from fundloom.operators.rows import keep_last
+from fundloom.operators.running import MAX_GROUP_ROWS, split_large_groups
 from fundloom.operators.series import SO_FAR
 from fundloom.plans.investors.holdings import HOLDING
 from fundloom.session import stage
 
+_INVESTOR = ["investor_id"]
+# Trades and statements together.
+_ROWS_PER_TASK = 500_000
 
-def monthly_statements(trades: DataFrame, observations: DataFrame) -> DataFrame:
+
+def monthly_statements(trades: DataFrame, observations: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each investor's values, flows and gain in every month from their first trade to anyone's last.
 
     Holdings are valued at the latest price up to the month's end, however old. The gain is null if one has no price
-    at either end of the month. Trades are netted per holding and month first, so the calendar bounds every window.
+    at either end of the month.
+
+    An investor's trades meet one array of prices per holding in a single task, so the months of a holding are
+    never shuffled. Investors with over `max_group_rows` trades are summed step by step over many tasks instead.
     """
-    months = stage(
-        trades.groupBy(*exprs(*HOLDING, f"{month_number('transaction_date')} AS month")).agg(
-            *exprs(
-                f"{exact_sum('direction * units')} AS net_units",
-                f"{sum_where('direction > 0')} AS invested",
-                f"{sum_where('direction < 0')} AS redeemed",
-            )
-        )
-    )
-    last_month = months.selectExpr("coalesce(max(month), 0)").first()[0]
-    so_far = f"OVER (PARTITION BY {', '.join(HOLDING)} ORDER BY month {SO_FAR})"
-    balances = months.selectExpr("*", f"round({exact_sum('net_units', so_far)}, 4) AS units")
+    month = f"{month_number('transaction_date')} AS month"
+    deals = stage(trades.selectExpr(*HOLDING, month, "direction * units AS units", "amount"))
+    last_month, n_rows = deals.selectExpr(
+        "coalesce(max(month), 0)",
+        "count(*) + approx_count_distinct(investor_id) * coalesce(max(month) - avg(month) + 1, 0)",
+    ).first()
+    prices = stage(_closing_prices(observations, last_month))
+    ordinary, large = split_large_groups(deals, _INVESTOR, max_group_rows)
+    entries = spread(_with_prices(ordinary, prices, last_month), _INVESTOR, n_rows / _ROWS_PER_TASK)
+    result = _statements(entries, last_month)
+    return result if large is None else result.union(_statements(_with_prices(large, prices, last_month), last_month))
+
+
+def _closing_prices(observations: DataFrame, last_month: int) -> DataFrame:
+    """Each fund's `navs` at the end of every month, from `last_month` back to that of its first price."""
     prices = observations.selectExpr("amfi_code", f"{month_number('date')} AS month", "date", "nav")
     prices = keep_last(prices.where(f"month <= {last_month}"), ["amfi_code", "month"], ["date"])
+    navs = "sort_array(collect_list(struct(month, nav)), false).nav AS navs"
+    return _carried(prices, ["amfi_code"], last_month).groupBy("amfi_code").agg(*exprs(navs))
+
 
-    valued = join_skewed(
-        _carried(balances, HOLDING, last_month),
-        _carried(prices, ["amfi_code"], last_month).select("amfi_code", "month", "nav"),
-        ["amfi_code", "month"],
-        "left",
+def _with_prices(deals: DataFrame, prices: DataFrame, last_month: int) -> DataFrame:
+    """The deals, and one more row in each priced holding's first month with the `navs` that it needs."""
+    holdings = deals.groupBy(*HOLDING).agg(*exprs("min(month) AS month"))
+    priced = join_skewed(holdings, prices.hint("merge"), ["amfi_code"]).selectExpr(
+        *HOLDING, "month", f"slice(navs, 1, {last_month} - month + 1) AS navs"
+    )
+    return deals.unionByName(priced, allowMissingColumns=True)
+
+
+def _statements(entries: DataFrame, last_month: int) -> DataFrame:
+    """Entries are netted per holding and month first, so the calendar bounds every window."""
+    months = entries.groupBy(*HOLDING, "month").agg(
+        *exprs(
+            f"{exact_sum('units')} AS net_units",
+            f"{sum_where('units > 0')} AS invested",
+            f"{sum_where('units < 0')} AS redeemed",
+            "first(navs, true) AS navs",
+        )
+    )
+    so_far = f"OVER (PARTITION BY {', '.join(HOLDING)} ORDER BY month {SO_FAR})"
+    balances = months.selectExpr(
+        "* EXCEPT (navs)", f"round({exact_sum('net_units', so_far)}, 4) AS units", f"first(navs) {so_far} AS navs"
     )
+    valued = _carried(balances, HOLDING, last_month).selectExpr("*", f"get(navs, {last_month} - month) AS nav")
     totals = valued.groupBy("investor_id", "month").agg(
         *exprs(
             "count_if(units > 0) AS n_holdings",

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -83,6 +84,12 @@ def explained(frame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def most_rows_shuffled(frame) -> float:
+    """Run `frame`, giving the number of rows in its largest shuffle to three digits."""
+    frame.collect()
+    return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", explained(frame, "formatted"))))
+
+
 def assert_rows(actual, expected, ordered=False, tolerance=1e-9):
     """The same rows, with floats equal within `tolerance`, relative or absolute."""
     actual = actual if isinstance(actual, list) else rows_of(actual)
