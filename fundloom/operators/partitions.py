@@ -11,7 +11,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from fundloom.sources.storage import file_size
+
+_FILES_MEASURED = 64
+
 
 def spread(frame: DataFrame, keys: Sequence[str], tasks: float) -> DataFrame:
     """`frame`, partitioned by `keys` into so many `tasks`, or into one per core if that is more."""
     return frame.repartition(max(math.ceil(tasks), frame.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def spread_by_input(frame: DataFrame, keys: Sequence[str], bytes_per_task: int) -> DataFrame:
+    """`spread` by the size of the files that `frame` stems from. Without any files, Spark sizes the tasks."""
+    if not (files := sorted(frame.inputFiles())):
+        return frame.repartition(*keys)
+    sizes = [file_size(frame.sparkSession, uri) for uri in files[:: math.ceil(len(files) / _FILES_MEASURED)]]
+    return spread(frame, keys, sum(sizes) / len(sizes) * len(files) / bytes_per_task)

@@ -8,9 +8,13 @@ from fundloom.functions.sql import exprs
 from fundloom.functions.sums import exact_sum, sum_where
 from fundloom.functions.vocabulary import IS_LUMPSUM, IS_PURCHASE, IS_REDEMPTION, IS_SIP
 from fundloom.operators.joins import join_skewed
+from fundloom.operators.partitions import spread_by_input
 from fundloom.operators.series import SO_FAR
 from fundloom.plans.cleaning.transactions import attributed
 
+# The bytes of stored transactions whose investors one task rolls up.
+ROLL_UP_BYTES_PER_TASK = 16 << 20
+
 
 def net_flows(transactions: DataFrame) -> DataFrame:
     """Each fund's inflows, outflows, investors, net flow and running net flow per month."""
@@ -42,6 +46,7 @@ def flow_subtotals(transactions: DataFrame, funds: DataFrame) -> DataFrame:
     `rolled_up` adds 4 if the category is left out, 2 for the state and 1 for the year. Transactions are summed
     per investor, with and without the state. What remains of an investor and state is a few rows, which one
     task rolls up over category and year. So at no point are eight copies shuffled, as a plain cube would.
+    An investor is counted at their first row in a group, so the roll-up keeps no state per investor.
     """
     measures = ("n_transactions", "purchase_amount", "redemption_amount")
     sums = exprs(*(f"sum({name}) AS {name}" for name in measures))
@@ -65,20 +70,26 @@ def flow_subtotals(transactions: DataFrame, funds: DataFrame) -> DataFrame:
             )
         )
     )
+    account = "PARTITION BY investor_id, no_state, state"
+    place = "CASE no_category + no_year WHEN 0 THEN 1 WHEN 1 THEN in_category WHEN 4 THEN in_year ELSE overall END"
     per_investor = (
-        finest.repartition("investor_id", "state")
+        spread_by_input(finest, ["investor_id", "state"], ROLL_UP_BYTES_PER_TASK)
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({account} ORDER BY category, year) AS overall",
+            f"row_number() OVER ({account}, category ORDER BY year) AS in_category",
+            f"row_number() OVER ({account}, year ORDER BY category) AS in_year",
+        )
         .selectExpr("*", "explode(array(0, 4)) AS no_category")
         .selectExpr("*", "explode(array(0, 1)) AS no_year")
-        .groupBy(
-            *exprs(
-                "investor_id",
-                "no_category + no_state + no_year AS rolled_up",
-                "if(no_category = 0, category, NULL) AS category",
-                "state",
-                "if(no_year = 0, year, NULL) AS year",
-            )
+        .selectExpr(
+            f"if({place} = 1, investor_id, NULL) AS investor_id",
+            "no_category + no_state + no_year AS rolled_up",
+            "if(no_category = 0, category, NULL) AS category",
+            "state",
+            "if(no_year = 0, year, NULL) AS year",
+            *measures,
         )
-        .agg(*sums)
     )
     # The grand total exists even without transactions.
     nothing = transactions.sparkSession.range(1).selectExpr("7 AS rolled_up", *(f"0 AS {name}" for name in measures))

@@ -1,6 +1,7 @@
 """Gains, rates of return and estimates, each against a plain and slow way to get the exact answer."""
 
 import random
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict, deque
 from datetime import date, timedelta
@@ -9,11 +10,11 @@ from fractions import Fraction
 import pytest
 
 from fundloom.plans.inputs import FundData
-from fundloom.plans.investors import queries
+from fundloom.plans.investors import flows, queries
 from fundloom.plans.investors.estimates import frequent_keys
 from fundloom.plans.investors.gains import realized_gains
 from fundloom.plans.quality.queries import approx_column_cardinality
-from tests.helpers import assert_rows, raw_folder, rows_of, stated
+from tests.helpers import assert_rows, explained, raw_folder, rows_of, stated
 
 
 @pytest.fixture
@@ -142,3 +143,18 @@ def test_frequent_keys_are_found_among_more_keys_than_the_sketch_tracks(spark):
     )
     found = {row[:2]: row[2] for row in rows_of(frequent_keys(rows))}
     assert found == pytest.approx({("investor", "at the share"): 2000, ("fund", "early"): 9000}, abs=200)
+
+
+def test_subtotals_keep_no_state_per_investor_and_take_more_tasks_for_more_input(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    choices = ["ABCZ", [*"PQRSTU", None], ["01-01-2023", "01-01-2024"], ["sip", "redemption"], "123", "1", "1"]
+    deals = [tuple(map(draw.choice, [*choices, ["Goa", "Assam", None]])) for _ in range(150)]
+    master = [(code, "Fund", "House", category) for code, category in zip("ABC", ["Debt", "Debt", "Equity"])]
+    raw = raw_folder(tmp_path / "raw 100%", fund_master=master, investor_transactions=deals)
+    size = (tmp_path / "raw 100%" / "investor_transactions.parquet").stat().st_size
+    monkeypatch.setattr(flows, "ROLL_UP_BYTES_PER_TASK", size // 20, raising=False)
+    cube = queries.flow_cube(spark, raw)
+    roll_up, _, below = explained(cube).partition("Exchange hashpartitioning(investor_id")
+    assert "keys=[investor_id" not in roll_up
+    assert int(re.search(r", (\d+)\)", below)[1]) >= 20
+    assert_rows(cube, stated(raw, "flow_cube"))
