@@ -6,7 +6,7 @@ the key are therefore safe here, and the operators reduce anything else to this
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,12 @@ def expand_days(in_force: DataFrame, keys: Sequence[str], carry: Sequence[str],
 
 
 def refill_daily(
-    stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], carry: Sequence[str], order: Sequence[str] = ()
+    stored: DataFrame,
+    arrivals: DataFrame,
+    keys: Sequence[str],
+    carry: Sequence[str],
+    order: Sequence[str] = (),
+    place: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The rows of a filled table that new or corrected observations add or change.
 
@@ -59,15 +64,16 @@ def refill_daily(
     what a changed row stored before; it is null for an added row.
 
     Of each series, `stored` need hold only the rows from its first arrival on, or else its last row.
+    `place` partitions the rows by some of the keys instead of all, and the result stays partitioned that way.
     """
     day = [*keys, "date"]
     values = [name for name in stored.columns if name not in day]
     row = f"struct({', '.join(values)})"
     rank = f"struct({', '.join([*order, '_arrival'])})"
+    arrived = arrivals.selectExpr("*", "date AS observed_on", "true AS _arrival")
+    rows = stored.selectExpr("*", "false AS _arrival").unionByName(arrived)
     days = (
-        stored.selectExpr("*", "false AS _arrival")
-        .unionByName(arrivals.selectExpr("*", "date AS observed_on", "true AS _arrival"))
-        .repartition(*keys)
+        (place(rows) if place else rows.repartition(*keys))
         .groupBy(*day)
         .agg(
             F.expr(f"max_by({row}, if(date = observed_on, {rank}, NULL)) AS observation"),

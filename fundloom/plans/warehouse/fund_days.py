@@ -20,10 +20,18 @@ _DEFAULT_BUCKETS = "8"
 # No price has this date. A fund's row under it tells, as `observed_on`, where the fund's series ends.
 _END_MARK = "DATE '9999-12-31'"
 
+DAYS_PER_TASK = 500_000
+_MAX_BROADCAST_BYTES = 32 << 20
+_SPAN_BYTES = 32
+
 
 def fund_bucket(spark: SparkSession) -> str:
     """The bucket of a row's fund."""
-    return f"pmod(xxhash64(amfi_code), {int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))})"
+    return f"pmod(xxhash64(amfi_code), {_bucket_count(spark)})"
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
 
 
 class FundDayTable(UpsertTable):
@@ -36,9 +44,14 @@ class FundDayTable(UpsertTable):
         """Each given fund's rows from `since` to `until`. The outer bounds of all spans reach the scan as literals."""
         years = spans.selectExpr(*FUND, "explode(sequence(year(since), year(until))) AS year")
         partitions = self.partitions_of(years.selectExpr(*FUND, "make_date(year, 1, 1) AS date"))
-        lowest, highest, since, until = spans.selectExpr(
-            "min(amfi_code)", "max(amfi_code)", "string(min(since))", "string(max(until))"
+        lowest, highest, since, until, is_small = spans.selectExpr(
+            "min(amfi_code)",
+            "max(amfi_code)",
+            "string(min(since))",
+            "string(max(until))",
+            f"sum(octet_length(amfi_code) + {_SPAN_BYTES}) <= {_MAX_BROADCAST_BYTES}",
         ).first()
+        spans = spans.hint("broadcast") if is_small else spans
         dates = (F.lit(day).cast("date") for day in (since, until))
         bounds = F.col("amfi_code").between(lowest, highest) & F.col("date").between(*dates)
 
@@ -63,6 +76,7 @@ class DailyNavTable(FundDayTable):
         """Upsert the days that `arrivals` add or change, as in `refill_daily`, with columns `derived` from them.
 
         A fund's days before its first arrival cannot change, so a batch of new days works on one stored row per fund.
+        Each task refills funds of a single bucket and writes their days itself, so filled days are not shuffled.
         """
         arrivals = materialize(arrivals)
         funds = arrivals.groupBy(*FUND).agg(*exprs("min(date) AS first", "max(date) AS last"))
@@ -73,6 +87,17 @@ class DailyNavTable(FundDayTable):
             )
         )
         stored = self.read_spans(spans).select(*arrivals.columns, "observed_on")
-        changes = refill_daily(stored, arrivals, FUND, ["nav"], order).selectExpr("*", *derived)
+        n_days = spans.selectExpr("coalesce(sum(datediff(until, since) + 1), 0)").first()[0]
+        buckets = _bucket_count(self.spark)
+        tasks = buckets * (1 + n_days // (buckets * DAYS_PER_TASK))
+        task = f"int(pmod(xxhash64(amfi_code), {tasks})) AS task"
+        changes = refill_daily(
+            stored.selectExpr("*", task),
+            arrivals.selectExpr("*", task),
+            [*FUND, "task"],
+            ["nav"],
+            order,
+            place=lambda rows: rows.repartitionById(tasks, "task"),
+        ).selectExpr("*", *derived)
         new_ends = spans.selectExpr(*FUND, f"{_END_MARK} AS date", "until AS observed_on")
-        self.upsert(changes.unionByName(new_ends, allowMissingColumns=True), version)
+        self.upsert(changes.unionByName(new_ends, allowMissingColumns=True), version, clustered=True)

@@ -8,7 +8,9 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundloom.operators.joins import MAX_BROADCAST_ROWS
 from fundloom.operators.rows import keep_last
 from fundloom.sources import storage
 
@@ -76,11 +78,12 @@ class UpsertTable:
         layers = self._last_commit()[1]
         return self._merged([layers[name] for name in layers if partitions is None or name in partitions], only)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None, clustered: bool = False) -> None:
         """Insert or replace `rows`, at most one per key.
 
         A stream passes its batch number as `version`. If that is the version last stored, the batch is a replay
         and is skipped. An older one means that the stream has lost its checkpoint, and is refused.
+        Rows are written without a shuffle if they are `clustered`: each task holds those of a few partitions only.
         """
         current, layers = self._last_commit()
         version = current + 1 if version is None else version
@@ -89,7 +92,8 @@ class UpsertTable:
         if version == current:
             return
         folder = f"{version:012d}-{uuid.uuid4().hex[:12]}"
-        changes = self._write(rows.to(empty_table(self.spark, self.schema).schema), version, f"{folder}/changes")
+        typed = rows.to(empty_table(self.spark, self.schema).schema)
+        changes = self._write(typed, version, f"{folder}/changes", clustered)
         layers |= {name: layers.get(name, []) + written for name, written in changes.items()}
         if crowded := [layers[name] for name in changes if len(layers[name]) > 1 + self.max_change_sets]:
             layers |= self._write(self._merged(crowded), version, f"{folder}/full")
@@ -119,11 +123,12 @@ class UpsertTable:
                 return version, manifest["layers"]
         return -1, {}
 
-    def _write(self, rows: DataFrame, version: int, folder: str) -> Layers:
+    def _write(self, rows: DataFrame, version: int, folder: str, clustered: bool = False) -> Layers:
         """Rows are sorted by key, so that a filter on it skips most of even a large partition."""
         placed = rows.selectExpr("*", f"{version}L AS _version", f"{self.partition} AS partition")
-        ordered = placed.hint("rebalance", "partition").sortWithinPartitions("partition", *self.keys)
-        ordered.write.partitionBy("partition").parquet(self._inside(folder))
+        gathered = placed if clustered else placed.hint("rebalance", "partition")
+        ordered = gathered.sortWithinPartitions("partition", *self.keys)
+        ordered.write.partitionBy("partition").parquet(self._inside(folder), compression="zstd")
         names = (name for name in storage.list_names(self.spark, self._inside(folder)) if "=" in name)
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
@@ -135,12 +140,23 @@ class UpsertTable:
         if not (later := [path for paths in partitions for path in paths[1:]]):
             return full.drop("_version")
         changes = only(self._scan(later))
-        changed_keys = changes.select(*self.keys)
+        # Sorted keys pack so well that Spark would take millions of them for a table to broadcast.
+        changed_keys = changes.select(*self.keys).hint("merge")
+        touched, untouched = self._split_by_first_key(full, changes)
         if self.order:
-            changes = changes.unionByName(full.join(changed_keys, self.keys, "left_semi"))
+            changes = changes.unionByName(touched.join(changed_keys, self.keys, "left_semi"))
         winners = keep_last(changes, self.keys, [*self.order, "_version"])
-        merged = full.join(changed_keys, self.keys, "left_anti").unionByName(winners)
-        return merged.select(*full.columns).drop("_version")
+        merged = untouched.unionByName(touched.join(changed_keys, self.keys, "left_anti")).unionByName(winners)
+        return merged.drop("_version")
+
+    def _split_by_first_key(self, full: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of `full` that may share their first key with a change, and the others, which need no shuffle."""
+        digest = F.xxhash64(self.keys[0])
+        changed = changes.select(digest.alias("_changed")).distinct()
+        if changed.count() > MAX_BROADCAST_ROWS:
+            return full, full.where("false")
+        changed, shared = changed.hint("broadcast"), digest == F.col("_changed")
+        return full.join(changed, shared, "left_semi"), full.join(changed, shared, "left_anti")
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, _version bigint"
