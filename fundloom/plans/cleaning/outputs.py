@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from fundloom.sources.csv_files import write_csv
 from fundloom.sources.storage import child
 
+# A dataset of more rows than this is written as `.csv.gz` files. The default is what a spreadsheet can open.
+PLAIN_ROWS_SETTING = "spark.fundloom.maxPlainCsvRows"
+_DEFAULT_PLAIN_ROWS = str(1 << 20)
 
-def write_cleaned(cleaned: DataFrame, processed: str, dataset: str) -> None:
-    """Overwrite `processed/DATASET_cleaned.csv`, a folder of CSV files in the order of `cleaned`."""
-    write_csv(cleaned, child(processed, f"{dataset}_cleaned.csv"))
+
+def write_cleaned(cleaned: DataFrame, processed: str, dataset: str, n_rows: int = 0) -> None:
+    """Overwrite `processed/DATASET_cleaned.csv`, a folder of CSV files in the order of `cleaned`.
+
+    The files are compressed if `n_rows` is given and exceeds the session's limit for plain ones.
+    """
+    plain_rows = int(cleaned.sparkSession.conf.get(PLAIN_ROWS_SETTING, _DEFAULT_PLAIN_ROWS))
+    write_csv(cleaned, child(processed, f"{dataset}_cleaned.csv"), gzip=n_rows > plain_rows)

@@ -18,7 +18,7 @@ def clean_nav_history(
 ) -> DataFrame:
     """One valid NAV per fund and calendar day, gaps filled forward; written as CSV by code and date."""
     cleaned = filled(materialize(sorted_prices(FundData(spark, data_dir, overrides).observations)))
-    write_cleaned(cleaned, processed or new_work_folder(spark, "processed"), "nav_history")
+    write_cleaned(cleaned, processed or new_work_folder(spark, "processed"), "nav_history", cleaned.count())
     return cleaned
 
 
@@ -28,7 +28,7 @@ def clean_transactions(
     """The valid transactions with standard types and KYC statuses; written as CSV by code and date."""
     cleaned = materialize(FundData(spark, data_dir, overrides).transactions)
     processed = processed or new_work_folder(spark, "processed")
-    write_cleaned(sorted_transactions(cleaned), processed, "investor_transactions")
+    write_cleaned(sorted_transactions(cleaned), processed, "investor_transactions", cleaned.count())
     return cleaned
 
 
@@ -37,7 +37,7 @@ def clean_performance(
 ) -> DataFrame:
     """Every performance row with numeric returns, a normalized expense ratio and flags; written as CSV."""
     cleaned = FundData(spark, data_dir, overrides).performance
-    write_cleaned(cleaned, processed or new_work_folder(spark, "processed"), "scheme_performance")
+    write_cleaned(cleaned, processed or new_work_folder(spark, "processed"), "scheme_performance", cleaned.count())
     return cleaned.drop("as_of_date", "aum")
 
 

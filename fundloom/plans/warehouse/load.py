@@ -143,7 +143,7 @@ def load_table(warehouse: Warehouse, name: str, cleaned: DataFrame, processed: s
     numbered = number_rows(how.order(cleaned), key)
     writes = [partial(warehouse.replace, name, how.shape(numbered, key))]
     if processed and how.exports_csv:
-        writes.append(partial(write_cleaned, numbered.drop(key), processed, how.dataset))
+        writes.append(lambda: write_cleaned(numbered.drop(key), processed, how.dataset, numbered.count()))
     return side_by_side(warehouse.spark, *writes)[0]
 
 

@@ -64,9 +64,10 @@ def malformation(error: Exception) -> str:
     raise error
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, gzip: bool = False) -> None:
     """Overwrite a CSV dataset. Its files, taken in name order, keep the order of `frame`."""
-    frame.write.mode("overwrite").csv(
+    packing = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"} if gzip else {}
+    frame.write.mode("overwrite").options(**packing).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

@@ -24,7 +24,7 @@ Layers = dict[str, list[str]]
 
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet table at `path` and return it as stored."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

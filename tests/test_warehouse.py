@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import date, datetime
 
@@ -190,3 +191,13 @@ def test_fund_versions_do_not_depend_on_batches_or_replays(spark, tmp_path, max_
         merged = versions.merge(master.where(f"line_no BETWEEN {first} AND {last}"), max_group_rows)
     assert_rows(merged, stated(raw, "merge_fund_versions"))
     assert merged.count() == 6
+
+
+def test_large_cleaned_datasets_are_compressed_and_hold_the_same_lines(spark, tmp_path, loaded, settings):
+    settings({"spark.fundloom.maxPlainCsvRows": "2"})
+    queries.load_warehouse(spark, str(loaded / "raw"), str(tmp_path / "processed"), str(tmp_path / "warehouse"))
+    packed = sorted(tmp_path.glob("processed/nav_history_cleaned.csv/part-*.csv.gz"))
+    plain = sorted(loaded.glob("processed/nav_history_cleaned.csv/part-*.csv"))
+    assert plain and [gzip.decompress(part.read_bytes()) for part in packed] == [part.read_bytes() for part in plain]
+    assert len(csv_rows(tmp_path / "processed" / "investor_transactions_cleaned.csv")) == 2
+    assert list(tmp_path.glob("warehouse/fact_nav/*.zstd.parquet"))
