@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.sql import identifier, literal
 from fundloom.functions.text import as_code, as_date, as_number, as_written
+from fundloom.operators.partitions import spread_by_input
 from fundloom.operators.rows import computed_once, keep_last
 from fundloom.operators.series import expand_days, with_days_in_force
 from fundloom.sources.roles import ROLES, conform
@@ -20,6 +21,9 @@ from fundloom.sources.roles import ROLES, conform
 FUND = ["amfi_code"]
 FUND_DAY = ["amfi_code", "date"]
 
+# The bytes of stored prices whose days one task fills in. They can stand for over half a million rows.
+FILL_BYTES_PER_TASK = 2 << 20
+
 # Why a parsed row is no quote; the first reason that applies is the one reported.
 PRICE_FAULTS = {
     "no_code": "amfi_code IS NULL",
@@ -69,7 +73,7 @@ def stacked_series(observations_by_origin: Mapping[str, DataFrame]) -> DataFrame
 
 def daily_nav(observations: DataFrame) -> DataFrame:
     """One NAV per fund and calendar day of its history; other columns are null when filled."""
-    return filled(_in_force(observations))
+    return filled(_in_force(spread_by_input(observations, FUND, FILL_BYTES_PER_TASK)))
 
 
 def sorted_prices(observations: DataFrame) -> DataFrame:

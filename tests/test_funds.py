@@ -3,9 +3,10 @@
 import statistics
 from datetime import date, timedelta
 
+from fundloom.plans.cleaning import prices as price_cleaning
 from fundloom.plans.funds import queries
 from fundloom.plans.quality.queries import nav_gap_report, nav_spikes, reconcile_reported_returns
-from tests.helpers import assert_rows, raw_folder
+from tests.helpers import assert_rows, raw_folder, stated
 
 
 def day(number):
@@ -76,3 +77,13 @@ def test_a_family_follows_renames_but_not_blank_names(spark, tmp_path):
         queries.fund_lineage(spark, raw_folder(tmp_path, fund_master=master)),
         [*((code, "1", 3, "2") for code in "123"), ("4", "4", 1, "4"), ("5", "5", 1, "5")],
     )
+
+
+def test_rolling_figures_take_more_tasks_for_more_prices(spark, tmp_path, monkeypatch):
+    history = [(f"F{n}", f"01-{month:02}-2024", str(n + month)) for n in range(60) for month in (1, 2, 3)]
+    raw = raw_folder(tmp_path, nav_history=history)
+    size = (tmp_path / "nav_history.parquet").stat().st_size
+    monkeypatch.setattr(price_cleaning, "FILL_BYTES_PER_TASK", size // 20, raising=False)
+    figures = queries.rolling_nav_stats(spark, raw)
+    assert figures.rdd.getNumPartitions() >= 20
+    assert_rows(figures, stated(raw, "rolling_nav_stats"))
