@@ -82,15 +82,16 @@ def match_names(names: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy("kind", "key")
         .agg(*exprs("max(line_no) AS line_no", "min(xxhash64(amfi_code)) AS low", "max(xxhash64(amfi_code)) AS high"))
     )
+    # Spark estimates sizes from the packed files, overlooks that a name has dozens of keys, and would broadcast them.
     best = (
         _keys(names, "delivered_name", whole=("same_words", "missing_word"), shortened="extra_word")
-        .join(index, ["kind", "key"])
+        .join(index.hint("merge"), ["kind", "key"])
         .groupBy("delivered_name", "kind")
         .agg(*exprs("max(line_no) AS line_no", "min(low) != max(high) AS ambiguous"))
         .groupBy("delivered_name")
         .agg(*exprs("min(kind) AS kind", "min_by(line_no, kind) AS line_no", "min_by(ambiguous, kind) AS ambiguous"))
     )
-    return best.join(known, "line_no").selectExpr(
+    return best.join(known.hint("merge"), "line_no").selectExpr(
         "delivered_name",
         "amfi_code",
         "scheme_name AS matched_name",

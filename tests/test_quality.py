@@ -6,7 +6,7 @@ from fundloom.plans.deliveries import queries as deliveries
 from fundloom.plans.deliveries.matching import delivered_funds, match_names
 from fundloom.plans.inputs import FundData
 from fundloom.plans.quality.queries import data_quality_summary, infer_column_types, preview_rows, profile_shape
-from tests.helpers import assert_rows, csv_rows, raw_folder, rows_of
+from tests.helpers import assert_rows, csv_rows, explained, raw_folder, rows_of
 
 NO_MASTER = "fund_master dataset not found; expected file name like fund_master.csv."
 
@@ -194,3 +194,10 @@ def test_hidden_codes_are_recovered_from_names(spark, data_root):
     certain = [row for row in rows if row.amfi_code and not row.ambiguous]
     assert len(certain) >= 0.9 * len(rows)
     assert all(row.amfi_code == row.delivered_code for row in certain)
+
+
+def test_the_keys_of_master_names_are_not_broadcast(spark, tmp_path):
+    master = FundData(spark, raw_folder(tmp_path, fund_master=[("A", "Alder Mountain Equity Fund")])).master
+    matches = match_names(spark.createDataFrame([("Alder Montain Equity",)], "delivered_name string"), master)
+    assert_rows(matches.select("amfi_code", "match_kind"), [("A", "misspelt_word")])
+    assert "Broadcast" not in explained(matches)
